@@ -7,22 +7,43 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starloom.functions.text import match_whole
+from starloom.functions.text import fits, match_whole, strip_text
 
 # A plain cast is too lenient: it also takes '2f', '1d', 'NaN' and hexadecimal floats.
 _NUMBER = r"([+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+)"
-_INTEGER = r"([+-]?+[0-9]++)"
+_PLAIN_NUMBER = r"\A[0-9]++\.?+[0-9]*+\z"
+_INTEGER = r"[+-]?+[0-9]++"
+
+# The types that text can be inferred to have, from the narrowest to the widest.
+TEXT_TYPES = ("empty", "bigint", "double", "string")
 
 
 def to_number(text: Column | str, default: float | None = None) -> Column:
     """The finite number that the stripped `text` spells in decimal notation, else `default`."""
-    number = match_whole(text, _NUMBER).try_cast("double")
-    return F.when(F.abs(number) < math.inf, number).otherwise(default)
+    text = F.col(text) if isinstance(text, str) else text
+    is_plain = F.regexp_like(text, F.lit(_PLAIN_NUMBER))
+    number = F.when(is_plain, text).otherwise(match_whole(text, _NUMBER)).try_cast("double")
+    # The remainder keeps a finite number and makes an infinite one NaN. A test for infinity would
+    # name the number twice, and Spark would then parse it twice.
+    return F.ifnull(F.nanvl(number % math.inf, F.lit(None)), F.lit(default))
 
 
 def to_integer(text: Column | str) -> Column:
     """The 64-bit integer that the stripped `text` spells with digits alone, else null."""
-    return match_whole(text, _INTEGER).try_cast("bigint")
+    return F.when(fits(text, _INTEGER), strip_text(text).try_cast("bigint"))
+
+
+def type_rank(text: Column | str) -> Column:
+    """The place in `TEXT_TYPES` of the narrowest type that holds `text`."""
+    empty, bigint, double, string = range(len(TEXT_TYPES))
+    return (
+        F.when(F.isnull(text), empty)
+        .when(~fits(text, _NUMBER), string)
+        .when(F.regexp_like(text, F.lit(r"\A[0-9]{1,18}\z")), bigint)
+        .when(F.isnotnull(to_integer(text)), bigint)
+        .when(F.isnotnull(to_number(text)), double)
+        .otherwise(string)
+    )
 
 
 def is_whole(column: str) -> Column:

@@ -36,6 +36,11 @@ def ascii_digits(text: Column | str) -> Column:
     return F.regexp_replace(text, "[^0-9]+", "")
 
 
+def fits(text: Column | str, pattern: str) -> Column:
+    """Whether the regular expression `pattern` matches all of the stripped `text`."""
+    return F.regexp_like(text, F.lit(rf"\A{_PADDING}{pattern}{_PADDING}\z"))
+
+
 def match_whole(text: Column | str, pattern: str) -> Column:
-    """The first group of `pattern` if it fits all of the stripped `text`, else null."""
-    return F.nullif(F.regexp_extract(text, rf"\A{_PADDING}{pattern}{_PADDING}\z", 1), F.lit(""))
+    """The first group of `pattern` if it `fits` the text, else ''."""
+    return F.regexp_extract(text, rf"\A{_PADDING}{pattern}{_PADDING}\z", 1)

@@ -1,13 +1,17 @@
-"""The probability that an order gets cancelled, by logistic regression."""
+"""The probability that an order gets cancelled, by logistic regression.
+
+Features are coarse on purpose. The facts are read once to count them per combination of features,
+the optimiser runs on those weighted rows, and the fitted model is applied as a plain expression.
+"""
 
 from __future__ import annotations
 
 from datetime import date
+from itertools import islice
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import key_of
@@ -15,48 +19,70 @@ from starloom.functions.text import fold_text
 from starloom.reports.star import Star
 from starloom.storage.checkpoints import materialize_measured
 
-# Coarse on purpose: orders with equal features are trained on as one weighted row.
-_FEATURES = {
+_NUMERIC = {
     "size": "floor(3 * log2(1 + least(abs(total_amount), 1e9))) / 3",
-    "direction": "string(signum(total_amount + 0))",
-    "category": "coalesce(category, '')",
-    "country": "coalesce(country, '')",
-    "peak_season": "date_key % 10000 >= 1101",
+    "free": "double(total_amount = 0)",
+    "refund": "double(total_amount < 0)",
+    "peak_season": "double(date_key % 10000 >= 1101)",
 }
+_CATEGORICAL = ("category", "country")
+
+# The most frequent values of a categorical feature get a weight each; rarer ones share zero.
+_WEIGHTED_VALUES = 250
 
 
 def score_cancellations(star: Star, train_before: date) -> DataFrame:
     """Learn from the settled orders dated before `train_before`, and score all others.
 
-    `label` is 1 for a cancelled order, 0 for a completed one and null while it is open. The facts
-    are read once to count them per combination of features, and the optimiser runs on the counts.
+    `label` is 1 for a cancelled order, 0 for a completed one and null while it is open.
     """
-    described = star.with_product(
-        star.with_customer(star.orders, "country", how="left"), "category", how="left"
-    )
+    located = star.with_customer(star.orders, "country", how="left")
     orders = (
-        described.withColumn("status", fold_text("order_status"))
+        star.with_product(located, "category", how="left")
+        .withColumn("status", fold_text("order_status"))
         .selectExpr(
             "order_id",
             "date_key",
             "CASE status WHEN 'cancelled' THEN 1 WHEN 'completed' THEN 0 END AS label",
-            *(f"{feature} AS {name}" for name, feature in _FEATURES.items()),
+            *_CATEGORICAL,
+            *(f"{feature} AS {name}" for name, feature in _NUMERIC.items()),
         )
         .withColumn("settled", F.expr(f"label IS NOT NULL AND date_key < {key_of(train_before)}"))
     )
     cells, seen = materialize_measured(
-        orders.where("settled").groupBy("label", *_FEATURES).count(),
+        orders.where("settled").groupBy("label", *_CATEGORICAL, *_NUMERIC).count(),
         orders="coalesce(sum(count), 0)",
         cancelled="coalesce(sum(label * count), 0)",
     )
-    unseen = orders.where("NOT settled")
-    if seen["cancelled"] in (0, seen["orders"]):
-        probability = F.lit((seen["cancelled"] + 1) / (seen["orders"] + 2))
+    if 0 < seen["cancelled"] < seen["orders"]:
+        probability = _fit(cells, seen["orders"])
     else:
-        hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=1 << 12)
-        learner = LogisticRegression(
-            weightCol="count", regParam=1e-4 + 5 / seen["orders"], maxIter=30, tol=1e-5
-        )
-        unseen = learner.fit(hasher.transform(cells)).transform(hasher.transform(unseen))
-        probability = vector_to_array(F.col("probability"))[1]
+        probability = F.lit((seen["cancelled"] + 1) / (seen["orders"] + 2))
+    unseen = orders.where("NOT settled")
     return unseen.select("order_id", "label", probability.alias("cancel_probability"))
+
+
+def _fit(cells: DataFrame, orders: int) -> Column:
+    """Fit the weighted `cells`, and return the expression that gives an order's probability."""
+    known = {name: values for name in _CATEGORICAL if (values := _frequent_values(cells, name))}
+    places = {name: F.array_position(F.lit(known[name]), F.col(name)) for name in known}
+
+    def one_hot(name: str) -> Column:
+        slots = F.expr(f"sequence(1, {len(known[name])})")
+        return F.transform(slots, lambda slot: F.equal_null(slot, name).cast("double"))
+
+    features = array_to_vector(F.concat(F.array(*_NUMERIC), *map(one_hot, known)))
+    learner = LogisticRegression(weightCol="count", regParam=20 / orders, maxIter=30, tol=1e-5)
+    model = learner.fit(cells.withColumns(places).withColumn("features", features))
+
+    weights = iter(model.coefficients.toArray().tolist())
+    odds = sum((F.col(name) * next(weights) for name in _NUMERIC), F.lit(model.intercept))
+    for name, values in known.items():
+        by_place = F.lit([0.0, *islice(weights, len(values))])
+        odds += F.ifnull(F.get(by_place, places[name].cast("int")), F.lit(0.0))
+    return 1 / (1 + F.exp(-odds))
+
+
+def _frequent_values(cells: DataFrame, name: str) -> list[str]:
+    sizes = cells.where(f"{name} IS NOT NULL").groupBy(name).agg(F.expr("sum(count) AS orders"))
+    return [row[name] for row in sizes.orderBy(F.desc("orders"), name).take(_WEIGHTED_VALUES)]

@@ -1,4 +1,4 @@
-"""Renaming, requiring and conforming columns. None of these starts a job."""
+"""Renaming, requiring, conforming and filtering on columns. None of these starts a job."""
 
 from __future__ import annotations
 
@@ -70,6 +70,16 @@ def conform_to_schema(
     )
 
 
+def where_computed(rows: DataFrame, condition: Column | str) -> DataFrame:
+    """`rows.where(condition)` for a condition on columns that were costly to compute.
+
+    Spark pushes a filter below the projection that it reads from, and so computes each column
+    again for every mention in the condition. It cannot push one through a generator.
+    """
+    condition = F.expr(condition) if isinstance(condition, str) else condition
+    return rows.withColumn("_kept", F.explode(F.array(condition))).where("_kept").drop("_kept")
+
+
 def bundle(names: Iterable[str]) -> Column:
     """The named columns as one struct. Structs sort field by field and treat nulls as equal."""
     return F.expr("struct(" + ", ".join(f"`{name}`" for name in names) + ")")

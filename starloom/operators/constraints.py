@@ -17,51 +17,43 @@ class ConstraintError(ValueError):
         super().__init__(f"{table.name} refuses the batch: {details}")
 
 
-def constraint_violations(
-    rows: DataFrame, table: Table, stored: DataFrame | None = None
-) -> DataFrame:
-    """One row per `rule` of `table` that `rows` break, with the number of `offences`.
+def find_violations(rows: DataFrame, table: Table, stored: DataFrame | None = None) -> dict[str, int]:
+    """Each rule of `table` that `rows` break, with the number of offences.
 
-    Every rule is checked in one scan and one shuffle. Each row files a claim per rule, on the
-    value that it must hold alone, and a sound value ends up with a weight of exactly 1. A null
+    Every rule is checked in one scan and one shuffle. Each row files a claim per rule on the value
+    that it must hold alone, and a sound value ends up with a weight of exactly 1. A row with a null
     files a claim of weight 0. Identities are also compared with those of `stored`, if given.
     """
     identity = ", ".join(table.identity)
-
-    def claim(rule: str, key: str = "NULL", parts: int = 0, weight: str = "1") -> str:
-        fields = [
-            f"'{name}', {name if place < parts else f'if(false, {name}, NULL)'}"
-            for place, name in enumerate(table.identity)
-        ]
-        value = ", ".join([f"'_key', bigint({key})", *fields])
-        return f"named_struct('rule', {rule}, 'value', named_struct({value}), 'weight', {weight})"
-
-    first_null = " ".join(f"WHEN {name} IS NULL THEN 'null {name}'" for name in table.not_null)
-    claims = [claim(f"CASE {first_null} END", weight="0")]
+    unique = {f"repeated {identity}": (table.identity, "1")} if table.identity else {}
     if table.surrogate_key:
-        claims.append(claim(f"'repeated {table.surrogate_key}'", key=table.surrogate_key))
-    if table.identity:
-        claims.append(claim(f"'repeated {identity}'", parts=len(table.identity)))
+        unique[f"repeated {table.surrogate_key}"] = ((table.surrogate_key,), "1")
     if isinstance(table, Dimension):
-        claims.append(claim("'not one current version'", parts=1, weight="int(is_current)"))
+        unique["not one current version"] = ((table.business_key,), "int(is_current)")
+    rules = [*unique, *(f"null {name}" for name in table.not_null), f"already stored {identity}"]
+    keys = sorted({name for names, _ in unique.values() for name in names})
+
+    def claim(rule: int | str, names: tuple[str, ...], weight: str) -> str:
+        values = [f"if({name in names}, {name}, NULL) AS {name}" for name in keys]
+        return f"struct({', '.join([f'{rule} AS _rule', f'{weight} AS _weight', *values])})"
 
+    nulls = " ".join(f"WHEN {name} IS NULL THEN {rules.index(f'null {name}')}" for name in table.not_null)
+    claims = [claim(rule, names, weight) for rule, (names, weight) in enumerate(unique.values())]
     offences = (
-        rows.selectExpr(f"inline(array({', '.join(claims)}))")
-        .where("rule IS NOT NULL")
-        .groupBy("rule", "value")
-        .agg(F.expr("sum(weight) AS weight"), F.expr("count(*) AS claims"))
-        .where("weight != 1")
-        .selectExpr("rule", "if(startswith(rule, 'null'), claims, 1) AS offences")
+        rows.selectExpr(f"inline(array({', '.join([*claims, claim(f'CASE {nulls} END', (), '0')])}))")
+        .where("_rule IS NOT NULL")
+        .groupBy("_rule", *keys)
+        .agg(F.expr("sum(_weight) AS _weight"), F.expr("count(*) AS _claims"))
+        .where("_weight != 1")
+        .selectExpr("_rule", f"if(_rule < {len(unique)}, 1, _claims) AS offences")
     )
     if stored is not None:
         clashes = stored.join(rows, list(table.identity), "left_semi")
-        offences = offences.union(clashes.selectExpr(f"'already stored {identity}'", "1L"))
-    return offences.groupBy("rule").agg(F.expr("sum(offences) AS offences"))
+        offences = offences.union(clashes.selectExpr(str(len(rules) - 1), "1L"))
+    return {rules[rule]: count for rule, count in offences.groupBy("_rule").sum("offences").collect()}
 
 
 def enforce_constraints(rows: DataFrame, table: Table, stored: DataFrame | None = None) -> None:
     """Raise `ConstraintError` if `rows` break a constraint of `table`."""
-    if table.not_null:
-        violations = dict(constraint_violations(rows, table, stored).collect())
-        if violations:
-            raise ConstraintError(table, violations)
+    if table.not_null and (violations := find_violations(rows, table, stored)):
+        raise ConstraintError(table, violations)

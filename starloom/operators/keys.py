@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.ordered import OrderedRows
+from starloom.operators.ordered import OrderedRows, running_sum
 
 _LANES = 1 << 16
 
@@ -39,5 +39,5 @@ def number_in_order(
     rows: DataFrame, key: str, order: Sequence[str], last_key: Column | int = 0
 ) -> DataFrame:
     """Number `rows` without gaps from `last_key` + 1, ascending by the `order` columns."""
-    numbered = OrderedRows.sliced(rows, [], order).running_sums(**{key: F.lit(1)}).rows()
+    numbered = OrderedRows.sliced(rows, [], order).add(**{key: running_sum(F.lit(1))}).rows()
     return numbered.withColumn(key, F.col(key) + last_key)

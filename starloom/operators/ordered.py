@@ -20,30 +20,43 @@ _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 @dataclass(frozen=True)
-class _Scan:
-    """A window function, what a whole slice amounts to under it, and how the two results combine.
+class Scan:
+    """A window `function` of `value`, and how to continue it from one slice to the next.
 
-    The same function runs over the rows within a slice and over the summaries across slices.
+    `summary` reduces a slice to one value. The function runs over the rows within each slice and
+    over the summaries across slices, and `combine` puts the two results together.
     """
 
+    value: Column
     function: str
     summary: str
     combine: str = "coalesce({within}, {across})"
 
 
-_PREVIOUS = _Scan(
-    function="last({value}, true) OVER ({window} " + _EARLIER + ")",
-    summary="max_by({value}, if({value} IS NULL, NULL, struct({order})))",
-)
-_FOLLOWING = _Scan(
-    function="lead({value}) OVER ({window})",
-    summary="min_by({value}, struct({order}))",
-)
-_RUNNING_SUM = _Scan(
-    function="sum({value}) OVER ({window} " + _EARLIER + ")",
-    summary="sum({value})",
-    combine="{value} + coalesce({within}, 0) + coalesce({across}, 0)",
-)
+def previous(value: Column) -> Scan:
+    """The key's nearest earlier `value` that is not null."""
+    return Scan(
+        value,
+        function=f"last({{value}}, true) OVER ({{window}} {_EARLIER})",
+        summary="max_by({value}, if({value} IS NULL, NULL, struct({order})))",
+    )
+
+
+def following(value: Column) -> Scan:
+    """The key's next `value`, which must never be null itself."""
+    return Scan(
+        value, function="lead({value}) OVER ({window})", summary="min_by({value}, struct({order}))"
+    )
+
+
+def running_sum(value: Column) -> Scan:
+    """The key's total, through this row, of a `value` that is never null."""
+    return Scan(
+        value,
+        function=f"sum({{value}}) OVER ({{window}} {_EARLIER})",
+        summary="sum({value})",
+        combine="{value} + coalesce({within}, 0) + coalesce({across}, 0)",
+    )
 
 
 @dataclass(frozen=True)
@@ -67,22 +80,50 @@ class OrderedRows:
     def sliced(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> OrderedRows:
         """For a few large keys, or none at all: one order over all rows."""
         owner = f"struct({', '.join(key) or 0})"
-        label = F.expr(f"named_struct('owner', {owner}, 'number', spark_partition_id())")
+        label = F.expr(f"named_struct('number', spark_partition_id(), 'owner', {owner})")
         # The ranges come from a sample, so they are fixed before anything reads them twice.
         slices = materialize(rows.repartitionByRange(*key, *order).withColumn("_slice", label))
         return cls(key, order, None, slices)
 
-    def previous(self, **values: Column) -> OrderedRows:
-        """Add a column per keyword: the key's nearest earlier value that is not null."""
-        return self._scan(_PREVIOUS, values)
+    def add(self, **scans: Scan) -> OrderedRows:
+        """Add a column for each keyword, given as `previous`, `following` or `running_sum`."""
+        order = ", ".join(self.order)
+        inputs = {f"_value_{name}": scan.value for name, scan in scans.items()}
+        carried = [f"_across_{name}" for name in scans]
+
+        def over(partition: str, sort: str) -> list[str]:
+            window = f"PARTITION BY {partition} ORDER BY {sort}"
+            pairs = zip(scans.values(), inputs)
+            return [scan.function.format(value=value, window=window) for scan, value in pairs]
+
+        def results(partition: str, carries: Sequence[str]) -> dict[str, Column]:
+            parts = zip(scans, inputs, over(partition, order), carries)
+            return {
+                name: F.expr(scans[name].combine.format(value=value, within=within, across=across))
+                for name, value, within, across in parts
+            }
+
+        def to_whole(rows: DataFrame) -> DataFrame:
+            added = results(", ".join(self.key), ["NULL"] * len(scans))
+            return rows.withColumns(inputs).withColumns(added).drop(*inputs)
 
-    def following(self, **values: Column) -> OrderedRows:
-        """Add a column per keyword: the key's next value, which must never be null itself."""
-        return self._scan(_FOLLOWING, values)
+        def to_slices(rows: DataFrame) -> DataFrame:
+            rows = rows.withColumns(inputs)
+            summaries = [
+                F.expr(scan.summary.format(value=value, order=order)).alias(value)
+                for scan, value in zip(scans.values(), inputs)
+            ]
+            # One row per slice: at most the number of hot keys plus that of shuffle partitions.
+            borders = (
+                rows.groupBy("_slice")
+                .agg(*summaries)
+                .selectExpr("_slice", *over("_slice.owner", "_slice.number"))
+                .toDF("_slice", *carried)
+            )
+            joined = rows.join(F.broadcast(borders), "_slice")
+            return joined.withColumns(results("_slice", carried)).drop(*inputs, *carried)
 
-    def running_sums(self, **values: Column) -> OrderedRows:
-        """Add a column per keyword: the key's total, through this row, of a never-null value."""
-        return self._scan(_RUNNING_SUM, values)
+        return self._apply(to_whole, to_slices)
 
     def where(self, condition: Column | str) -> OrderedRows:
         """Keep some rows; later steps see only those."""
@@ -101,35 +142,3 @@ class OrderedRows:
             whole=None if self.whole is None else to_whole(self.whole),
             in_slices=None if self.in_slices is None else to_slices(self.in_slices),
         )
-
-    def _scan(self, scan: _Scan, values: dict[str, Column]) -> OrderedRows:
-        order = ", ".join(self.order)
-        inputs = {f"_value_{name}": value for name, value in values.items()}
-        carried = [f"_across_{name}" for name in values]
-
-        def sql(template: str, name: str, **parts: str) -> str:
-            return template.format(value=f"_value_{name}", order=order, **parts)
-
-        def over(name: str, partition: str, sort: str = order) -> str:
-            return sql(scan.function, name, window=f"PARTITION BY {partition} ORDER BY {sort}")
-
-        def results(partition: str, carries: Sequence[str]) -> dict[str, Column]:
-            return {
-                name: F.expr(sql(scan.combine, name, within=over(name, partition), across=carry))
-                for name, carry in zip(values, carries)
-            }
-
-        def to_whole(rows: DataFrame) -> DataFrame:
-            added = results(", ".join(self.key), ["NULL"] * len(values))
-            return rows.withColumns(inputs).withColumns(added).drop(*inputs)
-
-        def to_slices(rows: DataFrame) -> DataFrame:
-            rows = rows.withColumns(inputs)
-            summaries = [F.expr(f"{sql(scan.summary, name)} AS _value_{name}") for name in values]
-            across = [over(name, "_slice.owner", "_slice.number") for name in values]
-            borders = rows.groupBy("_slice").agg(*summaries).selectExpr("_slice", *across)
-            # One row per slice: at most the number of hot keys plus that of shuffle partitions.
-            joined = rows.join(F.broadcast(borders.toDF("_slice", *carried)), "_slice")
-            return joined.withColumns(results("_slice", carried)).drop(*inputs, *carried)
-
-        return self._apply(to_whole, to_slices)

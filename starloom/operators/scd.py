@@ -15,7 +15,7 @@ from starloom.functions.dates import timestamp
 from starloom.model import LOAD_TIME_COLUMNS, Dimension
 from starloom.operators.columns import bundle, conform_to_schema
 from starloom.operators.dedupe import last_per_key, new_rows
-from starloom.operators.ordered import OrderedRows
+from starloom.operators.ordered import OrderedRows, following, previous, running_sum
 from starloom.operators.skew import lookup_side
 
 
@@ -53,7 +53,7 @@ def with_predecessor(
 ) -> OrderedRows:
     """`versions` with a struct `previous`: those `columns` of the id's next lower version."""
     ordered = OrderedRows.by_key(versions, [dimension.business_key], ["version"])
-    return ordered.previous(previous=bundle(columns))
+    return ordered.add(previous=previous(bundle(columns)))
 
 
 def _tracked(dimension: Dimension, names: Sequence[str] | None) -> list[str]:
@@ -150,10 +150,12 @@ def scd2_merge(
     state = bundle([key, *_tracked(dimension, tracked)])
     versions = (
         OrderedRows.by_key(timeline, [key], ["_arrival"])
-        .previous(_before=state)
+        .add(_before=previous(state))
         .where(~F.equal_null(state, "_before"))
-        .running_sums(version=F.expr("coalesce(version, 1)"))
-        .following(_next=bundle(["effective_date", "created_at"]))
+        .add(
+            version=running_sum(F.expr("coalesce(version, 1)")),
+            _next=following(bundle(["effective_date", "created_at"])),
+        )
         .rows()
         .withColumns(
             {
@@ -171,4 +173,4 @@ def version_runs(versions: DataFrame, dimension: Dimension) -> DataFrame:
     """`versions` with `run`, which numbers each id's stretches of equal tracked attributes."""
     opens_run = ~F.equal_null(bundle(dimension.tracked), "previous")
     ordered = with_predecessor(versions, dimension, dimension.tracked)
-    return ordered.running_sums(run=opens_run.cast("int")).rows().drop("previous")
+    return ordered.add(run=running_sum(opens_run.cast("int"))).rows().drop("previous")

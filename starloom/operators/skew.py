@@ -27,6 +27,16 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
     return F.expr(f"{key_hash} IN ({', '.join(f'{row.key_hash}L' for row in largest)})")
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Share a scan among all cores before costly work on each row, if it has too few partitions.
+
+    Whole files compress so well that one Parquet split can hold minutes of parsing. A large input
+    already has enough partitions and is left where it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
 def lookup_side(rows: DataFrame) -> DataFrame:
     """Prepare an aggregate for a join, on its own grouping key, to rows that may be skewed.
 

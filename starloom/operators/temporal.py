@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.columns import bundle
-from starloom.operators.ordered import OrderedRows
+from starloom.operators.ordered import OrderedRows, previous
 
 
 def as_of_join(
@@ -32,7 +32,7 @@ def as_of_join(
     timeline = rows.withColumn("_side", F.lit(1)).unionByName(updates, allowMissingColumns=True)
     return (
         OrderedRows.by_key(timeline, [key], [time, "_side", tiebreak])
-        .previous(_in_force=F.expr("_change"))
+        .add(_in_force=previous(F.expr("_change")))
         .rows()
         .where("_side = 1")
         .selectExpr(*rows.columns, *(f"_in_force.{name} AS {name}" for name in values))

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from starloom.model import DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDER, Dimension
 from starloom.operators.columns import conform_to_schema
-from starloom.operators.dedupe import matching_keys
 from starloom.operators.skew import lookup_side
 from starloom.operators.temporal import join_version_of_day
 from starloom.plans import fact_load
@@ -24,7 +23,7 @@ from starloom.plans.warehouse_load import check_source_columns
 from starloom.session import run_together
 from starloom.sources.tables import Feed, Feeds
 from starloom.storage.warehouse import Change, Warehouse
-from starloom.transforms.orders import STANDARD_CHARGES, Charges, add_charges
+from starloom.transforms.orders import STANDARD_CHARGES, Charges, add_charges, standardize_orders
 
 _LAST_DAY = "daily/last_completed_day"
 _ONE_DAY = timedelta(days=1)
@@ -72,8 +71,8 @@ def run_daily_loads(
             lambda: _merge_versions(change, DIM_PRODUCT, products, first_open),
         )
         if orders.count:
-            parsed = fact_load.parse_with_raw(orders.feed.rows)
-            keyed = parsed.withColumn("run_day", _run_day(orders.feed, first_open))
+            raw = orders.feed.rows
+            keyed = standardize_orders(raw).withColumn("run_day", _run_day(orders.feed, first_open))
             span = tuple(max(day, first_open) + _ONE_DAY for day in orders.days)
             for dimension, versions in (
                 (DIM_CUSTOMER, customer_versions),
@@ -81,8 +80,8 @@ def run_daily_loads(
             ):
                 key, value = dimension.business_key, dimension.surrogate_key
                 keyed = join_version_of_day(keyed, versions, key, "run_day", value, span)
-            stored_ids = matching_keys(change.read(FACT_ORDER), parsed, ["order_id"])
-            _append_orders(change, fact_load.add_reasons(keyed, stored_ids), orders.feed, charges)
+            judged = fact_load.judge_orders(keyed, raw, change.read(FACT_ORDER))
+            _append_orders(change, judged, orders.feed, charges)
         for backlog in backlogs:
             backlog.mark_done(change)
         change.set_mark(_LAST_DAY, last_day.isoformat())

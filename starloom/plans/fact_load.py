@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.numbers import is_whole
 from starloom.model import DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDER, FACT_SALES, Table
-from starloom.operators.columns import bundle, conform_to_schema, require_columns
+from starloom.operators.columns import conform_to_schema, require_columns
 from starloom.operators.dedupe import first_per_key, matching_keys, new_rows
 from starloom.session import run_together
 from starloom.sources.tables import Feed
@@ -22,9 +22,11 @@ from starloom.transforms.orders import (
     STANDARD_CHARGES,
     Charges,
     add_charges,
+    as_delivered,
     derive_sales,
     parse_orders,
     resolve_keys,
+    standardize_orders,
 )
 
 # What a fact takes from its order row; the rest is derived when it is written.
@@ -71,34 +73,32 @@ def append_facts(
         return change.append(table, rows, known_new=only_new)
 
 
-def parse_with_raw(raw: DataFrame) -> DataFrame:
-    """Parsed orders that keep what was delivered, for the rejects table, in the struct `raw`."""
-    return parse_orders(raw.withColumn("raw", bundle(raw.columns)))
-
-
-def add_reasons(orders: DataFrame, stored_ids: DataFrame) -> DataFrame:
-    """Add to keyed `orders` the flag `stored` and the first `reason` why the row cannot load."""
-    flagged = orders.join(stored_ids.withColumn("stored", F.lit(True)), "order_id", "left")
-    return flagged.withColumns(
-        {"stored": F.expr("stored IS NOT NULL"), "whole": is_whole("quantity")}
-    ).withColumn(
-        "reason",
-        F.expr(
-            """CASE WHEN order_id IS NULL THEN 'null_id'
-                    WHEN stored THEN 'already_stored'
-                    WHEN date_key IS NULL THEN 'bad_date'
-                    WHEN NOT whole THEN 'bad_quantity'
-                    WHEN customer_key IS NULL THEN 'unknown_customer'
-                    WHEN product_key IS NULL THEN 'unknown_product' END"""
-        ),
+def judge_orders(keyed: DataFrame, raw: DataFrame, facts: DataFrame) -> DataFrame:
+    """Parse the `keyed` rows of `raw`, and give each the first `reason` why it cannot load.
+
+    The flags `stored` and `whole` and the struct `raw`, the row as delivered, are added too. All
+    joins come before the parsing, so that their shuffles carry each value only once.
+    """
+    stored_ids = matching_keys(facts, standardize_orders(raw), ["order_id"])
+    flagged = keyed.join(stored_ids.withColumn("stored", F.lit(True)), "order_id", "left")
+    reason = """CASE WHEN order_id IS NULL THEN 'null_id'
+                     WHEN stored THEN 'already_stored'
+                     WHEN date_key IS NULL THEN 'bad_date'
+                     WHEN NOT whole THEN 'bad_quantity'
+                     WHEN customer_key IS NULL THEN 'unknown_customer'
+                     WHEN product_key IS NULL THEN 'unknown_product' END"""
+    return (
+        parse_orders(flagged.withColumn("raw", as_delivered(raw)))
+        .withColumns({"stored": F.expr("stored IS NOT NULL"), "whole": is_whole("quantity")})
+        .withColumn("reason", F.expr(reason))
     )
 
 
 def screen_orders(tables: Snapshot, raw: DataFrame) -> DataFrame:
-    """Judge every raw order row against the stored `tables`; `reason` is null if it may load."""
-    orders = parse_with_raw(raw)
-    keyed = resolve_keys(orders, tables.read(DIM_CUSTOMER), tables.read(DIM_PRODUCT))
-    return add_reasons(keyed, matching_keys(tables.read(FACT_ORDER), orders, ["order_id"]))
+    """`judge_orders` against the current versions in the stored `tables`."""
+    customers, products = tables.read(DIM_CUSTOMER), tables.read(DIM_PRODUCT)
+    keyed = resolve_keys(standardize_orders(raw), customers, products)
+    return judge_orders(keyed, raw, tables.read(FACT_ORDER))
 
 
 def settle(screened: DataFrame, keep: Sequence[str]) -> tuple[DataFrame, int]:

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.model import DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDER, Dimension, Table
+from starloom.operators.columns import bundle
 from starloom.operators.dedupe import first_per_key, new_rows
 from starloom.operators.skew import lookup_side
-from starloom.plans.fact_load import parse_with_raw, screen_orders
+from starloom.plans.fact_load import screen_orders
 from starloom.session import run_together
 from starloom.sources.tables import Feed, Feeds
 from starloom.storage.checkpoints import materialize
 from starloom.storage.warehouse import Snapshot, Target
 from starloom.transforms.entities import standardize_entities
-from starloom.transforms.orders import RESOLVED, well_formed
+from starloom.transforms.orders import RESOLVED, parse_orders, well_formed
 
 BATCH_VERDICTS = Table("order_batch_verdicts")
 ACCEPTED_ORDERS = Table("accepted_orders")
@@ -67,7 +68,8 @@ def park_orphans(target: Target, feeds: Feeds) -> None:
     with `parked_on`, `waiting_for`, `released_on` and `days_waited`.
     """
     with target.change() as change:
-        sound = well_formed(parse_with_raw(feeds.orders.rows))
+        raw = feeds.orders.rows
+        sound = well_formed(parse_orders(raw.withColumn("raw", bundle(raw.columns))))
         firsts = first_per_key(sound, ["order_id"], feeds.orders.order)
         orders = new_rows(firsts, change.read(FACT_ORDER), ["order_id"]).selectExpr(
             "order_id",

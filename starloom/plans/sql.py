@@ -164,7 +164,12 @@ RESUME_INTERRUPTED_LOAD = " UNION ALL ".join(
             _census(table.name, history(table), table.business_key, "count(*) FILTER (is_current)")
             for table in (DIM_CUSTOMER, DIM_PRODUCT)
         ),
-        _census("fact_order", f"({ORDER_FACT_LOAD_WITHOUT_KEYS})", "order_id", "NULL"),
+        _census(
+            "fact_order",
+            f"(FROM fact_order UNION ALL BY NAME FROM {loaded_facts()})",
+            "order_id",
+            "NULL",
+        ),
     ]
 )
 

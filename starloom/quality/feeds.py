@@ -75,20 +75,24 @@ def hot_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> Da
 def profile_text(rows: DataFrame, table_name: str) -> DataFrame:
     """Nulls, blanks, padding, greatest length and estimated distinct values of each text column.
 
-    One scan, and only a row of counters and sketches per column and task is shuffled.
+    One scan, after which each task sends on a single row of counters and sketches.
     """
     names = [name for name, sql_type in rows.dtypes if sql_type == "string"]
-    distinct = "hll_sketch_estimate(hll_sketch_agg(nvl2(value, xxhash64(value), NULL), 14))"
+
+    def profile(name: str) -> str:
+        value, stripped = f"`{name}`", f"`_stripped_{name}`"
+        sketch = f"hll_sketch_agg(nvl2({value}, xxhash64({value}), NULL), 14)"
+        return f"""named_struct(
+            'column_name', '{name}',
+            'row_count', count(*),
+            'null_count', count(*) - count({value}),
+            'blank_count', count_if({stripped} = ''),
+            'padded_count', count_if({stripped} != {value}),
+            'max_length', max(length({value})),
+            'distinct_values', hll_sketch_estimate({sketch}))"""
+
     return (
-        rows.unpivot([], names, "column_name", "value")
-        .withColumn("stripped", F.octet_length(strip_text("value")))
-        .groupBy(F.lit(table_name).alias("table_name"), "column_name")
-        .agg(
-            F.expr("count(*) AS row_count"),
-            F.expr("count_if(value IS NULL) AS null_count"),
-            F.expr("count_if(stripped = 0) AS blank_count"),
-            F.expr("count_if(stripped < octet_length(value)) AS padded_count"),
-            F.expr("max(length(value)) AS max_length"),
-            F.expr(f"{distinct} AS distinct_values"),
-        )
+        rows.withColumns({f"_stripped_{name}": strip_text(f"`{name}`") for name in names})
+        .selectExpr(f"array({', '.join(map(profile, names))}) AS profiles")
+        .select(F.lit(table_name).alias("table_name"), F.inline("profiles"))
     )

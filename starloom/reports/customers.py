@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import key_fields
 from starloom.functions.money import SPEND_SEGMENTS, money_sum, spend_segment
-from starloom.operators.ordered import OrderedRows
+from starloom.operators.ordered import OrderedRows, running_sum
 from starloom.reports.star import Star, roll_up, totals
 from starloom.storage.checkpoints import materialize_measured
 
@@ -166,14 +166,15 @@ def rfm_scores(star: Star, levels: int = 5) -> DataFrame:
         .groupBy("score", "merit")
         .count()
     )
-    running = OrderedRows.sliced(histogram, ["score"], ["merit"]).running_sums(upto=F.col("count"))
+    ascending = OrderedRows.sliced(histogram, ["score"], ["merit"])
 
     def level(worse: str) -> str:
         return f"({worse}) * {levels} DIV {max(count, 1)}"
 
     # At most `levels` values per score make it step up.
     steps = (
-        running.rows()
+        ascending.add(upto=running_sum(F.col("count")))
+        .rows()
         .selectExpr("score", "merit", f"int({level('upto')} - {level('upto - count')}) AS rise")
         .where("rise > 0")
         .collect()

@@ -9,7 +9,7 @@ from starloom.functions.money import money_sum
 from starloom.model import DIM_PRODUCT
 from starloom.operators.cooccurrence import shared_pairs
 from starloom.operators.dedupe import first_per_key
-from starloom.operators.ordered import OrderedRows
+from starloom.operators.ordered import OrderedRows, running_sum
 from starloom.operators.scd import with_predecessor
 from starloom.operators.skew import lookup_side
 from starloom.operators.temporal import as_of_join
@@ -75,7 +75,7 @@ def abc_classes(star: Star, a_percent: int = 80, b_percent: int = 95) -> DataFra
     percent_before = "CAST(running - revenue AS DECIMAL(30, 4)) * 100"
     return (
         OrderedRows.sliced(earning.selectExpr("*", "-revenue AS lower"), [], ["lower", "product_id"])
-        .running_sums(revenue_rank=F.lit(1), running=F.col("revenue"))
+        .add(revenue_rank=running_sum(F.lit(1)), running=running_sum(F.col("revenue")))
         .rows()
         .selectExpr(
             "product_id",

@@ -3,7 +3,7 @@
 `read_csv` is for large files that share one header. Deliveries from many senders do not: each has
 its own header and encoding, and a broken one must be set aside rather than half read. Spark's
 reader cannot do that, so `split_files` and `csv_records` take a table with one file per row and cut
-it up with column expressions, without a shuffle.
+it up with column expressions. Only the records of a very large file are shuffled, to share them out.
 """
 
 from __future__ import annotations
@@ -15,13 +15,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starloom.functions.numbers import to_integer, to_number
+from starloom.functions.numbers import TEXT_TYPES, to_integer, to_number, type_rank
+from starloom.operators.columns import where_computed
+from starloom.operators.skew import spread
 
 # Field values that mean "no value".
 NULL_MARKERS = ("", "NA", "N/A", "NULL", "null", "NaN")
 
-# Column types from the narrowest to the widest.
-_TYPES = ("empty", "bigint", "double", "string")
+_LARGE_FILE_BYTES = 1 << 21
+_RECORDS_PER_CHUNK = 2_000
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")(?:[^,\r\n]++|\r(?!\n))*+)'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
@@ -46,8 +48,8 @@ def read_csv(
     )
     values = {name: _unless_marker(text[f"`{name}`"]) for name in text.columns}
     if schema is None:
-        widest = text.agg(*(F.max(_type_rank(value)) for value in values.values())).first()
-        types = {name: _TYPES[rank or -1] for name, rank in zip(values, widest)}
+        widest = text.agg(*(F.max(type_rank(value)) for value in values.values())).first()
+        types = {name: TEXT_TYPES[rank or -1] for name, rank in zip(values, widest)}
     else:
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         types = {field.name: field.dataType.simpleString() for field in declared}
@@ -82,10 +84,12 @@ def split_files(files: DataFrame) -> DataFrame:
                       WHEN _text IS NULL THEN 'undecodable'
                       WHEN _lines IS NULL THEN 'badly_quoted' END"""
     return (
-        files.withColumn("_text", F.regexp_replace(decoded, r"\A﻿", ""))
+        spread(files)
+        .withColumn("_text", F.regexp_replace(decoded, r"\A﻿", ""))
         .withColumn("_lines", F.array_remove(lines, ""))
         .withColumns(
             {
+                "byte_size": F.expr("coalesce(length(content), 0)"),
                 "problem": F.expr(problem),
                 "header": F.transform(_fields(F.expr("get(_lines, 0)")), _unquoted),
                 "records": F.expr("slice(_lines, 2, array_size(_lines))"),
@@ -95,22 +99,27 @@ def split_files(files: DataFrame) -> DataFrame:
     )
 
 
+def unreadable_files(split: DataFrame) -> DataFrame:
+    """The `split` files that have a `problem`."""
+    return where_computed(split, "problem IS NOT NULL").select("file_id", "file_name", "problem")
+
+
 def csv_records(
-    split: DataFrame, columns: Mapping[str, Sequence[str]], keep: Sequence[str] = ("file_id",)
+    split: DataFrame, columns: Sequence[str], aliases: Mapping[str, str], keep: Sequence[str]
 ) -> DataFrame:
     """One row per data record of the `split` files, with `keep`, `position` and `columns`.
 
-    `columns` maps each name to the header names that may supply it, in order of preference. The
-    raw `record` comes along, and `overlong` marks one with more fields than its header.
+    A column that a header lacks is looked for under its name in `aliases`. The raw `record` comes
+    along, and `overlong` marks one with more fields than its header.
     """
 
-    def place(names: Sequence[str]) -> Column:
-        found = [F.nullif(F.array_position("header", name), F.lit(0)) for name in names]
-        return F.coalesce(*found)
+    def place(name: str) -> Column:
+        names = [name, aliases[name]] if name in aliases else [name]
+        return F.coalesce(*(F.nullif(F.array_position("header", each), F.lit(0)) for each in names))
 
-    places = F.array(*map(place, columns.values())).cast("array<int>").alias("places")
+    places = F.array(*map(place, columns)).cast("array<int>").alias("places")
     return (
-        split.select(*keep, F.expr("size(header) AS width"), places, "records")
+        split.select(*keep, F.expr("size(header) AS width"), places, "records", "byte_size")
         .transform(_explode_records)
         .where("position IS NOT NULL")
         .withColumns(
@@ -126,7 +135,7 @@ def csv_records(
 
 def sound_records(records: DataFrame) -> DataFrame:
     """The `csv_records` that fit their header."""
-    return records.where("NOT overlong").drop("record", "overlong")
+    return where_computed(records, "NOT overlong").drop("record", "overlong")
 
 
 def overlong_records(records: DataFrame) -> DataFrame:
@@ -148,7 +157,7 @@ def check_headers(split: DataFrame, names: Mapping[str, str], required: Sequence
 def infer_types(split: DataFrame) -> DataFrame:
     """The narrowest type that holds every value, for each column of each readable file."""
     cells = (
-        _explode_records(split.select("file_id", "header", "records"))
+        _explode_records(split.select("file_id", "header", "records", "byte_size"))
         .selectExpr(
             "file_id",
             "fields",
@@ -159,21 +168,29 @@ def infer_types(split: DataFrame) -> DataFrame:
         .withColumn("field", F.expr("if(counted, get(fields, column_position), NULL)"))
         .withColumn("value", _value(F.expr("field")))
     )
-    widest = F.ifnull(F.max(_type_rank("value")), F.lit(0))
+    widest = F.ifnull(F.max(type_rank("value")), F.lit(0))
     return cells.groupBy("file_id", "column_position", "column_name").agg(
-        F.get(F.lit(list(_TYPES)), widest).alias("inferred_type"),
+        F.get(F.lit(list(TEXT_TYPES)), widest).alias("inferred_type"),
         F.expr("count(value) AS value_count"),
         F.expr("count_if(counted AND value IS NULL) AS null_count"),
     )
 
 
 def _explode_records(split: DataFrame) -> DataFrame:
-    # The outer form keeps files without records, and stops Spark from splitting each file twice
-    # to filter those out early.
+    """One row per `record`, with its `position` and `fields`; one row of nulls for a file without."""
+    small = split.where(f"byte_size <= {_LARGE_FILE_BYTES}").withColumn("_start", F.lit(0))
+    starts = f"explode(sequence(0, greatest(array_size(records) - 1, 0), {_RECORDS_PER_CHUNK}))"
+    chunks = (
+        split.where(f"byte_size > {_LARGE_FILE_BYTES}")
+        .withColumn("_start", F.expr(starts))
+        .withColumn("records", F.expr(f"slice(records, _start + 1, {_RECORDS_PER_CHUNK})"))
+        .hint("rebalance")
+    )
     return (
-        split.selectExpr("*", "posexplode_outer(records) AS (position, record)")
+        small.union(chunks)
+        .selectExpr("*", "posexplode_outer(records) AS (_offset, record)")
         .drop("records")
-        .withColumn("fields", _fields(F.expr("record")))
+        .withColumns({"position": F.expr("_start + _offset"), "fields": _fields(F.expr("record"))})
     )
 
 
@@ -194,11 +211,3 @@ def _unless_marker(text: Column) -> Column:
 
 def _value(field: Column) -> Column:
     return _unless_marker(_unquoted(field))
-
-
-def _type_rank(value: Column | str) -> Column:
-    return (
-        F.when(F.isnotnull(to_integer(value)), _TYPES.index("bigint"))
-        .when(F.isnotnull(to_number(value)), _TYPES.index("double"))
-        .when(F.isnotnull(value), _TYPES.index("string"))
-    )

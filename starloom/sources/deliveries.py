@@ -20,18 +20,12 @@ OVERLONG_ORDER_RECORDS = Table("overlong_order_records")
 
 CUSTOMER_ENDPOINT = "/users"
 
-# Each raw column with the names under which senders deliver it, in order of preference.
-PRODUCT_FIELDS = {
-    "id": ("id", "product_id"),
-    "name": ("name", "product_name"),
-    **{name: (name,) for name in ("category", "subcategory", "brand", "price", "cost")},
-}
-ORDER_FIELDS = {
-    "id": ("id", "order_id"),
-    **{name: (name,) for name in REQUIRED_ORDER_COLUMNS[1:]},
-    "status": ("status", "order_status"),
-    "note": ("note",),
-}
+PRODUCT_FIELDS = ("id", "name", "category", "subcategory", "brand", "price", "cost")
+ORDER_FIELDS = ("id", *REQUIRED_ORDER_COLUMNS[1:], "status", "note")
+
+# The names under which some senders deliver a field.
+PRODUCT_ALIASES = {"id": "product_id", "name": "product_name"}
+ORDER_ALIASES = ORDER_NAMES
 
 _FILE_ORDER = ("received_at", "file_id", "position")
 
@@ -52,14 +46,20 @@ def customers_from_responses(target: Target, responses: DataFrame) -> Feed:
 
 def products_from_files(target: Target, files: DataFrame) -> Feed:
     """The products in JSON `files`. Unreadable files go to `unreadable_product_files`."""
-    parsed = materialize(json_documents.parse_layouts(files))
+    parsed = json_documents.parse_layouts(files)
+    tables = materialize(json_documents.tabulate(parsed, PRODUCT_FIELDS, PRODUCT_ALIASES))
     with target.change() as change:
-        change.append(UNREADABLE_PRODUCT_FILES, json_documents.unreadable_documents(parsed))
-    records = json_documents.json_records(parsed, PRODUCT_FIELDS, keep=("file_id", "received_at"))
+        change.append(UNREADABLE_PRODUCT_FILES, json_documents.unreadable_documents(tables))
+    records = json_documents.json_records(tables, PRODUCT_FIELDS, keep=_FILE_ORDER)
     products = records.withColumns({"price": to_number("price"), "cost": to_number("cost")})
     return Feed("product_files", products, _FILE_ORDER)
 
 
+def order_records(split: DataFrame) -> DataFrame:
+    """The `csv_records` of split order files."""
+    return csv_files.csv_records(split, ORDER_FIELDS, ORDER_ALIASES, keep=_FILE_ORDER[:2])
+
+
 def orders_from_files(target: Target, files: DataFrame, require_columns: bool = True) -> Feed:
     """The orders in CSV `files`.
 
@@ -74,10 +74,8 @@ def orders_from_files(target: Target, files: DataFrame, require_columns: bool =
             "coalesce(problem, 'missing_' || first_missing) AS problem",
         )
     split = materialize(split)
-    refused = split.where("problem IS NOT NULL").select("file_id", "file_name", "problem")
-    records = csv_files.csv_records(
-        split.where("problem IS NULL"), ORDER_FIELDS, keep=("file_id", "received_at")
-    )
+    refused = csv_files.unreadable_files(split)
+    records = order_records(split.where("problem IS NULL"))
     with target.change() as change:
         run_together(
             change.spark,

@@ -54,7 +54,7 @@ def failed_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     responses = deliveries.parse_customer_responses(inputs.read("customer_responses"))
     documents = json_documents.parse_layouts(inputs.read("product_files"))
-    order_files = csv_files.split_files(inputs.read("order_files")).where("problem IS NOT NULL")
+    order_files = csv_files.unreadable_files(csv_files.split_files(inputs.read("order_files")))
     return (
         rest.failed_responses(responses)
         .selectExpr("'customer_responses' AS channel", "response_id AS delivery_id", "problem")

@@ -15,6 +15,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators.columns import where_computed
+from starloom.operators.skew import spread
 from starloom.sources.tables import read_delivered_files
 
 _STRICT = {
@@ -62,51 +64,51 @@ def parse_layouts(files: DataFrame) -> DataFrame:
             THEN transform({first_column}, (cell, place) -> place)
         WHEN forall({indexes}, index -> index <=> string(try_cast(index AS INT)))
             THEN sort_array(try_cast({indexes} AS ARRAY<INT>)) END"""
-    return files.withColumns(layouts).withColumn("positions", F.expr(positions)).drop("content")
+    parsed = spread(files).withColumns(layouts)
+    return parsed.withColumn("positions", F.expr(positions)).drop("content")
 
 
-def json_records(
-    parsed: DataFrame, fields: Mapping[str, Sequence[str]], keep: Sequence[str] = ("file_id",)
-) -> DataFrame:
-    """One row per record of the `parsed` files, with `keep`, `position` and `fields` as text.
+def tabulate(parsed: DataFrame, fields: Sequence[str], aliases: Mapping[str, str]) -> DataFrame:
+    """Reduce each of the `parsed` files to `cells`: per field, its texts in order of position.
 
-    `fields` maps each name to the JSON names that may supply it, in order of preference.
+    A field that is absent is looked for under its name in `aliases`.
     """
 
     def member(mapping: str) -> str:
-        present = f"get(filter(names, name -> map_contains_key({mapping}, name)), 0)"
-        return f"try_element_at({mapping}, {present})"
+        direct = f"field.alias IS NULL OR map_contains_key({mapping}, field.name)"
+        return f"{mapping}[if({direct}, field.name, field.alias)]"
 
     # Looking every index up in a map would be quadratic, so the cells are padded and sorted.
-    cells = f"coalesce({member('_indexed')}, map())"
-    known = f"transform(map_entries({cells}), cell -> (int(cell.key) AS at, cell.value AS text))"
-    gaps = f"""transform(array_except(positions, CAST(map_keys({cells}) AS ARRAY<INT>)),
+    given = f"coalesce({member('_indexed')}, map())"
+    known = f"transform(map_entries({given}), cell -> (int(cell.key) AS at, cell.value AS text))"
+    gaps = f"""transform(array_except(positions, CAST(map_keys({given}) AS ARRAY<INT>)),
                          index -> (index AS at, string(NULL) AS text))"""
-    columns = f"""transform(_names, names -> CASE
+    cells = f"""transform(_fields, field -> CASE
         WHEN positions IS NULL THEN NULL
         WHEN _records IS NOT NULL THEN transform(_records, record -> {member("record")})
         WHEN _columns IS NOT NULL THEN {member("_columns")}
         ELSE sort_array(concat({known}, {gaps})).text END)"""
-    names = F.array(*(F.lit(list(choices)) for choices in fields.values()))
+    wanted = F.array(*(F.struct(F.lit(name), F.lit(aliases.get(name))) for name in fields))
     return (
-        parsed.withColumn("_names", names)
-        .selectExpr(*keep, "positions", f"{columns} AS _table")
-        .selectExpr(*keep, "_table", "posexplode_outer(positions) AS (_place, position)")
+        parsed.withColumn("_fields", wanted.cast("ARRAY<STRUCT<name STRING, alias STRING>>"))
+        .withColumn("cells", F.expr(cells))
+        .drop("_fields", "_records", "_columns", "_indexed")
+    )
+
+
+def json_records(tabulated: DataFrame, fields: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """One row per record of the `tabulated` files: the `keep` columns, and `fields` as text."""
+    texts = [F.expr(f"get(cells[{at}], _place)").alias(name) for at, name in enumerate(fields)]
+    return (
+        tabulated.selectExpr("*", "posexplode_outer(positions) AS (_place, position)")
         .where("_place IS NOT NULL")
-        .select(
-            *keep,
-            "position",
-            *(
-                F.expr(f"get(_table[{number}], _place)").alias(name)
-                for number, name in enumerate(fields)
-            ),
-        )
+        .select(*keep, *texts)
     )
 
 
 def unreadable_documents(parsed: DataFrame) -> DataFrame:
     """The `parsed` files that hold no table."""
-    return parsed.where("positions IS NULL").selectExpr(
+    return where_computed(parsed, "positions IS NULL").selectExpr(
         "file_id", "file_name", "'not_a_table' AS problem"
     )
 
@@ -127,5 +129,4 @@ def read_json(spark: SparkSession, path: str, fields: Sequence[str] | None = Non
         if len(found) > _MOST_FIELDS:
             raise ValueError(f"Over {_MOST_FIELDS} different fields; name those that are wanted")
         fields = sorted(name for (name,) in found)
-    numbered = {f"field_{number}": [name] for number, name in enumerate(fields)}
-    return json_records(parsed, numbered, keep=()).drop("position").toDF(*fields)
+    return json_records(tabulate(parsed, fields, aliases={}), fields, keep=())

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import timestamp, utc_now
+from starloom.operators.columns import where_computed
+from starloom.operators.skew import spread
 from starloom.sources.json_documents import parse_document
 from starloom.storage.checkpoints import materialize
 
@@ -104,7 +106,7 @@ def parse_responses(responses: DataFrame, endpoint: str, record_schema: str) ->
     """
     parsed = parse_document("body", f"ARRAY<STRUCT<{record_schema}>>")
     return (
-        responses.where(F.col("endpoint") == endpoint)
+        spread(responses.where(F.col("endpoint") == endpoint))
         .withColumn("records", F.when(F.expr("http_status DIV 100 = 2"), parsed))
         .withColumn("records", F.expr("if(forall(records, r -> r IS NOT NULL), records, NULL)"))
         .drop("body")
@@ -113,7 +115,7 @@ def parse_responses(responses: DataFrame, endpoint: str, record_schema: str) ->
 
 def failed_responses(parsed: DataFrame) -> DataFrame:
     """The `parsed` responses that give no records, each with its status and `problem`."""
-    return parsed.where("records IS NULL").selectExpr(
+    return where_computed(parsed, "records IS NULL").selectExpr(
         "response_id",
         "endpoint",
         "params",

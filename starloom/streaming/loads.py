@@ -16,7 +16,7 @@ from starloom.plans.fact_load import load_orders
 from starloom.plans.monthly_summary import add_to_summary, summary_table
 from starloom.session import run_together
 from starloom.sources import csv_files
-from starloom.sources.deliveries import ORDER_FIELDS, OVERLONG_ORDER_RECORDS
+from starloom.sources.deliveries import OVERLONG_ORDER_RECORDS, order_records
 from starloom.sources.tables import Feed
 from starloom.storage.checkpoints import materialize
 from starloom.storage.warehouse import Change, Warehouse
@@ -123,7 +123,7 @@ def stream_order_files(warehouse: Warehouse, landing: Landing) -> None:
 
     def load(change: Change, feed: Feed) -> None:
         files = materialize(csv_files.split_files(feed.rows))
-        records = csv_files.csv_records(files, ORDER_FIELDS, keep=("file_id", "received_at"))
+        records = order_records(files)
         counts = records.groupBy("file_id").agg(
             F.expr("count_if(NOT overlong) AS staged_records"),
             F.expr("count_if(overlong) AS quarantined_records"),

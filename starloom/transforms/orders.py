@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import COMPACT, ISO, US, DateFormat, date_key, iso_day
 from starloom.functions.numbers import is_whole, to_number
 from starloom.model import DIM_CUSTOMER, DIM_PRODUCT
-from starloom.operators.columns import as_text, require_columns, standardize_columns
+from starloom.operators.columns import as_text, require_columns, standardize_columns, where_computed
 from starloom.operators.scd import current_keys
 
 ORDER_NAMES = {"id": "order_id", "status": "order_status"}
@@ -44,6 +44,13 @@ def standardize_orders(raw: DataFrame) -> DataFrame:
     return as_text(rows, [*REQUIRED_ORDER_COLUMNS, "order_status"])
 
 
+def as_delivered(raw: DataFrame) -> Column:
+    """A struct that gives a standardized row of `raw` its source's column names back."""
+    standard = standardize_columns(raw, ORDER_NAMES).columns
+    fields = ", ".join(f"`{name}` AS `{sent}`" for name, sent in zip(standard, raw.columns))
+    return F.expr(f"struct({fields})")
+
+
 def parse_orders(raw: DataFrame) -> DataFrame:
     """Read the numbers and the date of raw orders, dropping no row.
 
@@ -67,7 +74,8 @@ def parse_orders(raw: DataFrame) -> DataFrame:
 
 def well_formed(orders: DataFrame) -> DataFrame:
     """The parsed `orders` that have an id, a readable date and a whole quantity."""
-    return orders.where("order_id IS NOT NULL AND order_day IS NOT NULL").where(is_whole("quantity"))
+    readable = F.isnotnull("order_day") & is_whole("quantity")
+    return where_computed(orders.where("order_id IS NOT NULL"), readable)
 
 
 def add_charges(orders: DataFrame, charges: Charges = STANDARD_CHARGES) -> DataFrame:
