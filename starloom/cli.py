@@ -19,7 +19,7 @@ from starloom.reports.star import Star
 from starloom.session import build_session
 from starloom.sources.tables import Inputs
 from starloom.storage.warehouse import Warehouse
-from starloom.streaming.landing import standard_landing
+from starloom.streaming.landing import warehouse_landings
 from starloom.streaming.loads import stream_warehouse
 from starloom.transforms.calendar import DEFAULT_CALENDAR, Calendar
 
@@ -61,9 +61,7 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
-    feeds = ("customer_feed", "product_feed", "order_feed")
-    landings = [standard_landing(feed, options.landing) for feed in feeds]
-    stream_warehouse(Warehouse(spark, options.warehouse), *landings)
+    stream_warehouse(Warehouse(spark, options.warehouse), *warehouse_landings(options.landing))
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:

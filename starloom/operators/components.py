@@ -2,8 +2,9 @@
 
 The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis"
 (ICDE 2020). Every node merges into its lowest-ranked neighbour, or stays if it ranks lowest itself.
-With ranks drawn afresh each time the graph shrinks by a constant factor per pass, so even one long
-chain takes a logarithmic number of ever cheaper passes.
+Nodes are first ranked by value, which folds a star around its least node in one pass. Once that
+stops paying, ranks are drawn afresh for each pass. The graph then shrinks by a constant factor every
+time, so even one long chain takes a logarithmic number of ever cheaper passes.
 """
 
 from __future__ import annotations
@@ -11,25 +12,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.storage.checkpoints import materialize, materialize_measured
+from starloom.storage.checkpoints import save_counted
 
-_JOINS_PER_CHECKPOINT = 6
+_JOINS_PER_SAVE = 6
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` at an end `a` or `b` of `edges`, with a `component` shared by all it reaches."""
-    edges, remaining = materialize(edges.select("a", "b")), True
-    merges = []
-    while remaining:
-        leaders = materialize(_choose_leaders(edges, seed=len(merges)))
+    edges, count = save_counted(edges.select("a", "b"))
+    merges, stalled = [], False
+    while count or not merges:
+        leaders, _ = save_counted(_choose_leaders(edges, seed=len(merges) if stalled else None))
         merges.append(leaders)
-        edges, figures = materialize_measured(_contract(edges, leaders), edges="count(*)")
-        remaining = figures["edges"]
+        edges, left = save_counted(_contract(edges, leaders))
+        stalled, count = stalled or 3 * left > 2 * count, left
     return _follow(merges)
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    # The first pass ranks nodes by value, which folds a star around its least node in one step.
+def _choose_leaders(edges: DataFrame, seed: int | None) -> DataFrame:
     def ranked(node: str) -> str:
         rank = f"xxhash64({seed}, {node})" if seed else "0"
         return f"named_struct('rank', {rank}, 'node', {node})"
@@ -60,6 +60,6 @@ def _follow(merges: list[DataFrame]) -> DataFrame:
         final = leaders.join(final.toDF("leader", "component"), "leader", "left").selectExpr(
             "node", "coalesce(component, leader) AS component"
         )
-        if joins % _JOINS_PER_CHECKPOINT == 0:
-            final = materialize(final)
+        if joins % _JOINS_PER_SAVE == 0:
+            final, _ = save_counted(final)
     return final

@@ -7,7 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.skew import lookup_side
+from starloom.session import run_together
+
+_MOST_BROADCAST_BYTES = 128 << 20
+_BYTES_PER_ENTRY = 64
+_SMALL_BATCH_RATIO = 20
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -24,13 +28,23 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return first_per_key(rows, key, [f"{name} DESC" for name in order])
 
 
-def matching_keys(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys of `stored` that occur in `batch`.
+def keys_to_compare(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys of `stored` that `batch` has to be joined with to tell which of its rows are new.
 
-    An outer or anti join cannot broadcast the batch, so it would shuffle every stored key even for
-    a tiny load. This semi join can: when Spark finds the batch small, the table is only scanned.
+    An outer or anti join cannot broadcast the batch, so even a tiny load would shuffle every stored
+    key. If the batch measures small, in bytes and next to the table, its keys are broadcast to a
+    scan of the table instead and only the matches go on. Otherwise all stored keys do.
     """
-    return lookup_side(stored.select(*key).join(batch.select(*key).distinct(), list(key), "semi"))
+    keys = stored.select(*key)
+    key_bytes = f"octet_length(concat_ws('', {', '.join(key)})) + {_BYTES_PER_ENTRY}"
+    (batch_rows, batch_bytes), stored_rows = run_together(
+        stored.sparkSession,
+        batch.selectExpr("count(*)", f"coalesce(sum({key_bytes}), 0)").first,
+        keys.count,
+    )
+    if batch_bytes > _MOST_BROADCAST_BYTES or batch_rows * _SMALL_BATCH_RATIO > stored_rows:
+        return keys
+    return keys.join(F.broadcast(batch.select(*key)), list(key), "left_semi")
 
 
 def new_rows(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

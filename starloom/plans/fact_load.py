@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starloom.functions.numbers import is_whole
 from starloom.model import DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDER, FACT_SALES, Table
 from starloom.operators.columns import conform_to_schema, require_columns
-from starloom.operators.dedupe import first_per_key, matching_keys, new_rows
+from starloom.operators.dedupe import first_per_key, keys_to_compare, new_rows
 from starloom.session import run_together
 from starloom.sources.tables import Feed
 from starloom.storage.checkpoints import materialize, materialize_measured
@@ -68,8 +68,9 @@ def append_facts(
     rows = conform_to_schema(require_columns(batch, table.identity), table, load_time)
     rows = rows.drop(table.surrogate_key) if table.surrogate_key else rows
     with target.change() as change:
-        if only_new:
-            rows = new_rows(rows, change.read(table), table.identity)
+        if only_new and change.holds_rows(table):
+            stored = keys_to_compare(change.read(table), rows, table.identity)
+            rows = new_rows(rows, stored, table.identity)
         return change.append(table, rows, known_new=only_new)
 
 
@@ -79,7 +80,7 @@ def judge_orders(keyed: DataFrame, raw: DataFrame, facts: DataFrame) -> DataFram
     The flags `stored` and `whole` and the struct `raw`, the row as delivered, are added too. All
     joins come before the parsing, so that their shuffles carry each value only once.
     """
-    stored_ids = matching_keys(facts, standardize_orders(raw), ["order_id"])
+    stored_ids = keys_to_compare(facts, standardize_orders(raw), ["order_id"])
     flagged = keyed.join(stored_ids.withColumn("stored", F.lit(True)), "order_id", "left")
     reason = """CASE WHEN order_id IS NULL THEN 'null_id'
                      WHEN stored THEN 'already_stored'
@@ -146,14 +147,12 @@ def unloadable_orders(tables: Snapshot, feed: Feed) -> DataFrame:
     stored order, and 'repeated_id' for one that an earlier row of the feed loads.
     """
     arrival = list(feed.order)
-    distinct = first_per_key(feed.rows, arrival, arrival)
     screened = materialize(
-        screen_orders(tables, distinct).select(*arrival, "order_id", "raw", "reason")
-    )
-    loading = first_acceptable(screened, arrival)
-    return new_rows(screened, loading, arrival).selectExpr(
-        "raw.*", "coalesce(reason, 'repeated_id') AS reason"
+        screen_orders(tables, feed.rows).select(*arrival, "order_id", "raw", "reason")
     )
+    distinct = first_per_key(screened, arrival, arrival)
+    left_out = new_rows(distinct, first_acceptable(screened, arrival), arrival)
+    return left_out.selectExpr("raw.*", "coalesce(reason, 'repeated_id') AS reason")
 
 
 def load_sales(target: Target, load_time: datetime) -> Written:

@@ -11,7 +11,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.model import DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDER, FACT_SALES, Dimension, Table
+from starloom.model import (
+    DIM_CUSTOMER,
+    DIM_DATE,
+    DIM_PRODUCT,
+    FACT_ORDER,
+    FACT_SALES,
+    Dimension,
+    Table,
+)
 from starloom.operators.dedupe import first_per_key, new_rows
 from starloom.operators.keys import number_in_order
 from starloom.operators.scd import detect_changes
@@ -298,6 +306,18 @@ def retry_orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return released.union(warehouse.read(order_staging.PARKED_ORDERS)).drop("raw")
 
 
+def inferred_member_load(
+    spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME
+) -> DataFrame:
+    """Load the order feed with placeholders for unknown customers and products; return its facts."""
+    inputs = Inputs(spark, data_dir)
+    warehouse, feed = inputs.working_copy(*STORED_TABLES), inputs.feed("order_feed")
+    with warehouse.change() as change:
+        order_staging.infer_members(change, feed, load_time)
+        fact_load.load_orders(change, feed, load_time)
+    return traced_facts(warehouse).selectExpr(*TRACED_COLUMNS, "customer_name", "product_name")
+
+
 def order_status_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed's later statuses into the stored facts, and show each fact's change."""
     inputs = Inputs(spark, data_dir)
@@ -366,6 +386,23 @@ def create_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, map(describe, reopened.table_names()))
 
 
+def date_dimension_load(
+    spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME
+) -> DataFrame:
+    """Fill `dim_date`, in whole years, so that every stored fact finds its day."""
+    warehouse = Inputs(spark, data_dir).working_copy(FACT_ORDER)
+    calendar = DEFAULT_CALENDAR.covering(warehouse.read(FACT_ORDER))
+    warehouse_load.load_calendar(warehouse, calendar, load_time)
+    return warehouse.read(DIM_DATE)
+
+
+def compact_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the facts ranged by day, so that reports on a period can skip most files."""
+    warehouse = Inputs(spark, data_dir).working_copy(FACT_ORDER)
+    maintenance.compact(warehouse, FACT_ORDER)
+    return warehouse.read(FACT_ORDER)
+
+
 def truncate_and_reload_facts(
     spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME
 ) -> DataFrame:

@@ -1,12 +1,14 @@
-"""Two ways to hold orders back before the fact load: by delivery batch, and until they resolve."""
+"""Steps before the fact load: judging whole batches, and handling orders that come too early."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.model import DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDER, Dimension, Table
-from starloom.operators.columns import bundle
+from starloom.operators.columns import bundle, conform_to_schema
 from starloom.operators.dedupe import first_per_key, new_rows
 from starloom.operators.skew import lookup_side
 from starloom.plans.fact_load import screen_orders
@@ -22,6 +24,8 @@ ACCEPTED_ORDERS = Table("accepted_orders")
 PARKED_ORDERS = Table("parked_orders")
 RELEASED_ORDERS = Table("released_orders")
 
+PLACEHOLDER_NAME = "Unknown"
+
 
 def gate_batches(target: Target, feed: Feed, batch: str = "batch_id") -> DataFrame:
     """Accept or refuse each delivered batch as a whole, and return the verdicts.
@@ -104,6 +108,31 @@ def park_orphans(target: Target, feeds: Feeds) -> None:
         )
 
 
+def infer_members(target: Target, feed: Feed, load_time: datetime) -> None:
+    """Add a placeholder for each unknown customer and product of an otherwise loadable order.
+
+    This is the alternative to parking: the orders then load at once, and a later Type 1 load fills
+    in the real attributes under the same key.
+    """
+    with target.change() as change:
+        sound = well_formed(parse_orders(feed.rows)).dropna(subset=["customer_id", "product_id"])
+        unseen = new_rows(sound, change.read(FACT_ORDER), ["order_id"])
+        wanted = materialize(unseen.select("customer_id", "product_id"))
+
+        def add_placeholders(dimension: Dimension) -> None:
+            key = dimension.business_key
+            known = change.read(dimension).where("is_current")
+            unknown = new_rows(wanted.select(key).distinct(), known, [key])
+            named = unknown.withColumn(dimension.label, F.lit(PLACEHOLDER_NAME))
+            change.append(dimension, conform_to_schema(named, dimension, load_time), known_new=True)
+
+        run_together(
+            change.spark,
+            lambda: add_placeholders(DIM_CUSTOMER),
+            lambda: add_placeholders(DIM_PRODUCT),
+        )
+
+
 def _known_since(tables: Snapshot, dimension: Dimension, feed: Feed, name: str) -> DataFrame:
     """The day on which each id became known. A stored id has been known all along."""
     key = dimension.business_key

@@ -317,3 +317,26 @@ TRUNCATE_AND_RELOAD_FACTS = " UNION ALL ".join(
         ("reloaded", appended_facts(unseen="true")),
     )
 )
+
+INFERRED_MEMBER_LOAD = f"""
+    SELECT order_id, o.customer_id, coalesce(c.version, 1) AS customer_version, o.product_id,
+           coalesce(p.version, 1) AS product_version, date_key, quantity::BIGINT AS quantity,
+           total_amount, coalesce(customer_name, 'Unknown') AS customer_name,
+           coalesce(product_name, 'Unknown') AS product_name
+    FROM {KEYED_ORDERS} o
+    LEFT JOIN dim_customer c USING (customer_key) LEFT JOIN dim_product p USING (product_key)
+    WHERE well_formed AND NOT stored AND o.customer_id IS NOT NULL AND o.product_id IS NOT NULL
+    QUALIFY {_FIRST_ARRIVAL}"""
+
+DATE_DIMENSION_LOAD = """
+    WITH bounds AS (
+        SELECT make_date(least(min(year(day)), 2020), 1, 1) AS first_day,
+               make_date(greatest(max(year(day)), 2025), 12, 31) AS last_day
+        FROM (SELECT try_strptime(printf('%08d', date_key), '%Y%m%d') AS day FROM fact_order))
+    SELECT strftime(d, '%Y%m%d')::INT AS date_key, d::DATE AS date, year(d)::INT AS year,
+           quarter(d)::INT AS quarter, month(d)::INT AS month, monthname(d) AS month_name,
+           day(d)::INT AS day, (isodow(d) - 1)::INT AS day_of_week, dayname(d) AS day_name,
+           isodow(d) >= 6 AS is_weekend, false AS is_holiday
+    FROM (SELECT unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS d FROM bounds)"""
+
+COMPACT_FACT_TABLE = "SELECT * FROM fact_order"

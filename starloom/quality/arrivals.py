@@ -1,4 +1,4 @@
-"""What an insert-only fact load does not see: changed resends, and how late orders come."""
+"""What an insert-only fact load does not see: changed resends, late orders and missing days."""
 
 from __future__ import annotations
 
@@ -56,3 +56,21 @@ def arrival_lag(feed: Feed, facts: DataFrame) -> DataFrame:
         )
         .agg(F.expr("count(*) AS total_orders"), F.expr("max(lag) AS max_lag_days"))
     )
+
+
+def daily_volume(feed: Feed, weeks: int = 4, tolerance: int = 3) -> DataFrame:
+    """The rows received on every day of a feed's span, flagging days far off their usual volume.
+
+    Usual is the mean of the same weekday over the `weeks` before. A day is `unusual` if it is off
+    by more than half of that, and by more than `tolerance` times the noise of a Poisson count.
+    """
+    received = feed.rows.groupBy(F.expr(f"date({feed.order[0]}) AS day")).count()
+    days = received.selectExpr("sequence(min(day), max(day)) AS days").selectExpr("explode(days) AS day")
+    earlier = f"PARTITION BY weekday(day) ORDER BY day ROWS BETWEEN {weeks} PRECEDING AND 1 PRECEDING"
+    allowed = f"greatest(usual_rows / 2, {tolerance} * sqrt(usual_rows + 1))"
+    return (
+        days.join(received, "day", "left")
+        .select(F.lit(feed.name).alias("feed"), "day", F.expr("coalesce(count, 0) AS row_count"))
+        .withColumn("usual_rows", F.expr(f"avg(row_count) OVER ({earlier})"))
+        .withColumn("unusual", F.expr(f"(abs(row_count - usual_rows) > {allowed}) IS TRUE"))
+    )

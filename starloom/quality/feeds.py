@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.text import strip_text
-from starloom.model import Table
+from starloom.model import Dimension, Table
+from starloom.operators.dedupe import new_rows
 from starloom.transforms.orders import REQUIRED_ORDER_COLUMNS, standardize_orders
 
 
@@ -49,6 +50,25 @@ def repeated_order_ids(raw: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
+def id_repairs(raw: DataFrame, versions: DataFrame, dimension: Dimension) -> DataFrame:
+    """Unknown ids in the `raw` orders that are another spelling of exactly one stored id.
+
+    Spreadsheets pad an id, or treat it as a number and add leading zeros or a trailing '.0'. Loads
+    match exactly and reject such rows; this lists the corrections and the rows that each recovers.
+    """
+    key = dimension.business_key
+    plain = F.regexp_replace(strip_text(key), r"\A0*([0-9]+?)(?:\.0*)?\z", "$1").alias("plain")
+    stored = versions.where("is_current").select(key)
+    spellings = stored.groupBy(plain).agg(F.expr(f"min({key}) AS stored_id"), F.expr("count(*) AS ids"))
+    sent = standardize_orders(raw).groupBy(key).agg(F.expr("count(*) AS feed_rows"))
+    return (
+        new_rows(sent, stored, [key])
+        .select("*", plain)
+        .join(spellings.where("ids = 1"), "plain")
+        .selectExpr(f"'{key}' AS key_column", f"{key} AS sent_id", "stored_id", "feed_rows")
+    )
+
+
 def hot_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
     """The values of each of `columns` that fill at least `share` of the rows.
 

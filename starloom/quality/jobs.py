@@ -10,7 +10,7 @@ from starloom.model import DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDER
 from starloom.quality import arrivals, duplicates, feeds, warehouse
 from starloom.reports.star import Star
 from starloom.session import run_together
-from starloom.sources.tables import Inputs
+from starloom.sources.tables import FEED_NAMES, Inputs
 from starloom.transforms.entities import standardize_entities
 from starloom.transforms.orders import parse_orders, resolve_keys
 
@@ -42,8 +42,8 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every text column of the three feeds."""
     inputs = Inputs(spark, data_dir)
-    names = ("customer_feed", "product_feed", "order_feed")
-    return reduce(DataFrame.union, [feeds.profile_text(inputs.read(name), name) for name in names])
+    profiles = [feeds.profile_text(inputs.read(name), name) for name in FEED_NAMES]
+    return reduce(DataFrame.union, profiles)
 
 
 def resent_order_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +58,20 @@ def order_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.arrival_lag(inputs.feed("order_feed"), inputs.read(FACT_ORDER))
 
 
+def feed_volume_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that each feed delivered per day, with unusually quiet or busy days flagged."""
+    inputs = Inputs(spark, data_dir)
+    return reduce(DataFrame.union, [arrivals.daily_volume(inputs.feed(name)) for name in FEED_NAMES])
+
+
+def mangled_id_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unknown customer and product ids in the order feed, with the stored id that each stands for."""
+    inputs = Inputs(spark, data_dir)
+    raw = inputs.read("order_feed")
+    customers = feeds.id_repairs(raw, inputs.read(DIM_CUSTOMER), DIM_CUSTOMER)
+    return customers.union(feeds.id_repairs(raw, inputs.read(DIM_PRODUCT), DIM_PRODUCT))
+
+
 def scd_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flaw in the version histories of both dimensions."""
     inputs = Inputs(spark, data_dir)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from starloom.functions.sql import CALENDAR, money, stripped
 from starloom.model import DIM_CUSTOMER, DIM_PRODUCT, Dimension
 from starloom.reports.sql import DATED
+from starloom.sources.tables import FEED_NAMES
 from starloom.transforms.sql import CLEAN_CUSTOMERS, CLEAN_PRODUCTS, KEYED_ORDERS, PARSED_ORDERS
 
 
@@ -54,7 +55,7 @@ EXACT_FEED_PROFILE = " UNION ALL ".join(
            max(length(value))::INT AS max_length, count(DISTINCT value) AS distinct_values
     FROM (SELECT COLUMNS(lambda name: name NOT IN ('feed_id', 'batch_id', 'received_at')) FROM {feed})
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*))) GROUP BY column_name"""
-    for feed in ("customer_feed", "product_feed", "order_feed")
+    for feed in FEED_NAMES
 )
 
 RESENT_ORDER_DRIFT = f"""
@@ -77,6 +78,39 @@ ORDER_ARRIVAL_LAG = f"""
           QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY received_at, feed_id) = 1)
     GROUP BY ALL"""
 
+FEED_VOLUME_MONITOR = " UNION ALL ".join(
+    f"""(
+    WITH counted AS (
+        SELECT day::DATE AS day, count(received_at) AS row_count
+        FROM (SELECT unnest(generate_series(min(received_at)::DATE, max(received_at)::DATE,
+                                            INTERVAL 1 DAY)) AS day FROM {feed})
+        LEFT JOIN {feed} ON received_at::DATE = day GROUP BY 1)
+    SELECT '{feed}' AS feed, *,
+           (abs(row_count - usual_rows) > greatest(usual_rows / 2, 3 * sqrt(usual_rows + 1)))
+               IS TRUE AS unusual
+    FROM (SELECT *, (SELECT avg(row_count) FROM counted e WHERE c.day - e.day IN (7, 14, 21, 28))
+                        AS usual_rows
+          FROM counted c))"""
+    for feed in FEED_NAMES
+)
+
+
+def _plain_id(name: str) -> str:
+    numeric = rf"regexp_full_match({stripped(name)}, '[0-9]+(\.0*)?')"
+    digits = f"coalesce(nullif(ltrim(split_part({stripped(name)}, '.', 1), '0'), ''), '0')"
+    return f"if({numeric}, {digits}, {stripped(name)})"
+
+
+MANGLED_ID_REPAIRS = " UNION ALL ".join(
+    f"""
+    SELECT '{entity}_id' AS key_column, sent_id, min({entity}_id) AS stored_id, feed_rows
+    FROM (SELECT {entity}_id AS sent_id, count(*) AS feed_rows
+          FROM order_feed ANTI JOIN dim_{entity} USING ({entity}_id) GROUP BY 1)
+    JOIN dim_{entity} ON is_current AND {_plain_id("sent_id")} = {_plain_id(f"{entity}_id")}
+    GROUP BY sent_id, feed_rows HAVING count(*) = 1"""
+    for entity in ("customer", "product")
+)
+
 
 def _history_problems(dimension: Dimension) -> str:
     unchanged = " AND ".join(

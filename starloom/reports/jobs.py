@@ -37,6 +37,11 @@ def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.revenue_trend(Star.in_folder(spark, data_dir))
 
 
+def revenue_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly orders and revenue per order status, ignoring case and padding."""
+    return sales.revenue_by_status(Star.in_folder(spark, data_dir))
+
+
 def daily_revenue_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue for every day of the calendar, with a seven-day mean and a year-to-date total."""
     return sales.daily_revenue(Star.in_folder(spark, data_dir))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import key_fields, month_name
 from starloom.functions.money import money_sum
-from starloom.functions.text import text_or_unknown
+from starloom.functions.text import fold_text, text_or_unknown
 from starloom.reports.star import Star, totals
 
 
@@ -42,6 +42,14 @@ def revenue_trend(star: Star) -> DataFrame:
     return sales_summary(star).select("year", "month", "month_name", "total_revenue")
 
 
+def revenue_by_status(star: Star) -> DataFrame:
+    """The sales summary split by order status, to show how much of it is cancelled or still open."""
+    orders = star.current_orders().withColumn("status", text_or_unknown(fold_text("order_status")))
+    return totals(orders, "year", "month", "status").selectExpr(
+        "year", "month", "status", "total_orders", "double(revenue) AS total_revenue"
+    )
+
+
 def daily_revenue(star: Star) -> DataFrame:
     """The sales summary per day, with no day missing, a seven-day mean and a year-to-date total."""
     sold = totals(star.current_orders(), "date_key").withColumns(key_fields("date_key"))
@@ -55,6 +63,7 @@ def daily_revenue(star: Star) -> DataFrame:
             F.expr("sum(revenue) AS week_revenue"),
         )
     )
+    # `weeks` has at most six rows more than the calendar, so it is safe to broadcast.
     days_so_far = f"datediff(date, DATE '{star.calendar.start}') + 1"
     return (
         star.calendar.dimension(star.spark)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from starloom.functions.sql import CALENDAR, exact_sum, money, segment
+from starloom.functions.sql import CALENDAR, exact_sum, money, segment, stripped
 from starloom.model import DIM_CUSTOMER
 from starloom.transforms.sql import CLEAN_PRODUCTS, PARSED_ORDERS
 
@@ -32,6 +32,12 @@ SALES_SUMMARY_DATE_RANGE = monthly_sales(
 
 REVENUE_TREND = f"SELECT year, month, month_name, total_revenue FROM ({SALES_SUMMARY})"
 
+REVENUE_BY_STATUS = f"""
+    SELECT year, month,
+           coalesce(nullif(lower({stripped("order_status")}), ''), 'Unknown') AS status,
+           count(*) AS total_orders, {money("total_amount")} AS total_revenue
+    FROM {CURRENT_ORDERS} GROUP BY ALL"""
+
 DAILY_REVENUE_CALENDAR = f"""
     WITH days AS (
         SELECT d.date, count(order_id) AS total_orders,

@@ -11,6 +11,7 @@ from starloom.model import Table
 from starloom.storage.checkpoints import scratch_path
 from starloom.storage.warehouse import Warehouse
 
+FEED_NAMES = ("customer_feed", "product_feed", "order_feed")
 ARRIVAL = ("received_at", "feed_id")
 
 # The load time that jobs stamp on their rows unless they are given another.
@@ -66,7 +67,7 @@ class Inputs:
         return Feed(name, self.read(name))
 
     def feeds(self) -> Feeds:
-        return Feeds(self.feed("customer_feed"), self.feed("product_feed"), self.feed("order_feed"))
+        return Feeds(*map(self.feed, FEED_NAMES))
 
     def working_copy(self, *tables: Table) -> Warehouse:
         """A new warehouse in the shared folder that starts with these of the stored tables."""

@@ -45,3 +45,15 @@ def materialize_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame,
     """`materialize`, also returning the named SQL aggregates over the rows."""
     rows, observation = measured(rows, **aggregates)
     return materialize(rows), observation.get
+
+
+def save_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Write `rows` to the shared folder as Parquet, and return them read back with their count.
+
+    Loops must use this instead of `materialize`. A checkpoint keeps the size estimate of its plan,
+    joins multiply estimates, and after a dozen passes planning is spent on million-digit numbers.
+    """
+    path = scratch_path(rows.sparkSession, "step")
+    counted, observation = measured(rows, total="count(*)")
+    counted.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get["total"]

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starloom.storage.files import Folder
 
+_EXPORTED_FILE = re.compile(r"_SUCCESS|part-.*\.csv")
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -20,15 +23,19 @@ _DIALECT = {
 def write_csv(rows: DataFrame, path: str) -> None:
     """Make `rows` the CSV export in the folder `path`, as part files in row order.
 
-    The parts of an earlier export move to `path/_replaced`, which Spark's readers skip. Nothing
-    is deleted, so a mistyped path cannot destroy data. Null and '' both become an empty field.
+    An earlier export stays until the new one is complete, and then moves to `path/_replaced`,
+    which Spark's readers skip. None of it is deleted, so a mistyped path cannot destroy data. Null
+    and '' both become an empty field.
     """
     folder = Folder(rows.sparkSession, path)
-    earlier = [name for name in folder.names() if name.startswith("part-") and name.endswith(".csv")]
-    rows.write.options(**_DIALECT, emptyValue="").mode("append").csv(folder.path)
-    archive = folder.reserve("_replaced")
-    for name in earlier:
+    incoming, archive = folder.reserve("_incoming"), folder.reserve("_replaced")
+    rows.write.options(**_DIALECT, emptyValue="").csv(folder.resolve(incoming))
+    # The success marker sorts first, so it is the first file to leave and the last to arrive.
+    for name in filter(_EXPORTED_FILE.fullmatch, folder.names()):
         folder.move(name, f"{archive}/{name}")
+    for name in reversed(folder.names(incoming)):
+        folder.move(f"{incoming}/{name}", name)
+    folder.discard(incoming)
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

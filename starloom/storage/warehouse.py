@@ -50,6 +50,9 @@ class Snapshot:
     def has(self, table: Table) -> bool:
         return table.name in self._tables
 
+    def holds_rows(self, table: Table) -> bool:
+        return bool(self._entry(table)["folders"])
+
     def mark(self, name: str, default=None):
         return self._marks.get(name, default)
 
@@ -95,7 +98,8 @@ class Change(Snapshot):
     """Writes that are published together. Reads through it already see them."""
 
     def __init__(self, base: Snapshot):
-        super().__init__(base.spark, base.folder, dict(base._tables), dict(base._marks))
+        self.started_from = base._tables
+        super().__init__(base.spark, base.folder, dict(self.started_from), dict(base._marks))
         self.new_tables: dict[str, dict] = {}
         self.new_marks: dict[str, object] = {}
         self.staged: list[str] = []
@@ -115,7 +119,7 @@ class Change(Snapshot):
 
     def attach(self, table: Table, path: str) -> None:
         """Start `table` from existing Parquet data, which is neither copied nor ever changed."""
-        if self._entry(table)["folders"]:
+        if self.holds_rows(table):
             raise ValueError(f"{table.name} already holds rows")
         self._update(table, folders=[Folder(self.spark, path).path], last_key=None)
 
@@ -208,8 +212,11 @@ class Warehouse(Snapshot):
             self.publish(change)
 
     def publish(self, change: Change) -> None:
-        """Write the next manifest. This fails if another process has published in the meantime."""
+        """Write the next manifest, unless that would undo what another writer has published."""
         with self._publishing:
+            for name in change.new_tables:
+                if self._tables.get(name) != change.started_from.get(name):
+                    raise RuntimeError(f"{name} was changed by another load in the meantime")
             revision = self.revision + 1
             tables, marks = self._tables | change.new_tables, self._marks | change.new_marks
             manifest = json.dumps({"revision": revision, "tables": tables, "marks": marks})

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.sources.tables import ARRIVAL, Feed
+from starloom.sources.tables import ARRIVAL, FEED_NAMES, Feed
 from starloom.storage.files import Folder
 from starloom.storage.warehouse import Change, Warehouse
 
@@ -46,6 +46,11 @@ def standard_landing(feed: str, root: str) -> Landing:
     return Landing(feed, f"{root}/{feed}", FEED_SCHEMAS[feed], ("received_at", landing_number))
 
 
+def warehouse_landings(root: str) -> list[Landing]:
+    """The landings of customers, products and orders under `root`."""
+    return [standard_landing(feed, root) for feed in FEED_NAMES]
+
+
 def drain(
     warehouse: Warehouse, stream: str, landing: Landing, load: Callable[[Change, Feed], object]
 ) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import utc_now
 from starloom.model import DIM_CUSTOMER, DIM_PRODUCT, Dimension, Table
-from starloom.operators.dedupe import first_per_key, last_per_key, new_rows
+from starloom.operators.dedupe import first_per_key, keys_to_compare, last_per_key, new_rows
 from starloom.plans.dimension_load import TYPE_2, load_dimension
 from starloom.plans.fact_load import load_orders
 from starloom.plans.monthly_summary import add_to_summary, summary_table
@@ -108,10 +108,11 @@ def stream_sales_totals(
     """Keep monthly totals of the streamed orders in `running_sales`, counting each order once."""
 
     def load(change: Change, feed: Feed) -> None:
-        orders = well_formed(parse_orders(feed.rows))
-        keyed = resolve_keys(orders, change.read(DIM_CUSTOMER), change.read(DIM_PRODUCT))
-        firsts = first_per_key(keyed.where(RESOLVED), ["order_id"], feed.order)
-        unseen = new_rows(firsts, change.read(COUNTED_ORDERS), ["order_id"])
+        orders, key = parse_orders(feed.rows), ["order_id"]
+        customers, products = change.read(DIM_CUSTOMER), change.read(DIM_PRODUCT)
+        valid = resolve_keys(well_formed(orders), customers, products).where(RESOLVED)
+        seen = keys_to_compare(change.read(COUNTED_ORDERS), orders, key)
+        unseen = new_rows(first_per_key(valid, key, feed.order), seen, key)
         counted = change.append(COUNTED_ORDERS, unseen)
         add_to_summary(change, RUNNING_SALES, calendar.dated(counted.rows))
 

@@ -26,6 +26,15 @@ class Calendar:
         first, last = (date.fromisoformat(str(bound)) for bound in (start, end))
         return replace(self, start=max(self.start, first), end=min(self.end, last))
 
+    def covering(self, facts: DataFrame) -> Calendar:
+        """This calendar, extended by whole years until it holds every real day of `facts`."""
+        years = facts.where(is_real_day("date_key")).withColumns(key_fields("date_key"))
+        first, last = years.selectExpr("min(year)", "max(year)").first()
+        if first is None:
+            return self
+        start, end = min(self.start, date(first, 1, 1)), max(self.end, date(last, 12, 31))
+        return replace(self, start=start, end=end)
+
     def contains(self, column: str = "date_key") -> Column:
         """Whether the yyyyMMdd key in `column` is a day of the calendar."""
         in_range = F.expr(f"{column} >= {key_of(self.start)} AND {column} <= {key_of(self.end)}")

@@ -112,7 +112,9 @@ def test_held_out_categories_are_mostly_right(spark, large_dir):
     ],
     ids=["forecast", "cancellation", "category"],
 )
-def test_held_out_values_influence_no_prediction(spark, sample_dir, tmp_path, job, table, replacement, columns):
+def test_held_out_values_influence_no_prediction(
+    spark, sample_dir, tmp_path, job, table, replacement, columns
+):
     honest = tuples(job(spark, sample_dir), *columns)
     tampered = tuples(job(spark, altered(sample_dir, tmp_path, table, replacement)), *columns)
     assert [row[-1] for row in tampered] == pytest.approx([row[-1] for row in honest])

@@ -47,7 +47,8 @@ def test_ordered_rows_carry_values_across_slices(spark):
 
     generator.shuffle(rows)
     with configured(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": "16"}):
-        ordered = OrderedRows.by_key(frame(spark, "key STRING, place INT, rare INT", rows), ["key"], ["place"])
+        shuffled = frame(spark, "key STRING, place INT, rare INT", rows)
+        ordered = OrderedRows.by_key(shuffled, ["key"], ["place"])
         largest_slice = ordered.in_slices.groupBy("_slice").count().agg(F.max("count")).first()[0]
         scanned = ordered.add(
             before=previous(F.col("rare")),
@@ -100,7 +101,9 @@ def test_surrogate_keys_are_distinct_and_independent_of_partitioning(spark):
     def keyed(partitions: int):
         return fill_surrogate_keys(rows.repartition(partitions), "key", ["name"], last_key=50)
 
-    figures = keyed(1).selectExpr("count(DISTINCT key)", "count_if(key <= 50)", "count_if(key = name AND key < 10)")
+    figures = keyed(1).selectExpr(
+        "count(DISTINCT key)", "count_if(key <= 50)", "count_if(key = name AND key < 10)"
+    )
     assert tuple(figures.first()) == (150_000, 10, 10)
     assert keyed(2).exceptAll(keyed(7)).isEmpty()
 

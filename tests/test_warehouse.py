@@ -111,6 +111,13 @@ def test_a_second_writer_cannot_overwrite_the_first(warehouse):
     assert tuples(reopened(warehouse).read(FACT_ORDER), "order_id") == [("a",)]
 
 
+def test_overlapping_changes_to_one_table_lose_no_rows(warehouse):
+    with pytest.raises(RuntimeError, match="another load"), warehouse.change() as slower:
+        append(slower, [order("b")])
+        append(warehouse, [order("a")])
+    assert tuples(reopened(warehouse).read(FACT_ORDER), "order_id") == [("a",)]
+
+
 def test_creating_the_schema_keeps_rows_and_truncating_keeps_columns(spark, warehouse):
     append(warehouse, [order("a")])
     create_star_schema(warehouse)
