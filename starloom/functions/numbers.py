@@ -7,12 +7,12 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starloom.functions.text import fits, match_whole, strip_text
+from starloom.functions.text import fits, match_whole
 
 # A plain cast is too lenient: it also takes '2f', '1d', 'NaN' and hexadecimal floats.
 _NUMBER = r"([+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+)"
 _PLAIN_NUMBER = r"\A[0-9]++\.?+[0-9]*+\z"
-_INTEGER = r"[+-]?+[0-9]++"
+_INTEGER = r"([+-]?+[0-9]++)"
 
 # The types that text can be inferred to have, from the narrowest to the widest.
 TEXT_TYPES = ("empty", "bigint", "double", "string")
@@ -30,7 +30,7 @@ def to_number(text: Column | str, default: float | None = None) -> Column:
 
 def to_integer(text: Column | str) -> Column:
     """The 64-bit integer that the stripped `text` spells with digits alone, else null."""
-    return F.when(fits(text, _INTEGER), strip_text(text).try_cast("bigint"))
+    return F.when(fits(text, _INTEGER), match_whole(text, _INTEGER).try_cast("bigint"))
 
 
 def type_rank(text: Column | str) -> Column:

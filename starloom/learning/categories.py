@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 from starloom.functions.text import fold_text
 from starloom.storage.checkpoints import materialize_measured
 
+# The model, one weight per category and word slot, goes to every executor, so its size is bounded.
+_WORD_SLOTS = 1 << 15
+_MOST_WEIGHTS = 1 << 23
+_MOST_CATEGORIES = 5_000
+
 
 def predict_categories(products: DataFrame, hold_out: Column | None = None) -> DataFrame:
     """A `predicted_category` for each current product without a category.
@@ -25,15 +30,18 @@ def predict_categories(products: DataFrame, hold_out: Column | None = None) -> D
         products.where("is_current").select(
             "product_id", "category", _tokens().alias("tokens"), training.alias("training")
         ),
-        examples="count_if(training)",
+        categories="approx_count_distinct(if(training, category, NULL))",
     )
     asked = described.where("NOT training")
-    if not figures["examples"]:
+    if not figures["categories"]:
         return asked.selectExpr("product_id", "category", "string(NULL) AS predicted_category")
+    if figures["categories"] > _MOST_CATEGORIES:
+        raise ValueError(f"Over {_MOST_CATEGORIES} categories are too many to learn")
+    word_slots = min(_WORD_SLOTS, _MOST_WEIGHTS // figures["categories"])
 
     stages = [
         StringIndexer(inputCol="category", outputCol="label", stringOrderType="alphabetAsc"),
-        HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << 15),
+        HashingTF(inputCol="tokens", outputCol="features", numFeatures=word_slots),
         NaiveBayes(smoothing=0.05),
     ]
     labels, words, model = Pipeline(stages=stages).fit(described.where("training")).stages

@@ -100,9 +100,9 @@ def _rank(purchases: DataFrame, products: DataFrame, count: int) -> DataFrame:
         weight = f"{category} * {product} / ({in_category} + {PRODUCT_PRIOR})"
         return rows.selectExpr("customer_id", "product_id", f"{weight} AS weight")
 
-    def best(rows: DataFrame, owner: str, merit: str) -> DataFrame:
+    def best(rows: DataFrame, owner: str, merit: str, kept: int = count) -> DataFrame:
         rank = f"row_number() OVER (PARTITION BY {owner} ORDER BY {merit} DESC, product_id)"
-        return rows.withColumn("rank", F.expr(rank)).where(f"rank <= {count}")
+        return rows.withColumn("rank", F.expr(rank)).where(f"rank <= {kept}")
 
     tastes = purchases.groupBy("customer_id", "category").agg(F.expr("sum(orders) AS in_category"))
     customers = tastes.groupBy("customer_id").agg(F.expr("sum(in_category) AS all_orders"))
@@ -118,11 +118,15 @@ def _rank(purchases: DataFrame, products: DataFrame, count: int) -> DataFrame:
         scored(again, "in_category", "orders")
         .union(scored(nearby, "in_category", "0"))
         .union(scored(popular, "0", "0"))
+    )
+    # A product is proposed at most three times, and its highest weight is the true one.
+    distinct = (
+        best(candidates, "customer_id", "weight", 3 * count)
         .groupBy("customer_id", "product_id")
         .agg(F.expr("max(weight) AS weight"))
     )
     return (
-        best(candidates, "customer_id", "weight")
+        best(distinct, "customer_id", "weight")
         .join(customers, "customer_id")
         .selectExpr(
             "customer_id", "rank", "product_id", f"weight / (all_orders + {CATEGORY_PRIOR}) AS score"

@@ -1,7 +1,14 @@
-"""The NOT NULL and UNIQUE constraints that Parquet cannot enforce by itself."""
+"""The NOT NULL and UNIQUE constraints that Parquet cannot enforce by itself.
+
+All rules of a table are checked in one scan and one shuffle. For each rule a row files a claim on
+the key that it must hold alone, and the claims on a sound key weigh exactly 1 together. A row with
+a null in a mandatory column also files a claim that weighs nothing, which can never be sound.
+"""
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,43 +24,54 @@ class ConstraintError(ValueError):
         super().__init__(f"{table.name} refuses the batch: {details}")
 
 
-def find_violations(rows: DataFrame, table: Table, stored: DataFrame | None = None) -> dict[str, int]:
-    """Each rule of `table` that `rows` break, with the number of offences.
-
-    Every rule is checked in one scan and one shuffle. Each row files a claim per rule on the value
-    that it must hold alone, and a sound value ends up with a weight of exactly 1. A row with a null
-    files a claim of weight 0. Identities are also compared with those of `stored`, if given.
-    """
-    identity = ", ".join(table.identity)
-    unique = {f"repeated {identity}": (table.identity, "1")} if table.identity else {}
-    if table.surrogate_key:
-        unique[f"repeated {table.surrogate_key}"] = ((table.surrogate_key,), "1")
-    if isinstance(table, Dimension):
-        unique["not one current version"] = ((table.business_key,), "int(is_current)")
-    rules = [*unique, *(f"null {name}" for name in table.not_null), f"already stored {identity}"]
-    keys = sorted({name for names, _ in unique.values() for name in names})
+class _KeyRule(NamedTuple):
+    name: str
+    key: tuple[str, ...]
+    weight: str = "1"
 
-    def claim(rule: int | str, names: tuple[str, ...], weight: str) -> str:
-        values = [f"if({name in names}, {name}, NULL) AS {name}" for name in keys]
-        return f"struct({', '.join([f'{rule} AS _rule', f'{weight} AS _weight', *values])})"
 
-    nulls = " ".join(f"WHEN {name} IS NULL THEN {rules.index(f'null {name}')}" for name in table.not_null)
-    claims = [claim(rule, names, weight) for rule, (names, weight) in enumerate(unique.values())]
+def enforce_constraints(rows: DataFrame, table: Table, stored: DataFrame | None = None) -> None:
+    """Raise `ConstraintError` if `rows` break a rule of `table`, or repeat an identity in `stored`."""
+    if not table.not_null:
+        return
+    key_rules = _key_rules(table)
+    names = [rule.name for rule in key_rules] + [f"null {column}" for column in table.not_null]
+    claims = _claims(rows, key_rules, table.not_null)
     offences = (
-        rows.selectExpr(f"inline(array({', '.join([*claims, claim(f'CASE {nulls} END', (), '0')])}))")
-        .where("_rule IS NOT NULL")
-        .groupBy("_rule", *keys)
+        claims.groupBy(*claims.drop("_weight").columns)
         .agg(F.expr("sum(_weight) AS _weight"), F.expr("count(*) AS _claims"))
         .where("_weight != 1")
-        .selectExpr("_rule", f"if(_rule < {len(unique)}, 1, _claims) AS offences")
+        .selectExpr("_rule", f"if(_rule < {len(key_rules)}, 1, _claims) AS offences")
     )
     if stored is not None:
         clashes = stored.join(rows, list(table.identity), "left_semi")
-        offences = offences.union(clashes.selectExpr(str(len(rules) - 1), "1L"))
-    return {rules[rule]: count for rule, count in offences.groupBy("_rule").sum("offences").collect()}
+        offences = offences.union(clashes.select(F.lit(len(names)), F.lit(1)))
+        names.append(f"already stored {', '.join(table.identity)}")
+    per_rule = offences.groupBy("_rule").sum("offences").collect()
+    if per_rule:
+        raise ConstraintError(table, {names[rule]: count for rule, count in per_rule})
 
 
-def enforce_constraints(rows: DataFrame, table: Table, stored: DataFrame | None = None) -> None:
-    """Raise `ConstraintError` if `rows` break a constraint of `table`."""
-    if table.not_null and (violations := find_violations(rows, table, stored)):
-        raise ConstraintError(table, violations)
+def _key_rules(table: Table) -> list[_KeyRule]:
+    keys = [table.identity, (table.surrogate_key,)]
+    rules = [_KeyRule(f"repeated {', '.join(key)}", key) for key in keys if any(key)]
+    if isinstance(table, Dimension):
+        rules.append(_KeyRule("not one current version", (table.business_key,), "int(is_current)"))
+    return rules
+
+
+def _claims(rows: DataFrame, key_rules: list[_KeyRule], mandatory: tuple[str, ...]) -> DataFrame:
+    """One row per claim. `_rule` numbers the key rules first and the mandatory columns after them."""
+    key_columns = sorted({column for rule in key_rules for column in rule.key})
+
+    def claim(rule: int | str, key: tuple[str, ...], weight: str) -> str:
+        claimed = [f"if({column in key}, {column}, NULL) AS {column}" for column in key_columns]
+        fields = ", ".join([f"{rule} AS _rule", f"{weight} AS _weight", *claimed])
+        return f"struct({fields})"
+
+    claims = [claim(number, rule.key, rule.weight) for number, rule in enumerate(key_rules)]
+    first_null = " ".join(
+        f"WHEN {column} IS NULL THEN {number}" for number, column in enumerate(mandatory, len(key_rules))
+    )
+    claims.append(claim(f"CASE {first_null} END", key=(), weight="0"))
+    return rows.selectExpr(f"inline(array({', '.join(claims)}))").where("_rule IS NOT NULL")

@@ -25,6 +25,16 @@ MAX_EDITS = 2
 _SHORT_TEXT = 32
 _ROWS_PER_LANE = 256
 
+# As (gap, piece, shift): a text's own three pieces, and where those of a partner that is `gap`
+# characters shorter can lie in it. The first piece stays put and the last moves by the whole gap.
+_OWN_PIECES = [(0, piece, 0) for piece in range(3)]
+_PARTNER_PIECES = [
+    (gap, piece, shift)
+    for gap in range(MAX_EDITS + 1)
+    for piece, shifts in enumerate([[0], range(gap - 1, 2), [gap]])
+    for shift in shifts
+]
+
 
 def similar_pairs(
     rows: DataFrame, identifier: str, text: str, block: Sequence[str], crowded_above: int = 2_000
@@ -41,47 +51,36 @@ def similar_pairs(
     return _expand(_close_texts(texts, crowded_above), members, texts, identifier)
 
 
-def _segment(piece: int, length: str, shift: int) -> str:
-    """The signature of a third of a text of `length`, looked for `shift` places further on."""
-    start, end = f"({length}) * {piece} DIV 3", f"({length}) * {piece + 1} DIV 3"
-    found = f"substr(text, int({start} + {shift + 1}), int({end} - {start}))"
-    return f"xxhash64(block, {length}, {piece}, {found})"
-
-
-def _segment_probes() -> list[str]:
-    """Where the pieces of a partner that is up to two characters shorter can lie in this text."""
-    probes = []
-    for gap in range(MAX_EDITS + 1):
-        middle = [(1, shift) for shift in (-1, 0, 1) if abs(gap - shift) <= 1]
-        for piece, shift in [(0, 0), *middle, (2, gap)]:
-            probes.append(_segment(piece, f"size - {gap}", shift))
-    return probes
+def _segments(texts: DataFrame, placements: Sequence[tuple[int, int, int]]) -> DataFrame:
+    """A `signature` per placement: a `piece` of a text that is `gap` shorter, found `shift` later."""
+    listed = ", ".join(map(str, placements))
+    start, end = "int((size - gap) * piece DIV 3)", "int((size - gap) * (piece + 1) DIV 3)"
+    found = f"substr(text, {start} + shift + 1, {end} - {start})"
+    return texts.selectExpr("*", f"inline(array({listed})) AS (gap, piece, shift)").selectExpr(
+        "entry", f"xxhash64(block, size - gap, piece, {found}) AS signature"
+    )
 
 
-# Deletes places i and j, counted from 0. Places past the end give one deletion, or none.
-_DELETIONS = """array_distinct(flatten(transform(sequence(0, size), i ->
-    transform(sequence(i + 1, greatest(size, i + 1)), j -> xxhash64(block,
-        concat(left(text, i), substr(text, i + 2, j - i - 1), substr(text, j + 2)))))))"""
+def _deletions(texts: DataFrame) -> DataFrame:
+    """A `signature` per way to delete places i < j. Places past the end delete nothing."""
+    left_over = "concat(left(text, i), substr(text, i + 2, j - i - 1), substr(text, j + 2))"
+    signatures = f"""transform(sequence(0, size), i ->
+        transform(sequence(i + 1, greatest(size, i + 1)), j -> xxhash64(block, {left_over})))"""
+    return texts.selectExpr("entry", f"explode(array_distinct(flatten({signatures}))) AS signature")
 
 
 def _close_texts(texts: DataFrame, crowded_above: int) -> DataFrame:
     """Pairs of close texts in a block, each once. A text held by several rows pairs with itself."""
     crowds = texts.groupBy("block").count().where(f"count > {crowded_above}")
-    sized = texts.join(lookup_side(crowds), "block", "left").selectExpr(
-        "block", "text", "copies", "length(text) AS size", "count IS NOT NULL AS crowded"
+    sized = (
+        texts.join(lookup_side(crowds), "block", "left")
+        .selectExpr("*", "length(text) AS size", "count IS NOT NULL AS crowded")
+        .withColumn("entry", bundle(["block", "size", "text", "copies"]))
     )
-
-    def signed(condition: str, signatures: str, side: str) -> DataFrame:
-        return sized.where(condition).selectExpr(
-            f"struct(block, size, text, copies) AS {side}", f"explode({signatures}) AS signature"
-        )
-
-    by_segment = f"NOT crowded OR size > {_SHORT_TEXT}"
-    by_deletion = f"crowded AND size <= {_SHORT_TEXT + MAX_EDITS}"
-    pieces = f"array({', '.join(_segment(piece, 'size', 0) for piece in range(3))})"
-    probes = f"array({', '.join(_segment_probes())})"
-    shorter = signed(by_segment, pieces, "x").union(signed(by_deletion, _DELETIONS, "x"))
-    longer = signed(by_segment, probes, "y").union(signed(by_deletion, _DELETIONS, "y"))
+    by_segment = sized.where(f"NOT crowded OR size > {_SHORT_TEXT}")
+    by_deletion = _deletions(sized.where(f"crowded AND size <= {_SHORT_TEXT + MAX_EDITS}"))
+    shorter = _segments(by_segment, _OWN_PIECES).union(by_deletion).toDF("x", "signature")
+    longer = _segments(by_segment, _PARTNER_PIECES).union(by_deletion).toDF("y", "signature")
     different = (
         shorter.join(longer.hint("merge"), "signature")
         .where("x < y")

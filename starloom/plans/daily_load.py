@@ -80,8 +80,8 @@ def run_daily_loads(
             ):
                 key, value = dimension.business_key, dimension.surrogate_key
                 keyed = join_version_of_day(keyed, versions, key, "run_day", value, span)
-            judged = fact_load.judge_orders(keyed, raw, change.read(FACT_ORDER))
-            _append_orders(change, judged, orders.feed, charges)
+            assessed = fact_load.assess_orders(keyed, raw, change.read(FACT_ORDER))
+            _append_orders(change, assessed, orders.feed, charges)
         for backlog in backlogs:
             backlog.mark_done(change)
         change.set_mark(_LAST_DAY, last_day.isoformat())
@@ -108,10 +108,10 @@ def _merge_versions(
     return known.union(added.selectExpr(*columns, "date(effective_date)"))
 
 
-def _append_orders(change: Change, judged: DataFrame, feed: Feed, charges: Charges) -> None:
+def _append_orders(change: Change, assessed: DataFrame, feed: Feed, charges: Charges) -> None:
     (screened, _), _ = run_together(
         change.spark,
-        lambda: fact_load.settle(judged, [*feed.order, "run_day"]),
+        lambda: fact_load.settle(assessed, [*feed.order, "run_day"]),
         lambda: change.last_key(FACT_ORDER),
     )
     loading = fact_load.first_acceptable(screened, feed.order)
@@ -128,5 +128,5 @@ def _append_orders(change: Change, judged: DataFrame, feed: Feed, charges: Charg
     run_together(
         change.spark,
         lambda: change.append(FACT_ORDER, facts, known_new=True),
-        lambda: change.append(feed.rejects, rejected),
+        lambda: feed.quarantine(change, rejected),
     )

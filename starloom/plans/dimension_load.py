@@ -2,23 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 
 from starloom.model import VERSION_COLUMNS, Dimension
 from starloom.operators.columns import bundle, conform_to_schema
+from starloom.operators.dedupe import keys_if_few
 from starloom.operators.scd import scd1_upsert, scd2_merge
 from starloom.session import run_together
 from starloom.sources.tables import Feed
-from starloom.storage.warehouse import Target, Written
-from starloom.transforms.entities import clean_entities, standardize_entities
+from starloom.storage.warehouse import Snapshot, Target, Written
+from starloom.transforms.entities import Step, clean_entities, standardize_entities
 
 TYPE_1, TYPE_2 = "type_1", "type_2"
 
-Step = Callable[[DataFrame], DataFrame]
-
 
 def load_dimension(
     target: Target,
@@ -58,24 +57,31 @@ def load_dimension(
     if not feed.order:
         _refuse_repeats(batch, key)
 
-    with target.change() as change:
-
-        def merge() -> DataFrame:
-            stored = change.read(dimension)
-            if mode == TYPE_1:
-                return scd1_upsert(stored, batch, dimension, feed.order, load_time)
-            versions = _as_versions(batch, dimension, feed.order, load_time, effective_from)
-            return scd2_merge(stored, versions, dimension, ["_sequence"], tracked)
+    def merge(stored: DataFrame) -> DataFrame:
+        if mode == TYPE_1:
+            return scd1_upsert(stored, batch, dimension, feed.order, load_time)
+        versions = _as_versions(batch, dimension, feed.order, load_time, effective_from)
+        return scd2_merge(stored, versions, dimension, ["_sequence"], tracked)
 
+    with target.change() as change:
         merged, _, _ = run_together(
             change.spark,
-            merge,
+            lambda: _merge_touched(change, dimension, batch, merge),
             lambda: change.last_key(dimension),
-            lambda: change.append(feed.rejects, rejected),
+            lambda: feed.quarantine(change, rejected),
         )
         return change.replace(dimension, merged)
 
 
+def _merge_touched(tables: Snapshot, dimension: Dimension, batch: DataFrame, merge: Step) -> DataFrame:
+    """The dimension after `merge`. Ids that a small batch does not name bypass it, unshuffled."""
+    stored, key = tables.read(dimension), [dimension.business_key]
+    few = keys_if_few(batch, stored, key) if tables.holds_rows(dimension) else None
+    if few is None:
+        return merge(stored)
+    return merge(stored.join(few, key, "left_semi")).unionByName(stored.join(few, key, "left_anti"))
+
+
 def _as_versions(
     batch: DataFrame,
     dimension: Dimension,

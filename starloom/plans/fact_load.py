@@ -68,13 +68,10 @@ def append_facts(
     rows = conform_to_schema(require_columns(batch, table.identity), table, load_time)
     rows = rows.drop(table.surrogate_key) if table.surrogate_key else rows
     with target.change() as change:
-        if only_new and change.holds_rows(table):
-            stored = keys_to_compare(change.read(table), rows, table.identity)
-            rows = new_rows(rows, stored, table.identity)
-        return change.append(table, rows, known_new=only_new)
+        return change.append_unseen(table, rows, table.identity) if only_new else change.append(table, rows)
 
 
-def judge_orders(keyed: DataFrame, raw: DataFrame, facts: DataFrame) -> DataFrame:
+def assess_orders(keyed: DataFrame, raw: DataFrame, facts: DataFrame) -> DataFrame:
     """Parse the `keyed` rows of `raw`, and give each the first `reason` why it cannot load.
 
     The flags `stored` and `whole` and the struct `raw`, the row as delivered, are added too. All
@@ -96,10 +93,10 @@ def judge_orders(keyed: DataFrame, raw: DataFrame, facts: DataFrame) -> DataFram
 
 
 def screen_orders(tables: Snapshot, raw: DataFrame) -> DataFrame:
-    """`judge_orders` against the current versions in the stored `tables`."""
+    """`assess_orders` against the current versions in the stored `tables`."""
     customers, products = tables.read(DIM_CUSTOMER), tables.read(DIM_PRODUCT)
     keyed = resolve_keys(standardize_orders(raw), customers, products)
-    return judge_orders(keyed, raw, tables.read(FACT_ORDER))
+    return assess_orders(keyed, raw, tables.read(FACT_ORDER))
 
 
 def settle(screened: DataFrame, keep: Sequence[str]) -> tuple[DataFrame, int]:
@@ -121,7 +118,7 @@ def load_orders(
 
     Facts point to the customer and product versions that are current now. Rows with a null id, an
     unreadable date, a fractional quantity or an unknown customer or product go to the feed's
-    rejects table. Stored orders never change, so a replay adds no fact.
+    rejects table. Stored orders never change, so a replay adds nothing.
     """
     with target.change() as change:
         (screened, resolved), _ = run_together(
@@ -136,7 +133,7 @@ def load_orders(
             return change.append(FACT_ORDER, facts, known_new=True)
 
         rejected = screened.where(REJECTED).selectExpr("raw.*", "reason")
-        facts, _ = run_together(change.spark, append, lambda: change.append(feed.rejects, rejected))
+        facts, _ = run_together(change.spark, append, lambda: feed.quarantine(change, rejected))
     return OrderLoad(facts, resolved)
 
 

@@ -286,7 +286,7 @@ def order_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     feed = inputs.feed("order_feed")
     with inputs.working_copy(*STORED_TABLES).change() as change:
-        saved = change.append(feed.rejects, fact_load.unloadable_orders(change, feed))
+        saved = feed.quarantine(change, fact_load.unloadable_orders(change, feed))
     return saved.rows.drop("received_at", "unit_price", "status")
 
 

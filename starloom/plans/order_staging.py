@@ -108,6 +108,11 @@ def park_orphans(target: Target, feeds: Feeds) -> None:
         )
 
 
+def released_feed(tables: Snapshot, orders: Feed) -> Feed:
+    """The rows of `orders` that `park_orphans` has released, for `load_orders`."""
+    return orders.with_rows(tables.read(RELEASED_ORDERS).select("raw.*"))
+
+
 def infer_members(target: Target, feed: Feed, load_time: datetime) -> None:
     """Add a placeholder for each unknown customer and product of an otherwise loadable order.
 

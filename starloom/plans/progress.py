@@ -7,7 +7,7 @@ landing number, so it is not missed. Both comparisons reach the Parquet scan, wh
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 
 from pyspark.sql import functions as F
@@ -60,7 +60,8 @@ def find_backlog(tables: Snapshot, feed: Feed, before: datetime | None = None) -
     if mark:
         latest = max(latest, mark["received_at"], key=datetime.fromisoformat)
         highest = max(highest, mark["landing"])
-    return Backlog(feed.with_rows(rows), count, days, {"received_at": latest, "landing": highest})
+    unread = replace(feed, rows=rows, unread=True)
+    return Backlog(unread, count, days, {"received_at": latest, "landing": highest})
 
 
 def _mark_name(feed: Feed) -> str:

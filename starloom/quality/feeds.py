@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starloom.functions.text import strip_text
 from starloom.model import Dimension, Table
 from starloom.operators.dedupe import new_rows
+from starloom.storage.checkpoints import materialize
 from starloom.transforms.orders import REQUIRED_ORDER_COLUMNS, standardize_orders
 
 
@@ -33,21 +34,24 @@ def count_nulls(rows: DataFrame, table: Table) -> DataFrame:
 def repeated_order_ids(raw: DataFrame, facts: DataFrame) -> DataFrame:
     """The order ids that would occur more than once if `raw` were appended to `facts` as it is."""
     content = ", ".join([*REQUIRED_ORDER_COLUMNS[1:], "order_status"])
-    sent = (
-        standardize_orders(raw)
-        .where("order_id IS NOT NULL")
+    sent = standardize_orders(raw).where("order_id IS NOT NULL")
+    # Most ids occur once, so the ids alone are counted first and whole rows only for the others.
+    repeated = materialize(
+        facts.selectExpr("order_id", "true AS stored")
+        .union(sent.selectExpr("order_id", "false"))
+        .groupBy("order_id")
+        .agg(F.expr("count_if(stored) AS stored_rows"), F.expr("count_if(NOT stored) AS feed_rows"))
+        .where("stored_rows + feed_rows > 1")
+    )
+    variety = (
+        sent.join(repeated, "order_id", "left_semi")
         .groupBy("order_id")
         .agg(
-            F.expr("count(*) AS feed_rows"),
             F.expr(f"count(DISTINCT struct({content})) AS feed_variants"),
             F.expr("count(DISTINCT batch_id) AS batches"),
         )
     )
-    return (
-        sent.join(facts.selectExpr("order_id", "1L AS stored"), "order_id", "left")
-        .selectExpr("order_id", "coalesce(stored, 0) AS stored_rows", *sent.columns[1:])
-        .where("stored_rows + feed_rows > 1")
-    )
+    return repeated.join(variety, "order_id", "left").fillna(0)
 
 
 def id_repairs(raw: DataFrame, versions: DataFrame, dimension: Dimension) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.dates import key_fields
 from starloom.functions.money import money_sum
 from starloom.model import DIM_PRODUCT
 from starloom.operators.cooccurrence import shared_pairs
@@ -126,7 +127,9 @@ def price_change_impact(star: Star, days: int = 28) -> DataFrame:
         .distinct()
         .selectExpr("*", f"explode(sequence({span} - 1, {span} + 1)) AS span")
     )
-    daily = totals(star.with_product(star.dated_orders(), "product_id"), "product_id", "date")
+    repriced = star.products.join(lookup_side(changes.select("product_id").distinct()), "product_id")
+    sold = star.dated_orders().join(repriced.select("product_key", "product_id"), "product_key")
+    daily = totals(sold, "product_id", "date_key").withColumns(key_fields("date_key"))
     before, after = "FILTER (WHERE date < change_date)", "FILTER (WHERE date >= change_date)"
     sums = {
         "units_before": f"sum(total_quantity_sold) {before}",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from starloom.functions.dates import key_fields, month_name
 from starloom.functions.money import money_sum
 from starloom.functions.text import fold_text, text_or_unknown
 from starloom.reports.star import Star, totals
+from starloom.storage.checkpoints import materialize
 
 
 def present_months(months: DataFrame) -> DataFrame:
@@ -109,19 +112,40 @@ def revenue_growth(star: Star) -> DataFrame:
 def sales_cube(star: Star) -> DataFrame:
     """Sales and exact buyer counts by year, country and category, with every subtotal.
 
-    Null marks a subtotal; a missing country or category is 'Unknown'.
+    Null marks a subtotal; a missing country or category is 'Unknown'. `DataFrame.cube` with a
+    distinct count would shuffle eight copies of every row. Here the few cells of each customer are
+    brought together first, so that the copies are made and counted without leaving their task.
     """
     axes = ("year", "country", "category")
-    categorised = star.with_product(star.dated_orders(), "category", how="left")
-    per_version = totals(categorised, "customer_key", "year", "category")
-    cells = star.with_customer(per_version, "customer_id", "country", how="left").withColumns(
+    measures = ("total_orders", "revenue", "total_quantity_sold")
+    subsets = [
+        ", ".join(f"if({keep}, {axis}, NULL) AS {axis}" for keep, axis in zip(kept, axes))
+        for kept in product((True, False), repeat=len(axes))
+    ]
+    every_level = f"inline(array({', '.join(f'({subset})' for subset in subsets)}))"
+    is_finest = " AND ".join(f"{axis} IS NOT NULL" for axis in axes)
+    sums = [F.expr(f"sum({name}) AS {name}") for name in measures]
+
+    described = star.with_customer(star.dated_orders(), "customer_id", "country", how="left")
+    described = star.with_product(described, "category", how="left").withColumns(
         {"country": text_or_unknown("country"), "category": text_or_unknown("category")}
     )
-    return cells.cube(*axes).agg(
-        F.expr("sum(total_orders) AS total_orders"),
-        F.expr("double(sum(revenue)) AS total_revenue"),
-        F.expr("sum(total_quantity_sold) AS total_quantity_sold"),
-        F.expr("count(DISTINCT customer_id) AS buyers"),
+    counted = materialize(
+        totals(described, "customer_id", *axes)
+        .repartition("customer_id")
+        .selectExpr("customer_id", *measures, every_level)
+        .groupBy("customer_id", *axes)
+        .agg(*(F.expr(f"sum({name}) FILTER (WHERE {is_finest}) AS {name}") for name in measures))
+        .groupBy(*axes)
+        .agg(*sums, F.expr("count(customer_id) AS buyers"))
+    )
+    return (
+        counted.where(is_finest)
+        .selectExpr(every_level, *measures)
+        .unionByName(counted.drop(*measures), allowMissingColumns=True)
+        .groupBy(*axes)
+        .agg(*sums, F.expr("sum(buyers) AS buyers"))
+        .selectExpr(*axes, "total_orders", "double(revenue) AS total_revenue", measures[-1], "buyers")
     )
 
 

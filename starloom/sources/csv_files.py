@@ -16,15 +16,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.functions.numbers import TEXT_TYPES, to_integer, to_number, type_rank
-from starloom.operators.columns import where_computed
+from starloom.operators.columns import require_columns, where_computed
 from starloom.operators.skew import spread
 
 # Field values that mean "no value".
 NULL_MARKERS = ("", "NA", "N/A", "NULL", "null", "NaN")
 
+# Python's names for the encodings that Spark knows under another.
+_CHARSETS = {"iso8859-1": "iso-8859-1", "ascii": "us-ascii", "utf-8-sig": "utf-8"}
+
 _LARGE_FILE_BYTES = 1 << 21
 _RECORDS_PER_CHUNK = 2_000
 
+# A field is quoted, with inner quotes doubled, or runs to the next comma or line end. The possessive
+# quantifiers keep matching linear and off the stack, however long a file is.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")(?:[^,\r\n]++|\r(?!\n))*+)'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
@@ -35,33 +40,34 @@ def read_csv(
     schema: StructType | str | None = None,
     encoding: str = "utf-8",
     multiline: bool = False,
+    null_markers: Sequence[str] = NULL_MARKERS,
 ) -> DataFrame:
-    """Read CSV files with a common header. A missing path raises.
+    """Read CSV files with a common header. A missing path or a differing header raises.
 
     Columns of a given `schema` are matched by name; without one, types are inferred in an extra
-    pass. Set `multiline` if quoted fields hold line breaks; files then cannot be split.
+    pass. Set `multiline` if quoted fields hold line breaks; files then cannot be split. Encodings
+    other than ASCII, Latin-1 and the UTF family need `spark.sql.legacy.javaCharsets`.
     """
     codec = codecs.lookup(encoding).name
-    charset = {"iso8859-1": "iso-8859-1", "ascii": "us-ascii", "utf-8-sig": "utf-8"}
-    text = spark.read.csv(
-        path, header=True, escape='"', encoding=charset.get(codec, codec), multiLine=multiline
+    written = spark.read.csv(
+        path,
+        header=True,
+        enforceSchema=False,
+        escape='"',
+        encoding=_CHARSETS.get(codec, codec),
+        multiLine=multiline,
     )
-    values = {name: _unless_marker(text[f"`{name}`"]) for name in text.columns}
+    # Header names may hold dots or backticks, so the columns are worked on under plain names.
+    plain = {name: f"column_{place}" for place, name in enumerate(written.columns)}
+    text = written.toDF(*plain.values()).replace(list(null_markers), None)
     if schema is None:
-        widest = text.agg(*(F.max(type_rank(value)) for value in values.values())).first()
-        types = {name: TEXT_TYPES[rank or -1] for name, rank in zip(values, widest)}
+        widest = text.agg(*(F.max(type_rank(column)) for column in text.columns)).first()
+        types = {name: TEXT_TYPES[rank] if rank else "string" for name, rank in zip(plain, widest)}
     else:
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         types = {field.name: field.dataType.simpleString() for field in declared}
-    readers = {"bigint": to_integer, "double": to_number}
-    return text.select(
-        *(
-            (readers[kind](values[name]) if kind in readers else values[name].try_cast(kind)).alias(
-                name
-            )
-            for name, kind in types.items()
-        )
-    )
+        require_columns(written, types)
+    return text.select(*(_typed(plain[name], sql_type) for name, sql_type in types.items())).toDF(*types)
 
 
 def split_files(files: DataFrame) -> DataFrame:
@@ -85,7 +91,7 @@ def split_files(files: DataFrame) -> DataFrame:
                       WHEN _lines IS NULL THEN 'badly_quoted' END"""
     return (
         spread(files)
-        .withColumn("_text", F.regexp_replace(decoded, r"\A﻿", ""))
+        .withColumn("_text", F.regexp_replace(decoded, r"\A\ufeff", ""))
         .withColumn("_lines", F.array_remove(lines, ""))
         .withColumns(
             {
@@ -205,9 +211,11 @@ def _unquoted(field: Column) -> Column:
     return F.when(F.startswith(field, quote), F.replace(inner, F.lit('""'), quote)).otherwise(field)
 
 
-def _unless_marker(text: Column) -> Column:
+def _value(field: Column) -> Column:
+    text = _unquoted(field)
     return F.when(text.isin(*NULL_MARKERS), None).otherwise(text)
 
 
-def _value(field: Column) -> Column:
-    return _unless_marker(_unquoted(field))
+def _typed(column: str, sql_type: str) -> Column:
+    strict = {"bigint": to_integer, "double": to_number}
+    return strict[sql_type](column) if sql_type in strict else F.col(column).try_cast(sql_type)

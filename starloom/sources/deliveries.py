@@ -27,7 +27,8 @@ ORDER_FIELDS = ("id", *REQUIRED_ORDER_COLUMNS[1:], "status", "note")
 PRODUCT_ALIASES = {"id": "product_id", "name": "product_name"}
 ORDER_ALIASES = ORDER_NAMES
 
-_FILE_ORDER = ("received_at", "file_id", "position")
+_FILE = ("received_at", "file_id")
+_FILE_ORDER = (*_FILE, "position")
 
 
 def parse_customer_responses(responses: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def customers_from_responses(target: Target, responses: DataFrame) -> Feed:
     """The customers in recorded REST `responses`. Failed responses go to `failed_responses`."""
     parsed = materialize(parse_customer_responses(responses))
     with target.change() as change:
-        change.append(FAILED_RESPONSES, rest.failed_responses(parsed))
+        change.append_unseen(FAILED_RESPONSES, rest.failed_responses(parsed), ["response_id", "received_at"])
     customers = rest.flatten_addresses(rest.response_records(parsed))
     return Feed("customer_api", customers, ("received_at", "response_id", "position"))
 
@@ -48,16 +49,17 @@ def products_from_files(target: Target, files: DataFrame) -> Feed:
     """The products in JSON `files`. Unreadable files go to `unreadable_product_files`."""
     parsed = json_documents.parse_layouts(files)
     tables = materialize(json_documents.tabulate(parsed, PRODUCT_FIELDS, PRODUCT_ALIASES))
+    unreadable = json_documents.unreadable_documents(tables)
     with target.change() as change:
-        change.append(UNREADABLE_PRODUCT_FILES, json_documents.unreadable_documents(tables))
-    records = json_documents.json_records(tables, PRODUCT_FIELDS, keep=_FILE_ORDER)
+        change.append_unseen(UNREADABLE_PRODUCT_FILES, unreadable, ["file_id"])
+    records = json_documents.json_records(tables, PRODUCT_FIELDS, keep=_FILE)
     products = records.withColumns({"price": to_number("price"), "cost": to_number("cost")})
     return Feed("product_files", products, _FILE_ORDER)
 
 
 def order_records(split: DataFrame) -> DataFrame:
     """The `csv_records` of split order files."""
-    return csv_files.csv_records(split, ORDER_FIELDS, ORDER_ALIASES, keep=_FILE_ORDER[:2])
+    return csv_files.csv_records(split, ORDER_FIELDS, ORDER_ALIASES, keep=_FILE)
 
 
 def orders_from_files(target: Target, files: DataFrame, require_columns: bool = True) -> Feed:
@@ -76,10 +78,11 @@ def orders_from_files(target: Target, files: DataFrame, require_columns: bool =
     split = materialize(split)
     refused = csv_files.unreadable_files(split)
     records = order_records(split.where("problem IS NULL"))
+    overlong = csv_files.overlong_records(records)
     with target.change() as change:
         run_together(
             change.spark,
-            lambda: change.append(REFUSED_ORDER_FILES, refused),
-            lambda: change.append(OVERLONG_ORDER_RECORDS, csv_files.overlong_records(records)),
+            lambda: change.append_unseen(REFUSED_ORDER_FILES, refused, ["file_id"]),
+            lambda: change.append_unseen(OVERLONG_ORDER_RECORDS, overlong, ["file_id"]),
         )
     return Feed("order_files", csv_files.sound_records(records), _FILE_ORDER)

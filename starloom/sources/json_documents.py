@@ -97,13 +97,10 @@ def tabulate(parsed: DataFrame, fields: Sequence[str], aliases: Mapping[str, str
 
 
 def json_records(tabulated: DataFrame, fields: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """One row per record of the `tabulated` files: the `keep` columns, and `fields` as text."""
-    texts = [F.expr(f"get(cells[{at}], _place)").alias(name) for at, name in enumerate(fields)]
-    return (
-        tabulated.selectExpr("*", "posexplode_outer(positions) AS (_place, position)")
-        .where("_place IS NOT NULL")
-        .select(*keep, *texts)
-    )
+    """One row per record of the `tabulated` files: `keep`, its `position`, and `fields` as text."""
+    columns = [f"coalesce(cells[{place}], array())" for place in range(len(fields))]
+    zipped = f"inline(arrays_zip({', '.join(['positions', *columns])}))"
+    return tabulated.selectExpr(*keep, zipped).toDF(*keep, "position", *fields)
 
 
 def unreadable_documents(parsed: DataFrame) -> DataFrame:
@@ -114,19 +111,29 @@ def unreadable_documents(parsed: DataFrame) -> DataFrame:
 
 
 def read_json(spark: SparkSession, path: str, fields: Sequence[str] | None = None) -> DataFrame:
-    """The records of the JSON documents under `path`, as text. A missing or broken file raises.
+    """`read_documents` for the files under `path`. A missing path raises."""
+    return read_documents(read_delivered_files(spark, path), fields)
+
+
+def read_documents(files: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
+    """The records of JSON `files` as text, nested values as JSON. A file without a table raises.
 
     Without `fields`, every field found in any document is returned, in alphabetical order.
     """
-    parsed = parse_layouts(read_delivered_files(spark, path))
+    parsed = parse_layouts(files)
     broken = unreadable_documents(parsed).first()
     if broken:
         raise ValueError(f"{broken.file_name} does not hold a JSON table")
-    if fields is None:
-        names = """coalesce(array_distinct(flatten(transform(_records, record -> map_keys(record)))),
-                            map_keys(_columns), map_keys(_indexed))"""
-        found = parsed.selectExpr(f"explode({names})").distinct().take(_MOST_FIELDS + 1)
-        if len(found) > _MOST_FIELDS:
-            raise ValueError(f"Over {_MOST_FIELDS} different fields; name those that are wanted")
-        fields = sorted(name for (name,) in found)
-    return json_records(tabulate(parsed, fields, aliases={}), fields, keep=())
+    fields = _all_fields(parsed) if fields is None else fields
+    plain = [f"field_{place}" for place in range(len(fields))]
+    records = json_records(tabulate(parsed, fields, aliases={}), plain, keep=())
+    return records.drop("position").toDF(*fields)
+
+
+def _all_fields(parsed: DataFrame) -> list[str]:
+    in_records = "array_distinct(flatten(transform(_records, record -> map_keys(record))))"
+    names = parsed.selectExpr(f"explode(coalesce({in_records}, map_keys(_columns), map_keys(_indexed)))")
+    found = names.distinct().take(_MOST_FIELDS + 1)
+    if len(found) > _MOST_FIELDS:
+        raise ValueError(f"There are over {_MOST_FIELDS} different fields; name those that are wanted")
+    return sorted(name for (name,) in found)

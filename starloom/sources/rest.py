@@ -7,7 +7,7 @@ them. A retried task, a second action or a later rerun then never calls the serv
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from http.client import HTTPException
 from urllib.error import HTTPError
 from urllib.parse import urlencode
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import timestamp, utc_now
 from starloom.operators.columns import where_computed
 from starloom.operators.skew import spread
-from starloom.sources.json_documents import parse_document
+from starloom.sources.json_documents import parse_document, read_documents
 from starloom.storage.checkpoints import materialize
 
 # Takes a URL and returns the HTTP status and the body, both None if no answer came.
@@ -117,6 +117,7 @@ def failed_responses(parsed: DataFrame) -> DataFrame:
     """The `parsed` responses that give no records, each with its status and `problem`."""
     return where_computed(parsed, "records IS NULL").selectExpr(
         "response_id",
+        "received_at",
         "endpoint",
         "params",
         "http_status",
@@ -154,17 +155,23 @@ def read_rest(
     spark: SparkSession,
     base_url: str,
     endpoint: str,
-    record_schema: str,
     parameter_sets: Iterable[Mapping[str, object]] = ({},),
+    fields: Sequence[str] | None = None,
     transport: Transport | None = None,
 ) -> DataFrame:
-    """The records that `endpoint` returns for each set of parameters. A failed request raises."""
+    """The records that `endpoint` returns for each set of parameters, as `read_documents` reads them.
+
+    A failed request raises. To set failures aside instead, use `record_responses` and
+    `parse_responses`.
+    """
     requests = plan_requests(spark, endpoint, parameter_sets)
-    responses = record_responses(requests, base_url, transport)
-    parsed = parse_responses(responses, endpoint, record_schema)
-    failure = failed_responses(parsed).first()
+    documents = record_responses(requests, base_url, transport).selectExpr(
+        "response_id AS file_id",
+        "concat(endpoint, '?', params) AS file_name",
+        "http_status",
+        "body AS content",
+    )
+    failure = documents.where("http_status DIV 100 IS DISTINCT FROM 2").drop("content").first()
     if failure:
-        raise ConnectionError(
-            f"GET {endpoint}?{failure.params}: {failure.problem}, status {failure.http_status}"
-        )
-    return response_records(parsed)
+        raise ConnectionError(f"GET {failure.file_name} ended with status {failure.http_status}")
+    return read_documents(documents, fields)

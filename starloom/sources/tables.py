@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.model import Table
 from starloom.storage.checkpoints import scratch_path
-from starloom.storage.warehouse import Warehouse
+from starloom.storage.warehouse import Change, Warehouse, Written
 
 FEED_NAMES = ("customer_feed", "product_feed", "order_feed")
 ARRIVAL = ("received_at", "feed_id")
@@ -23,12 +23,14 @@ class Feed:
     """Raw rows from any source; a DataFrame of one's own becomes loadable by wrapping it in this.
 
     `order` names the columns that give arrival order: when the row was received, its landing
-    number, and any further tiebreak. Rejected rows go to the table `<name>_rejects`.
+    number, and any further tiebreak. Rejected rows go to the table `<name>_rejects`. `unread` is set
+    by whatever tracks progress, to promise that no earlier load has seen these rows.
     """
 
     name: str
     rows: DataFrame
     order: tuple[str, ...] = ARRIVAL
+    unread: bool = False
 
     @property
     def rejects(self) -> Table:
@@ -37,6 +39,12 @@ class Feed:
     def with_rows(self, rows: DataFrame) -> Feed:
         return replace(self, rows=rows)
 
+    def quarantine(self, change: Change, rejected: DataFrame) -> Written:
+        """Add `rejected` rows to the rejects table, unless an earlier load of them already has."""
+        if self.unread or len(self.order) < 2:
+            return change.append(self.rejects, rejected)
+        return change.append_unseen(self.rejects, rejected, self.order)
+
 
 @dataclass(frozen=True)
 class Feeds:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import threading
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from starloom.model import Table
 from starloom.operators.constraints import enforce_constraints
+from starloom.operators.dedupe import keys_to_compare, new_rows
 from starloom.operators.keys import fill_surrogate_keys
 from starloom.storage.checkpoints import measured
 from starloom.storage.files import Folder
@@ -89,7 +90,7 @@ class Snapshot:
     def _scan(self, columns: Mapping[str, str], folders: list[str]) -> DataFrame:
         if not folders:
             nulls = [f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in columns.items()]
-            return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+            return self.spark.sql(f"SELECT {', '.join(nulls)} FROM VALUES (0) WHERE false")
         schema = ", ".join(f"`{name}` {sql_type}" for name, sql_type in columns.items())
         return self.spark.read.schema(schema).parquet(*map(self.folder.resolve, folders))
 
@@ -141,6 +142,12 @@ class Change(Snapshot):
         compare = kept and table.identity and not known_new
         return self._write(table, rows, kept, rivals=self.read(table) if compare else None)
 
+    def append_unseen(self, table: Table, rows: DataFrame, key: Sequence[str]) -> Written:
+        """Add those `rows` whose `key` is not in `table` yet, so that a replay adds nothing."""
+        if self.holds_rows(table):
+            rows = new_rows(rows, keys_to_compare(self.read(table), rows, key), key)
+        return self.append(table, rows, known_new=tuple(key) == table.identity)
+
     def _write(
         self, table: Table, rows: DataFrame, kept: list[str], rivals: DataFrame | None
     ) -> Written:

@@ -65,7 +65,7 @@ def drain(
     def load_once(rows: DataFrame, batch_number: int) -> None:
         if batch_number > warehouse.mark(mark, -1):
             with warehouse.change() as change:
-                load(change, Feed(landing.name, rows, landing.order))
+                load(change, Feed(landing.name, rows, landing.order, unread=True))
                 change.set_mark(mark, batch_number)
 
     reader = warehouse.spark.readStream.schema(landing.schema).option("recursiveFileLookup", True)
@@ -101,3 +101,4 @@ def replay(rows: DataFrame, landing: Landing, deliveries: int = 3) -> Iterator[N
         if f"part={number}" in written:
             folder.move(f"{waiting}/part={number}", folder.reserve("replayed"))
             yield
+    folder.discard(waiting)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,9 @@ from starloom.functions.text import ascii_digits, fold_text, strip_text, text_or
 from starloom.model import DIM_CUSTOMER, DIM_PRODUCT, LOAD_TIME_COLUMNS, Dimension
 from starloom.operators.columns import as_text, require_columns, standardize_columns
 
+# A table-to-table function that a caller chains after the cleaning.
+Step = Callable[[DataFrame], DataFrame]
+
 
 def _amount(text: str) -> Column:
     return to_number(text, default=0.0)

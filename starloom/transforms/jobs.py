@@ -6,7 +6,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.functions.dates import timestamp
 from starloom.model import DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDER, Dimension
 from starloom.sources.tables import LOAD_TIME, Inputs
 from starloom.transforms import entities, orders
@@ -37,14 +36,10 @@ def transform_orders(
 ) -> DataFrame:
     """The order feed as fact-shaped rows. Only rows with an unknown customer or product drop out."""
     inputs = Inputs(spark, data_dir)
-    priced = orders.add_charges(orders.parse_orders(inputs.read("order_feed")))
+    customers, products = inputs.read(DIM_CUSTOMER), inputs.read(DIM_PRODUCT)
+    shaped = orders.shape_facts(inputs.read("order_feed"), customers, products, load_time)
     fact_columns = [name for name in FACT_ORDER.columns if name not in ("order_key", "order_id")]
-    return (
-        orders.resolve_keys(priced, inputs.read(DIM_CUSTOMER), inputs.read(DIM_PRODUCT))
-        .where(orders.RESOLVED)
-        .withColumn("created_at", timestamp(load_time))
-        .selectExpr("feed_id", "order_id", "customer_id", "product_id", *fact_columns)
-    )
+    return shaped.selectExpr("feed_id", "order_id", "customer_id", "product_id", *fact_columns)
 
 
 def parse_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,10 +48,11 @@ def parse_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.parse_dates(dates, "order_date").drop("order_date")
 
 
-def custom_transform_step(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The standard customer cleaning followed by a step that derives two contact columns."""
-    return (
-        entities.clean_entities(Inputs(spark, data_dir).read("customer_feed"), DIM_CUSTOMER)
-        .transform(entities.add_contact_columns)
-        .select("feed_id", "customer_id", "customer_name", "email", "email_domain", "phone_digits")
-    )
+def custom_transform_step(
+    spark: SparkSession, data_dir: str, step: entities.Step = entities.add_contact_columns
+) -> DataFrame:
+    """The standard customer cleaning followed by a `step` of one's own, with the columns it adds."""
+    cleaned = entities.clean_entities(Inputs(spark, data_dir).read("customer_feed"), DIM_CUSTOMER)
+    extended = cleaned.transform(step)
+    added = [name for name in extended.columns if name not in cleaned.columns]
+    return extended.select("feed_id", "customer_id", "customer_name", "email", *added)

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import COMPACT, ISO, US, DateFormat, date_key, iso_day
+from starloom.functions.dates import COMPACT, ISO, US, DateFormat, date_key, iso_day, timestamp
 from starloom.functions.numbers import is_whole, to_number
 from starloom.model import DIM_CUSTOMER, DIM_PRODUCT
 from starloom.operators.columns import as_text, require_columns, standardize_columns, where_computed
@@ -100,6 +101,21 @@ def resolve_keys(orders: DataFrame, customers: DataFrame, products: DataFrame) -
     )
 
 
+def shape_facts(
+    raw: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    load_time: datetime,
+    charges: Charges = STANDARD_CHARGES,
+) -> DataFrame:
+    """Raw orders with amounts, date key and current keys. Only orphans are dropped.
+
+    Handing the result to `append_facts` gives a strict load, which one broken row fails as a whole.
+    """
+    keyed = resolve_keys(standardize_orders(raw), customers, products).where(RESOLVED)
+    return add_charges(parse_orders(keyed), charges).withColumn("created_at", timestamp(load_time))
+
+
 def parse_dates(
     rows: DataFrame, column: str, formats: Sequence[DateFormat] = (ISO, US, COMPACT)
 ) -> DataFrame:

@@ -14,9 +14,9 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-IDS = ["7", " 7", "007", "7.0", "", "é", "😀", "￮", *map(str, range(2, 7)), "10", "11", "12"]
+IDS = ["7", " 7", "007", "7.0", "", "é", "😀", "\uffee", *map(str, range(2, 7)), "10", "11", "12"]
 NEW_IDS = ["20", "21", "22", "o'x"]
-NAMES = ["Ann Lee", " Ann Lee　", "ann lea", "Anne Lée", "An", "", " ", 'Bo "B", Jr\nline', "😀"]
+NAMES = ["Ann Lee", " Ann Lee\u3000", "ann lea", "Anne Lée", "An", "", " ", 'Bo "B", Jr\nline', "😀"]
 EMAILS = [None, "", "a@x.test", " A@X.TEST\xa0", "É@x.test", "none", "b@c@x.test", "c@x.test"]
 PHONES = [None, "", "555-0100 1", "(555) 01001", "123456", "5550100 2", "٥٥٥٠١٠٠١"]
 TEXTS = [None, "", "North", " North", "north", "Unknown", "a,b"]
@@ -47,10 +47,10 @@ _RECORD = "C{},1,1,2,9.99,2025-03-01,Completed"
 CSV_FILES = [
     ("utf-8", None),
     ("utf-8", b""),
-    (None, "﻿".encode()),
+    (None, "\ufeff".encode()),
     (None, b"\n\r\n"),
     (None, _HEADER.encode()),
-    (None, f"﻿{_HEADER}\r\n{_RECORD.format(1)}\r\n\r\n{_RECORD.format(1)}".encode()),
+    (None, f"\ufeff{_HEADER}\r\n{_RECORD.format(1)}\r\n\r\n{_RECORD.format(1)}".encode()),
     ("latin-1", f'{_HEADER},note\n{_RECORD.format(2)},"für ""Büro"",\r\n3\\"\n'.encode("latin-1")),
     ("utf-8", f"{_HEADER},note\n{_RECORD.format(3)},für\n".encode("latin-1")),
     ("utf-8", f'{_HEADER}\n{_RECORD.format(4)}\nC5,"open\n'.encode()),

@@ -42,7 +42,7 @@ def csv_lines(file: dict) -> list[list[str]]:
     """The header and the records of a file; nothing if it is unreadable."""
     try:
         decoded = (file["content"] or b"").decode(file["encoding"] or "utf-8")
-        source = io.StringIO(decoded.removeprefix("﻿"), newline="")
+        source = io.StringIO(decoded.removeprefix("\ufeff"), newline="")
         return [line for line in csv.reader(source, strict=True) if line]
     except (UnicodeDecodeError, csv.Error):
         return []

@@ -30,7 +30,7 @@ def assert_maps(spark, sql_type: str, expression, expected: dict) -> None:
 
 def test_strip_text_removes_all_unicode_white_space_and_nothing_else(spark):
     assert len(WHITE_SPACE) == 29
-    cases = {f"{WHITE_SPACE}a b{WHITE_SPACE}": "a b", "​a": "​a", " \t": "", None: None}
+    cases = {f"{WHITE_SPACE}a b{WHITE_SPACE}": "a b", "\u200ba": "\u200ba", " \t": "", None: None}
     assert_maps(spark, "STRING", strip_text("value"), cases)
 
 

@@ -12,14 +12,16 @@ from pyspark.sql.datasource import DataSource, DataSourceReader
 from starloom.model import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_ORDER, FACT_SALES, STAR_SCHEMA
 from starloom.plans import maintenance, monthly_summary, order_staging
 from starloom.plans.daily_load import last_completed_day, run_daily_loads
-from starloom.plans.dimension_load import TYPE_2, load_dimension
+from starloom.plans.dimension_load import TYPE_1, TYPE_2, load_dimension
 from starloom.plans.drills import LoadStopped, StoppingWarehouse
 from starloom.plans.fact_load import load_orders, load_sales
 from starloom.plans.jobs import STORED_TABLES, TRACED_COLUMNS, traced_facts
 from starloom.plans.warehouse_load import RowCounts, run_full_load, run_incremental_load
-from starloom.sources.tables import LOAD_TIME, Feed, Feeds, Inputs
+from starloom.sources.deliveries import orders_from_files
+from starloom.sources.tables import ARRIVAL, LOAD_TIME, Feed, Feeds, Inputs
 from starloom.storage.warehouse import Warehouse
-from tests.support import frame, tuples
+from tests import row_by_row as model
+from tests.support import assert_same_rows, frame, last_key, stored_rows, tuples, without_new_keys
 
 ENTITIES = "feed_id BIGINT, received_at TIMESTAMP_NTZ, id STRING, name STRING"
 ORDERS = """feed_id BIGINT, received_at TIMESTAMP_NTZ, id STRING, customer_id STRING,
@@ -150,15 +152,37 @@ def test_replays_change_nothing(spark, awkward_dir):
 
     def run() -> list:
         load_dimension(warehouse, DIM_CUSTOMER, feeds.customers, LOAD_TIME)
+        load_orders(warehouse, orders_from_files(warehouse, inputs.read("order_files")), LOAD_TIME)
         monthly_summary.load_orders_and_refresh(warehouse, feeds.orders, LOAD_TIME)
         maintenance.merge_order_statuses(warehouse, feeds.orders)
         load_sales(warehouse, LOAD_TIME)
-        tables = (DIM_CUSTOMER, FACT_ORDER, FACT_SALES, monthly_summary.MONTHLY_SALES)
-        return [tuples(warehouse.read(table)) for table in (*tables, maintenance.STATUS_CHANGES)]
+        return [tuples(warehouse.read(name)) for name in warehouse.table_names()]
 
     assert run() == run()
 
 
+@pytest.mark.parametrize("mode", [TYPE_1, TYPE_2])
+def test_a_batch_far_smaller_than_the_dimension_merges_by_the_same_rules(spark, sample_dir, mode):
+    inputs = Inputs(spark, sample_dir)
+    few = inputs.read("customer_feed").where("feed_id % 50 = 0").dropna(subset=["id", "name"])
+    warehouse = inputs.working_copy(DIM_CUSTOMER)
+    loaded = load_dimension(warehouse, DIM_CUSTOMER, Feed("few", few), LOAD_TIME, mode)
+    batch = [model.clean_customer(row) for row in few.orderBy(*ARRIVAL).collect()]
+    stored = stored_rows(sample_dir, "dim_customer")
+    assert_same_rows(
+        tuples(without_new_keys(loaded.rows, last_key(sample_dir, "dim_customer"))),
+        model.apply_rows(DIM_CUSTOMER, stored, batch, LOAD_TIME, keep_history=mode == TYPE_2),
+    )
+
+
+def test_a_batch_far_smaller_than_the_facts_still_skips_stored_orders(spark, sample_dir):
+    warehouse = Inputs(spark, sample_dir).working_copy(*STORED_TABLES)
+    ids = [warehouse.read(FACT_ORDER).first().order_id, "unseen"]
+    rows = [(n, noon(1), order_id, "1", "1", "1", "5", "2025-01-01") for n, order_id in enumerate(ids)]
+    added = load_orders(warehouse, Feed("few", frame(spark, ORDERS, rows)), LOAD_TIME).facts
+    assert tuples(added.rows, "order_id") == [("unseen",)]
+
+
 def test_an_unknown_mode_is_refused(spark, warehouse):
     with pytest.raises(ValueError, match="type_3"):
         load_dimension(warehouse, DIM_PRODUCT, make_feeds(spark).products, LOAD_TIME, "type_3")
@@ -212,9 +236,8 @@ def test_released_orders_load_once_their_dimensions_have(spark, awkward_dir):
     order_staging.park_orphans(warehouse, feeds)
     load_dimension(warehouse, DIM_CUSTOMER, feeds.customers, LOAD_TIME)
     load_dimension(warehouse, DIM_PRODUCT, feeds.products, LOAD_TIME)
-    released = warehouse.read(order_staging.RELEASED_ORDERS).select("raw.*")
-    added = load_orders(warehouse, Feed("released", released), LOAD_TIME).facts
-    assert added.count == released.count() > 0
+    released = order_staging.released_feed(warehouse, feeds.orders)
+    assert load_orders(warehouse, released, LOAD_TIME).facts.count == released.rows.count() > 0
 
 
 def test_collapsing_versions_loses_no_fact_and_no_owner(spark, awkward_dir):

@@ -37,6 +37,13 @@ def test_read_csv_matches_a_schema_by_name(spark, tmp_path):
     assert tuples(rows) == [("007", datetime(2025, 1, 5).date()), ("8", None)]
 
 
+def test_read_csv_refuses_files_whose_headers_differ(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,name\n1,Pen\n")
+    (tmp_path / "b.csv").write_text("name,id\nInk,2\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_csv(spark, str(tmp_path)).collect()
+
+
 @pytest.mark.parametrize("reader", [read_csv, read_json])
 def test_a_missing_file_raises(spark, tmp_path, reader):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
@@ -70,20 +77,20 @@ def test_read_rest_fetches_every_page(spark):
         return 200, json.dumps([{"id": int(url.rpartition("=")[2]), "url": url}])
 
     pages = [{"q": "a b", "page": page} for page in range(3)]
-    rows = rest.read_rest(spark, "https://shop.test", "/users", "id INT, url STRING", pages, service)
-    expected = [(page, f"https://shop.test/users?q=a+b&page={page}") for page in range(3)]
+    rows = rest.read_rest(spark, "https://shop.test", "/users", pages, transport=service)
+    expected = [(str(page), f"https://shop.test/users?q=a+b&page={page}") for page in range(3)]
     assert tuples(rows, "id", "url") == expected
 
 
-@pytest.mark.parametrize("answer", [(503, "[]"), (None, None), (200, "<html>")])
+@pytest.mark.parametrize("answer", [(503, "[]"), (None, None)])
 def test_read_rest_raises_on_a_failed_request(spark, answer):
     with pytest.raises(ConnectionError, match=f"status {answer[0]}"):
-        rest.read_rest(spark, "https://shop.test", "/users", "id INT", transport=lambda url: answer)
+        rest.read_rest(spark, "https://shop.test", "/users", transport=lambda url: answer)
 
 
 def test_the_default_transport_runs_on_executors(spark, tmp_path):
-    (tmp_path / "users").write_text('[{"id": 4}]')
-    assert tuples(rest.read_rest(spark, tmp_path.as_uri(), "/users", "id INT"), "id") == [(4,)]
+    (tmp_path / "users").write_text('{"id": [4]}')
+    assert tuples(rest.read_rest(spark, tmp_path.as_uri(), "/users")) == [("4",)]
 
 
 @pytest.mark.parametrize(("status", "attempts"), [(404, 1), (429, 3), (503, 3), (None, 3)])
