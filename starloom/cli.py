@@ -39,13 +39,9 @@ def find_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def _calendar(options: argparse.Namespace) -> Calendar:
-    return Calendar(*options.calendar)
-
-
 def _full(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse, feeds = Warehouse(spark, options.warehouse), Inputs(spark, options.feeds).feeds()
-    counts = run_full_load(warehouse, feeds, options.load_time, _calendar(options))
+    counts = run_full_load(warehouse, feeds, options.load_time, Calendar(*options.calendar))
     counts_table(spark, counts).show()
 
 
@@ -68,7 +64,7 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, options.warehouse)
     if not warehouse.table_names():
         raise SystemExit(f"There is no warehouse at {options.warehouse}")
-    star = Star(warehouse, _calendar(options))
+    star = Star.in_warehouse(warehouse)
     if options.output:
         export_report(star, options.name, options.output, options.start, options.end)
     else:
@@ -104,9 +100,10 @@ def _parser() -> argparse.ArgumentParser:
         load.add_argument("--feeds", required=True, help="folder with the three <feed>.parquet")
     for load in (full, incremental):
         load.add_argument("--load-time", type=moment, default=now, help="UTC; default now")
-    for dated in (full, report):
-        default = (DEFAULT_CALENDAR.start, DEFAULT_CALENDAR.end)
-        dated.add_argument("--calendar", type=day, nargs=2, default=default, metavar="DAY")
+    days = (DEFAULT_CALENDAR.start, DEFAULT_CALENDAR.end)
+    full.add_argument(
+        "--calendar", type=day, nargs=2, default=days, metavar="DAY", help="first and last day to report on"
+    )
     incremental.add_argument("--before", type=moment, help="take only rows received before this")
     yesterday = date.fromordinal(now.toordinal() - 1)
     daily.add_argument("--through", type=day, default=yesterday, help="default yesterday")

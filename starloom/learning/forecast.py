@@ -10,6 +10,7 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ _HARMONICS = 6
 _HALF_LIFE_DAYS = 500
 _RIDGE = 1.0
 _NEWTON_STEPS = 25
+_SPIKE_FACTOR = 4
 
 
 def forecast_revenue(star: Star, train_through: date, horizon_days: int) -> DataFrame:
@@ -44,15 +46,15 @@ def forecast_revenue(star: Star, train_through: date, horizon_days: int) -> Data
     return (
         training.groupBy("category")
         .agg(F.expr(f"double(sum(if(ahead > -{_YEAR}, revenue, 0))) / {_YEAR} AS baseline"))
-        .selectExpr("*", f"explode(sequence(1, {horizon_days})) AS ahead")
+        .select("*", F.posexplode(F.lit(factors.tolist())).alias("place", "factor"))
+        .withColumn("ahead", F.expr("place + 1"))
         .join(daily, ["category", "ahead"], "left")
         .selectExpr(
             "category",
             f"date_add({cut}, ahead) AS date",
             "double(coalesce(revenue, 0)) AS actual_revenue",
             "baseline AS baseline_revenue",
-            f"greatest(baseline, 0) * element_at(array({', '.join(f'{x}D' for x in factors)}), ahead)"
-            " AS forecast_revenue",
+            "greatest(baseline, 0) * factor AS forecast_revenue",
         )
     )
 
@@ -69,6 +71,7 @@ def _growth_factors(revenue: dict[int, float], origin: date, horizon_days: int)
     if not last_year_mean:
         return np.ones(horizon_days)
 
+    observed = _without_spikes(observed)
     scale = observed.mean()
     features = _calendar_features(past, origin)
     weights = 0.5 ** (-past / _HALF_LIFE_DAYS)
@@ -85,6 +88,12 @@ def _growth_factors(revenue: dict[int, float], origin: date, horizon_days: int)
     return np.exp(coming @ coefficients) * scale / last_year_mean
 
 
+def _without_spikes(revenue: np.ndarray) -> np.ndarray:
+    """Limit each day to a multiple of the median around it, so one bulk order bends no season."""
+    usual = pd.Series(revenue).rolling(29, center=True, min_periods=1).median().to_numpy()
+    return np.where(usual > 0, np.minimum(revenue, _SPIKE_FACTOR * usual), revenue)
+
+
 def _calendar_features(days: np.ndarray, origin: date) -> np.ndarray:
     years = days / 365.25
     angles = 2 * np.pi * np.outer(years, np.arange(1, _HARMONICS + 1))

@@ -47,7 +47,9 @@ def similar_pairs(
     members = rows.where(f"{text} IS NOT NULL").select(
         bundle(block).alias("block"), F.col(text).alias("text"), bundle(rows.columns).alias("row")
     )
-    texts = materialize(members.groupBy("block", "text").agg(F.expr("count(*) AS copies")))
+    distinct = members.groupBy("block", "text").agg(F.expr("count(*) AS copies"))
+    # The many signatures carry a number instead of their text. The checkpoint keeps it stable.
+    texts = materialize(distinct.withColumn("number", F.monotonically_increasing_id()))
     return _expand(_close_texts(texts, crowded_above), members, texts, identifier)
 
 
@@ -57,7 +59,7 @@ def _segments(texts: DataFrame, placements: Sequence[tuple[int, int, int]]) -> D
     start, end = "int((size - gap) * piece DIV 3)", "int((size - gap) * (piece + 1) DIV 3)"
     found = f"substr(text, {start} + shift + 1, {end} - {start})"
     return texts.selectExpr("*", f"inline(array({listed})) AS (gap, piece, shift)").selectExpr(
-        "entry", f"xxhash64(block, size - gap, piece, {found}) AS signature"
+        "number", f"xxhash64(block, size - gap, piece, {found}) AS signature"
     )
 
 
@@ -66,35 +68,46 @@ def _deletions(texts: DataFrame) -> DataFrame:
     left_over = "concat(left(text, i), substr(text, i + 2, j - i - 1), substr(text, j + 2))"
     signatures = f"""transform(sequence(0, size), i ->
         transform(sequence(i + 1, greatest(size, i + 1)), j -> xxhash64(block, {left_over})))"""
-    return texts.selectExpr("entry", f"explode(array_distinct(flatten({signatures}))) AS signature")
+    return texts.selectExpr("number", f"explode(array_distinct(flatten({signatures}))) AS signature")
 
 
-def _close_texts(texts: DataFrame, crowded_above: int) -> DataFrame:
-    """Pairs of close texts in a block, each once. A text held by several rows pairs with itself."""
+def _candidates(texts: DataFrame, crowded_above: int) -> DataFrame:
+    """The numbers `x` < `y` of texts that share a signature."""
     crowds = texts.groupBy("block").count().where(f"count > {crowded_above}")
-    sized = (
-        texts.join(lookup_side(crowds), "block", "left")
-        .selectExpr("*", "length(text) AS size", "count IS NOT NULL AS crowded")
-        .withColumn("entry", bundle(["block", "size", "text", "copies"]))
+    sized = texts.join(lookup_side(crowds), "block", "left").selectExpr(
+        "*", "length(text) AS size", "count IS NOT NULL AS crowded"
     )
     by_segment = sized.where(f"NOT crowded OR size > {_SHORT_TEXT}")
-    by_deletion = _deletions(sized.where(f"crowded AND size <= {_SHORT_TEXT + MAX_EDITS}"))
-    shorter = _segments(by_segment, _OWN_PIECES).union(by_deletion).toDF("x", "signature")
-    longer = _segments(by_segment, _PARTNER_PIECES).union(by_deletion).toDF("y", "signature")
+    short = sized.where(f"crowded AND size <= {_SHORT_TEXT + MAX_EDITS}")
+    # A fixed count, because Spark would merge these partitions by their bytes and not their work.
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_deletion = _deletions(short.repartition(partitions, "number"))
+
+    def sharing(left: DataFrame, right: DataFrame) -> DataFrame:
+        # Spark does not see how much `explode` adds, and might otherwise broadcast a side.
+        return left.toDF("x", "signature").join(right.toDF("y", "signature").hint("merge"), "signature")
+
+    return (
+        sharing(_segments(by_segment, _OWN_PIECES), _segments(by_segment, _PARTNER_PIECES))
+        .union(sharing(by_deletion, by_deletion))
+        .where("x != y")
+        .selectExpr("least(x, y) AS x", "greatest(x, y) AS y")
+        .distinct()
+    )
+
+
+def _close_texts(texts: DataFrame, crowded_above: int) -> DataFrame:
+    """Pairs of close texts in a block, each once. A text held by several rows pairs with itself."""
+    partners = texts.selectExpr("number AS y", "block", "text AS partner")
     different = (
-        shorter.join(longer.hint("merge"), "signature")
-        .where("x < y")
-        .selectExpr(
-            "x.block",
-            "x.text",
-            "x.copies",
-            "y.text AS partner",
-            f"if(x.block = y.block, levenshtein(x.text, y.text, {MAX_EDITS}), -1) AS distance",
-        )
+        _candidates(texts, crowded_above)
+        .join(texts.withColumnRenamed("number", "x"), "x")
+        .join(partners, ["y", "block"])
+        .select("block", "text", "copies", "partner")
+        .withColumn("distance", F.levenshtein("text", "partner", MAX_EDITS))
         .where("distance > 0")
-        .distinct()
     )
-    return different.union(texts.where("copies > 1").selectExpr("*", "text", "0"))
+    return different.union(texts.where("copies > 1").selectExpr("block", "text", "copies", "text", "0"))
 
 
 def _expand(close: DataFrame, members: DataFrame, texts: DataFrame, identifier: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.money import money_sum
-from starloom.model import DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDER
+from starloom.model import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_ORDER
 from starloom.sources.tables import Inputs
 from starloom.storage.warehouse import Snapshot
 from starloom.transforms.calendar import DEFAULT_CALENDAR, Calendar
@@ -31,6 +31,14 @@ class Star:
     def in_folder(cls, spark: SparkSession, data_dir: str) -> Star:
         return cls(Inputs(spark, data_dir))
 
+    @classmethod
+    def in_warehouse(cls, warehouse: Snapshot) -> Star:
+        """The star of a warehouse, over the days that its `dim_date` spans if that is filled."""
+        if not warehouse.holds_rows(DIM_DATE):
+            return cls(warehouse)
+        first, last = warehouse.read(DIM_DATE).selectExpr("min(date)", "max(date)").first()
+        return cls(warehouse, Calendar(first, last))
+
     @property
     def spark(self) -> SparkSession:
         return self.tables.spark

@@ -28,7 +28,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
     and '' both become an empty field.
     """
     folder = Folder(rows.sparkSession, path)
-    incoming, archive = folder.reserve("_incoming"), folder.reserve("_replaced")
+    incoming, archive = folder.reserve("_incoming-"), folder.reserve("_replaced/")
     rows.write.options(**_DIALECT, emptyValue="").csv(folder.resolve(incoming))
     # The success marker sorts first, so it is the first file to leave and the last to arrive.
     for name in filter(_EXPORTED_FILE.fullmatch, folder.names()):

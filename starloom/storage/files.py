@@ -57,9 +57,9 @@ class Folder:
         if not self._system.rename(self._locate(source), destination):
             raise OSError(f"Could not move {self.resolve(source)} to {self.resolve(target)}")
 
-    def reserve(self, parent: str) -> str:
-        """A name under `parent` that nothing else uses, for a folder about to be written."""
-        name = f"{parent}/{uuid4().hex}"
+    def reserve(self, prefix: str) -> str:
+        """A name starting with `prefix` that nothing else uses, for a folder about to be written."""
+        name = prefix + uuid4().hex
         self._made.add(name)
         return name
 

@@ -165,7 +165,7 @@ class Change(Snapshot):
         if table.sort_by:
             rows = rows.sortWithinPartitions(*table.sort_by)
 
-        name = self.folder.reserve(table.name)
+        name = self.folder.reserve(f"{table.name}/")
         self.staged.append(name)
         rows, observation = measured(rows, total="count(*)", added=added, top_key=top_key)
         rows.write.parquet(self.folder.resolve(name))

@@ -94,11 +94,11 @@ def replay(rows: DataFrame, landing: Landing, deliveries: int = 3) -> Iterator[N
     delivery = sum(((received > cut).cast("int") for cut in cuts), F.lit(0))
 
     folder = Folder(rows.sparkSession, landing.path)
-    waiting = folder.reserve("_waiting")
+    waiting = folder.reserve("_waiting-")
     rows.withColumn("part", delivery).write.partitionBy("part").parquet(folder.resolve(waiting))
     written = folder.names(waiting)
     for number in range(deliveries):
         if f"part={number}" in written:
-            folder.move(f"{waiting}/part={number}", folder.reserve("replayed"))
+            folder.move(f"{waiting}/part={number}", folder.reserve("replayed-"))
             yield
     folder.discard(waiting)

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_key, is_real_day, key_fields, key_of
 
+# Formatting goes through the session's time zone, and some zones have skipped a whole day.
+_A_MONDAY = "DATE '2024-01-01'"
+
 
 @dataclass(frozen=True)
 class Calendar:
@@ -68,7 +71,7 @@ class Calendar:
                 "date_format(date, 'MMMM') AS month_name",
                 "day(date) AS day",
                 "weekday(date) AS day_of_week",
-                "date_format(date, 'EEEE') AS day_name",
+                f"date_format(date_add({_A_MONDAY}, weekday(date)), 'EEEE') AS day_name",
                 "weekday(date) >= 5 AS is_weekend",
                 "is_holiday",
             )

@@ -28,7 +28,7 @@ AS_IF_LARGE = {
 def spark() -> SparkSession:
     # A zone with daylight saving shows up any result that depends on the session's time zone.
     session = build_session(
-        "local[8]",
+        "local[8,2]",
         {
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.session.timeZone": "America/New_York",

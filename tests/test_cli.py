@@ -27,6 +27,10 @@ def test_load_then_export(spark, sample_dir, tmp_path, capsys):
     shown = capsys.readouterr().out
     assert "March" in shown and "April" not in shown
 
+    main(["full", *warehouse, "--feeds", sample_dir, "--calendar", "1970-01-01", "2025-12-31"])
+    main(["report", "sales_summary", *warehouse, "--output", output])
+    assert read_export(spark, output, SUMMARY).where("year = 1970").count() == 1
+
 
 def test_any_job_can_be_run_by_name(spark, sample_dir, tmp_path):
     output = str(tmp_path / "segments")

@@ -36,6 +36,13 @@ def test_the_forecast_beats_the_flat_baseline(spark, large_dir):
     assert error <= 0.5 * ((result.baseline_revenue - result.actual_revenue) ** 2).sum()
 
 
+def test_one_enormous_day_does_not_derail_the_forecast(spark, large_dir, tmp_path):
+    spike = "if(order_key % 3 = 0, 20240301, date_key) AS date_key"
+    result = jobs.forecast_category_revenue(spark, altered(large_dir, tmp_path, "fact_order", spike))
+    forecast, actual = result.groupBy().sum("forecast_revenue", "actual_revenue").first()
+    assert forecast == pytest.approx(actual, rel=0.15)
+
+
 def test_cancellation_scores_every_order_it_did_not_train_on(spark, data_dir):
     result = jobs.predict_order_cancellation(spark, data_dir).toArrow()
     assert_matches_sql(result.drop_columns("cancel_probability"), sql.ORDERS_TO_SCORE, data_dir)

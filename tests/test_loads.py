@@ -6,6 +6,7 @@ from dataclasses import replace
 from datetime import date, datetime, time, timedelta
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader
 
@@ -86,6 +87,21 @@ def test_a_full_load_quarantines_counts_and_is_not_repeated(spark, warehouse):
     assert restarted.revision == warehouse.revision
 
 
+def test_tasks_that_fail_midway_and_are_retried_change_nothing(spark, warehouse, tmp_path):
+    @F.udf("boolean")
+    def survives(feed_id):
+        if feed_id == 5 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor loss made up for the test")
+        return True
+
+    feeds = make_feeds(spark)
+    flaky = feeds.orders.with_rows(feeds.orders.rows.repartition(2).where(survives("feed_id")))
+    retried = Warehouse(spark, str(tmp_path / "retried"))
+    counts = run_incremental_load(retried, replace(feeds, orders=flaky), LOAD_TIME)
+    assert counts == run_incremental_load(warehouse, feeds, LOAD_TIME)
+    assert tuples(retried.read(FACT_ORDER)) == tuples(warehouse.read(FACT_ORDER))
+
+
 def test_a_missing_source_column_stops_the_load_before_any_write(spark, warehouse):
     feeds = make_feeds(spark)
     broken = replace(feeds, orders=feeds.orders.with_rows(feeds.orders.rows.drop("unit_price")))
