@@ -7,12 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.session import run_together
-
-_MOST_BROADCAST_BYTES = 128 << 20
-_BYTES_PER_ENTRY = 64
-_SMALL_BATCH_RATIO = 20
-
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first row of each key by the SQL sort expressions in `order`.
@@ -28,29 +22,6 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return first_per_key(rows, key, [f"{name} DESC" for name in order])
 
 
-def keys_if_few(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame | None:
-    """The keys of `batch`, marked for broadcast, if they measure small in bytes and next to `stored`."""
-    key_bytes = f"octet_length(concat_ws('', {', '.join(key)})) + {_BYTES_PER_ENTRY}"
-    (batch_rows, batch_bytes), stored_rows = run_together(
-        stored.sparkSession,
-        batch.selectExpr("count(*)", f"coalesce(sum({key_bytes}), 0)").first,
-        stored.count,
-    )
-    if batch_bytes > _MOST_BROADCAST_BYTES or batch_rows * _SMALL_BATCH_RATIO > stored_rows:
-        return None
-    return F.broadcast(batch.select(*key))
-
-
-def keys_to_compare(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys of `stored` that `batch` has to be joined with to tell which of its rows are new.
-
-    An outer or anti join cannot broadcast the batch, so even a tiny load would shuffle every stored
-    key. A small batch is therefore sent to a scan of the table first, and only the matches go on.
-    """
-    few = keys_if_few(batch, stored, key)
-    return (stored if few is None else stored.join(few, list(key), "left_semi")).select(*key)
-
-
 def new_rows(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of `batch` whose key is not in `stored`."""
     return batch.join(stored.select(*key), list(key), "left_anti")

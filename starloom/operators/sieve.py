@@ -1,0 +1,49 @@
+"""Keeping most of a large table out of a join with a much smaller batch.
+
+A day's orders are far too many to broadcast, and an outer or anti join could not broadcast them
+anyway, so a plain join would shuffle the whole stored table on every load. Instead the batch's keys
+are folded into a blocked Bloom filter (Putze, Sanders and Singler, 2007) of bounded size, and only
+the stored rows that pass it go on to the exact join. A few pass by chance, which changes no result.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starloom.session import run_together
+
+# The filter is a table with one block of eight 64-bit words per row. A key sets one bit per word.
+_WORDS = range(8)
+_KEYS_PER_BLOCK = 50
+_MOST_BLOCKS = 2_000_000
+_SMALL_BATCH_RATIO = 10
+
+
+def sift(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Divide `stored` into the rows whose `key` may occur in `batch` and those whose key does not.
+
+    The filter holds at most 128 MB, enough for a hundred million keys with 1% passing by chance.
+    For a larger batch, or one that is not far smaller than the table, every row counts as "may".
+    """
+    batch_rows, stored_rows = run_together(stored.sparkSession, batch.count, stored.count)
+    blocks = 1 + batch_rows // _KEYS_PER_BLOCK
+    if blocks > _MOST_BLOCKS or batch_rows * _SMALL_BATCH_RATIO >= stored_rows:
+        return stored, stored.limit(0)
+
+    types = dict(stored.dtypes)
+    values = ", ".join(f"CAST({name} AS {types[name]})" for name in key)
+    block = f"pmod(hash({values}), {blocks})"
+    bits = [f"shiftleft(1L, int(shiftright(xxhash64({values}), {6 * word}) & 63))" for word in _WORDS]
+    words = [F.expr(f"bit_or({bits[word]}) AS _word{word}") for word in _WORDS]
+    sieve = F.broadcast(batch.groupBy(F.expr(f"{block} AS _block")).agg(*words))
+    all_set = " AND ".join(f"(_word{word} & {bits[word]}) != 0" for word in _WORDS)
+    passes = F.expr(f"{block} = _block AND {all_set}")
+    return stored.join(sieve, passes, "left_semi"), stored.join(sieve, passes, "left_anti")
+
+
+def possible_matches(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The part of `stored` that a join with `batch` on `key` needs."""
+    return sift(stored, batch, key)[0]

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 
 from starloom.model import VERSION_COLUMNS, Dimension
 from starloom.operators.columns import bundle, conform_to_schema
-from starloom.operators.dedupe import keys_if_few
 from starloom.operators.scd import scd1_upsert, scd2_merge
+from starloom.operators.sieve import sift
 from starloom.session import run_together
 from starloom.sources.tables import Feed
 from starloom.storage.warehouse import Snapshot, Target, Written
@@ -75,11 +75,10 @@ def load_dimension(
 
 def _merge_touched(tables: Snapshot, dimension: Dimension, batch: DataFrame, merge: Step) -> DataFrame:
     """The dimension after `merge`. Ids that a small batch does not name bypass it, unshuffled."""
-    stored, key = tables.read(dimension), [dimension.business_key]
-    few = keys_if_few(batch, stored, key) if tables.holds_rows(dimension) else None
-    if few is None:
-        return merge(stored)
-    return merge(stored.join(few, key, "left_semi")).unionByName(stored.join(few, key, "left_anti"))
+    if not tables.holds_rows(dimension):
+        return merge(tables.read(dimension))
+    touched, untouched = sift(tables.read(dimension), batch, [dimension.business_key])
+    return merge(touched).unionByName(untouched)
 
 
 def _as_versions(

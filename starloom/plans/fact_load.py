@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from starloom.functions.numbers import is_whole
 from starloom.model import DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDER, FACT_SALES, Table
 from starloom.operators.columns import conform_to_schema, require_columns
-from starloom.operators.dedupe import first_per_key, keys_to_compare, new_rows
+from starloom.operators.dedupe import first_per_key, new_rows
+from starloom.operators.sieve import possible_matches
 from starloom.session import run_together
 from starloom.sources.tables import Feed
 from starloom.storage.checkpoints import materialize, materialize_measured
@@ -71,14 +72,21 @@ def append_facts(
         return change.append_unseen(table, rows, table.identity) if only_new else change.append(table, rows)
 
 
+def first_arrivals(feed: Feed, facts: DataFrame) -> DataFrame:
+    """The first row, valid or not, of each order id in `feed` that `facts` lacks."""
+    key = ["order_id"]
+    identified = standardize_orders(feed.rows).where("order_id IS NOT NULL")
+    return new_rows(first_per_key(identified, key, feed.order), possible_matches(facts, identified, key), key)
+
+
 def assess_orders(keyed: DataFrame, raw: DataFrame, facts: DataFrame) -> DataFrame:
     """Parse the `keyed` rows of `raw`, and give each the first `reason` why it cannot load.
 
     The flags `stored` and `whole` and the struct `raw`, the row as delivered, are added too. All
     joins come before the parsing, so that their shuffles carry each value only once.
     """
-    stored_ids = keys_to_compare(facts, standardize_orders(raw), ["order_id"])
-    flagged = keyed.join(stored_ids.withColumn("stored", F.lit(True)), "order_id", "left")
+    resent = possible_matches(facts, standardize_orders(raw), ["order_id"])
+    flagged = keyed.join(resent.selectExpr("order_id", "true AS stored"), "order_id", "left")
     reason = """CASE WHEN order_id IS NULL THEN 'null_id'
                      WHEN stored THEN 'already_stored'
                      WHEN date_key IS NULL THEN 'bad_date'

@@ -20,7 +20,7 @@ from starloom.model import (
     Dimension,
     Table,
 )
-from starloom.operators.dedupe import first_per_key, new_rows
+from starloom.operators.dedupe import first_per_key
 from starloom.operators.keys import number_in_order
 from starloom.operators.scd import detect_changes
 from starloom.operators.skew import lookup_side
@@ -35,7 +35,7 @@ from starloom.sources.tables import LOAD_TIME, Inputs
 from starloom.storage.warehouse import Warehouse
 from starloom.transforms.calendar import DEFAULT_CALENDAR
 from starloom.transforms.entities import clean_entities
-from starloom.transforms.orders import parse_orders, standardize_orders, well_formed
+from starloom.transforms.orders import parse_orders, well_formed
 
 STORED_TABLES = (DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDER)
 TRACED_COLUMNS = (
@@ -275,8 +275,7 @@ def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next keys, without gaps, for the feed's unseen order ids in order of first arrival."""
     inputs = Inputs(spark, data_dir)
     feed, stored = inputs.feed("order_feed"), inputs.read(FACT_ORDER)
-    ids = standardize_orders(feed.rows).select("order_id", *feed.order).dropna(subset="order_id")
-    unseen = new_rows(first_per_key(ids, ["order_id"], feed.order), stored, ["order_id"])
+    unseen = fact_load.first_arrivals(feed, stored).select("order_id", *feed.order)
     last_key = stored.selectExpr("coalesce(max(order_key), 0)").scalar()
     return number_in_order(unseen, "order_key", feed.order, last_key).select("order_id", "order_key")
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.model import FACT_ORDER, FACT_SALES, Dimension, Table
-from starloom.operators.columns import bundle, require_columns, standardize_columns
+from starloom.operators.columns import as_text, bundle, require_columns, standardize_columns
 from starloom.operators.dedupe import last_per_key
 from starloom.operators.scd import version_runs
+from starloom.operators.sieve import sift
 from starloom.session import run_together
 from starloom.sources.tables import Feed
 from starloom.storage.checkpoints import materialize
@@ -25,23 +26,21 @@ def merge_order_statuses(target: Target, feed: Feed) -> DataFrame:
     `order_status_changes` and returned. If there are none the facts are not rewritten.
     """
     sent = require_columns(standardize_columns(feed.rows, ORDER_NAMES), ORDER_NAMES.values())
-    sent = sent.where("order_id IS NOT NULL AND order_status IS NOT NULL")
-    latest = last_per_key(sent, ["order_id"], feed.order).selectExpr(
-        "string(order_id) AS order_id", "order_status AS new_status"
-    )
+    sent = as_text(sent, ["order_id"]).where("order_id IS NOT NULL AND order_status IS NOT NULL")
+    latest = last_per_key(sent, ["order_id"], feed.order).selectExpr("order_id", "order_status AS new_status")
     with target.change() as change:
-        facts = change.read(FACT_ORDER)
+        resent, others = sift(change.read(FACT_ORDER), sent, ["order_id"])
         differing = (
-            facts.selectExpr("order_id", "order_status AS previous_status")
+            resent.selectExpr("order_id", "order_status AS previous_status")
             .join(latest, "order_id")
             .where("previous_status IS DISTINCT FROM new_status")
         )
         logged = change.append(STATUS_CHANGES, differing)
         if logged.count:
-            merged = facts.join(logged.rows, "order_id", "left").withColumn(
+            merged = resent.join(logged.rows, "order_id", "left").withColumn(
                 "order_status", F.expr("coalesce(new_status, order_status)")
             )
-            change.replace(FACT_ORDER, merged)
+            change.rewrite(FACT_ORDER, others.union(merged.selectExpr(*others.columns)))
     return logged.rows
 
 
@@ -72,10 +71,11 @@ def collapse_versions(target: Target, dimension: Dimension) -> DataFrame:
         moves = materialize(runs.join(survivors, [key, "run"]).select(surrogate_key, "survivor"))
 
         def repoint(table: Table) -> None:
-            if change.has(table):
-                moved = change.read(table).join(moves, surrogate_key, "left")
+            if change.holds_rows(table):
+                affected, others = sift(change.read(table), moves, [surrogate_key])
                 new_key = F.expr(f"coalesce(survivor, {surrogate_key})")
-                change.replace(table, moved.withColumn(surrogate_key, new_key))
+                moved = affected.join(moves, surrogate_key, "left").withColumn(surrogate_key, new_key)
+                change.rewrite(table, others.union(moved.selectExpr(*others.columns)))
 
         run_together(
             change.spark,
@@ -90,8 +90,8 @@ def compact(target: Target, table: Table) -> None:
     """Rewrite a table that many loads have appended to as few files, ranged by its sort order."""
     with target.change() as change:
         rows = change.read(table)
-        spread = (*table.sort_by, *table.identity)
-        change.replace(table, rows.repartitionByRange(*spread) if spread else rows.hint("rebalance"))
+        order = (*table.sort_by, *table.identity)
+        change.rewrite(table, rows.repartitionByRange(*order) if order else rows.hint("rebalance"))
 
 
 def truncate(target: Target, table: Table) -> None:

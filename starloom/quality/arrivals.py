@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.dedupe import first_per_key, last_per_key, new_rows
+from starloom.operators.dedupe import last_per_key
+from starloom.operators.sieve import possible_matches
+from starloom.plans.fact_load import first_arrivals
 from starloom.sources.tables import Feed
 from starloom.transforms.orders import parse_orders, standardize_orders
 
@@ -16,7 +18,7 @@ LAG_BANDS = {"future": -1, "same_day": 0, "week": 7, "month": 30}
 def resend_drift(feed: Feed, facts: DataFrame) -> DataFrame:
     """The stored orders whose latest resend has another quantity, price or status."""
     identified = standardize_orders(feed.rows).where("order_id IS NOT NULL")
-    stored = facts.selectExpr(
+    stored = possible_matches(facts, identified, ["order_id"]).selectExpr(
         "order_id",
         "quantity AS stored_quantity",
         "unit_price AS stored_unit_price",
@@ -44,11 +46,9 @@ def resend_drift(feed: Feed, facts: DataFrame) -> DataFrame:
 def arrival_lag(feed: Feed, facts: DataFrame) -> DataFrame:
     """New orders per month of receipt, banded by the days between their date and first arrival."""
     received = f"date({feed.order[0]})"
-    identified = standardize_orders(feed.rows).where("order_id IS NOT NULL")
-    unseen = new_rows(first_per_key(identified, ["order_id"], feed.order), facts, ["order_id"])
     bands = " ".join(f"WHEN lag <= {days} THEN '{band}'" for band, days in LAG_BANDS.items())
     return (
-        parse_orders(unseen)
+        parse_orders(first_arrivals(feed, facts))
         .withColumn("lag", F.expr(f"datediff({received}, order_day)"))
         .groupBy(
             F.expr(f"trunc({received}, 'month') AS received_month"),

@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.model import Table
-from starloom.operators.constraints import enforce_constraints
-from starloom.operators.dedupe import keys_to_compare, new_rows
+from starloom.operators.constraints import ConstraintError, enforce_constraints
+from starloom.operators.dedupe import new_rows
 from starloom.operators.keys import fill_surrogate_keys
+from starloom.operators.sieve import possible_matches
 from starloom.storage.checkpoints import measured
 from starloom.storage.files import Folder
 
@@ -145,42 +146,54 @@ class Change(Snapshot):
     def append_unseen(self, table: Table, rows: DataFrame, key: Sequence[str]) -> Written:
         """Add those `rows` whose `key` is not in `table` yet, so that a replay adds nothing."""
         if self.holds_rows(table):
-            rows = new_rows(rows, keys_to_compare(self.read(table), rows, key), key)
+            rows = new_rows(rows, possible_matches(self.read(table), rows, key), key)
         return self.append(table, rows, known_new=tuple(key) == table.identity)
 
-    def _write(
-        self, table: Table, rows: DataFrame, kept: list[str], rivals: DataFrame | None
-    ) -> Written:
-        last_key, added, top_key = 0, "count(*)", "max(0)"
-        if table.surrogate_key:
+    def rewrite(self, table: Table, rows: DataFrame) -> None:
+        """Replace `table` by its own rows, rearranged or with values other than keys corrected.
+
+        Unchanged keys need no new check, which spares a shuffle. A lost or gained row is refused.
+        """
+        folders, figures = self._stage(table, rows)
+        difference = figures["total"] - self.read(table).count()
+        if difference:
+            raise ConstraintError(table, {"rows lost or gained": abs(difference)})
+        self._update(table, folders=folders)
+
+    def _write(self, table: Table, rows: DataFrame, kept: list[str], rivals: DataFrame | None) -> Written:
+        columns = dict(table.columns) or self._widened(table, dict(rows.dtypes), kept)
+        if key := table.surrogate_key:
             last_key = self.last_key(table)
-            rows = fill_surrogate_keys(rows, table.surrogate_key, table.identity, last_key)
-            added = f"count_if({table.surrogate_key} > {last_key})"
-            top_key = f"max({table.surrogate_key})"
-        if table.columns:
-            rows = rows.selectExpr(
-                *(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items())
+            keyed = fill_surrogate_keys(rows, key, table.identity, last_key)
+            folders, figures = self._stage(
+                table, keyed, added=f"count_if({key} > {last_key})", top=f"greatest(max({key}), {last_key})"
             )
-        columns = dict(table.columns) or self._widened(table, dict(rows.dtypes), kept)
+        else:
+            folders, figures = self._stage(table, rows, added="count(*)")
+
+        written = self._scan(columns, folders)
+        if folders:
+            enforce_constraints(written, table, rivals)
+        if not self.has(table) or kept + folders != self._entry(table)["folders"]:
+            self._update(table, columns=columns, folders=kept + folders, last_key=figures.get("top", 0))
+        return Written(written, figures["total"], figures["added"])
+
+    def _stage(self, table: Table, rows: DataFrame, **aggregates: str) -> tuple[list[str], dict]:
+        """Write `rows` to a new folder. Returns it, unless it is empty, and figures on the rows."""
+        if table.columns:
+            casts = [f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in table.columns.items()]
+            rows = rows.selectExpr(*casts)
         if table.sort_by:
             rows = rows.sortWithinPartitions(*table.sort_by)
-
         name = self.folder.reserve(f"{table.name}/")
         self.staged.append(name)
-        rows, observation = measured(rows, total="count(*)", added=added, top_key=top_key)
+        rows, observation = measured(rows, total="count(*)", **aggregates)
         rows.write.parquet(self.folder.resolve(name))
         figures = observation.get
-
-        folders = [name] if figures["total"] else []
-        written = self._scan(columns, folders)
-        if folders:
-            enforce_constraints(written, table, rivals)
-        if folders or not self.has(table) or kept != self._entry(table)["folders"]:
-            last_key = max(last_key, figures["top_key"] or last_key)
-            self._update(table, columns=columns, folders=kept + folders, last_key=last_key)
-        return Written(written, figures["total"], figures["added"])
+        return [name] if figures["total"] else [], figures
 
     def _widened(self, table: Table, columns: dict[str, str], kept: list[str]) -> dict[str, str]:
+        """The columns of a table that declares none: those it has, and any that a write adds."""
         stored = self._entry(table)["columns"] if kept else {}
         for name in stored.keys() & columns.keys():
             if stored[name] != columns[name]:

@@ -199,6 +199,15 @@ def test_a_batch_far_smaller_than_the_facts_still_skips_stored_orders(spark, sam
     assert tuples(added.rows, "order_id") == [("unseen",)]
 
 
+def test_one_changed_status_leaves_all_other_facts_as_they_were(spark, sample_dir):
+    warehouse = Inputs(spark, sample_dir).working_copy(FACT_ORDER)
+    before = warehouse.read(FACT_ORDER)
+    resend = (before.first().order_id, "Returned")
+    feed = Feed("statuses", frame(spark, "id STRING, status STRING", [resend]), order=())
+    maintenance.merge_order_statuses(warehouse, feed)
+    assert tuples(warehouse.read(FACT_ORDER).exceptAll(before), "order_id", "order_status") == [resend]
+
+
 def test_an_unknown_mode_is_refused(spark, warehouse):
     with pytest.raises(ValueError, match="type_3"):
         load_dimension(warehouse, DIM_PRODUCT, make_feeds(spark).products, LOAD_TIME, "type_3")

@@ -19,6 +19,7 @@ from starloom.operators.components import connected_components
 from starloom.operators.cooccurrence import shared_pairs
 from starloom.operators.keys import fill_surrogate_keys, number_in_order
 from starloom.operators.ordered import OrderedRows, following, previous, running_sum
+from starloom.operators.sieve import sift
 from starloom.operators.similarity import similar_pairs
 from tests import row_by_row as model
 from tests.conftest import AS_IF_LARGE, configured
@@ -113,6 +114,14 @@ def test_numbering_in_order_has_no_gaps(spark, as_if_large):
     assert tuples(numbered.select(F.expr("key - id")).distinct()) == [(2**40 + 1,)]
 
 
+def test_sifting_keeps_every_match_and_little_else(spark):
+    batch = spark.range(0, 2_000_000, 50).selectExpr("int(id) AS id")
+    maybe, certainly_not = sift(spark.range(1_000_000), batch, ["id"])
+    assert maybe.where("id % 50 = 0").count() == 20_000
+    assert maybe.count() < 20_000 + 0.02 * 1_000_000
+    assert maybe.count() + certainly_not.count() == 1_000_000
+
+
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     groups = [range(0, 400), range(400, 900), range(900, 910), range(910, 912)]
     edges = [(node, node + 1) for node in groups[0][:-1]]

@@ -7,7 +7,8 @@ import re
 import pytest
 
 from starloom.cli import find_jobs
-from starloom.operators.dedupe import first_per_key, keys_to_compare
+from starloom.operators.dedupe import first_per_key
+from starloom.operators.sieve import possible_matches
 from starloom.operators.skew import lookup_side
 from starloom.sources.tables import Inputs
 from starloom.transforms.orders import parse_orders, well_formed
@@ -51,13 +52,13 @@ def test_first_per_key_thins_out_a_hot_key_before_the_shuffle(spark, plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(first_per_key(rows, ["key"], ["id"])))
 
 
-def test_only_a_small_batch_is_broadcast_to_the_stored_keys(spark, as_if_large, plan_of):
-    stored = spark.range(10_000)
-    small = keys_to_compare(stored, spark.range(9_990, 10_010), ["id"])
-    assert "BroadcastHashJoin" in plan_of(small) and small.count() == 10
-    assert "Join" not in plan_of(keys_to_compare(stored, spark.range(5_000), ["id"]))
-    too_many_bytes = keys_to_compare(spark.range(10**8), spark.range(3 * 10**6), ["id"])
-    assert "Join" not in plan_of(too_many_bytes)
+def test_only_a_batch_of_bounded_size_is_broadcast_as_a_filter(spark, as_if_large, plan_of):
+    def plan(stored_rows: int, batch_rows: int) -> str:
+        return plan_of(possible_matches(spark.range(stored_rows), spark.range(batch_rows), ["id"]))
+
+    assert "BroadcastHashJoin" in plan(10_000, 20) and "SortMergeJoin" not in plan(10_000, 20)
+    assert "Join" not in plan(10_000, 5_000)
+    assert "Join" not in plan(2 * 10**9, 10**8)
 
 
 def test_a_join_to_an_aggregate_splits_a_hot_key(spark, as_if_large, plan_of):

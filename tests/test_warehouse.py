@@ -139,6 +139,12 @@ def test_compaction_keeps_every_row_and_key(warehouse):
     assert len(warehouse.unused_folders()) == 3
 
 
+def test_a_rewrite_that_loses_a_row_is_refused(warehouse):
+    append(warehouse, [order("a"), order("b")])
+    with pytest.raises(ConstraintError, match="lost or gained"), warehouse.change() as change:
+        change.rewrite(FACT_ORDER, change.read(FACT_ORDER).where("order_id = 'a'"))
+
+
 def test_a_table_without_declared_columns_may_gain_but_not_retype_them(spark, warehouse):
     with warehouse.change() as change:
         change.append(NOTES, spark.sql("SELECT 1 AS a"))
