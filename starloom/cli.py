@@ -6,24 +6,34 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+from functools import partial
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.functions.dates import utc_now
+from starloom.model import DIM_CUSTOMER, DIM_PRODUCT
 from starloom.plans.daily_load import run_daily_loads
+from starloom.plans.dimension_load import TYPE_1, TYPE_2, load_dimension
+from starloom.plans.fact_load import load_orders
 from starloom.plans.warehouse_load import counts_table, run_full_load, run_incremental_load
 from starloom.reports.export import REPORTS, build_report, export_report
 from starloom.reports.star import Star
 from starloom.session import build_session
-from starloom.sources.tables import Inputs
+from starloom.sources.csv_files import read_csv
+from starloom.sources.databases import read_jdbc
+from starloom.sources.json_documents import read_json
+from starloom.sources.rest import read_rest
+from starloom.sources.tables import Feed, Inputs
+from starloom.storage.checkpoints import materialize
 from starloom.storage.warehouse import Warehouse
 from starloom.streaming.landing import warehouse_landings
 from starloom.streaming.loads import stream_warehouse
 from starloom.transforms.calendar import DEFAULT_CALENDAR, Calendar
 
 _JOB_PACKAGES = ("sources", "transforms", "plans", "streaming", "reports", "quality", "learning")
+_DIMENSIONS = {"customers": DIM_CUSTOMER, "products": DIM_PRODUCT}
 _PREVIEW_ROWS = 100
 
 
@@ -60,6 +70,33 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     stream_warehouse(Warehouse(spark, options.warehouse), *warehouse_landings(options.landing))
 
 
+def _source(spark: SparkSession, options: argparse.Namespace) -> Feed:
+    name = f"{options.entity}_{options.format}"
+    if options.format == "jdbc":
+        if not options.query:
+            raise SystemExit("A jdbc source needs --query")
+        rows = read_jdbc(spark, options.source, options.query, options.split_column)
+        # The load reads its feed several times, and the database may change in between.
+        return Feed(name, materialize(rows), tuple(options.order_by))
+    readers = {
+        "csv": partial(read_csv, encoding=options.encoding, multiline=options.multiline, infer=False),
+        "json": read_json,
+        "rest": partial(read_rest, endpoint=""),
+    }
+    rows = readers[options.format](spark, options.source, order_column="source_order")
+    return Feed(name, rows, (*options.order_by, "source_order"))
+
+
+def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+    warehouse, feed = Warehouse(spark, options.warehouse), _source(spark, options)
+    if options.entity == "orders":
+        written = load_orders(warehouse, feed, options.load_time).facts
+    else:
+        dimension = _DIMENSIONS[options.entity]
+        written = load_dimension(warehouse, dimension, feed, options.load_time, options.mode)
+    print(f"Added {written.added} rows")
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, options.warehouse)
     if not warehouse.table_names():
@@ -83,45 +120,54 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starloom", description="A star-schema warehouse on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
     day, moment, now = date.fromisoformat, datetime.fromisoformat, utc_now()
+    shared = {
+        "--warehouse": {"required": True, "help": "folder of the warehouse"},
+        "--feeds": {"required": True, "help": "folder with the three <feed>.parquet"},
+        "--load-time": {"type": moment, "default": now, "help": "in UTC; default now"},
+    }
 
-    def command(name: str, run: Callable, summary: str, **extra) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=summary, description=summary, **extra)
+    def command(name: str, run: Callable, summary: str, *options: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(
+            name, help=summary, description=summary, formatter_class=argparse.RawDescriptionHelpFormatter
+        )
         added.set_defaults(run=run)
+        for option in options:
+            added.add_argument(option, **shared[option])
         return added
 
-    full = command("full", _full, "create the tables and the calendar, and load the feeds")
-    incremental = command("incremental", _incremental, "load what arrived since the last run")
-    daily = command("daily", _daily, "catch up on the midnight loads")
-    stream = command("stream", _stream, "load the files that have landed, as streams")
-    report = command("report", _report, "show a report, or export it as CSV")
-    for on_warehouse in (full, incremental, daily, stream, report):
-        on_warehouse.add_argument("--warehouse", required=True, help="folder of the warehouse")
-    for load in (full, incremental, daily):
-        load.add_argument("--feeds", required=True, help="folder with the three <feed>.parquet")
-    for load in (full, incremental):
-        load.add_argument("--load-time", type=moment, default=now, help="UTC; default now")
+    full = command("full", _full, "create the tables and the calendar, and load the feeds", *shared)
     days = (DEFAULT_CALENDAR.start, DEFAULT_CALENDAR.end)
-    full.add_argument(
-        "--calendar", type=day, nargs=2, default=days, metavar="DAY", help="first and last day to report on"
-    )
+    full.add_argument("--calendar", type=day, nargs=2, default=days, metavar=("FIRST", "LAST"))
+
+    incremental = command("incremental", _incremental, "load what arrived since the last run", *shared)
     incremental.add_argument("--before", type=moment, help="take only rows received before this")
-    yesterday = date.fromordinal(now.toordinal() - 1)
-    daily.add_argument("--through", type=day, default=yesterday, help="default yesterday")
+
+    daily = command("daily", _daily, "catch up on the midnight loads", "--warehouse", "--feeds")
+    daily.add_argument("--through", type=day, default=now.date() - timedelta(1), help="default yesterday")
+
+    stream = command("stream", _stream, "load the files that have landed, as streams", "--warehouse")
     stream.add_argument("--landing", required=True, help="folder with a subfolder per feed")
+
+    load = command("load", _load, "load one source into one table", "--warehouse", "--load-time")
+    load.add_argument("entity", choices=[*_DIMENSIONS, "orders"])
+    load.add_argument("format", choices=["csv", "json", "rest", "jdbc"])
+    load.add_argument("source", help="path or URL")
+    load.add_argument("--mode", choices=[TYPE_1, TYPE_2], default=TYPE_1, help="overwrite, or keep history")
+    load.add_argument("--order-by", nargs="+", default=[], help="columns that order repeated ids")
+    load.add_argument("--encoding", default="utf-8", help="csv only")
+    load.add_argument("--multiline", action="store_true", help="csv only: fields hold line breaks")
+    load.add_argument("--query", help="jdbc only: the SQL to run")
+    load.add_argument("--split-column", help="jdbc only: numeric column to read by in parallel")
+
+    report = command("report", _report, "show a report, or export it as CSV", "--warehouse")
     report.add_argument("name", choices=REPORTS)
     report.add_argument("--start", type=day, help="first day; needs --end")
     report.add_argument("--end", type=day, help="last day; needs --start")
     report.add_argument("--output", help="folder for the CSV export")
 
-    jobs = find_jobs()
-    listing = "\n".join(f"  {name}: {job.__doc__.splitlines()[0]}" for name, job in jobs.items())
-    job = command(
-        "job",
-        _job,
-        "run one job on a folder of Parquet tables",
-        epilog=f"jobs:\n{listing.replace('%', '%%')}",
-        formatter_class=argparse.RawDescriptionHelpFormatter,
-    )
+    job, jobs = command("job", _job, "run one job on a folder of Parquet tables"), find_jobs()
+    summaries = [f"  {name}: {function.__doc__.splitlines()[0]}" for name, function in jobs.items()]
+    job.epilog = "\n".join(["jobs:", *summaries]).replace("%", " percent")
     job.add_argument("name", choices=jobs, metavar="name")
     job.add_argument("--data", required=True, help="folder with one <table>.parquet per table")
     job.add_argument("--output", help="new folder for the result, as Parquet")

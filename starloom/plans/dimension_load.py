@@ -14,7 +14,7 @@ from starloom.operators.sieve import sift
 from starloom.session import run_together
 from starloom.sources.tables import Feed
 from starloom.storage.warehouse import Snapshot, Target, Written
-from starloom.transforms.entities import Step, clean_entities, standardize_entities
+from starloom.transforms.entities import Step, loadable_entities, unloadable_entities
 
 TYPE_1, TYPE_2 = "type_1", "type_2"
 
@@ -43,19 +43,12 @@ def load_dimension(
     """
     if mode not in (TYPE_1, TYPE_2):
         raise ValueError(f"The mode must be '{TYPE_1}' or '{TYPE_2}', not '{mode}'")
-    key, label = dimension.business_key, dimension.label
-    complete = f"{key} IS NOT NULL AND {label} IS NOT NULL"
-    rejected = (
-        standardize_entities(feed.rows, dimension)
-        .where(f"NOT ({complete})")
-        .selectExpr("*", f"if({key} IS NULL, 'null_id', 'null_name')")
-        .toDF(*feed.rows.columns, "reason")
-    )
-    batch = clean_entities(feed.rows, dimension, partial).where(complete)
+    rejected = unloadable_entities(feed.rows, dimension)
+    batch = loadable_entities(feed.rows, dimension, partial)
     for step in steps:
         batch = batch.transform(step)
     if not feed.order:
-        _refuse_repeats(batch, key)
+        _refuse_repeats(batch, dimension.business_key)
 
     def merge(stored: DataFrame) -> DataFrame:
         if mode == TYPE_1:

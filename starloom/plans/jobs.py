@@ -20,22 +20,19 @@ from starloom.model import (
     Dimension,
     Table,
 )
-from starloom.operators.dedupe import first_per_key
 from starloom.operators.keys import number_in_order
 from starloom.operators.scd import detect_changes
-from starloom.operators.skew import lookup_side
 from starloom.plans import fact_load, maintenance, monthly_summary, order_staging, warehouse_load
 from starloom.plans.daily_load import run_daily_loads
 from starloom.plans.dimension_load import TYPE_1, TYPE_2, load_dimension
 from starloom.plans.drills import run_with_stops
-from starloom.reports.sales import present_months
+from starloom.reports.sales import summary_of_feeds
 from starloom.reports.star import Star, totals
 from starloom.sources import deliveries
 from starloom.sources.tables import LOAD_TIME, Inputs
 from starloom.storage.warehouse import Warehouse
 from starloom.transforms.calendar import DEFAULT_CALENDAR
-from starloom.transforms.entities import clean_entities
-from starloom.transforms.orders import parse_orders, well_formed
+from starloom.transforms.entities import loadable_entities
 
 STORED_TABLES = (DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDER)
 TRACED_COLUMNS = (
@@ -140,20 +137,8 @@ def resume_interrupted_load(
 
 
 def load_then_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales summary that a full load would lead to, straight from the feeds and unsaved.
-
-    After a full load every fact points to current versions, so neither history nor keys are needed:
-    it is enough to know which customers and products exist.
-    """
-    feeds = Inputs(spark, data_dir).feeds()
-    orders = well_formed(parse_orders(feeds.orders.rows))
-    for dimension, feed in ((DIM_CUSTOMER, feeds.customers), (DIM_PRODUCT, feeds.products)):
-        named = clean_entities(feed.rows, dimension).where(f"{dimension.label} IS NOT NULL")
-        known = lookup_side(named.select(dimension.business_key).distinct())
-        orders = orders.join(known, dimension.business_key, "left_semi")
-    kept = first_per_key(orders, ["order_id"], feeds.orders.order)
-    dated = DEFAULT_CALENDAR.dated(kept.withColumn("quantity", F.expr("bigint(quantity)")))
-    return present_months(totals(dated, "year", "month"))
+    """Go from the three raw feeds to the monthly sales summary, storing nothing."""
+    return summary_of_feeds(Inputs(spark, data_dir).feeds())
 
 
 def _load_stored_dimension(
@@ -238,7 +223,7 @@ def detect_customer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview a load: is each incoming customer new, changed or unchanged?"""
     inputs = Inputs(spark, data_dir)
     feed = inputs.feed("customer_feed")
-    batch = clean_entities(feed.rows, DIM_CUSTOMER).dropna(subset=["customer_id", "customer_name"])
+    batch = loadable_entities(feed.rows, DIM_CUSTOMER)
     return detect_changes(inputs.read(DIM_CUSTOMER), batch, DIM_CUSTOMER, feed.order)
 
 

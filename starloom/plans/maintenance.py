@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,11 +11,11 @@ from starloom.model import FACT_ORDER, FACT_SALES, Dimension, Table
 from starloom.operators.columns import as_text, bundle, require_columns, standardize_columns
 from starloom.operators.dedupe import last_per_key
 from starloom.operators.scd import version_runs
-from starloom.operators.sieve import sift
+from starloom.operators.sieve import possible_matches, sift
 from starloom.session import run_together
 from starloom.sources.tables import Feed
 from starloom.storage.checkpoints import materialize
-from starloom.storage.warehouse import Target
+from starloom.storage.warehouse import Change, Target
 from starloom.transforms.orders import ORDER_NAMES
 
 STATUS_CHANGES = Table("order_status_changes")
@@ -29,18 +31,15 @@ def merge_order_statuses(target: Target, feed: Feed) -> DataFrame:
     sent = as_text(sent, ["order_id"]).where("order_id IS NOT NULL AND order_status IS NOT NULL")
     latest = last_per_key(sent, ["order_id"], feed.order).selectExpr("order_id", "order_status AS new_status")
     with target.change() as change:
-        resent, others = sift(change.read(FACT_ORDER), sent, ["order_id"])
         differing = (
-            resent.selectExpr("order_id", "order_status AS previous_status")
+            possible_matches(change.read(FACT_ORDER), sent, ["order_id"])
+            .selectExpr("order_id", "order_status AS previous_status")
             .join(latest, "order_id")
             .where("previous_status IS DISTINCT FROM new_status")
         )
         logged = change.append(STATUS_CHANGES, differing)
         if logged.count:
-            merged = resent.join(logged.rows, "order_id", "left").withColumn(
-                "order_status", F.expr("coalesce(new_status, order_status)")
-            )
-            change.rewrite(FACT_ORDER, others.union(merged.selectExpr(*others.columns)))
+            _correct(change, FACT_ORDER, "order_status", logged.rows.select("order_id", "new_status"))
     return logged.rows
 
 
@@ -69,20 +68,11 @@ def collapse_versions(target: Target, dimension: Dimension) -> DataFrame:
             key, "bigint(version) AS run", f"{surrogate_key} AS survivor"
         )
         moves = materialize(runs.join(survivors, [key, "run"]).select(surrogate_key, "survivor"))
-
-        def repoint(table: Table) -> None:
-            if change.holds_rows(table):
-                affected, others = sift(change.read(table), moves, [surrogate_key])
-                new_key = F.expr(f"coalesce(survivor, {surrogate_key})")
-                moved = affected.join(moves, surrogate_key, "left").withColumn(surrogate_key, new_key)
-                change.rewrite(table, others.union(moved.selectExpr(*others.columns)))
-
-        run_together(
-            change.spark,
-            lambda: change.replace(dimension, repaired),
-            lambda: repoint(FACT_ORDER),
-            lambda: repoint(FACT_SALES),
-        )
+        repoint = [
+            partial(_correct, change, table, surrogate_key, moves)
+            for table in filter(change.holds_rows, (FACT_ORDER, FACT_SALES))
+        ]
+        run_together(change.spark, partial(change.replace, dimension, repaired), *repoint)
     return repaired
 
 
@@ -95,6 +85,17 @@ def compact(target: Target, table: Table) -> None:
 
 
 def truncate(target: Target, table: Table) -> None:
-    """Remove every row of `table` and keep its columns."""
+    """Remove every row of `table` and keep its columns.
+
+    Feeds stay marked as processed, so refill the table with `load_orders` or `load_dimension`.
+    """
     with target.change() as change:
         change.truncate(table)
+
+
+def _correct(change: Change, table: Table, column: str, corrections: DataFrame) -> None:
+    """Set `column` on the rows that `corrections` names; it has a key column and the new value."""
+    key, value = corrections.columns
+    affected, others = sift(change.read(table), corrections, [key])
+    corrected = affected.join(corrections, key, "left").withColumn(column, F.coalesce(value, column))
+    change.rewrite(table, others.unionByName(corrected.drop(value)))

@@ -17,7 +17,7 @@ from starloom.session import run_together
 from starloom.sources.tables import Feed, Feeds
 from starloom.storage.checkpoints import materialize
 from starloom.storage.warehouse import Snapshot, Target
-from starloom.transforms.entities import standardize_entities
+from starloom.transforms.entities import loadable_entities
 from starloom.transforms.orders import RESOLVED, parse_orders, standardize_orders, well_formed
 
 BATCH_VERDICTS = Table("order_batch_verdicts")
@@ -145,6 +145,5 @@ def _known_since(tables: Snapshot, dimension: Dimension, feed: Feed, name: str)
     """The day on which each id became known. A stored id has been known all along."""
     key = dimension.business_key
     stored = tables.read(dimension).where("is_current").selectExpr(key, "DATE '0001-01-01' AS day")
-    named = standardize_entities(feed.rows, dimension).where(f"{dimension.label} IS NOT NULL")
-    sightings = stored.union(named.selectExpr(f"string({key})", f"date({feed.order[0]})"))
-    return lookup_side(sightings.groupBy(key).agg(F.expr(f"min(day) AS {name}")))
+    delivered = loadable_entities(feed.rows, dimension).selectExpr(key, f"date({feed.order[0]})")
+    return lookup_side(stored.union(delivered).groupBy(key).agg(F.expr(f"min(day) AS {name}")))

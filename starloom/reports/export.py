@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from starloom.model import DIM_CUSTOMER
+from starloom.model import DIM_CUSTOMER, DIM_PRODUCT
 from starloom.reports.customers import customer_analysis, customer_segments
 from starloom.reports.history import scd_analysis
 from starloom.reports.products import product_performance
@@ -19,6 +19,7 @@ REPORTS = {
     "customer_analysis": customer_analysis,
     "product_performance": product_performance,
     "scd_analysis": lambda star: scd_analysis(star.customers, DIM_CUSTOMER),
+    "product_scd_analysis": lambda star: scd_analysis(star.products, DIM_PRODUCT),
     "revenue_trend": revenue_trend,
     "customer_segments": customer_segments,
 }

@@ -17,7 +17,7 @@ from starloom.operators.temporal import as_of_join
 from starloom.reports.star import Star, totals
 from starloom.sources.tables import Feed
 from starloom.storage.checkpoints import materialize, materialize_measured
-from starloom.transforms.entities import clean_entities
+from starloom.transforms.entities import loadable_entities
 from starloom.transforms.orders import parse_orders
 
 
@@ -159,16 +159,12 @@ def markdowns(orders: Feed, products: Feed) -> DataFrame:
         )
     )
     received, landing = products.order[:2]
-    prices = (
-        clean_entities(products.rows, DIM_PRODUCT)
-        .where("product_name IS NOT NULL")
-        .selectExpr(
-            "product_id",
-            f"{received} AS at",
-            f"{landing} AS landing",
-            "price AS list_price",
-            f"{received} AS listed_at",
-        )
+    prices = loadable_entities(products.rows, DIM_PRODUCT).selectExpr(
+        "product_id",
+        f"{received} AS at",
+        f"{landing} AS landing",
+        "price AS list_price",
+        f"{received} AS listed_at",
     )
     priced = as_of_join(firsts, prices, "product_id", "at", "landing", ["list_price", "listed_at"])
     return priced.selectExpr(

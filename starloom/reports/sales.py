@@ -10,8 +10,15 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import key_fields, month_name
 from starloom.functions.money import money_sum
 from starloom.functions.text import fold_text, text_or_unknown
+from starloom.model import DIM_CUSTOMER, DIM_PRODUCT
+from starloom.operators.dedupe import first_per_key
+from starloom.operators.skew import lookup_side
 from starloom.reports.star import Star, totals
+from starloom.sources.tables import Feeds
 from starloom.storage.checkpoints import materialize
+from starloom.transforms.calendar import DEFAULT_CALENDAR, Calendar
+from starloom.transforms.entities import loadable_entities
+from starloom.transforms.orders import parse_orders, well_formed
 
 
 def present_months(months: DataFrame) -> DataFrame:
@@ -40,6 +47,21 @@ def sales_summary(star: Star) -> DataFrame:
     return present_months(totals(star.current_orders(), "year", "month"))
 
 
+def summary_of_feeds(feeds: Feeds, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """The sales summary that a full load of `feeds` into an empty warehouse would lead to.
+
+    After such a load every fact points to current versions, so neither history nor keys are needed:
+    it is enough to know which customers and products exist.
+    """
+    orders = well_formed(parse_orders(feeds.orders.rows))
+    for dimension, feed in ((DIM_CUSTOMER, feeds.customers), (DIM_PRODUCT, feeds.products)):
+        known = loadable_entities(feed.rows, dimension).select(dimension.business_key).distinct()
+        orders = orders.join(lookup_side(known), dimension.business_key, "left_semi")
+    kept = first_per_key(orders, ["order_id"], feeds.orders.order)
+    dated = calendar.dated(kept.withColumn("quantity", F.expr("bigint(quantity)")))
+    return present_months(totals(dated, "year", "month"))
+
+
 def revenue_trend(star: Star) -> DataFrame:
     """The monthly revenue series of the sales summary, ready to chart."""
     return sales_summary(star).select("year", "month", "month_name", "total_revenue")
@@ -112,27 +134,35 @@ def revenue_growth(star: Star) -> DataFrame:
 def sales_cube(star: Star) -> DataFrame:
     """Sales and exact buyer counts by year, country and category, with every subtotal.
 
-    Null marks a subtotal; a missing country or category is 'Unknown'. `DataFrame.cube` with a
-    distinct count would shuffle eight copies of every row. Here the few cells of each customer are
-    brought together first, so that the copies are made and counted without leaving their task.
+    Null marks a subtotal; a missing country or category is 'Unknown'.
     """
     axes = ("year", "country", "category")
+    located = star.with_customer(star.dated_orders(), "customer_id", "country", how="left")
+    described = star.with_product(located, "category", how="left").withColumns(
+        {"country": text_or_unknown("country"), "category": text_or_unknown("category")}
+    )
+    return _cube_with_buyers(totals(described, "customer_id", *axes), axes).selectExpr(
+        *axes, "total_orders", "double(revenue) AS total_revenue", "total_quantity_sold", "buyers"
+    )
+
+
+def _cube_with_buyers(cells: DataFrame, axes: tuple[str, ...]) -> DataFrame:
+    """The cube of `totals` per customer and never-null `axes`, with the distinct `buyers`.
+
+    `DataFrame.cube` with a distinct count would shuffle a copy of every row for each level. Here
+    the few cells of a customer are brought together first, so the copies never leave their task.
+    Sums are taken at the finest level only, and rolled up once the table is small.
+    """
     measures = ("total_orders", "revenue", "total_quantity_sold")
-    subsets = [
-        ", ".join(f"if({keep}, {axis}, NULL) AS {axis}" for keep, axis in zip(kept, axes))
+    levels = [
+        "(" + ", ".join(f"if({keep}, {axis}, NULL) AS {axis}" for keep, axis in zip(kept, axes)) + ")"
         for kept in product((True, False), repeat=len(axes))
     ]
-    every_level = f"inline(array({', '.join(f'({subset})' for subset in subsets)}))"
+    every_level = f"inline(array({', '.join(levels)}))"
     is_finest = " AND ".join(f"{axis} IS NOT NULL" for axis in axes)
     sums = [F.expr(f"sum({name}) AS {name}") for name in measures]
-
-    described = star.with_customer(star.dated_orders(), "customer_id", "country", how="left")
-    described = star.with_product(described, "category", how="left").withColumns(
-        {"country": text_or_unknown("country"), "category": text_or_unknown("category")}
-    )
     counted = materialize(
-        totals(described, "customer_id", *axes)
-        .repartition("customer_id")
+        cells.repartition("customer_id")
         .selectExpr("customer_id", *measures, every_level)
         .groupBy("customer_id", *axes)
         .agg(*(F.expr(f"sum({name}) FILTER (WHERE {is_finest}) AS {name}") for name in measures))
@@ -145,7 +175,6 @@ def sales_cube(star: Star) -> DataFrame:
         .unionByName(counted.drop(*measures), allowMissingColumns=True)
         .groupBy(*axes)
         .agg(*sums, F.expr("sum(buyers) AS buyers"))
-        .selectExpr(*axes, "total_orders", "double(revenue) AS total_revenue", measures[-1], "buyers")
     )
 
 

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from starloom.functions.numbers import TEXT_TYPES, to_integer, to_number, type_rank
 from starloom.operators.columns import require_columns, where_computed
 from starloom.operators.skew import spread
+from starloom.storage.checkpoints import materialize
 
 # Field values that mean "no value".
 NULL_MARKERS = ("", "NA", "N/A", "NULL", "null", "NaN")
@@ -38,15 +39,21 @@ def read_csv(
     spark: SparkSession,
     path: str,
     schema: StructType | str | None = None,
+    *,
     encoding: str = "utf-8",
     multiline: bool = False,
     null_markers: Sequence[str] = NULL_MARKERS,
+    infer: bool = True,
+    order_column: str | None = None,
 ) -> DataFrame:
     """Read CSV files with a common header. A missing path or a differing header raises.
 
     Columns of a given `schema` are matched by name; without one, types are inferred in an extra
-    pass. Set `multiline` if quoted fields hold line breaks; files then cannot be split. Encodings
-    other than ASCII, Latin-1 and the UTF family need `spark.sql.legacy.javaCharsets`.
+    pass, or left as text if `infer` is off. Set `multiline` if quoted fields hold line breaks; files
+    then cannot be split. Encodings other than ASCII, Latin-1 and the UTF family need the setting
+    `spark.sql.legacy.javaCharsets`.
+
+    `order_column` names an extra column that sorts the rows as written, file by file in name order.
     """
     codec = codecs.lookup(encoding).name
     written = spark.read.csv(
@@ -59,15 +66,23 @@ def read_csv(
     )
     # Header names may hold dots or backticks, so the columns are worked on under plain names.
     plain = {name: f"column_{place}" for place, name in enumerate(written.columns)}
-    text = written.toDF(*plain.values()).replace(list(null_markers), None)
-    if schema is None:
-        widest = text.agg(*(F.max(type_rank(column)) for column in text.columns)).first()
+    as_written = "(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id() AS line)"
+    text = written.selectExpr("*", as_written).toDF(*plain.values(), "place")
+    text = text.replace(list(null_markers), None, list(plain.values()))
+    if schema is None and not infer:
+        types = dict.fromkeys(plain, "string")
+    elif schema is None:
+        widest = text.agg(*(F.max(type_rank(column)) for column in plain.values())).first()
         types = {name: TEXT_TYPES[rank] if rank else "string" for name, rank in zip(plain, widest)}
     else:
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         types = {field.name: field.dataType.simpleString() for field in declared}
         require_columns(written, types)
-    return text.select(*(_typed(plain[name], sql_type) for name, sql_type in types.items())).toDF(*types)
+    typed = [_typed(plain[name], sql_type).alias(name) for name, sql_type in types.items()]
+    if order_column is None:
+        return text.select(*typed)
+    # The numbers depend on how the files are split, so they are fixed before anything compares them.
+    return materialize(text.select(*typed, F.col("place").alias(order_column)))
 
 
 def split_files(files: DataFrame) -> DataFrame:

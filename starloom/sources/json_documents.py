@@ -5,7 +5,7 @@
     indexed columns {"id": {"0": 1, "1": 2}, "name": {"0": "Pen", "1": "Ink"}}
 
 Each document is brought into one array per field where it is read, and these are zipped into rows,
-so one scan serves all layouts and nothing is shuffled.
+so one scan serves all layouts and no record is shuffled.
 """
 
 from __future__ import annotations
@@ -110,15 +110,20 @@ def unreadable_documents(parsed: DataFrame) -> DataFrame:
     )
 
 
-def read_json(spark: SparkSession, path: str, fields: Sequence[str] | None = None) -> DataFrame:
-    """`read_documents` for the files under `path`. A missing path raises."""
-    return read_documents(read_delivered_files(spark, path), fields)
+def read_json(
+    spark: SparkSession, path: str, fields: Sequence[str] | None = None, order_column: str | None = None
+) -> DataFrame:
+    """`read_documents` for the files under `path`, ordered by file name. A missing path raises."""
+    return read_documents(read_delivered_files(spark, path), "file_name", fields, order_column)
 
 
-def read_documents(files: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
+def read_documents(
+    files: DataFrame, file_order: str, fields: Sequence[str] | None, order_column: str | None
+) -> DataFrame:
     """The records of JSON `files` as text, nested values as JSON. A file without a table raises.
 
     Without `fields`, every field found in any document is returned, in alphabetical order.
+    `order_column` names an extra column that sorts the records by `file_order` and then as written.
     """
     parsed = parse_layouts(files)
     broken = unreadable_documents(parsed).first()
@@ -126,8 +131,11 @@ def read_documents(files: DataFrame, fields: Sequence[str] | None = None) -> Dat
         raise ValueError(f"{broken.file_name} does not hold a JSON table")
     fields = _all_fields(parsed) if fields is None else fields
     plain = [f"field_{place}" for place in range(len(fields))]
-    records = json_records(tabulate(parsed, fields, aliases={}), plain, keep=())
-    return records.drop("position").toDF(*fields)
+    records = json_records(tabulate(parsed, fields, aliases={}), plain, keep=[file_order])
+    columns = [F.col(column).alias(name) for column, name in zip(plain, fields)]
+    if order_column:
+        columns.append(F.struct(file_order, "position").alias(order_column))
+    return records.select(*columns)
 
 
 def _all_fields(parsed: DataFrame) -> list[str]:

@@ -157,6 +157,7 @@ def read_rest(
     endpoint: str,
     parameter_sets: Iterable[Mapping[str, object]] = ({},),
     fields: Sequence[str] | None = None,
+    order_column: str | None = None,
     transport: Transport | None = None,
 ) -> DataFrame:
     """The records that `endpoint` returns for each set of parameters, as `read_documents` reads them.
@@ -174,4 +175,4 @@ def read_rest(
     failure = documents.where("http_status DIV 100 IS DISTINCT FROM 2").drop("content").first()
     if failure:
         raise ConnectionError(f"GET {failure.file_name} ended with status {failure.http_status}")
-    return read_documents(documents, fields)
+    return read_documents(documents, "file_id", fields, order_column)

@@ -23,7 +23,7 @@ from starloom.storage.checkpoints import materialize
 from starloom.storage.warehouse import Change, Warehouse
 from starloom.streaming.landing import Landing, drain
 from starloom.transforms.calendar import DEFAULT_CALENDAR, Calendar
-from starloom.transforms.entities import clean_entities
+from starloom.transforms.entities import loadable_entities
 from starloom.transforms.orders import RESOLVED, parse_orders, resolve_keys, well_formed
 
 RUNNING_SALES = summary_table("running_sales")
@@ -91,11 +91,8 @@ def stream_latest_products(warehouse: Warehouse, landing: Landing) -> None:
 
     def load(change: Change, feed: Feed) -> None:
         received, landed = feed.order[:2]
-        incoming = (
-            clean_entities(feed.rows, DIM_PRODUCT)
-            .where("product_id IS NOT NULL AND product_name IS NOT NULL")
-            .selectExpr("product_id", *DIM_PRODUCT.attributes, received, landed)
-        )
+        products = loadable_entities(feed.rows, DIM_PRODUCT)
+        incoming = products.selectExpr("product_id", *DIM_PRODUCT.attributes, received, landed)
         candidates = change.read(LATEST_PRODUCTS).union(incoming)
         latest = last_per_key(candidates, ["product_id"], ["updated_at", "feed_id"])
         change.replace(LATEST_PRODUCTS, latest)

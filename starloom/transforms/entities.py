@@ -1,4 +1,4 @@
-"""Cleaning of raw customers and products. No row is dropped, and extra columns pass through."""
+"""Cleaning of raw customers and products. Extra columns pass through."""
 
 from __future__ import annotations
 
@@ -49,7 +49,7 @@ def standardize_entities(raw: DataFrame, dimension: Dimension) -> DataFrame:
 
 
 def clean_entities(raw: DataFrame, dimension: Dimension, partial: bool = False) -> DataFrame:
-    """Clean raw rows for `dimension`. Ids become text and are otherwise untouched.
+    """Clean raw rows for `dimension`, dropping none. Ids become text and are otherwise untouched.
 
     An attribute that `raw` has no column for counts as null. With `partial` it stays absent, so
     that a Type 1 load leaves its stored values alone.
@@ -64,6 +64,23 @@ def clean_entities(raw: DataFrame, dimension: Dimension, partial: bool = False)
     return rows.withColumns({name: clean(name) for name, clean in cleaners.items()})
 
 
+def loadable_entities(raw: DataFrame, dimension: Dimension, partial: bool = False) -> DataFrame:
+    """`clean_entities` for the rows that have both an id and a name."""
+    complete = f"{dimension.business_key} IS NOT NULL AND {dimension.label} IS NOT NULL"
+    return clean_entities(standardize_entities(raw, dimension).where(complete), dimension, partial)
+
+
+def unloadable_entities(raw: DataFrame, dimension: Dimension) -> DataFrame:
+    """The rows without an id or a name, as delivered, with that `reason`."""
+    key, label = dimension.business_key, dimension.label
+    return (
+        standardize_entities(raw, dimension)
+        .where(f"{key} IS NULL OR {label} IS NULL")
+        .selectExpr("*", f"if({key} IS NULL, 'null_id', 'null_name')")
+        .toDF(*raw.columns, "reason")
+    )
+
+
 def stamp_versions(rows: DataFrame, load_time: datetime | Column) -> DataFrame:
     """Mark `rows` as current first versions that were loaded at `load_time`."""
     stamps = dict.fromkeys(LOAD_TIME_COLUMNS, timestamp(load_time))

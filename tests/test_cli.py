@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 
 from starloom.cli import main
+from starloom.plans.jobs import traced_facts
 from starloom.plans.sql import LOAD_THEN_SALES_SUMMARY
 from starloom.reports.sql import CUSTOMER_SEGMENTS
 from starloom.storage.exports import read_export
-from tests.support import assert_matches_sql
+from starloom.storage.warehouse import Warehouse
+from tests.support import assert_matches_sql, tuples
 
 SUMMARY = """year INT, month INT, month_name STRING, total_orders BIGINT, total_revenue DOUBLE,
              avg_order_value DOUBLE, total_quantity_sold BIGINT"""
@@ -32,6 +36,30 @@ def test_load_then_export(spark, sample_dir, tmp_path, capsys):
     assert read_export(spark, output, SUMMARY).where("year = 1970").count() == 1
 
 
+def test_each_kind_of_source_loads_in_the_order_it_was_written(spark, tmp_path):
+    def load(entity: str, kind: str, source: str, *options: str) -> None:
+        main(["load", entity, kind, source, "--warehouse", str(tmp_path / "warehouse"), *options])
+
+    def written(name: str, text: str) -> str:
+        (tmp_path / name).write_text(text)
+        return (tmp_path / name).as_uri()
+
+    users = [{"id": "007", "name": name} for name in ("Cy", "Bo", "Ann")]
+    load("customers", "rest", written("users", json.dumps(users)), "--mode", "type_2")
+    load("products", "json", written("products.json", '{"id": [1, 1], "name": ["Pen", "Ink"]}'))
+    lines = [f"a,007,1,{quantity},2.5,2025-01-05" for quantity in (9, 1)]
+    header = "id,customer_id,product_id,quantity,unit_price,order_date"
+    load("orders", "csv", written("orders.csv", "\n".join([header, *lines])))
+
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    renamed = """SELECT '007' AS "id", 'Anna' AS "name" FROM SYSIBM.SYSDUMMY1"""
+    load("customers", "jdbc", "jdbc:derby:memory:renames;create=true", "--query", renamed)
+
+    facts = traced_facts(Warehouse(spark, str(tmp_path / "warehouse")))
+    found = tuples(facts, "customer_name", "customer_version", "product_name", "quantity")
+    assert found == [("Anna", 3, "Ink", 9)]
+
+
 def test_any_job_can_be_run_by_name(spark, sample_dir, tmp_path):
     output = str(tmp_path / "segments")
     main(["job", "customer_segments", "--data", sample_dir, "--output", output])

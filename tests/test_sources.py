@@ -19,6 +19,7 @@ from starloom.sources.csv_files import read_csv
 from starloom.sources.databases import read_jdbc
 from starloom.sources.json_documents import read_json
 from starloom.storage.exports import read_export, write_csv
+from tests.conftest import configured
 from tests.support import frame, tuples
 
 
@@ -37,6 +38,15 @@ def test_read_csv_matches_a_schema_by_name(spark, tmp_path):
     assert tuples(rows) == [("007", datetime(2025, 1, 5).date()), ("8", None)]
 
 
+def test_read_csv_keeps_the_written_order_of_a_split_file(spark, tmp_path):
+    numbers = [str(number * 7919 % 5000) for number in range(5000)]
+    (tmp_path / "numbers.csv").write_text("\n".join(["number", *numbers]))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        rows = read_csv(spark, str(tmp_path), infer=False, order_column="place")
+    assert rows.rdd.getNumPartitions() > 4
+    assert [row.number for row in rows.orderBy("place").collect()] == numbers
+
+
 def test_read_csv_refuses_files_whose_headers_differ(spark, tmp_path):
     (tmp_path / "a.csv").write_text("id,name\n1,Pen\n")
     (tmp_path / "b.csv").write_text("name,id\nInk,2\n")
