@@ -8,7 +8,8 @@ the stored rows that pass it go on to the exact join. A few pass by chance, whic
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,16 +23,25 @@ _MOST_BLOCKS = 2_000_000
 _SMALL_BATCH_RATIO = 10
 
 
-def sift(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Divide `stored` into the rows whose `key` may occur in `batch` and those whose key does not.
+class Sifted(NamedTuple):
+    """The stored rows whose key may occur in a batch, and the others, whose key does not."""
+
+    candidates: DataFrame
+    others: DataFrame
+
+
+def sift(
+    stored: DataFrame, batch: DataFrame, key: Sequence[str], count_stored: Callable[[], int] | None = None
+) -> Sifted:
+    """Divide `stored` by whether `key` may occur in `batch`. `count_stored` may spare it a count.
 
     The filter holds at most 128 MB, enough for a hundred million keys with 1% passing by chance.
-    For a larger batch, or one that is not far smaller than the table, every row counts as "may".
+    For a larger batch, or one that is not far smaller than the table, every row is a candidate.
     """
-    batch_rows, stored_rows = run_together(stored.sparkSession, batch.count, stored.count)
+    batch_rows, stored_rows = run_together(stored.sparkSession, batch.count, count_stored or stored.count)
     blocks = 1 + batch_rows // _KEYS_PER_BLOCK
     if blocks > _MOST_BLOCKS or batch_rows * _SMALL_BATCH_RATIO >= stored_rows:
-        return stored, stored.limit(0)
+        return Sifted(stored, stored.limit(0))
 
     types = dict(stored.dtypes)
     values = ", ".join(f"CAST({name} AS {types[name]})" for name in key)
@@ -41,9 +51,4 @@ def sift(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> tuple[DataF
     sieve = F.broadcast(batch.groupBy(F.expr(f"{block} AS _block")).agg(*words))
     all_set = " AND ".join(f"(_word{word} & {bits[word]}) != 0" for word in _WORDS)
     passes = F.expr(f"{block} = _block AND {all_set}")
-    return stored.join(sieve, passes, "left_semi"), stored.join(sieve, passes, "left_anti")
-
-
-def possible_matches(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The part of `stored` that a join with `batch` on `key` needs."""
-    return sift(stored, batch, key)[0]
+    return Sifted(stored.join(sieve, passes, "left_semi"), stored.join(sieve, passes, "left_anti"))

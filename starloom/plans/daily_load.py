@@ -12,8 +12,7 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.model import DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDER, Dimension
-from starloom.operators.columns import conform_to_schema
+from starloom.model import DIM_CUSTOMER, DIM_PRODUCT, Dimension
 from starloom.operators.skew import lookup_side
 from starloom.operators.temporal import join_version_of_day
 from starloom.plans import fact_load
@@ -23,7 +22,7 @@ from starloom.plans.warehouse_load import check_source_columns
 from starloom.session import run_together
 from starloom.sources.tables import Feed, Feeds
 from starloom.storage.warehouse import Change, Warehouse
-from starloom.transforms.orders import STANDARD_CHARGES, Charges, add_charges, standardize_orders
+from starloom.transforms.orders import STANDARD_CHARGES, Charges, standardize_orders
 
 _LAST_DAY = "daily/last_completed_day"
 _ONE_DAY = timedelta(days=1)
@@ -80,7 +79,7 @@ def run_daily_loads(
             ):
                 key, value = dimension.business_key, dimension.surrogate_key
                 keyed = join_version_of_day(keyed, versions, key, "run_day", value, span)
-            assessed = fact_load.assess_orders(keyed, raw, change.read(FACT_ORDER))
+            assessed = fact_load.assess_orders(change, keyed, raw)
             _append_orders(change, assessed, orders.feed, charges)
         for backlog in backlogs:
             backlog.mark_done(change)
@@ -109,24 +108,14 @@ def _merge_versions(
 
 
 def _append_orders(change: Change, assessed: DataFrame, feed: Feed, charges: Charges) -> None:
-    (screened, _), _ = run_together(
-        change.spark,
-        lambda: fact_load.settle(assessed, [*feed.order, "run_day"]),
-        lambda: change.last_key(FACT_ORDER),
-    )
+    screened, _ = fact_load.settle(assessed, [*feed.order, "run_day"])
     loading = fact_load.first_acceptable(screened, feed.order)
-    midnight = F.expr("CAST(run_day AS TIMESTAMP_NTZ)")
-    facts = conform_to_schema(add_charges(loading, charges), FACT_ORDER, midnight)
     # By the time of a later run the order was stored, so that run would have ignored a resend.
     loaded_on = lookup_side(loading.selectExpr("order_id", "run_day AS loaded_on"))
     rejected = (
         screened.where(fact_load.REJECTED)
         .join(loaded_on, "order_id", "left")
         .where("loaded_on IS NULL OR run_day <= loaded_on")
-        .selectExpr("raw.*", "reason")
-    )
-    run_together(
-        change.spark,
-        lambda: change.append(FACT_ORDER, facts, known_new=True),
-        lambda: feed.quarantine(change, rejected),
     )
+    midnight = F.expr("CAST(run_day AS TIMESTAMP_NTZ)")
+    fact_load.write_orders(change, feed, loading, rejected, midnight, charges)

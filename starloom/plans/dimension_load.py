@@ -10,10 +10,9 @@ from pyspark.sql import Column, DataFrame
 from starloom.model import VERSION_COLUMNS, Dimension
 from starloom.operators.columns import bundle, conform_to_schema
 from starloom.operators.scd import scd1_upsert, scd2_merge
-from starloom.operators.sieve import sift
 from starloom.session import run_together
 from starloom.sources.tables import Feed
-from starloom.storage.warehouse import Snapshot, Target, Written
+from starloom.storage.warehouse import Change, Target, Written
 from starloom.transforms.entities import Step, loadable_entities, unloadable_entities
 
 TYPE_1, TYPE_2 = "type_1", "type_2"
@@ -50,28 +49,20 @@ def load_dimension(
     if not feed.order:
         _refuse_repeats(batch, dimension.business_key)
 
-    def merge(stored: DataFrame) -> DataFrame:
+    def merge(change: Change) -> Written:
+        touched, untouched = change.sift(dimension, batch, [dimension.business_key])
         if mode == TYPE_1:
-            return scd1_upsert(stored, batch, dimension, feed.order, load_time)
-        versions = _as_versions(batch, dimension, feed.order, load_time, effective_from)
-        return scd2_merge(stored, versions, dimension, ["_sequence"], tracked)
+            merged = scd1_upsert(touched, batch, dimension, feed.order, load_time)
+        else:
+            versions = _as_versions(batch, dimension, feed.order, load_time, effective_from)
+            merged = scd2_merge(touched, versions, dimension, ["_sequence"], tracked)
+        return change.replace(dimension, merged.unionByName(untouched))
 
     with target.change() as change:
-        merged, _, _ = run_together(
-            change.spark,
-            lambda: _merge_touched(change, dimension, batch, merge),
-            lambda: change.last_key(dimension),
-            lambda: feed.quarantine(change, rejected),
+        written, _ = run_together(
+            change.spark, lambda: merge(change), lambda: feed.quarantine(change, rejected)
         )
-        return change.replace(dimension, merged)
-
-
-def _merge_touched(tables: Snapshot, dimension: Dimension, batch: DataFrame, merge: Step) -> DataFrame:
-    """The dimension after `merge`. Ids that a small batch does not name bypass it, unshuffled."""
-    if not tables.holds_rows(dimension):
-        return merge(tables.read(dimension))
-    touched, untouched = sift(tables.read(dimension), batch, [dimension.business_key])
-    return merge(touched).unionByName(untouched)
+    return written
 
 
 def _as_versions(

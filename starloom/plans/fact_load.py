@@ -9,11 +9,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.dates import timestamp
 from starloom.functions.numbers import is_whole
 from starloom.model import DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDER, FACT_SALES, Table
 from starloom.operators.columns import conform_to_schema, require_columns
 from starloom.operators.dedupe import first_per_key, new_rows
-from starloom.operators.sieve import possible_matches
+from starloom.operators.sieve import sift
 from starloom.session import run_together
 from starloom.sources.tables import Feed
 from starloom.storage.checkpoints import materialize, materialize_measured
@@ -76,16 +77,22 @@ def first_arrivals(feed: Feed, facts: DataFrame) -> DataFrame:
     """The first row, valid or not, of each order id in `feed` that `facts` lacks."""
     key = ["order_id"]
     identified = standardize_orders(feed.rows).where("order_id IS NOT NULL")
-    return new_rows(first_per_key(identified, key, feed.order), possible_matches(facts, identified, key), key)
+    stored = sift(facts, identified, key).candidates
+    return new_rows(first_per_key(identified, key, feed.order), stored, key)
 
 
-def assess_orders(keyed: DataFrame, raw: DataFrame, facts: DataFrame) -> DataFrame:
+def facts_resent_in(tables: Snapshot, raw: DataFrame) -> DataFrame:
+    """Every stored fact whose order occurs in `raw`, and possibly others."""
+    return tables.sift(FACT_ORDER, standardize_orders(raw), ["order_id"]).candidates
+
+
+def assess_orders(tables: Snapshot, keyed: DataFrame, raw: DataFrame) -> DataFrame:
     """Parse the `keyed` rows of `raw`, and give each the first `reason` why it cannot load.
 
     The flags `stored` and `whole` and the struct `raw`, the row as delivered, are added too. All
     joins come before the parsing, so that their shuffles carry each value only once.
     """
-    resent = possible_matches(facts, standardize_orders(raw), ["order_id"])
+    resent = facts_resent_in(tables, raw)
     flagged = keyed.join(resent.selectExpr("order_id", "true AS stored"), "order_id", "left")
     reason = """CASE WHEN order_id IS NULL THEN 'null_id'
                      WHEN stored THEN 'already_stored'
@@ -104,12 +111,13 @@ def screen_orders(tables: Snapshot, raw: DataFrame) -> DataFrame:
     """`assess_orders` against the current versions in the stored `tables`."""
     customers, products = tables.read(DIM_CUSTOMER), tables.read(DIM_PRODUCT)
     keyed = resolve_keys(standardize_orders(raw), customers, products)
-    return assess_orders(keyed, raw, tables.read(FACT_ORDER))
+    return assess_orders(tables, keyed, raw)
 
 
 def settle(screened: DataFrame, keep: Sequence[str]) -> tuple[DataFrame, int]:
     """Save the verdicts for the two writes that follow, and count the rows with both keys."""
-    slim = screened.selectExpr(*keep, *ORDER_MEASURES, "reason", f"if({REJECTED}, raw, NULL) AS raw")
+    needed = dict.fromkeys([*keep, *ORDER_MEASURES, "reason"])
+    slim = screened.selectExpr(*needed, f"if({REJECTED}, raw, NULL) AS raw")
     saved, figures = materialize_measured(slim, resolved=f"count_if({RESOLVED})")
     return saved, figures["resolved"]
 
@@ -119,6 +127,25 @@ def first_acceptable(screened: DataFrame, order: Sequence[str]) -> DataFrame:
     return first_per_key(screened.where("reason IS NULL"), ["order_id"], order or ORDER_MEASURES)
 
 
+def write_orders(
+    change: Change,
+    feed: Feed,
+    loading: DataFrame,
+    rejected: DataFrame,
+    load_time: datetime | Column,
+    charges: Charges,
+) -> Written:
+    """Append the settled orders in `loading` as facts, and quarantine those in `rejected`."""
+    stamped = loading.select(*ORDER_MEASURES, timestamp(load_time).alias("created_at"))
+    facts = conform_to_schema(add_charges(stamped, charges), FACT_ORDER, load_time)
+    written, _ = run_together(
+        change.spark,
+        lambda: change.append(FACT_ORDER, facts, known_new=True),
+        lambda: feed.quarantine(change, rejected.selectExpr("raw.*", "reason")),
+    )
+    return written
+
+
 def load_orders(
     target: Target, feed: Feed, load_time: datetime, charges: Charges = STANDARD_CHARGES
 ) -> OrderLoad:
@@ -129,19 +156,9 @@ def load_orders(
     rejects table. Stored orders never change, so a replay adds nothing.
     """
     with target.change() as change:
-        (screened, resolved), _ = run_together(
-            change.spark,
-            lambda: settle(screen_orders(change, feed.rows), feed.order),
-            lambda: change.last_key(FACT_ORDER),
-        )
-
-        def append() -> Written:
-            orders = add_charges(first_acceptable(screened, feed.order), charges).drop(*feed.order)
-            facts = conform_to_schema(orders, FACT_ORDER, load_time)
-            return change.append(FACT_ORDER, facts, known_new=True)
-
-        rejected = screened.where(REJECTED).selectExpr("raw.*", "reason")
-        facts, _ = run_together(change.spark, append, lambda: feed.quarantine(change, rejected))
+        screened, resolved = settle(screen_orders(change, feed.rows), feed.order)
+        loading = first_acceptable(screened, feed.order)
+        facts = write_orders(change, feed, loading, screened.where(REJECTED), load_time, charges)
     return OrderLoad(facts, resolved)
 
 

@@ -11,7 +11,6 @@ from starloom.model import FACT_ORDER, FACT_SALES, Dimension, Table
 from starloom.operators.columns import as_text, bundle, require_columns, standardize_columns
 from starloom.operators.dedupe import last_per_key
 from starloom.operators.scd import version_runs
-from starloom.operators.sieve import possible_matches, sift
 from starloom.session import run_together
 from starloom.sources.tables import Feed
 from starloom.storage.checkpoints import materialize
@@ -31,9 +30,9 @@ def merge_order_statuses(target: Target, feed: Feed) -> DataFrame:
     sent = as_text(sent, ["order_id"]).where("order_id IS NOT NULL AND order_status IS NOT NULL")
     latest = last_per_key(sent, ["order_id"], feed.order).selectExpr("order_id", "order_status AS new_status")
     with target.change() as change:
+        resent = change.sift(FACT_ORDER, sent, ["order_id"]).candidates
         differing = (
-            possible_matches(change.read(FACT_ORDER), sent, ["order_id"])
-            .selectExpr("order_id", "order_status AS previous_status")
+            resent.selectExpr("order_id", "order_status AS previous_status")
             .join(latest, "order_id")
             .where("previous_status IS DISTINCT FROM new_status")
         )
@@ -96,6 +95,6 @@ def truncate(target: Target, table: Table) -> None:
 def _correct(change: Change, table: Table, column: str, corrections: DataFrame) -> None:
     """Set `column` on the rows that `corrections` names; it has a key column and the new value."""
     key, value = corrections.columns
-    affected, others = sift(change.read(table), corrections, [key])
+    affected, others = change.sift(table, corrections, [key])
     corrected = affected.join(corrections, key, "left").withColumn(column, F.coalesce(value, column))
     change.rewrite(table, others.unionByName(corrected.drop(value)))

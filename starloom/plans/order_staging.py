@@ -7,18 +7,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.model import DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDER, Dimension, Table
+from starloom.model import DIM_CUSTOMER, DIM_PRODUCT, Dimension, Table
 from starloom.operators.columns import bundle, conform_to_schema
 from starloom.operators.dedupe import first_per_key, new_rows
-from starloom.operators.sieve import possible_matches
 from starloom.operators.skew import lookup_side
-from starloom.plans.fact_load import screen_orders
+from starloom.plans.fact_load import facts_resent_in, screen_orders
 from starloom.session import run_together
 from starloom.sources.tables import Feed, Feeds
 from starloom.storage.checkpoints import materialize
 from starloom.storage.warehouse import Snapshot, Target
 from starloom.transforms.entities import loadable_entities
-from starloom.transforms.orders import RESOLVED, parse_orders, standardize_orders, well_formed
+from starloom.transforms.orders import RESOLVED, parse_orders, well_formed
 
 BATCH_VERDICTS = Table("order_batch_verdicts")
 ACCEPTED_ORDERS = Table("accepted_orders")
@@ -76,8 +75,7 @@ def park_orphans(target: Target, feeds: Feeds) -> None:
         raw = feeds.orders.rows
         sound = well_formed(parse_orders(raw.withColumn("raw", bundle(raw.columns))))
         firsts = first_per_key(sound, ["order_id"], feeds.orders.order)
-        stored = possible_matches(change.read(FACT_ORDER), standardize_orders(raw), ["order_id"])
-        orders = new_rows(firsts, stored, ["order_id"]).selectExpr(
+        orders = new_rows(firsts, facts_resent_in(change, raw), ["order_id"]).selectExpr(
             "order_id",
             "customer_id",
             "product_id",
@@ -123,8 +121,7 @@ def infer_members(target: Target, feed: Feed, load_time: datetime) -> None:
     """
     with target.change() as change:
         sound = well_formed(parse_orders(feed.rows)).dropna(subset=["customer_id", "product_id"])
-        stored = possible_matches(change.read(FACT_ORDER), standardize_orders(feed.rows), ["order_id"])
-        unseen = new_rows(sound, stored, ["order_id"])
+        unseen = new_rows(sound, facts_resent_in(change, feed.rows), ["order_id"])
         wanted = materialize(unseen.select("customer_id", "product_id"))
 
         def add_placeholders(dimension: Dimension) -> None:

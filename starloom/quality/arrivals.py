@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.dedupe import last_per_key
-from starloom.operators.sieve import possible_matches
+from starloom.operators.sieve import sift
 from starloom.plans.fact_load import first_arrivals
 from starloom.sources.tables import Feed
 from starloom.transforms.orders import parse_orders, standardize_orders
@@ -18,7 +18,7 @@ LAG_BANDS = {"future": -1, "same_day": 0, "week": 7, "month": 30}
 def resend_drift(feed: Feed, facts: DataFrame) -> DataFrame:
     """The stored orders whose latest resend has another quantity, price or status."""
     identified = standardize_orders(feed.rows).where("order_id IS NOT NULL")
-    stored = possible_matches(facts, identified, ["order_id"]).selectExpr(
+    stored = sift(facts, identified, ["order_id"]).candidates.selectExpr(
         "order_id",
         "quantity AS stored_quantity",
         "unit_price AS stored_unit_price",

@@ -15,13 +15,12 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starloom.model import Table
 from starloom.operators.constraints import ConstraintError, enforce_constraints
 from starloom.operators.dedupe import new_rows
 from starloom.operators.keys import fill_surrogate_keys
-from starloom.operators.sieve import possible_matches
+from starloom.operators.sieve import Sifted, sift
 from starloom.storage.checkpoints import measured
 from starloom.storage.files import Folder
 
@@ -72,12 +71,19 @@ class Snapshot:
         own = [name for name in entry["folders"] if name.startswith(f"{table.name}/")]
         return self._scan(entry["columns"], own)
 
+    def row_count(self, table: Table) -> int:
+        return self._measured_entry(table)["rows"]
+
     def last_key(self, table: Table) -> int:
         """The highest surrogate key that `table` has handed out, or 0."""
-        entry = self._entry(table)
-        if entry["last_key"] is None:
-            entry["last_key"] = self.read(table).agg(F.max(table.surrogate_key)).first()[0] or 0
-        return entry["last_key"]
+        return self._measured_entry(table)["last_key"]
+
+    def sift(self, table: Table, batch: DataFrame, key: Sequence[str]) -> Sifted:
+        """`table`, divided into the rows that a join with `batch` on `key` needs and the others."""
+        stored = self.read(table)
+        if not self.holds_rows(table):
+            return Sifted(stored, stored)
+        return sift(stored, batch, key, lambda: self.row_count(table))
 
     def register_views(self) -> None:
         """Make every table available to `spark.sql` under its name."""
@@ -85,9 +91,18 @@ class Snapshot:
             self.read(name).createOrReplaceTempView(name)
 
     def _entry(self, table: Table) -> dict:
-        empty = {"columns": dict(table.columns), "folders": [], "last_key": 0}
+        empty = {"columns": dict(table.columns), "folders": [], "rows": 0, "last_key": 0}
         return self._tables.get(table.name, empty)
 
+    def _measured_entry(self, table: Table) -> dict:
+        """Writes keep a table's figures up to date; attached data is measured when first needed."""
+        entry = self._entry(table)
+        if entry["rows"] is None:
+            highest = f"coalesce(max({table.surrogate_key or 0}), 0)"
+            rows, last_key = self.read(table).selectExpr("count(*)", highest).first()
+            entry.update(last_key=last_key, rows=rows)
+        return entry
+
     def _scan(self, columns: Mapping[str, str], folders: list[str]) -> DataFrame:
         if not folders:
             nulls = [f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in columns.items()]
@@ -123,11 +138,11 @@ class Change(Snapshot):
         """Start `table` from existing Parquet data, which is neither copied nor ever changed."""
         if self.holds_rows(table):
             raise ValueError(f"{table.name} already holds rows")
-        self._update(table, folders=[Folder(self.spark, path).path], last_key=None)
+        self._update(table, folders=[Folder(self.spark, path).path], rows=None)
 
     def truncate(self, table: Table) -> None:
         """Empty `table` and keep its columns."""
-        self._update(table, folders=[])
+        self._update(table, folders=[], rows=0)
 
     def replace(self, table: Table, rows: DataFrame) -> Written:
         """Make `rows` the whole of `table`, if they meet its constraints."""
@@ -146,7 +161,7 @@ class Change(Snapshot):
     def append_unseen(self, table: Table, rows: DataFrame, key: Sequence[str]) -> Written:
         """Add those `rows` whose `key` is not in `table` yet, so that a replay adds nothing."""
         if self.holds_rows(table):
-            rows = new_rows(rows, possible_matches(self.read(table), rows, key), key)
+            rows = new_rows(rows, self.sift(table, rows, key).candidates, key)
         return self.append(table, rows, known_new=tuple(key) == table.identity)
 
     def rewrite(self, table: Table, rows: DataFrame) -> None:
@@ -155,7 +170,7 @@ class Change(Snapshot):
         Unchanged keys need no new check, which spares a shuffle. A lost or gained row is refused.
         """
         folders, figures = self._stage(table, rows)
-        difference = figures["total"] - self.read(table).count()
+        difference = figures["total"] - self.row_count(table)
         if difference:
             raise ConstraintError(table, {"rows lost or gained": abs(difference)})
         self._update(table, folders=folders)
@@ -175,7 +190,10 @@ class Change(Snapshot):
         if folders:
             enforce_constraints(written, table, rivals)
         if not self.has(table) or kept + folders != self._entry(table)["folders"]:
-            self._update(table, columns=columns, folders=kept + folders, last_key=figures.get("top", 0))
+            total = figures["total"] + (self.row_count(table) if kept else 0)
+            self._update(
+                table, columns=columns, folders=kept + folders, rows=total, last_key=figures.get("top", 0)
+            )
         return Written(written, figures["total"], figures["added"])
 
     def _stage(self, table: Table, rows: DataFrame, **aggregates: str) -> tuple[list[str], dict]:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import utc_now
 from starloom.model import DIM_CUSTOMER, DIM_PRODUCT, Dimension, Table
 from starloom.operators.dedupe import first_per_key, last_per_key, new_rows
-from starloom.operators.sieve import possible_matches
 from starloom.plans.dimension_load import TYPE_2, load_dimension
 from starloom.plans.fact_load import load_orders
 from starloom.plans.monthly_summary import add_to_summary, summary_table
@@ -109,7 +108,7 @@ def stream_sales_totals(
         orders, key = parse_orders(feed.rows), ["order_id"]
         customers, products = change.read(DIM_CUSTOMER), change.read(DIM_PRODUCT)
         valid = resolve_keys(well_formed(orders), customers, products).where(RESOLVED)
-        seen = possible_matches(change.read(COUNTED_ORDERS), orders, key)
+        seen = change.sift(COUNTED_ORDERS, orders, key).candidates
         unseen = new_rows(first_per_key(valid, key, feed.order), seen, key)
         counted = change.append(COUNTED_ORDERS, unseen)
         add_to_summary(change, RUNNING_SALES, calendar.dated(counted.rows))

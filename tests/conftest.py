@@ -22,6 +22,7 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     HOT_KEY_ROWS_SETTING: "12",
 }
+DATA_SETTINGS = {"sample": {}, "awkward": AS_IF_LARGE, "empty": {}}
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +33,8 @@ def spark() -> SparkSession:
         {
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.session.timeZone": "America/New_York",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -96,8 +99,8 @@ def empty_dir(tmp_path_factory, sample_dir) -> str:
     return str(folder)
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
+@pytest.fixture(params=DATA_SETTINGS)
 def data_dir(request, spark) -> Iterator[str]:
     """Each data folder in turn; the awkward one is also run as if it were large."""
-    with configured(spark, AS_IF_LARGE if request.param == "awkward" else {}):
+    with configured(spark, DATA_SETTINGS[request.param]):
         yield request.getfixturevalue(f"{request.param}_dir")

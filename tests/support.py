@@ -21,12 +21,15 @@ def frame(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(table, schema)
 
 
+def as_table(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
+
+
 def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as plain tuples, in a canonical order."""
     if columns:
         rows = rows.select(list(columns))
-    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    return canonical(zip(*(column.to_pylist() for column in table.columns)))
+    return canonical(zip(*(column.to_pylist() for column in as_table(rows).columns)))
 
 
 def canonical(rows) -> list[tuple]:
@@ -66,16 +69,16 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
 
 def assert_matches_sql(result: DataFrame | pa.Table, statement: str, data_dir: str) -> None:
     """The result has the statement's column names, types and rows."""
-    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    actual = as_table(result)
     expected = run_sql(statement, data_dir)
     found, wanted = (list(zip(t.schema.names, t.schema.types)) for t in (actual, expected))
     assert found == wanted, f"{found} != {wanted}"
     assert_same_rows(tuples(actual), tuples(expected))
 
 
-def without_new_keys(result: DataFrame, last_stored_key: int) -> pa.Table:
+def without_new_keys(result: DataFrame | pa.Table, last_stored_key: int) -> pa.Table:
     """Check that the keys in the first column are distinct, and blank those above the stored ones."""
-    table = result.toArrow()
+    table = as_table(result)
     keys = table.column(0)
     assert keys.null_count == 0 and len(pc.unique(keys)) == len(keys)
     blanked = pc.if_else(pc.greater(keys, last_stored_key), None, keys)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
+import pyarrow as pa
 import pytest
 
 from starloom.cli import find_jobs
+from tests.conftest import DATA_SETTINGS, configured
 from tests.support import assert_matches_sql, last_key, without_new_keys
 
 JOBS = find_jobs()
@@ -30,15 +33,30 @@ def statements(suffix: str) -> dict[str, str]:
 EXACT, WITHOUT_KEYS = statements(""), statements("_WITHOUT_KEYS")
 
 
+@pytest.fixture(scope="module", params=DATA_SETTINGS)
+def runs(request, spark) -> tuple[str, dict[str, Future]]:
+    """A data folder and the result of each selected job on it. Small jobs idle, so four run at once."""
+    folder = request.getfixturevalue(f"{request.param}_dir")
+    selected = {test.callspec.params["name"] for test in request.session.items if "runs" in test.fixturenames}
+
+    def run(name: str) -> pa.Table:
+        return JOBS[name](spark, folder).toArrow()
+
+    with configured(spark, DATA_SETTINGS[request.param]), ThreadPoolExecutor(4) as pool:
+        return folder, {name: pool.submit(run, name) for name in JOBS if name in selected}
+
+
 @pytest.mark.parametrize("name", EXACT)
-def test_job_equals_its_statement(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), EXACT[name], data_dir)
+def test_job_equals_its_statement(runs, name):
+    data_dir, results = runs
+    assert_matches_sql(results[name].result(), EXACT[name], data_dir)
 
 
 @pytest.mark.parametrize("name", WITHOUT_KEYS)
-def test_load_equals_its_statement_and_hands_out_fresh_keys(spark, data_dir, name):
-    result = JOBS[name](spark, data_dir)
-    stored_table = KEYED_TABLES.get(result.columns[0])
+def test_load_equals_its_statement_and_hands_out_fresh_keys(runs, name):
+    data_dir, results = runs
+    result = results[name].result()
+    stored_table = KEYED_TABLES.get(result.column_names[0])
     highest = last_key(data_dir, stored_table) if stored_table else 0
     assert_matches_sql(without_new_keys(result, highest), WITHOUT_KEYS[name], data_dir)
 

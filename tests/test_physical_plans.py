@@ -8,7 +8,7 @@ import pytest
 
 from starloom.cli import find_jobs
 from starloom.operators.dedupe import first_per_key
-from starloom.operators.sieve import possible_matches
+from starloom.operators.sieve import sift
 from starloom.operators.skew import lookup_side
 from starloom.sources.tables import Inputs
 from starloom.transforms.orders import parse_orders, well_formed
@@ -54,7 +54,7 @@ def test_first_per_key_thins_out_a_hot_key_before_the_shuffle(spark, plan_of):
 
 def test_only_a_batch_of_bounded_size_is_broadcast_as_a_filter(spark, as_if_large, plan_of):
     def plan(stored_rows: int, batch_rows: int) -> str:
-        return plan_of(possible_matches(spark.range(stored_rows), spark.range(batch_rows), ["id"]))
+        return plan_of(sift(spark.range(stored_rows), spark.range(batch_rows), ["id"]).candidates)
 
     assert "BroadcastHashJoin" in plan(10_000, 20) and "SortMergeJoin" not in plan(10_000, 20)
     assert "Join" not in plan(10_000, 5_000)

@@ -139,6 +139,19 @@ def test_compaction_keeps_every_row_and_key(warehouse):
     assert len(warehouse.unused_folders()) == 3
 
 
+def test_the_row_count_follows_every_kind_of_change(spark, sample_dir):
+    warehouse = Inputs(spark, sample_dir).working_copy(FACT_ORDER)
+    steps = [
+        lambda: append(warehouse, [order("a"), order("b")]),
+        lambda: compact(warehouse, FACT_ORDER),
+        lambda: truncate(warehouse, FACT_ORDER),
+        lambda: append(warehouse, [order("a")], only_new=True),
+    ]
+    for step in steps:
+        step()
+        assert reopened(warehouse).row_count(FACT_ORDER) == warehouse.read(FACT_ORDER).count()
+
+
 def test_a_rewrite_that_loses_a_row_is_refused(warehouse):
     append(warehouse, [order("a"), order("b")])
     with pytest.raises(ConstraintError, match="lost or gained"), warehouse.change() as change:
