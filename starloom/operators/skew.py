@@ -30,7 +30,7 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
 def spread(rows: DataFrame) -> DataFrame:
     """Share a scan among all cores before costly work on each row, if it has too few partitions.
 
-    Whole files compress so well that one Parquet split can hold minutes of parsing. A large input
+    Whole files compress so well that one Parquet split can hold a great deal of work. A large input
     already has enough partitions and is left where it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism

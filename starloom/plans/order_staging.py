@@ -32,7 +32,7 @@ def gate_batches(target: Target, feed: Feed, batch: str = "batch_id") -> DataFra
 
     An unreadable date anywhere refuses a batch. So does a null id, a fractional quantity or a
     repeated id among its new rows, which are the unstored ones with a known customer and product.
-    The new rows of accepted batches are staged, as delivered, in `accepted_orders`.
+    The new rows of accepted batches, as delivered, replace the staging table `accepted_orders`.
     """
     with target.change() as change:
         screened = materialize(
@@ -69,33 +69,31 @@ def park_orphans(target: Target, feeds: Feeds) -> None:
 
     Those for which both have since become known go to `released_orders`, ready for the fact load;
     the others wait in `parked_orders`. Both tables hold the order as delivered in the struct `raw`,
-    with `parked_on`, `waiting_for`, `released_on` and `days_waited`.
+    with `parked_on`, `waiting_for`, `released_on` and `days_waited`. Orders from earlier calls are
+    looked at again, and leave these tables only once they are stored.
     """
+    arrival = feeds.orders.order
+    waiting_for = """CASE WHEN customer_since <= parked_on AND product_since <= parked_on THEN NULL
+                          WHEN product_since <= parked_on THEN 'customer'
+                          WHEN customer_since <= parked_on THEN 'product'
+                          ELSE 'both' END"""
+    released_on = """CASE WHEN customer_since IS NOT NULL AND product_since IS NOT NULL
+                          THEN greatest(customer_since, product_since, parked_on) END"""
     with target.change() as change:
-        raw = feeds.orders.rows
-        sound = well_formed(parse_orders(raw.withColumn("raw", bundle(raw.columns))))
-        firsts = first_per_key(sound, ["order_id"], feeds.orders.order)
-        orders = new_rows(firsts, facts_resent_in(change, raw), ["order_id"]).selectExpr(
-            "order_id",
-            "customer_id",
-            "product_id",
-            "raw",
-            f"date({feeds.orders.order[0]}) AS parked_on",
-        )
-        customers = _known_since(change, DIM_CUSTOMER, feeds.customers, "customer_since")
-        products = _known_since(change, DIM_PRODUCT, feeds.products, "product_since")
+        rows = _with_held_orders(change, feeds.orders.rows)
+        firsts = first_per_key(well_formed(parse_orders(rows)), ["order_id"], [*arrival, "held NULLS LAST"])
         parked = materialize(
-            orders.join(customers, "customer_id", "left")
-            .join(products, "product_id", "left")
+            new_rows(firsts, facts_resent_in(change, rows), ["order_id"])
+            .join(_known_since(change, DIM_CUSTOMER, feeds.customers), "customer_id", "left")
+            .withColumnRenamed("since", "customer_since")
+            .join(_known_since(change, DIM_PRODUCT, feeds.products), "product_id", "left")
+            .withColumnRenamed("since", "product_since")
+            .withColumn("parked_on", F.expr(f"date({arrival[0]})"))
             .selectExpr(
                 "order_id",
                 "parked_on",
-                """CASE WHEN customer_since <= parked_on AND product_since <= parked_on THEN NULL
-                        WHEN product_since <= parked_on THEN 'customer'
-                        WHEN customer_since <= parked_on THEN 'product'
-                        ELSE 'both' END AS waiting_for""",
-                """CASE WHEN customer_since >= product_since THEN customer_since
-                        WHEN customer_since < product_since THEN product_since END AS released_on""",
+                f"coalesce(held.waiting_for, {waiting_for}) AS waiting_for",
+                f"coalesce(held.released_on, {released_on}) AS released_on",
                 "raw",
             )
             .where("waiting_for IS NOT NULL")
@@ -138,9 +136,20 @@ def infer_members(target: Target, feed: Feed, load_time: datetime) -> None:
         )
 
 
-def _known_since(tables: Snapshot, dimension: Dimension, feed: Feed, name: str) -> DataFrame:
-    """The day on which each id became known. A stored id has been known all along."""
+def _with_held_orders(tables: Snapshot, raw: DataFrame) -> DataFrame:
+    """The `raw` rows and those held from earlier calls, whose state is in the struct `held`."""
+    rows = raw.withColumns(
+        {"raw": bundle(raw.columns), "held": F.lit(None).cast("STRUCT<waiting_for STRING, released_on DATE>")}
+    )
+    for table in filter(tables.holds_rows, (PARKED_ORDERS, RELEASED_ORDERS)):
+        earlier = tables.read(table).selectExpr("raw.*", "raw", "struct(waiting_for, released_on) AS held")
+        rows = rows.unionByName(earlier, allowMissingColumns=True)
+    return rows
+
+
+def _known_since(tables: Snapshot, dimension: Dimension, feed: Feed) -> DataFrame:
+    """The day `since` which each id is known. A stored id has been known all along."""
     key = dimension.business_key
     stored = tables.read(dimension).where("is_current").selectExpr(key, "DATE '0001-01-01' AS day")
     delivered = loadable_entities(feed.rows, dimension).selectExpr(key, f"date({feed.order[0]})")
-    return lookup_side(stored.union(delivered).groupBy(key).agg(F.expr(f"min(day) AS {name}")))
+    return lookup_side(stored.union(delivered).groupBy(key).agg(F.expr("min(day) AS since")))

@@ -265,6 +265,24 @@ def test_released_orders_load_once_their_dimensions_have(spark, awkward_dir):
     assert load_orders(warehouse, released, LOAD_TIME).facts.count == released.rows.count() > 0
 
 
+def test_an_order_stays_held_across_runs_until_it_is_stored(spark, warehouse):
+    everything = make_feeds(spark)
+
+    def run(*days: int) -> list[list[tuple]]:
+        feeds = vars(everything).values()
+        fresh = Feeds(*(feed.with_rows(feed.rows.where(F.day("received_at").isin(*days))) for feed in feeds))
+        order_staging.park_orphans(warehouse, fresh)
+        load_dimension(warehouse, DIM_CUSTOMER, fresh.customers, LOAD_TIME)
+        load_dimension(warehouse, DIM_PRODUCT, fresh.products, LOAD_TIME)
+        held = (order_staging.PARKED_ORDERS, order_staging.RELEASED_ORDERS)
+        return [tuples(warehouse.read(table), "order_id", "waiting_for", "days_waited") for table in held]
+
+    assert run(1, 2) == [[("b", "customer", None)], []]
+    assert run(3) == run(4) == [[("d", "product", None)], [("b", "customer", 1)]]
+    load_orders(warehouse, order_staging.released_feed(warehouse, everything.orders), LOAD_TIME)
+    assert run(5) == [[("d", "product", None)], []]
+
+
 def test_collapsing_versions_loses_no_fact_and_no_owner(spark, awkward_dir):
     warehouse = Inputs(spark, awkward_dir).working_copy(*STORED_TABLES)
     load_sales(warehouse, LOAD_TIME)
