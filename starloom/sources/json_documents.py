@@ -62,8 +62,8 @@ def parse_layouts(files: DataFrame) -> DataFrame:
             THEN transform(_records, (record, place) -> place)
         WHEN forall(map_values(_columns), cells -> array_size(cells) <=> size({first_column}))
             THEN transform({first_column}, (cell, place) -> place)
-        WHEN forall({indexes}, index -> index <=> string(try_cast(index AS INT)))
-            THEN sort_array(try_cast({indexes} AS ARRAY<INT>)) END"""
+        WHEN forall({indexes}, index -> index RLIKE '^-?[0-9]+$' AND try_cast(index AS INT) IS NOT NULL)
+            THEN sort_array(array_distinct(try_cast({indexes} AS ARRAY<INT>))) END"""
     parsed = spread(files).withColumns(layouts)
     return parsed.withColumn("positions", F.expr(positions)).drop("content")
 
@@ -78,16 +78,17 @@ def tabulate(parsed: DataFrame, fields: Sequence[str], aliases: Mapping[str, str
         direct = f"field.alias IS NULL OR map_contains_key({mapping}, field.name)"
         return f"{mapping}[if({direct}, field.name, field.alias)]"
 
-    # Looking every index up in a map would be quadratic, so the cells are padded and sorted.
-    given = f"coalesce({member('_indexed')}, map())"
-    known = f"transform(map_entries({given}), cell -> (int(cell.key) AS at, cell.value AS text))"
-    gaps = f"""transform(array_except(positions, CAST(map_keys({given}) AS ARRAY<INT>)),
-                         index -> (index AS at, string(NULL) AS text))"""
+    # Looking every index up in a map would be quadratic. So a blank for each position is sorted in
+    # before the given cells, and the last cell of each index is kept.
+    blanks = "transform(positions, index -> (index AS at, -1 AS place, string(NULL) AS text))"
+    given = f"""transform(map_entries(coalesce({member("_indexed")}, map())),
+                          (cell, place) -> (int(cell.key) AS at, place AS place, cell.value AS text))"""
+    last_per_index = "filter(run, (cell, place) -> cell.at IS DISTINCT FROM get(run, place + 1).at)"
     cells = f"""transform(_fields, field -> CASE
         WHEN positions IS NULL THEN NULL
         WHEN _records IS NOT NULL THEN transform(_records, record -> {member("record")})
         WHEN _columns IS NOT NULL THEN {member("_columns")}
-        ELSE sort_array(concat({known}, {gaps})).text END)"""
+        ELSE transform(array(sort_array(concat({blanks}, {given}))), run -> {last_per_index})[0].text END)"""
     wanted = F.array(*(F.struct(F.lit(name), F.lit(aliases.get(name))) for name in fields))
     return (
         parsed.withColumn("_fields", wanted.cast("ARRAY<STRUCT<name STRING, alias STRING>>"))

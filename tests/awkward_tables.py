@@ -77,6 +77,7 @@ JSON_FILES = [
     '[{"id": null, "product_id": 8, "name": "x", "ID": 9, "price": 1e999, "cost": "1e2"}]',
     ' {\n"product_id": [1, "007"], "name": ["\\u00e9\\n", "b"], "price": [3, "2f"], "x": [{}, []]}',
     '{"id": {"10": 1, "2": 30, "-1": 31}, "name": {"2": "Ink", "10": "Cap"}, "x": {"5": null}}',
+    '{"id": {"0": 40, "0": 41, "1": 42}, "name": {"0": "Cup", "01": "Jug"}}',
     '{"box": [1, 2]}',
 ]
 BODIES = [

@@ -80,7 +80,8 @@ def json_table(document: str | None) -> dict[int, dict] | None:
     indexes = {index for cells in columns for index in cells}
     if not all(re.fullmatch(r"-?\d+", index) for index in indexes):
         return None
-    return {int(index): {name: value[name].get(index) for name in value} for index in indexes}
+    numbered = {name: {int(index): cell for index, cell in value[name].items()} for name in value}
+    return {index: {name: numbered[name].get(index) for name in value} for index in map(int, indexes)}
 
 
 def json_products(file: dict) -> list[dict]:
