@@ -17,6 +17,9 @@ _DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROW_BITS = 33
 
+# A row may hold megabytes, so row groups are kept small and their size is checked from the first row.
+_PARQUET = {"compression": "zstd", "parquet.block.size": 1 << 24, "parquet.page.size.row.check.min": 1}
+
 
 def save(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared folder, where they outlive any executor, and read them back."""
@@ -45,7 +48,7 @@ def _write(rows: DataFrame, path: str) -> DataFrame:
     earlier = spark.conf.get(_DROP_SHUFFLES)
     spark.conf.set(_DROP_SHUFFLES, "true")
     try:
-        rows.write.option("parquet.block.size", 1 << 24).parquet(path, compression="zstd")
+        rows.write.options(**_PARQUET).parquet(path)
     finally:
         spark.conf.set(_DROP_SHUFFLES, earlier)
     return spark.read.schema(rows.schema).parquet(path)
@@ -113,5 +116,5 @@ def number_rows(rows: DataFrame, order: Sequence[str], save_sorted: Save = save)
     for number in range(max(sizes, default=0) + 1):
         shifts.append(total - (number << _ROW_BITS))
         total += sizes.get(number, 0)
-    shift = F.get(F.from_json(F.lit(str(shifts)), "array<long>"), F.col("range").cast("int"))
+    shift = F.expr(f"array({', '.join(f'{shift}L' for shift in shifts)})[range]")
     return placed.withColumn("number", F.col("place") + shift).drop("place", "range"), total

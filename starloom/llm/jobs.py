@@ -7,13 +7,72 @@ from pyspark.sql import functions as F
 
 from starloom.llm.credentials import find_credentials
 from starloom.llm.frames import whole_text
+from starloom.llm.language_model import train_language_model
 from starloom.llm.line_dedup import dedup_lines
 from starloom.llm.mixing import cycled_weights, plan_mix
+from starloom.llm.near_dedup import NearDedup
+from starloom.llm.neighbours import build_index
+from starloom.llm.pieces import Tokenizer
 from starloom.llm.sharding import assign_shards
+from starloom.llm.toxicity import ToxicityModel, fit_toxicity
+from starloom.operators.skew import spread
 from starloom.sources.tables import Inputs
 
 SOURCE_WEIGHTS = (1, 2, 3)
 SHARDS = 8
+TOXIC_FROM = 0.7
+
+
+def in_fold(remainder: int, folds: int) -> Column:
+    """Whether a document is in one of `folds` stable parts of the corpus. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(remainder)
+
+
+def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Learn from reviewed documents: the toxic ones are the examples, and their share is the prior."""
+    prior = labels.select(F.avg((F.col("toxic") == 1).cast("double"))).first()[0]
+    return fit_toxicity(docs, labels.where("toxic = 1"), prior or 0.0)
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    tokenizer = Tokenizer(spark)
+    encoded = _texts(spark, data_dir).withColumn("token_ids", tokenizer.encode("text"))
+    return encoded.select(
+        "doc_id",
+        "token_ids",
+        F.array_size("token_ids").alias("n_tokens"),
+        tokenizer.decode("token_ids").eqNullSafe(F.col("text")).alias("round_trip"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has seen neither text nor label of a held-out third."""
+    docs, held_out = _texts(spark, data_dir), in_fold(1, 3)
+    model = learn_toxicity(docs.where(~held_out), Inputs(spark, data_dir).read("labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability, by a model of all but a held-out seventh of the corpus."""
+    docs, held_out = _texts(spark, data_dir), in_fold(2, 7)
+    model = train_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings to each one whose id is divisible by 100."""
+    vectors = Inputs(spark, data_dir).read("embeddings")
+    return build_index(vectors).search(vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with the least id among its exact and near copies."""
+    return NearDedup().classes(_texts(spark, data_dir))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +113,7 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the runs of lines that an earlier place in the corpus has."""
     return dedup_lines(Inputs(spark, data_dir).read("documents").select("doc_id", "text"))
+
+
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(Inputs(spark, data_dir).read("documents").select("doc_id", "text"))
