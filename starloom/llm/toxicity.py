@@ -27,8 +27,9 @@ from starloom.llm.frames import limit_batches, scratch, whole_text
 
 _STEM_BYTES = (4, 5, 6, 7, 8)
 _SLICE_BYTES = 1 << 21
+# No stem has this hash. It pads rows of stems, and in counts it stands for all words together.
 _ALL_WORDS = 0
-_STEPS, _STEP_SIZE, _WEIGHT_DECAY = 300, 0.05, 1e-5
+_STEPS, _STEP_SIZE, _WEIGHT_DECAY = 200, 0.2, 0.1
 
 
 @dataclass(frozen=True)
@@ -73,7 +74,7 @@ def fit_toxicity(
     sample = confirmed.select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(max_positives)
     with scratch(spark) as save:
         toxic = save(docs.join(F.broadcast(sample), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text")))
-        stems = _choose_stems(toxic, docs, max_stems)
+        stems, doubt = _choose_stems(toxic, docs, max_stems)
         if not len(stems) or not prior:
             return ToxicityModel(stems[:0], np.array([-10.0]))
         positives = spark.sparkContext.broadcast(_featurize(toxic, stems).orderBy("key").toArrow())
@@ -81,7 +82,7 @@ def fit_toxicity(
     def train(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("key")
         examples = _Features.of_table(positives.value), _Features.of_table(shard)
-        weights = _minimize_risk(*examples, np.asarray(shard["count"]), prior, len(stems))
+        weights = _minimize_risk(*examples, np.asarray(shard["count"]), prior, doubt)
         return pa.table({"feature": np.arange(len(weights)), "weight": weights})
 
     averaged = (
@@ -123,37 +124,40 @@ class _Features:
         margins = np.bincount(self.row, self.value * weights[self.feature], self.rows) + weights[-1]
         return 0.5 + 0.5 * np.tanh(margins / 2)
 
-    def mean_score(self, weights: np.ndarray, shares: np.ndarray | float) -> tuple[float, np.ndarray]:
-        """The mean score, which is the sigmoid loss of calling these rows clean, and its gradient."""
-        scores = self.scores(weights)
-        slopes = shares * scores * (1 - scores)
-        gradient = np.bincount(self.feature, self.value * slopes[self.row], len(weights) - 1)
-        return np.sum(shares * scores), np.append(gradient, slopes.sum())
+    def gradient(self, slopes: np.ndarray, size: int) -> np.ndarray:
+        """The gradient in the stem weights of a loss that has these `slopes` in the rows' margins."""
+        return np.bincount(self.feature, self.value * slopes[self.row], size)
 
 
 def _minimize_risk(
-    toxic: _Features, unlabelled: _Features, copies: np.ndarray, prior: float, size: int
+    toxic: _Features, unlabelled: _Features, copies: np.ndarray, prior: float, doubt: np.ndarray
 ) -> np.ndarray:
-    """Adam on the risk. Where its clean part is negative the model overfits, and the step undoes that."""
-    weights, shares = np.append(np.zeros(size), -2.0), copies / copies.sum()
+    """Adam on prior * E_toxic[-log score] + max(0, E_unlabelled[score] - prior * E_toxic[score]).
+
+    The loss of calling a text clean is bounded, so toxic texts among the unlabelled do little harm.
+    A stem can only raise a score, and its weight decays by its `doubt`. A text without any stem
+    scores half the prior.
+    """
+    size, shares, toxic_share = len(doubt), copies / copies.sum(), prior / toxic.rows
+    weights = np.append(np.zeros(size), math.log(prior / (2 - prior)))
     speed = spread = 0.0
     for step in range(1, _STEPS + 1):
-        toxic_score, toxic_slope = toxic.mean_score(weights, 1 / toxic.rows)
-        overall_score, overall_slope = unlabelled.mean_score(weights, shares)
-        clean_slope = overall_slope - prior * toxic_slope
-        # The prior is an estimate, so the clean part may dip by its standard error before that counts.
-        if overall_score - prior * toxic_score >= -prior / math.sqrt(toxic.rows):
-            gradient = clean_slope - prior * toxic_slope
-        else:
-            gradient = -clean_slope
-        gradient[:-1] += _WEIGHT_DECAY * weights[:-1]
+        known, others = toxic.scores(weights), unlabelled.scores(weights)
+        gradient = toxic_share * (toxic.gradient(known - 1, size) + _WEIGHT_DECAY * doubt * weights[:-1])
+        if shares @ others > toxic_share * known.sum():
+            gradient += unlabelled.gradient(shares * others * (1 - others), size)
+            gradient -= toxic.gradient(toxic_share * known * (1 - known), size)
         speed, spread = 0.9 * speed + 0.1 * gradient, 0.99 * spread + 0.01 * gradient**2
-        weights -= _STEP_SIZE * speed / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-9)
+        move = speed / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-9)
+        weights[:-1] = np.maximum(weights[:-1] - _STEP_SIZE * (1 - step / _STEPS) * move, 0)
     return weights
 
 
-def _choose_stems(toxic: DataFrame, docs: DataFrame, max_stems: int) -> np.ndarray:
-    """The stems that toxic texts use far more than the whole corpus does, by a likelihood-ratio test."""
+def _choose_stems(toxic: DataFrame, docs: DataFrame, max_stems: int) -> tuple[np.ndarray, np.ndarray]:
+    """The stems that toxic texts use far more than the whole corpus does, by a likelihood-ratio test.
+
+    Each comes with a doubt of 1 or more, which grows as its evidence nears what chance would give.
+    """
     candidates = (
         toxic.select("text")
         .distinct()
@@ -165,15 +169,15 @@ def _choose_stems(toxic: DataFrame, docs: DataFrame, max_stems: int) -> np.ndarr
         .limit(64 * max_stems)
         .toArrow()
     )
-    stems, texts, uses = (np.asarray(column) for column in candidates.columns)
+    stems, uses = np.asarray(candidates["stem"]), np.asarray(candidates["uses"])
     if not uses.any():
-        return stems[:0]
+        return stems[:0], uses[:0]
     overall = _count_stems(docs, stems)
     expected = overall * (uses / overall)[stems == _ALL_WORDS]
-    # Uses within one text are not independent, so the evidence counts for less the more they bunch.
-    evidence = 2 * (uses * np.log(uses / expected) - uses + expected) * np.sqrt(texts / uses)
-    telling = np.flatnonzero((uses > 2 * expected) & (evidence > 2 * math.log(len(stems))))
-    return stems[telling[np.argsort(-evidence[telling], kind="stable")[:max_stems]]]
+    evidence = 2 * (uses * np.log(uses / expected) - uses + expected) / math.log(1 + len(stems))
+    telling = np.flatnonzero((uses > 2 * expected) & (evidence > 1.2))
+    telling = telling[np.argsort(-evidence[telling], kind="stable")[:max_stems]]
+    return stems[telling], np.maximum(3 / evidence[telling], 1) ** 4
 
 
 def _count_all_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
