@@ -63,17 +63,14 @@ def link_buckets(
 def name_classes(rows: DataFrame, nodes: DataFrame, components: DataFrame, key: str) -> DataFrame:
     """`rows` with a `class_id`: the least `doc_id` among those with the same `key` or a linked one.
 
-    `nodes` gives the `node` of each key that was a candidate for links.
+    `nodes` gives the `node` of each key that was a candidate for links. Ids may be null or repeat,
+    so each class also gets a `class_key` of its own.
     """
-    keys = (
-        rows.groupBy(key)
-        .agg(F.min("doc_id").alias("first_copy"))
-        .join(nodes.select(key, "node").join(components, "node"), key, "left")
-    )
-    linked = keys.where("component IS NOT NULL")
-    firsts = linked.groupBy("component").agg(F.min("first_copy").alias("class_id"))
-    classes = linked.join(lookup_side(firsts), "component").select(key, "class_id")
-    return rows.join(classes.union(keys.where("component IS NULL").select(key, "first_copy")), key)
+    keys = nodes.select(key, "node")
+    linked = keys.join(components, "node").join(keys.toDF("class_key", "component"), "component")
+    keyed = rows.join(linked.select(key, "class_key"), key, "left")
+    keyed = keyed.withColumn("class_key", F.coalesce("class_key", key))
+    return keyed.join(lookup_side(keyed.groupBy("class_key").agg(F.min("doc_id").alias("class_id"))), "class_key")
 
 
 def _links_to_leaders(items: DataFrame, followers: DataFrame, comparison: Comparison) -> DataFrame:

@@ -18,13 +18,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import GOLDEN, bounds_of, flat, hash_words, mix, nested, owners, stretches
 from starloom.llm.blocks import BLOCK_BYTES, add_up, ask, measure, pack_blocks, reply, resume
 from starloom.llm.frames import Save, limit_batches, save, scratch, unwrap, whole_text, wrap
 from starloom.llm.linking import TILE_BYTES, link_buckets, name_classes
+from starloom.operators.dedupe import first_per_key
 
 _ROUNDING = 1e-9
 _TABLE_BITS = 12
@@ -50,12 +51,11 @@ class NearDedup:
     def keep_one(self, docs: DataFrame) -> DataFrame:
         """One row of each class, with all its columns: the one whose `doc_id` names the class.
 
-        A repeated row stays once. Different texts under the id that names their class, or in a
-        class with only null ids, cannot be told apart by id, and each of them stays.
+        Where several rows have that id, a hash of the text chooses among them.
         """
-        chosen = self._classify(docs).where("doc_id <=> class_id").select("digest", "class_id").distinct()
-        copies = Window.partitionBy("digest").orderBy(F.col("row.doc_id").asc_nulls_last())
-        firsts = wrap(docs, digest=_digest()).withColumn("copy", F.row_number().over(copies)).where("copy = 1")
+        named = self._classify(docs).where("doc_id <=> class_id")
+        chosen = first_per_key(named, ["class_key"], ["digest"]).select("digest")
+        firsts = first_per_key(wrap(docs, digest=_digest()), ["digest"], ["row.doc_id NULLS LAST"])
         return unwrap(firsts.join(chosen, "digest", "left_semi"))
 
     def _classify(self, docs: DataFrame) -> DataFrame:
