@@ -122,14 +122,14 @@ class _Vocabulary:
                 surfaces.append(" ⁇ ".encode() if kind == _UNKNOWN else b"")
             else:
                 raise ValueError(f"User-defined and unused pieces are not supported: {piece!r}")
-        model_type = (trainer[3] or [_UNIGRAM])[0]
-        normalizes = any(normalizer[2]) or normalizer[4] != [0]
+        model_type = (trainer[3] or [_UNIGRAM])[-1]
+        normalizes = any(normalizer[2]) or normalizer[4][-1:] != [0]
         if model_type not in (_UNIGRAM, _BPE) or normalizes or len(self.byte_ids) != 256:
             raise ValueError("The model must be unigram or BPE, with byte fallback and no normalisation")
         if any(re.search("[^ ] ", piece) for piece in self.ids):
             raise ValueError("The model's pieces must not reach across words")
         self.merges = model_type == _BPE
-        self.prefix = b"" if normalizer[3] == [0] else b" "
+        self.prefix = b"" if normalizer[3][-1:] == [0] else b" "
         self.surfaces = pa.array(surfaces, pa.binary())
         self.automaton = _Automaton(list(self.ids))
         self._words: dict[str, bytes] = {}
