@@ -185,8 +185,9 @@ class _Counts:
         # One more, empty place at the end is where probes of an empty shard or an unknown word may land.
         bits = np.zeros(first_bytes[-1] + 1, np.uint8)
         words, counts = np.zeros(first_words[-1] + 1, np.uint64), np.zeros(first_words[-1] + 1, np.int64)
+        columns = (("bits", bits, first_bytes), ("words", words, first_words), ("counts", counts, first_words))
         for row in rows:
-            for name, whole, firsts in (("bits", bits, first_bytes), ("words", words, first_words), ("counts", counts, first_words)):
+            for name, whole, firsts in columns:
                 whole[firsts[row["shard"]] : firsts[row["shard"] + 1]] = np.frombuffer(row[name], whole.dtype)
         return cls(bits, 8 * first_bytes, words, counts)
 

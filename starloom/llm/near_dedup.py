@@ -145,7 +145,9 @@ def _count_shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, ...]:
     return keys, pairs >> 32, pairs & 0xFFFFFFFF, counts
 
 
-def _weigh(threshold: float, shingle_words: int, rows: int, block: pa.RecordBatch, frequencies: np.ndarray) -> pa.RecordBatch:
+def _weigh(
+    threshold: float, shingle_words: int, rows: int, block: pa.RecordBatch, frequencies: np.ndarray
+) -> pa.RecordBatch:
     keys, text, shingle, counts = _count_shingles(block["text"], shingle_words)
     weights = (counts * (1 + np.log((1 + rows) / (1 + frequencies)))[shingle]).astype(np.float32)
     shared = (frequencies > 1)[shingle]
@@ -158,7 +160,9 @@ def _weigh(threshold: float, shingle_words: int, rows: int, block: pa.RecordBatc
     return pa.record_batch({"digest": block["digest"].filter(hopeful), "item": item})
 
 
-def _sign(threshold: float, bands: int, band_samples: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sign(
+    threshold: float, bands: int, band_samples: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """A row per text and band. A text's own shingles are sampled as one element of their joint weight."""
     sampler = WeightedSampler(bands * band_samples)
     places = mix(np.arange(1, bands * band_samples + 1, dtype=np.uint64))

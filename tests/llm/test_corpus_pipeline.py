@@ -16,7 +16,7 @@ SCHEMA = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT
 
 
 def write_tables(spark, folder, rows: list[tuple], labels: list[tuple]) -> str:
-    described = [(doc_id, text, None, [None, "b"][n % 2], text and len(text) or 0) for n, (doc_id, text) in enumerate(rows)]
+    described = [(*row, None, [None, "b"][n % 2], len(row[1] or "")) for n, row in enumerate(rows)]
     docs = documents(spark, described, SCHEMA).withColumns({"epoch": F.lit("own"), "lines_removed": F.lit("own")})
     docs.write.parquet(str(folder / "documents.parquet"))
     frame(spark, "doc_id BIGINT, toxic INT", labels).write.parquet(str(folder / "labels.parquet"))

@@ -86,7 +86,8 @@ def test_no_link_within_a_bucket_is_lost(spark):
         numbers = np.asarray(items)
         return lambda one, others: abs(numbers[others] - numbers[one]) <= 3
 
-    links = [(a[1], b[1]) for a, b in combinations(members, 2) if a[0] == b[0] and abs(values[a[1]] - values[b[1]]) <= 3]
+    candidates = [(a[1], b[1]) for a, b in combinations(members, 2) if a[0] == b[0]]
+    links = [(a, b) for a, b in candidates if abs(values[a] - values[b]) <= 3]
     components = link_buckets(
         frame(spark, "node LONG, item LONG", list(enumerate(values))),
         frame(spark, "bucket LONG, node LONG, size LONG, slack DOUBLE", members),
