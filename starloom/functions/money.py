@@ -14,17 +14,10 @@ SPEND_SEGMENTS = {"Bronze": 0, "Silver": 100, "Gold": 500, "Platinum": 1000}
 def money_sum(amount: str) -> Column:
     """The exact DECIMAL total of the SQL expression `amount`, each value taken to four decimals.
 
-    A sum of doubles depends on how the rows are partitioned, and a cast to decimal allocates on
-    every row. So whole units and ten-thousandths are summed as two integers and put together once
-    per group. The hair above one half sends a written half, such as 2.00005, away from zero even
-    when the nearest double lies just below it. Infinite amounts are skipped.
+    A sum of doubles would depend on how the rows are partitioned. A written half, such as 2.00005,
+    goes away from zero. Infinite amounts are skipped.
     """
-    units = f"try_cast({amount} AS BIGINT)"
-    fraction = f"try_cast((({amount}) - {units}) * 1e4 + signum({amount}) * 0.500001D AS BIGINT)"
-    return F.expr(
-        f"CAST(try_sum({units}) AS DECIMAL(19, 0))"
-        f" + CAST(sum({fraction}) AS DECIMAL(19, 0)) * 0.0001"
-    )
+    return F.expr(f"sum(try_cast({amount} AS DECIMAL(24, 4)))")
 
 
 def spend_segment(spend: str, segments: Mapping[str, float] = SPEND_SEGMENTS) -> Column:

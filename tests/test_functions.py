@@ -92,6 +92,12 @@ def test_money_sum_equals_decimal_arithmetic(spark):
     assert rows.repartition(5).agg(money_sum("amount")).first()[0] == expected
 
 
+@pytest.mark.parametrize(("amount", "copies"), [(0.00004999995, 1), (20000000.00015, 1), (1e15, 10_000)])
+def test_money_sum_at_the_edges(spark, amount, copies):
+    expected = copies * Decimal(repr(amount)).quantize(Decimal("0.0001"), ROUND_HALF_UP)
+    assert frame(spark, "amount DOUBLE", [(amount,)] * copies).agg(money_sum("amount")).first()[0] == expected
+
+
 def test_spend_segments_include_their_upper_edge(spark):
     cases = dict.fromkeys([-5.0, 0.0, math.nan, None]) | {
         0.01: "Bronze",
