@@ -1,16 +1,17 @@
 """The probability that an order gets cancelled, by logistic regression.
 
 Features are coarse on purpose. The facts are read once to count them per combination of features,
-the optimiser runs on those weighted rows, and the fitted model is applied as a plain expression.
+the optimiser runs on those weighted rows, and the fitted weights are joined back to the orders.
+Every category and country gets a weight of its own, as a sparse feature.
 """
 
 from __future__ import annotations
 
 from datetime import date
-from itertools import islice
 
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,9 +28,6 @@ _NUMERIC = {
 }
 _CATEGORICAL = ("category", "country")
 
-# The most frequent values of a categorical feature get a weight each; rarer ones share zero.
-_WEIGHTED_VALUES = 250
-
 
 def score_cancellations(star: Star, train_before: date) -> DataFrame:
     """Learn from the settled orders dated before `train_before`, and score all others.
@@ -54,35 +52,32 @@ def score_cancellations(star: Star, train_before: date) -> DataFrame:
         orders="coalesce(sum(count), 0)",
         cancelled="coalesce(sum(label * count), 0)",
     )
+    unseen = orders.where("NOT settled")
     if 0 < seen["cancelled"] < seen["orders"]:
-        probability = _fit(cells, seen["orders"])
+        scored = _fit_and_score(cells, seen["orders"], unseen)
     else:
-        probability = F.lit((seen["cancelled"] + 1) / (seen["orders"] + 2))
-    unseen = orders.where("NOT settled")
-    return unseen.select("order_id", "label", probability.alias("cancel_probability"))
-
-
-def _fit(cells: DataFrame, orders: int) -> Column:
-    """Fit the weighted `cells`, and return the expression that gives an order's probability."""
-    known = {name: values for name in _CATEGORICAL if (values := _frequent_values(cells, name))}
-    places = {name: F.array_position(F.lit(known[name]), F.col(name)) for name in known}
+        scored = unseen.withColumn("cancel_probability", F.lit((seen["cancelled"] + 1) / (seen["orders"] + 2)))
+    return scored.select("order_id", "label", "cancel_probability")
 
-    def one_hot(name: str) -> Column:
-        slots = F.expr(f"sequence(1, {len(known[name])})")
-        return F.transform(slots, lambda slot: F.equal_null(slot, name).cast("double"))
 
-    features = array_to_vector(F.concat(F.array(*_NUMERIC), *map(one_hot, known)))
+def _fit_and_score(cells: DataFrame, orders: int, unseen: DataFrame) -> DataFrame:
+    """Fit the weighted `cells`, and add `cancel_probability` to the `unseen` orders."""
+    tagged = cells.withColumn("tags", F.array(*map(_tag, _CATEGORICAL)))
+    tags = sorted(tag for (tag,) in tagged.select(F.explode("tags")).distinct().collect())
+    encoder = CountVectorizerModel.from_vocabulary(tags, inputCol="tags", outputCol="present")
+    assembler = VectorAssembler(inputCols=[*_NUMERIC, "present"], outputCol="features", handleInvalid="skip")
     learner = LogisticRegression(weightCol="count", regParam=20 / orders, maxIter=30, tol=1e-5)
-    model = learner.fit(cells.withColumns(places).withColumn("features", features))
+    model = learner.fit(assembler.transform(encoder.transform(tagged)))
 
-    weights = iter(model.coefficients.toArray().tolist())
-    odds = sum((F.col(name) * next(weights) for name in _NUMERIC), F.lit(model.intercept))
-    for name, values in known.items():
-        by_place = F.lit([0.0, *islice(weights, len(values))])
-        odds += F.ifnull(F.get(by_place, places[name].cast("int")), F.lit(0.0))
-    return 1 / (1 + F.exp(-odds))
+    weights = model.coefficients.toArray()
+    odds = sum((F.col(name) * weight for name, weight in zip(_NUMERIC, weights.tolist())), F.lit(model.intercept))
+    by_tag = pa.table({"tag": tags, "weight": weights[len(_NUMERIC) :]})
+    for name in _CATEGORICAL:
+        known = unseen.sparkSession.createDataFrame(by_tag).toDF(f"{name}_tag", f"{name}_weight")
+        unseen = unseen.join(known, _tag(name) == F.col(f"{name}_tag"), "left")
+        odds += F.ifnull(f"{name}_weight", F.lit(0.0))
+    return unseen.withColumn("cancel_probability", 1 / (1 + F.exp(-odds)))
 
 
-def _frequent_values(cells: DataFrame, name: str) -> list[str]:
-    sizes = cells.where(f"{name} IS NOT NULL").groupBy(name).agg(F.expr("sum(count) AS orders"))
-    return [row[name] for row in sizes.orderBy(F.desc("orders"), name).take(_WEIGHTED_VALUES)]
+def _tag(name: str) -> Column:
+    return F.concat_ws("=", F.lit(name), name)

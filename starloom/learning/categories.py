@@ -1,61 +1,90 @@
-"""Categories for uncategorised products, by naive Bayes over the words that describe them."""
+"""Categories for uncategorised products, by naive Bayes over the words that describe them.
+
+The model is a table of counts per word and category, and predicting is a join to it, so there is no
+limit on the number of either.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.text import fold_text
-from starloom.storage.checkpoints import materialize_measured
+from starloom.operators.dedupe import first_per_key
+from starloom.operators.skew import lookup_side
+from starloom.storage.checkpoints import materialize, save_counted
 
-# The model, one weight per category and word slot, goes to every executor, so its size is bounded.
-_WORD_SLOTS = 1 << 15
-_MOST_WEIGHTS = 1 << 23
-_MOST_CATEGORIES = 5_000
+_SMOOTHING = 0.05
+_COMMON_ABOVE = 64
 
 
 def predict_categories(products: DataFrame, hold_out: Column | None = None) -> DataFrame:
     """A `predicted_category` for each current product without a category.
 
     Products for which `hold_out` is true are kept out of the training and predicted as well, so
-    that the accuracy can be read off the result. With nothing to train on, predictions are null.
+    that the accuracy can be read off the result. A product is given one of the categories that it
+    shares a word with, or else the commonest. With nothing to train on, predictions are null.
     """
     training = F.expr("nullif(category, '') IS NOT NULL")
     if hold_out is not None:
         training &= ~hold_out
-    described, figures = materialize_measured(
+    described = materialize(
         products.where("is_current").select(
             "product_id", "category", _tokens().alias("tokens"), training.alias("training")
-        ),
-        categories="approx_count_distinct(if(training, category, NULL))",
+        )
+    )
+    known, asked = described.where("training"), described.where("NOT training")
+    uses = known.select("category", F.explode("tokens").alias("token"))
+    counts, _ = save_counted(uses.groupBy("token", "category").count())
+    sizes = known.groupBy("category").agg(F.count("*").alias("products"), F.sum(F.array_size("tokens")).alias("words"))
+    best = _best_categories(asked, counts, sizes)
+    commonest = sizes.select(F.min_by("category", F.struct(-F.col("products"), "category"))).scalar()
+    return asked.join(best, "product_id", "left").select(
+        "product_id", "category", F.coalesce("best", commonest).alias("predicted_category")
+    )
+
+
+def _best_categories(asked: DataFrame, counts: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The `best` category of each product.
+
+    A word that very many categories have, such as a price band, would pair every product with all
+    of them. So those words are scored once for each combination, its `profile`, and not per product.
+    """
+
+    def earned(words: DataFrame, *owner: str) -> DataFrame:
+        gain = F.sum(F.log1p(F.col("count") / _SMOOTHING))
+        return words.join(counts, "token").groupBy(*owner, "category").agg(gain.alias("earned"))
+
+    def winners(candidates: DataFrame, owner: str) -> DataFrame:
+        # Every word costs what an unseen one would, and a word that the category has earns part of it back.
+        unseen = F.log(F.col("words") / _SMOOTHING + counts.select(F.count_distinct("token")).scalar())
+        merit = F.round(F.log("products") + F.col("earned") - F.col("profile.length") * unseen, 9)
+        scored = candidates.join(lookup_side(sizes), "category").withColumn("merit", merit)
+        return first_per_key(scored, [owner], ["merit DESC", "category"]).select(owner, "category", "earned")
+
+    common = counts.groupBy("token").agg(F.count("*").alias("categories")).where(f"categories > {_COMMON_ABOVE}")
+    words = asked.select("product_id", F.explode("tokens").alias("token")).join(lookup_side(common), "token", "left")
+    products = materialize(
+        words.groupBy("product_id").agg(
+            F.expr("(count(*) AS length, sort_array(collect_list(nvl2(categories, token, NULL))) AS common) profile"),
+            F.expr("collect_list(nvl2(categories, NULL, token)) AS rare"),
+        )
     )
-    asked = described.where("NOT training")
-    if not figures["categories"]:
-        return asked.selectExpr("product_id", "category", "string(NULL) AS predicted_category")
-    if figures["categories"] > _MOST_CATEGORIES:
-        raise ValueError(f"Over {_MOST_CATEGORIES} categories are too many to learn")
-    word_slots = min(_WORD_SLOTS, _MOST_WEIGHTS // figures["categories"])
-
-    stages = [
-        StringIndexer(inputCol="category", outputCol="label", stringOrderType="alphabetAsc"),
-        HashingTF(inputCol="tokens", outputCol="features", numFeatures=word_slots),
-        NaiveBayes(smoothing=0.05),
-    ]
-    labels, words, model = Pipeline(stages=stages).fit(described.where("training")).stages
-    names = IndexToString(
-        inputCol="prediction", outputCol="predicted_category", labels=labels.labelsArray[0]
+    profiles = products.select("profile").distinct()
+    by_profile = earned(profiles.withColumn("token", F.explode("profile.common")), "profile")
+    by_word = (
+        earned(products.withColumn("token", F.explode("rare")), "product_id", "profile")
+        .join(by_profile.withColumnRenamed("earned", "shared"), ["profile", "category"], "left")
+        .selectExpr("product_id", "profile", "category", "earned + coalesce(shared, 0) AS earned")
     )
-    predicted = names.transform(model.transform(words.transform(asked)))
-    return predicted.select("product_id", "category", "predicted_category")
+    defaults = products.join(lookup_side(winners(by_profile, "profile")), "profile").drop("rare")
+    return winners(by_word.unionByName(defaults), "product_id").selectExpr("product_id", "category AS best")
 
 
 def _tokens() -> Column:
     """The name's words without model numbers, and the subcategory, brand and price band."""
     words = F.regexp_extract_all(F.lower("product_name"), F.lit(r"(?U)\b([\p{L}\p{M}]+)\b"))
-    price_band = F.expr("string(floor(log2(1 + least(abs(price), 1e9))))")
+    price_band = F.expr("string(floor(log2(1 + abs(price))))")
     tags = {"kind": fold_text("subcategory"), "brand": fold_text("brand"), "price": price_band}
     tagged = [F.concat(F.lit(f"{tag}:"), value) for tag, value in tags.items()]
     return F.concat(words, F.array_compact(F.array(*tagged)))

@@ -15,11 +15,12 @@ without pairing every customer with every product.
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.dates import key_of
 from starloom.operators.skew import lookup_side
 from starloom.reports.star import Star
 from starloom.storage.checkpoints import materialize, materialize_measured
@@ -29,12 +30,14 @@ PRODUCT_PRIOR = 200
 
 
 def recommend(star: Star, count: int = 10) -> DataFrame:
-    """For each customer with orders, the `count` current products with the highest `score`.
+    """For each current customer, the `count` current products with the highest `score`.
 
-    The score is the probability that the customer's next order is for that product.
+    The score is the probability that the customer's next order is for that product. It is learned
+    from the orders of all days; a customer without any gets the bestsellers.
     """
-    purchases, products = _learn(star)
-    return _rank(purchases, products, count).join(
+    purchases, products = _learn(star, star.orders)
+    customers = star.customers.where("is_current").select("customer_id")
+    return _rank(customers, purchases, products, count).join(
         star.products.where("is_current").select("product_id", "product_name"), "product_id"
     ).select("customer_id", "rank", "product_id", "product_name", "score")
 
@@ -45,13 +48,14 @@ def holdout_hit_rates(star: Star, train_through: date, count: int = 10) -> DataF
     Lists are learned from the orders up to `train_through`: 'personal' ones as in `recommend`, and
     the overall 'bestsellers' to compare with. Only customers with earlier orders are judged.
     """
-    purchases, products = _learn(star.between(star.calendar.start, train_through))
-    later = _purchases(star.between(train_through + timedelta(days=1), star.calendar.end))
+    earlier = F.col("date_key") <= key_of(train_through)
+    purchases, products = _learn(star, star.orders.where(earlier))
+    later = _purchases(star, star.orders.where(~earlier))
     known = lookup_side(purchases.select("customer_id").distinct())
     bestsellers = [row.product_id for row in _bestsellers(products, count).collect()]
     return (
         later.join(known, "customer_id", "left_semi")
-        .join(_rank(purchases, products, count), ["customer_id", "product_id"], "left")
+        .join(_rank(known, purchases, products, count), ["customer_id", "product_id"], "left")
         .agg(
             F.expr("count(*) AS purchases"),
             F.expr("count(rank) AS personal"),
@@ -62,20 +66,20 @@ def holdout_hit_rates(star: Star, train_through: date, count: int = 10) -> DataF
     )
 
 
-def _purchases(star: Star) -> DataFrame:
+def _purchases(star: Star, orders: DataFrame) -> DataFrame:
     """The number of `orders` per customer and product. Returns are no sign of interest."""
-    sold = star.dated_orders().where("quantity > 0")
+    sold = orders.where("quantity > 0")
     named = star.with_product(star.with_customer(sold, "customer_id"), "product_id")
     return named.groupBy("customer_id", "product_id").agg(F.expr("count(*) AS orders"))
 
 
-def _learn(star: Star) -> tuple[DataFrame, DataFrame]:
+def _learn(star: Star, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The purchases with their category, and each product's and its category's share of them."""
     categories = star.products.where("is_current").selectExpr(
         "product_id", "coalesce(category, '') AS category"
     )
     purchases, overall = materialize_measured(
-        _purchases(star).join(categories, "product_id"), pairs="greatest(count(*), 1)"
+        _purchases(star, orders).join(categories, "product_id"), pairs="greatest(count(*), 1)"
     )
     # Popularity counts buyers, not orders, so that a shared account weighs as one customer.
     buyers = purchases.groupBy("category", "product_id").agg(F.expr("count(*) AS buyers"))
@@ -93,7 +97,7 @@ def _bestsellers(products: DataFrame, count: int) -> DataFrame:
     return products.orderBy(F.expr("-product_share * category_share"), "product_id").limit(count)
 
 
-def _rank(purchases: DataFrame, products: DataFrame, count: int) -> DataFrame:
+def _rank(customers: DataFrame, purchases: DataFrame, products: DataFrame, count: int) -> DataFrame:
     def scored(rows: DataFrame, in_category: str, of_product: str) -> DataFrame:
         category = f"({in_category} + {CATEGORY_PRIOR} * category_share)"
         product = f"({of_product} + {PRODUCT_PRIOR} * product_share)"
@@ -105,7 +109,7 @@ def _rank(purchases: DataFrame, products: DataFrame, count: int) -> DataFrame:
         return rows.withColumn("rank", F.expr(rank)).where(f"rank <= {kept}")
 
     tastes = purchases.groupBy("customer_id", "category").agg(F.expr("sum(orders) AS in_category"))
-    customers = tastes.groupBy("customer_id").agg(F.expr("sum(in_category) AS all_orders"))
+    activity = tastes.groupBy("customer_id").agg(F.expr("sum(in_category) AS all_orders"))
     again = purchases.join(products.drop("category"), "product_id").join(
         lookup_side(tastes), ["customer_id", "category"]
     )
@@ -127,7 +131,8 @@ def _rank(purchases: DataFrame, products: DataFrame, count: int) -> DataFrame:
     )
     return (
         best(distinct, "customer_id", "weight")
-        .join(customers, "customer_id")
+        .join(activity, "customer_id", "left")
+        .fillna(0, ["all_orders"])
         .selectExpr(
             "customer_id", "rank", "product_id", f"weight / (all_orders + {CATEGORY_PRIOR}) AS score"
         )

@@ -30,6 +30,6 @@ PRODUCTS_TO_CATEGORISE = """
 
 PURCHASES = f"""
     SELECT customer_id, now.product_id, coalesce(now.category, '') AS category, count(*) AS orders
-    FROM {DATED} JOIN dim_customer USING (customer_key) JOIN dim_product p USING (product_key)
+    FROM fact_order JOIN dim_customer USING (customer_key) JOIN dim_product p USING (product_key)
     JOIN dim_product now ON now.is_current AND now.product_id = p.product_id
     WHERE quantity > 0 GROUP BY ALL"""

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from starloom.learning import jobs, sql
+from starloom.learning.categories import predict_categories
 from starloom.learning.recommendations import CATEGORY_PRIOR, PRODUCT_PRIOR
 from starloom.reports.sql import BUYING_BEHAVIOUR
 from tests.support import assert_matches_sql, run_sql, tuples
@@ -60,6 +61,32 @@ def test_cancellation_ranks_and_is_calibrated_on_later_orders(spark, request, fo
     assert abs(result.cancel_probability.mean() - result.label.mean()) <= 0.02
 
 
+def test_a_rare_country_has_a_cancellation_rate_of_its_own(spark, tmp_path):
+    tables = {
+        "dim_customer": "SELECT id AS customer_key, string(id) AS country FROM range(300)",
+        "dim_product": "SELECT 1L AS product_key",
+        "fact_order": """
+            SELECT string(id) AS order_id, id % 300 AS customer_key, 5D AS total_amount,
+                   if(id < 300, 20250101, 20240101) AS date_key,
+                   if(id % 300 = 299 OR id DIV 300 % 10 = 1, 'Cancelled', 'Completed') AS order_status
+            FROM range(300 * 40 - 2)""",
+    }
+    for name, statement in tables.items():
+        spark.sql(statement).write.parquet(str(tmp_path / f"{name}.parquet"))
+    scores = dict(tuples(jobs.predict_order_cancellation(spark, str(tmp_path)), "order_id", "cancel_probability"))
+    assert scores["299"] > 0.8 > 0.2 > scores["298"]
+
+
+def test_thousands_of_categories_are_learned(spark):
+    products = spark.range(12_000).selectExpr(
+        "string(id % 6000) || if(id < 6000, '', '?') AS product_id",
+        "translate(string(id % 6000), '0123456789', 'abcdefghij') AS product_name",
+        "if(id < 6000, string(id), NULL) AS category",
+        *("string(NULL) AS subcategory", "string(NULL) AS brand", "5D AS price", "true AS is_current"),
+    )
+    assert predict_categories(products).where("product_id = predicted_category || '?'").count() == 6_000
+
+
 def test_every_buying_customer_gets_a_segment(spark, data_dir):
     result = jobs.learn_customer_segments(spark, data_dir).toArrow()
     assert_matches_sql(result.drop_columns("segment_id"), BUYING_BEHAVIOUR, data_dir)
@@ -150,7 +177,7 @@ def test_recommendations_equal_scoring_every_product(spark, data_dir):
     found = tuples(jobs.recommend_products(spark, data_dir), "customer_id", "rank", "product_id", "score")
     best = [
         score
-        for customer in sorted(in_all)
+        for (customer,) in tuples(run_sql("SELECT DISTINCT customer_id FROM dim_customer", data_dir))
         for score in sorted((probability(customer, p) for p in category_of), reverse=True)[:10]
     ]
     assert [row[3] for row in found] == pytest.approx(best)
