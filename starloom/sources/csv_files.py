@@ -25,6 +25,7 @@ NULL_MARKERS = ("", "NA", "N/A", "NULL", "null", "NaN")
 
 # Python's names for the encodings that Spark knows under another.
 _CHARSETS = {"iso8859-1": "iso-8859-1", "ascii": "us-ascii", "utf-8-sig": "utf-8"}
+_STANDARD_CHARSETS = ("us-ascii", "iso-8859-1", "utf-8", "utf-16", "utf-32")
 
 _LARGE_FILE_BYTES = 1 << 21
 _RECORDS_PER_CHUNK = 2_000
@@ -41,34 +42,41 @@ def read_csv(
     schema: StructType | str | None = None,
     *,
     encoding: str = "utf-8",
-    multiline: bool = False,
+    multiline: bool = True,
     null_markers: Sequence[str] = NULL_MARKERS,
     infer: bool = True,
     order_column: str | None = None,
 ) -> DataFrame:
     """Read CSV files with a common header. A missing path or a differing header raises.
 
+    A record with too few fields is filled with nulls, and one with too many raises when it is read.
     Columns of a given `schema` are matched by name; without one, types are inferred in an extra
-    pass, or left as text if `infer` is off. Set `multiline` if quoted fields hold line breaks; files
-    then cannot be split. Encodings other than ASCII, Latin-1 and the UTF family need the setting
-    `spark.sql.legacy.javaCharsets`.
+    pass, or left as text if `infer` is off. Quoted fields may hold line breaks, so each file is read
+    by one task; turn `multiline` off to split files that are known to have none. An encoding other
+    than ASCII, Latin-1 and the UTF family turns on the session's `spark.sql.legacy.javaCharsets`.
 
     `order_column` names an extra column that sorts the rows as written, file by file in name order.
     """
     codec = codecs.lookup(encoding).name
-    written = spark.read.csv(
-        path,
-        header=True,
-        enforceSchema=False,
-        escape='"',
-        encoding=_CHARSETS.get(codec, codec),
-        multiLine=multiline,
+    charset = _CHARSETS.get(codec, codec)
+    if charset not in _STANDARD_CHARSETS:
+        spark.conf.set("spark.sql.legacy.javaCharsets", "true")
+    reader = spark.read.options(
+        header=True, enforceSchema=False, escape='"', encoding=charset, multiLine=multiline, columnPruning=False
     )
+    written = reader.csv(path)
     # Header names may hold dots or backticks, so the columns are worked on under plain names.
     plain = {name: f"column_{place}" for place, name in enumerate(written.columns)}
+    with_misfits = StructType([*written.schema]).add("_misfit", "string")
     as_written = "(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id() AS line)"
-    text = written.selectExpr("*", as_written).toDF(*plain.values(), "place")
-    text = text.replace(list(null_markers), None, list(plain.values()))
+    text = (
+        reader.csv(path, with_misfits, columnNameOfCorruptRecord="_misfit")
+        .selectExpr("*", as_written)
+        .toDF(*plain.values(), "misfit", "place")
+        .where(_fits_or_raises(len(plain)))
+        .fillna("", list(plain.values()))
+        .replace(list(null_markers), None, list(plain.values()))
+    )
     if schema is None and not infer:
         types = dict.fromkeys(plain, "string")
     elif schema is None:
@@ -125,6 +133,11 @@ def unreadable_files(split: DataFrame) -> DataFrame:
     return where_computed(split, "problem IS NOT NULL").select("file_id", "file_name", "problem")
 
 
+def has_sound_record() -> Column:
+    """For split files: whether any record fits its header."""
+    return F.exists("records", lambda record: F.size(_fields(record)) <= F.size("header"))
+
+
 def csv_records(
     split: DataFrame, columns: Sequence[str], aliases: Mapping[str, str], keep: Sequence[str]
 ) -> DataFrame:
@@ -197,6 +210,14 @@ def infer_types(split: DataFrame) -> DataFrame:
     )
 
 
+def _fits_or_raises(width: int) -> Column:
+    """Spark hands over the text of a `misfit` record. A short one lacks its last field."""
+    record = F.btrim("misfit", F.lit("\r\n"))
+    overlong = F.isnotnull(f"column_{width - 1}") | (F.size(_fields(record)) > width)
+    message = F.format_string("%s has a record with too many fields: %.200s", "place.file_path", record)
+    return F.when(F.isnotnull("misfit") & overlong, F.raise_error(message)).otherwise(True)
+
+
 def _explode_records(split: DataFrame) -> DataFrame:
     """One row per `record`, with its `position` and `fields`; one row of nulls for a file without."""
     small = split.where(f"byte_size <= {_LARGE_FILE_BYTES}").withColumn("_start", F.lit(0))

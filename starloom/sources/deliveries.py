@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starloom.functions.numbers import to_number
 from starloom.model import Table
+from starloom.operators.columns import where_computed
 from starloom.session import run_together
 from starloom.sources import csv_files, json_documents, rest
 from starloom.sources.tables import Feed
@@ -69,13 +71,7 @@ def orders_from_files(target: Target, files: DataFrame, require_columns: bool =
     header lacks a required column. Records with too many fields go to `overlong_order_records`.
     """
     split = csv_files.split_files(files)
-    if require_columns:
-        checked = csv_files.check_headers(split, ORDER_NAMES, REQUIRED_ORDER_COLUMNS)
-        split = checked.selectExpr(
-            "* EXCEPT (problem, column_names, first_missing)",
-            "coalesce(problem, 'missing_' || first_missing) AS problem",
-        )
-    split = materialize(split)
+    split = materialize(_with_required_columns(split) if require_columns else split)
     refused = csv_files.unreadable_files(split)
     records = order_records(split.where("problem IS NULL"))
     overlong = csv_files.overlong_records(records)
@@ -86,3 +82,28 @@ def orders_from_files(target: Target, files: DataFrame, require_columns: bool =
             lambda: change.append_unseen(OVERLONG_ORDER_RECORDS, overlong, ["file_id"]),
         )
     return Feed("order_files", csv_files.sound_records(records), _FILE_ORDER)
+
+
+def fruitless_deliveries(responses: DataFrame, product_files: DataFrame, order_files: DataFrame) -> DataFrame:
+    """The `channel`, `delivery_id` and `problem` of everything that gives the loads no record."""
+    customers = parse_customer_responses(responses).selectExpr(
+        "'customer_responses' AS channel",
+        "response_id AS delivery_id",
+        f"CASE WHEN records IS NULL THEN {rest.PROBLEM} WHEN size(records) = 0 THEN 'no_records' END AS problem",
+    )
+    products = json_documents.parse_layouts(product_files).selectExpr(
+        "'product_files'",
+        "file_id",
+        "CASE WHEN positions IS NULL THEN 'not_a_table' WHEN size(positions) = 0 THEN 'no_records' END",
+    )
+    orders = _with_required_columns(csv_files.split_files(order_files)).select(
+        F.lit("order_files"), "file_id", F.coalesce("problem", F.when(~csv_files.has_sound_record(), "no_records"))
+    )
+    return where_computed(customers.union(products).union(orders), "problem IS NOT NULL")
+
+
+def _with_required_columns(split: DataFrame) -> DataFrame:
+    return csv_files.check_headers(split, ORDER_NAMES, REQUIRED_ORDER_COLUMNS).selectExpr(
+        "* EXCEPT (problem, column_names, first_missing)",
+        "coalesce(problem, 'missing_' || first_missing) AS problem",
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.sources import csv_files, deliveries, json_documents, rest
+from starloom.sources import csv_files, deliveries
 from starloom.sources.tables import Inputs
 from starloom.transforms.orders import ORDER_NAMES, REQUIRED_ORDER_COLUMNS
 
@@ -52,16 +52,5 @@ def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def failed_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every response or file that yields no rows, and why: the list of what to ask for again."""
     inputs = Inputs(spark, data_dir)
-    responses = deliveries.parse_customer_responses(inputs.read("customer_responses"))
-    documents = json_documents.parse_layouts(inputs.read("product_files"))
-    order_files = csv_files.unreadable_files(csv_files.split_files(inputs.read("order_files")))
-    return (
-        rest.failed_responses(responses)
-        .selectExpr("'customer_responses' AS channel", "response_id AS delivery_id", "problem")
-        .union(
-            json_documents.unreadable_documents(documents).selectExpr(
-                "'product_files'", "file_id", "problem"
-            )
-        )
-        .union(order_files.selectExpr("'order_files'", "file_id", "problem"))
-    )
+    tables = map(inputs.read, ("customer_responses", "product_files", "order_files"))
+    return deliveries.fruitless_deliveries(*tables)

@@ -14,6 +14,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
 
 from starloom.operators.columns import where_computed
 from starloom.operators.skew import spread
@@ -24,19 +25,26 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damaged",
 }
-_MOST_FIELDS = 10_000
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 
 
 def parse_document(text: Column | str, schema: str) -> Column:
     """`text` as a value of the DDL type `schema`; null unless all of it is valid JSON of that type.
 
     On its own `from_json` ignores whatever follows the first value and returns partial results.
-    Parsing the text as a field of an outer object, before a closing flag, exposes both.
+    Parsing the text as a field of an outer object, before a closing flag, exposes both. What could
+    follow it within that object cannot follow it within an array, so it is checked as one too.
     """
     wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"closed":true}'))
     parsed = F.from_json(wrapped, f"value {schema}, closed BOOLEAN, damaged STRING", _STRICT)
     sound = F.filter(F.array(parsed), lambda outer: outer["closed"] & F.isnull(outer["damaged"]))
-    return F.get(sound, 0)["value"]
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.when(alone, F.get(sound, 0)["value"])
+
+
+def blank_strings(text: Column | str) -> Column:
+    """The JSON `text` with every string value emptied. Parsed as text, it tells "7" from 7."""
+    return F.regexp_replace(text, rf'("{_STRING_BODY}"\s*:)|("){_STRING_BODY}"', "$1$2$2")
 
 
 def parse_layouts(files: DataFrame) -> DataFrame:
@@ -112,37 +120,60 @@ def unreadable_documents(parsed: DataFrame) -> DataFrame:
 
 
 def read_json(
-    spark: SparkSession, path: str, fields: Sequence[str] | None = None, order_column: str | None = None
+    spark: SparkSession, path: str, schema: StructType | str | None = None, order_column: str | None = None
 ) -> DataFrame:
     """`read_documents` for the files under `path`, ordered by file name. A missing path raises."""
-    return read_documents(read_delivered_files(spark, path), "file_name", fields, order_column)
+    return read_documents(read_delivered_files(spark, path), "file_name", schema, order_column)
 
 
 def read_documents(
-    files: DataFrame, file_order: str, fields: Sequence[str] | None, order_column: str | None
+    files: DataFrame, file_order: str, schema: StructType | str | None, order_column: str | None
 ) -> DataFrame:
-    """The records of JSON `files` as text, nested values as JSON. A file without a table raises.
+    """The records of JSON `files`. A file without a table raises.
 
-    Without `fields`, every field found in any document is returned, in alphabetical order.
+    Fields of a given `schema` are matched by name, and a value that does not fit is null. Without
+    one, an extra pass finds every field, in alphabetical order. A field with only integers, only
+    numbers or only booleans gets that type, and any other is text, with nested values as JSON.
     `order_column` names an extra column that sorts the records by `file_order` and then as written.
     """
     parsed = parse_layouts(files)
     broken = unreadable_documents(parsed).first()
     if broken:
         raise ValueError(f"{broken.file_name} does not hold a JSON table")
-    fields = _all_fields(parsed) if fields is None else fields
-    plain = [f"field_{place}" for place in range(len(fields))]
-    records = json_records(tabulate(parsed, fields, aliases={}), plain, keep=[file_order])
-    columns = [F.col(column).alias(name) for column, name in zip(plain, fields)]
+    schema = _infer_schema(files) if schema is None else schema
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    plain = [f"field_{place}" for place in range(len(schema))]
+    records = json_records(tabulate(parsed, schema.names, aliases={}), plain, keep=[file_order])
+    columns = [_typed(F.col(column), field.dataType).alias(field.name) for column, field in zip(plain, schema)]
     if order_column:
         columns.append(F.struct(file_order, "position").alias(order_column))
     return records.select(*columns)
 
 
-def _all_fields(parsed: DataFrame) -> list[str]:
-    in_records = "array_distinct(flatten(transform(_records, record -> map_keys(record))))"
-    names = parsed.selectExpr(f"explode(coalesce({in_records}, map_keys(_columns), map_keys(_indexed)))")
-    found = names.distinct().take(_MOST_FIELDS + 1)
-    if len(found) > _MOST_FIELDS:
-        raise ValueError(f"There are over {_MOST_FIELDS} different fields; name those that are wanted")
-    return sorted(name for (name,) in found)
+def _typed(text: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, (StructType, ArrayType, MapType)):
+        return F.from_json(text, data_type)
+    return text.try_cast(data_type)
+
+
+def _infer_schema(files: DataFrame) -> StructType:
+    cells = """coalesce(
+        flatten(transform(_records, record -> map_entries(transform_values(record, (name, cell) -> array(cell))))),
+        map_entries(_columns),
+        map_entries(transform_values(_indexed, (name, cells) -> map_values(cells))))"""
+    kind = """CASE WHEN cell IN ('true', 'false') THEN 'boolean'
+                   WHEN cell NOT RLIKE '^-?[0-9]' THEN 'string'
+                   WHEN cell NOT RLIKE '^-?[0-9]+$' THEN 'double'
+                   WHEN cell IS NOT NULL THEN nvl2(try_cast(cell AS BIGINT), 'bigint', 'string') END"""
+    fields = (
+        parse_layouts(files.withColumn("content", blank_strings(F.expr("string(content)"))))
+        .selectExpr(f"inline({cells}) AS (name, cells)")
+        .selectExpr("name", "explode_outer(cells) AS cell")
+        .groupBy("name")
+        .agg(F.expr(f"sort_array(collect_set({kind}))"))
+    )
+
+    def widest(kinds: list[str]) -> DataType:
+        return DataType.fromDDL(kinds[-1] if len(kinds) == 1 or kinds == ["bigint", "double"] else "string")
+
+    return StructType([StructField(name, widest(kinds)) for name, kinds in sorted(fields.collect())])

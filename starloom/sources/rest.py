@@ -7,7 +7,7 @@ them. A retried task, a second action or a later rerun then never calls the serv
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from http.client import HTTPException
 from urllib.error import HTTPError
 from urllib.parse import urlencode
@@ -16,11 +16,12 @@ from urllib.request import Request, urlopen
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starloom.functions.dates import timestamp, utc_now
 from starloom.operators.columns import where_computed
 from starloom.operators.skew import spread
-from starloom.sources.json_documents import parse_document, read_documents
+from starloom.sources.json_documents import blank_strings, parse_document, read_documents
 from starloom.storage.checkpoints import materialize
 
 # Takes a URL and returns the HTTP status and the body, both None if no answer came.
@@ -35,10 +36,14 @@ _ADDRESS_FIELDS = {
     "postal_code": "postal_code",
 }
 CUSTOMER_RECORD = (
-    "id STRING, name STRING, email STRING, phone STRING, address VARIANT,"
+    "id STRING, name STRING, email STRING, phone STRING, address STRING,"
     " city STRING, state STRING, country STRING, postal_code STRING"
 )
 
+# Why a response gave no records.
+PROBLEM = """CASE WHEN http_status IS NULL THEN 'no_answer'
+                  WHEN http_status DIV 100 != 2 THEN 'http_error' ELSE 'bad_body' END"""
+
 
 def http_transport(
     headers: Mapping[str, str] | None = None,
@@ -103,12 +108,17 @@ def parse_responses(responses: DataFrame, endpoint: str, record_schema: str) ->
     """The responses of `endpoint`, with `body` replaced by `records`: null if the response failed.
 
     A response succeeds with a 2xx status and a body that is a complete JSON array of objects.
+    A text field gives a nested object as JSON. In the rare body where a string could be mistaken for
+    that, `outlines` has the records again with their strings emptied.
     """
-    parsed = parse_document("body", f"ARRAY<STRUCT<{record_schema}>>")
+    schema = f"ARRAY<STRUCT<{record_schema}>>"
+    parsed = parse_document("body", schema)
+    mistakable = F.col("body").rlike(r'"(\{|\\u007[bB])')
     return (
         spread(responses.where(F.col("endpoint") == endpoint))
         .withColumn("records", F.when(F.expr("http_status DIV 100 = 2"), parsed))
         .withColumn("records", F.expr("if(forall(records, r -> r IS NOT NULL), records, NULL)"))
+        .withColumn("outlines", F.when(mistakable, parse_document(blank_strings("body"), schema)))
         .drop("body")
     )
 
@@ -121,34 +131,27 @@ def failed_responses(parsed: DataFrame) -> DataFrame:
         "endpoint",
         "params",
         "http_status",
-        """CASE WHEN http_status IS NULL THEN 'no_answer'
-                WHEN http_status DIV 100 != 2 THEN 'http_error'
-                ELSE 'bad_body' END AS problem""",
+        f"{PROBLEM} AS problem",
     )
 
 
 def response_records(parsed: DataFrame) -> DataFrame:
-    """One row per record of the `parsed` responses, after its response and `position`."""
+    """One row per record of the `parsed` responses, after its response and `position`, with its `outline`."""
     return (
         parsed.selectExpr(
-            "response_id", "received_at", "posexplode_outer(records) AS (position, record)"
+            "response_id", "received_at", "outlines", "posexplode_outer(records) AS (position, record)"
         )
         .where("position IS NOT NULL")
-        .selectExpr("response_id", "received_at", "position", "record.*")
+        .selectExpr("response_id", "received_at", "position", "record.*", "get(outlines, position) AS outline")
     )
 
 
 def flatten_addresses(customers: DataFrame) -> DataFrame:
     """Spread an `address` that is a JSON object over the flat address columns."""
-    nested = "try_cast(address AS MAP<STRING, VARIANT>) IS NOT NULL"
-    return customers.withColumns(
-        {
-            column: F.expr(
-                f"if({nested}, try_variant_get(address, '$.{field}', 'string'), string({column}))"
-            )
-            for field, column in _ADDRESS_FIELDS.items()
-        }
-    )
+    is_object = F.expr("startswith(coalesce(outline.address, address), '{')")
+    parts = F.from_json("address", ", ".join(f"{field} STRING" for field in _ADDRESS_FIELDS))
+    flat = {column: F.expr(f"nvl2(parts, parts.{field}, {column})") for field, column in _ADDRESS_FIELDS.items()}
+    return customers.withColumn("parts", F.when(is_object, parts)).withColumns(flat).drop("parts", "outline")
 
 
 def read_rest(
@@ -156,7 +159,7 @@ def read_rest(
     base_url: str,
     endpoint: str,
     parameter_sets: Iterable[Mapping[str, object]] = ({},),
-    fields: Sequence[str] | None = None,
+    schema: StructType | str | None = None,
     order_column: str | None = None,
     transport: Transport | None = None,
 ) -> DataFrame:
@@ -175,4 +178,4 @@ def read_rest(
     failure = documents.where("http_status DIV 100 IS DISTINCT FROM 2").drop("content").first()
     if failure:
         raise ConnectionError(f"GET {failure.file_name} ended with status {failure.http_status}")
-    return read_documents(documents, "file_id", fields, order_column)
+    return read_documents(documents, "file_id", schema, order_column)

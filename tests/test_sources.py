@@ -27,11 +27,26 @@ def test_read_csv_infers_types_and_null_markers(spark, tmp_path):
     path = tmp_path / "items.csv"
     text = 'id,unit.price,name,spare\n1,2.5,"Café ""A"",\nB",\n007,NA,2f,null\n'
     path.write_bytes(text.encode("latin-1"))
-    rows = read_csv(spark, str(path), encoding="latin-1", multiline=True)
+    rows = read_csv(spark, str(path), encoding="latin-1")
     assert [kind for _, kind in rows.dtypes] == ["bigint", "double", "string", "string"]
     assert tuples(rows) == [(1, 2.5, 'Café "A",\nB', None), (7, None, "2f", None)]
 
 
+def test_read_csv_keeps_quoted_line_breaks_and_fills_short_records(spark, tmp_path):
+    text = 'id,name,address\r\n1,Ann,"1 Main St\nFlat 2, Rear"\r\n2,"Bo, €"\r\n'
+    (tmp_path / "people.csv").write_bytes(text.encode("cp1252"))
+    rows = read_csv(spark, str(tmp_path), encoding="cp1252")
+    assert tuples(rows) == [(1, "Ann", "1 Main St\nFlat 2, Rear"), (2, "Bo, €", None)]
+
+
+@pytest.mark.parametrize("multiline", [True, False])
+@pytest.mark.parametrize("record", ["2,Ink,blue", "2,,blue"])
+def test_read_csv_raises_on_a_record_with_too_many_fields(spark, tmp_path, record, multiline):
+    (tmp_path / "items.csv").write_text(f"id,name\n1,Pen\n{record}\n3,Nib\n")
+    with pytest.raises(Exception, match=f"too many fields: {record}"):
+        read_csv(spark, str(tmp_path), "id INT", multiline=multiline).collect()
+
+
 def test_read_csv_matches_a_schema_by_name(spark, tmp_path):
     (tmp_path / "days.csv").write_text("day,id\n2025-01-05,007\nsoon,8\n")
     rows = read_csv(spark, str(tmp_path), "id STRING, day DATE")
@@ -42,7 +57,7 @@ def test_read_csv_keeps_the_written_order_of_a_split_file(spark, tmp_path):
     numbers = [str(number * 7919 % 5000) for number in range(5000)]
     (tmp_path / "numbers.csv").write_text("\n".join(["number", *numbers]))
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
-        rows = read_csv(spark, str(tmp_path), infer=False, order_column="place")
+        rows = read_csv(spark, str(tmp_path), multiline=False, infer=False, order_column="place")
     assert rows.rdd.getNumPartitions() > 4
     assert [row.number for row in rows.orderBy("place").collect()] == numbers
 
@@ -72,7 +87,20 @@ def test_read_json_takes_every_layout(spark, tmp_path, document):
     (tmp_path / "items.json").write_text(json.dumps(document, indent=2))
     rows = read_json(spark, str(tmp_path))
     assert rows.columns == ["full.name", "id"]
-    assert tuples(rows) == [(None, "2"), ("Pen", "1")]
+    assert tuples(rows) == [(None, 2), ("Pen", 1)]
+
+
+def test_read_json_infers_types_or_takes_a_schema(spark, tmp_path):
+    records = [
+        {"code": "007", "count": 1, "mixed": 1, "price": 2, "sold": True, "tags": ["a"], "unset": None},
+        {"code": "8", "count": None, "mixed": 'x":', "price": 2.5, "sold": False},
+    ]
+    (tmp_path / "items.json").write_text(json.dumps(records))
+    rows = read_json(spark, str(tmp_path))
+    assert [kind for _, kind in rows.dtypes] == ["string", "bigint", "string", "double", "boolean", "string", "string"]
+    assert tuples(rows) == [("007", 1, "1", 2.0, True, '["a"]', None), ("8", None, 'x":', 2.5, False, None, None)]
+    chosen = read_json(spark, str(tmp_path), "code INT, tags ARRAY<STRING>, absent DATE")
+    assert tuples(chosen) == [(7, ["a"], None), (8, None, None)]
 
 
 def test_read_json_names_a_broken_file(spark, tmp_path):
@@ -88,7 +116,7 @@ def test_read_rest_fetches_every_page(spark):
 
     pages = [{"q": "a b", "page": page} for page in range(3)]
     rows = rest.read_rest(spark, "https://shop.test", "/users", pages, transport=service)
-    expected = [(str(page), f"https://shop.test/users?q=a+b&page={page}") for page in range(3)]
+    expected = [(page, f"https://shop.test/users?q=a+b&page={page}") for page in range(3)]
     assert tuples(rows, "id", "url") == expected
 
 
@@ -100,7 +128,7 @@ def test_read_rest_raises_on_a_failed_request(spark, answer):
 
 def test_the_default_transport_runs_on_executors(spark, tmp_path):
     (tmp_path / "users").write_text('{"id": [4]}')
-    assert tuples(rest.read_rest(spark, tmp_path.as_uri(), "/users")) == [("4",)]
+    assert tuples(rest.read_rest(spark, tmp_path.as_uri(), "/users")) == [(4,)]
 
 
 @pytest.mark.parametrize(("status", "attempts"), [(404, 1), (429, 3), (503, 3), (None, 3)])
