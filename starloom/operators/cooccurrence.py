@@ -1,11 +1,10 @@
 """Pairs of items that at least two buyers put into one basket.
 
-Pairing up every basket is quadratic in its size, and a shared account's baskets grow with the
-data. But a pair that only one buyer holds is never wanted, which allows prefix filtering
-(Chaudhuri, Ganti and Kaushik, ICDE 2006): call the heaviest buyer of an item its lead, and leave
-the item out of its lead's baskets. Of any two buyers of a pair the lighter one leads neither item,
-so the trimmed baskets still propose every wanted pair, while the heaviest account proposes none.
-The two leads of a proposed pair are then looked up directly, which makes the counts exact.
+Pairing up a basket is quadratic in its size, and the baskets of shared and wholesale accounts grow
+with the data. But a pair that only one buyer holds is never wanted. So pairs are proposed by the
+small baskets, and by just that part of a large basket which it has in common with a larger basket
+of another buyer. The owners of large baskets are then looked up for each proposed pair, which makes
+the counts exact. A basket counts as large from a size that few enough buyers reach.
 """
 
 from __future__ import annotations
@@ -14,9 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.skew import lookup_side
-from starloom.storage.checkpoints import materialize
+from starloom.storage.checkpoints import save_counted
 
 _ITEMS_PER_LANE = 256
+_ALWAYS_SMALL = 64
+_BASKET = ["buyer", "day"]
 
 
 def shared_pairs(purchases: DataFrame) -> DataFrame:
@@ -24,59 +25,62 @@ def shared_pairs(purchases: DataFrame) -> DataFrame:
 
     The result has `item_a` < `item_b`, `pair_buyers`, and each item's own `buyers_a`, `buyers_b`.
     """
-    # The days of one buyer and item are bounded by the calendar, however many rows they have.
-    holdings = materialize(
-        purchases.groupBy("buyer", "item").agg(F.expr("collect_set(day) AS days"))
-    )
-    weights = holdings.groupBy("buyer").agg(F.expr("sum(size(days)) AS weight"))
-    items = materialize(
-        holdings.join(lookup_side(weights), "buyer")
-        .groupBy("item")
-        .agg(F.expr("count(*) AS buyers"), F.expr("max(struct(weight, buyer)).buyer AS lead"))
-    )
-    trimmed = (
-        holdings.join(items, "item")
-        .where("buyer != lead")
-        .selectExpr("buyer", "item", "explode(days) AS day")
-    )
-    proposed = (
-        _count_basket_pairs(trimmed)
-        .join(items.toDF("item_a", "buyers_a", "lead_a"), "item_a")
-        .join(items.toDF("item_b", "buyers_b", "lead_b"), "item_b")
-    )
-    return _add_leads(proposed, holdings).where("pair_buyers >= 2")
-
-
-def _count_basket_pairs(baskets: DataFrame) -> DataFrame:
-    """Distinct buyers per pair. A large basket is cut into lanes that separate tasks pair up."""
-    basket = ["buyer", "day"]
-    large = baskets.groupBy(*basket).count().where(f"count > {_ITEMS_PER_LANE}")
-    sized = baskets.join(lookup_side(large), basket, "left")
-    lanes = f"coalesce(ceil(count / {_ITEMS_PER_LANE}), 1)"
-    first = sized.selectExpr(*basket, "item AS item_a", f"pmod(xxhash64(item), {lanes}) AS lane")
-    second = sized.selectExpr(
-        *basket, "item AS item_b", f"explode(sequence(0, {lanes} - 1)) AS lane"
-    )
+    distinct = purchases.select(*_BASKET, "item").distinct()
+    sizes = distinct.where("day IS NOT NULL").groupBy(*_BASKET).agg(F.expr("count(*) AS size"))
+    entries, _ = save_counted(distinct.join(lookup_side(sizes), _BASKET, "left"))
+    limit, any_large = _small_limit(entries)
+    held = _pair_up(entries.where(f"size <= {limit}"))
+    if any_large:
+        large = entries.where(f"size > {limit}")
+        proposed = held.union(_pair_up(_shared_parts(large))).drop("buyer").distinct()
+        held = held.unionByName(_owners(proposed, large))
+    buyers = lookup_side(entries.groupBy("item").agg(F.expr("count(DISTINCT buyer)")))
     return (
-        first.join(second.hint("merge"), [*basket, "lane"])
-        .where("item_a < item_b")
-        .groupBy("item_a", "item_b")
-        .agg(F.expr("count(DISTINCT buyer) AS counted"))
+        held.groupBy("item_a", "item_b")
+        .agg(F.expr("count(DISTINCT buyer) AS pair_buyers"))
+        .where("pair_buyers >= 2")
+        .join(buyers.toDF("item_a", "buyers_a"), "item_a")
+        .join(buyers.toDF("item_b", "buyers_b"), "item_b")
+        .select("item_a", "item_b", "pair_buyers", "buyers_a", "buyers_b")
     )
 
 
-def _add_leads(proposed: DataFrame, holdings: DataFrame) -> DataFrame:
-    """Count the leads that bought both items on one day. Only the rarer item's days travel."""
+def _small_limit(entries: DataFrame) -> tuple[int, bool]:
+    """The least power of two that under its own root of buyers exceed, and whether any buyer does."""
+    largest = entries.where(f"size > {_ALWAYS_SMALL}").groupBy("buyer").agg(F.expr("ceil(log2(max(size))) AS bits"))
+    buyers, limit = dict(largest.groupBy("bits").count().collect()), _ALWAYS_SMALL
+    while (above := sum(count for bits, count in buyers.items() if 1 << bits > limit)) ** 2 > limit:
+        limit *= 2
+    return limit, above > 0
+
+
+def _pair_up(entries: DataFrame) -> DataFrame:
+    """The pairs in each basket, with its buyer. A long one is cut into lanes for separate tasks."""
+    lanes = f"ceil(size / {_ITEMS_PER_LANE})"
+    entries = entries.where("size > 1")
+    first = entries.selectExpr(*_BASKET, "item AS item_a", f"pmod(xxhash64(item), {lanes}) AS lane")
+    second = entries.selectExpr(*_BASKET, "item AS item_b", f"explode(sequence(0, {lanes} - 1)) AS lane")
+    pairs = first.join(second.hint("merge"), [*_BASKET, "lane"]).where("item_a < item_b")
+    return pairs.select("item_a", "item_b", "buyer")
+
+
+def _shared_parts(large: DataFrame) -> DataFrame:
+    """Each large basket, cut down to the items of which a larger one of another buyer has two or more."""
+    rivals = large.selectExpr("item", "struct(size, buyer, day) AS rival")
+    common = large.join(rivals, "item").where("buyer != rival.buyer AND struct(size, buyer, day) < rival")
+    overlaps = common.groupBy(*_BASKET, "rival").count().where("count > 1")
+    shared = common.join(lookup_side(overlaps), [*_BASKET, "rival"]).select(*_BASKET, "item").distinct()
+    shared, _ = save_counted(shared)
+    return shared.join(lookup_side(shared.groupBy(*_BASKET).agg(F.expr("count(*) AS size"))), _BASKET)
+
+
+def _owners(pairs: DataFrame, large: DataFrame) -> DataFrame:
+    """Each of `pairs` with every buyer who has it in a large basket."""
+    # The days of one buyer and item are bounded by the calendar, however many rows they have.
+    days = lookup_side(large.groupBy("buyer", "item").agg(F.expr("collect_list(day)")))
     return (
-        proposed.selectExpr(
-            "*",
-            "if(buyers_a <= buyers_b, item_a, item_b) AS rare",
-            "if(buyers_a <= buyers_b, item_b, item_a) AS common",
-            "explode(array_distinct(array(lead_a, lead_b))) AS buyer",
-        )
-        .join(holdings.toDF("buyer", "rare", "rare_days"), ["buyer", "rare"], "left")
-        .join(holdings.toDF("buyer", "common", "common_days"), ["buyer", "common"], "left")
-        .groupBy("item_a", "item_b", "counted", "buyers_a", "buyers_b")
-        .agg(F.expr("counted + count_if(arrays_overlap(rare_days, common_days)) AS pair_buyers"))
-        .select("item_a", "item_b", "pair_buyers", "buyers_a", "buyers_b")
+        pairs.join(days.toDF("buyer", "item_a", "days_a"), "item_a")
+        .join(days.toDF("buyer", "item_b", "days_b"), ["buyer", "item_b"])
+        .where("arrays_overlap(days_a, days_b)")
+        .select("item_a", "item_b", "buyer")
     )

@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.skew import find_hot_keys
+from starloom.operators.skew import split_hot_keys
 from starloom.storage.checkpoints import materialize
 
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -69,12 +69,12 @@ class OrderedRows:
     in_slices: DataFrame | None
 
     @classmethod
-    def by_key(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> OrderedRows:
-        """For many keys, of which a few may be hot. Runs one job to find those."""
-        is_hot = find_hot_keys(rows, key)
-        if is_hot is None:
-            return cls(key, order, rows, None)
-        return replace(cls.sliced(rows.where(is_hot), key, order), whole=rows.where(~is_hot))
+    def by_key(
+        cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], sized_by: DataFrame | None = None
+    ) -> OrderedRows:
+        """For many keys, of which some may be hot. Runs one job, over `sized_by` if given, to find those."""
+        ordinary, hot = split_hot_keys(rows, key, sized_by)
+        return cls(key, order, rows, None) if hot is None else replace(cls.sliced(hot, key, order), whole=ordinary)
 
     @classmethod
     def sliced(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> OrderedRows:
@@ -120,7 +120,7 @@ class OrderedRows:
                 .selectExpr("_slice", *over("_slice.owner", "_slice.number"))
                 .toDF("_slice", *carried)
             )
-            joined = rows.join(F.broadcast(borders), "_slice")
+            joined = rows.join(borders, "_slice")
             return joined.withColumns(results("_slice", carried)).drop(*inputs, *carried)
 
         return self._apply(to_whole, to_slices)

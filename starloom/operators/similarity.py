@@ -1,48 +1,41 @@
 """An exact self-join on texts at most two edits apart, without comparing all pairs of a block.
 
-Two filters propose candidates, and both are free of misses:
-
-* Segments (Li, Deng, Wang and Feng, "Pass-Join", VLDB 2011). Cut a text in three, and two edits
-  leave one piece intact and nearly in place. This costs a dozen signatures per text.
-* Deletions (Bocek, Hunt and Stiller, "Fast similarity search in large dictionaries", 2007). Two
-  close texts become equal when at most two characters are deleted from each. This costs more
-  signatures but proposes only near matches, so it takes over for short texts in crowded blocks,
-  where too many would share a piece.
+Cut a text in three, and two edits leave one piece intact and nearly in place (Li, Deng, Wang and
+Feng, "Pass-Join", VLDB 2011). So only texts that share such a piece are compared. Where many share
+one, as with a common first word, the piece is taken out: what is left of two close texts is just as
+close, and is cut in three again, until no piece is crowded. No pair is missed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.columns import bundle
-from starloom.operators.skew import lookup_side
-from starloom.storage.checkpoints import materialize
+from starloom.storage.checkpoints import materialize, save_counted
 
 MAX_EDITS = 2
-_SHORT_TEXT = 32
 _ROWS_PER_LANE = 256
 
-# As (gap, piece, shift): a text's own three pieces, and where those of a partner that is `gap`
-# characters shorter can lie in it. The first piece stays put and the last moves by the whole gap.
-_OWN_PIECES = [(0, piece, 0) for piece in range(3)]
-_PARTNER_PIECES = [
-    (gap, piece, shift)
-    for gap in range(MAX_EDITS + 1)
-    for piece, shifts in enumerate([[0], range(gap - 1, 2), [gap]])
-    for shift in shifts
-]
+# A text signs its own pieces, and those that a partner shorter by `gap` characters could have in it.
+_ROLES = "inline(array((true, 0), (false, 0), (false, 1), (false, 2))) AS (own, gap)"
+
+# The first piece stays put, the last moves by the whole gap, and the middle one by at most one edit.
+_PLACEMENTS = """inline(concat(
+    array(struct(0 AS piece, 0 AS shift), struct(2 AS piece, gap AS shift)),
+    transform(if(own, array(0), sequence(gap - 1, 1)), shift -> struct(1 AS piece, shift AS shift))))"""
 
 
 def similar_pairs(
-    rows: DataFrame, identifier: str, text: str, block: Sequence[str], crowded_above: int = 2_000
+    rows: DataFrame, identifier: str, text: str, block: Sequence[str], crowded_above: int = 32
 ) -> DataFrame:
     """Every pair of `rows` with equal `block` columns and `text` at most two edits apart.
 
     The result has the two rows as structs `a` and `b`, the lower `identifier` first, and their
-    `distance`. A block with more than `crowded_above` different texts counts as crowded.
+    `distance`. A piece that more than `crowded_above` different texts have counts as crowded.
     """
     members = rows.where(f"{text} IS NOT NULL").select(
         bundle(block).alias("block"), F.col(text).alias("text"), bundle(rows.columns).alias("row")
@@ -53,43 +46,45 @@ def similar_pairs(
     return _expand(_close_texts(texts, crowded_above), members, texts, identifier)
 
 
-def _segments(texts: DataFrame, placements: Sequence[tuple[int, int, int]]) -> DataFrame:
-    """A `signature` per placement: a `piece` of a text that is `gap` shorter, found `shift` later."""
-    listed = ", ".join(map(str, placements))
-    start, end = "int((size - gap) * piece DIV 3)", "int((size - gap) * (piece + 1) DIV 3)"
-    found = f"substr(text, {start} + shift + 1, {end} - {start})"
-    return texts.selectExpr("*", f"inline(array({listed})) AS (gap, piece, shift)").selectExpr(
-        "number", f"xxhash64(block, size - gap, piece, {found}) AS signature"
-    )
-
-
-def _deletions(texts: DataFrame) -> DataFrame:
-    """A `signature` per way to delete places i < j. Places past the end delete nothing."""
-    left_over = "concat(left(text, i), substr(text, i + 2, j - i - 1), substr(text, j + 2))"
-    signatures = f"""transform(sequence(0, size), i ->
-        transform(sequence(i + 1, greatest(size, i + 1)), j -> xxhash64(block, {left_over})))"""
-    return texts.selectExpr("number", f"explode(array_distinct(flatten({signatures}))) AS signature")
-
-
-def _candidates(texts: DataFrame, crowded_above: int) -> DataFrame:
-    """The numbers `x` < `y` of texts that share a signature."""
-    crowds = texts.groupBy("block").count().where(f"count > {crowded_above}")
-    sized = texts.join(lookup_side(crowds), "block", "left").selectExpr(
-        "*", "length(text) AS size", "count IS NOT NULL AS crowded"
+def _sign(texts: DataFrame) -> DataFrame:
+    """A `signature` for each placement of a piece, and the `rest` of the text without that piece."""
+    start, end = "int(size * piece DIV 3) + shift", "int(size * (piece + 1) DIV 3) + shift"
+    return (
+        texts.selectExpr("*", "length(text) - gap AS size")
+        .where("size >= 0")
+        .selectExpr("*", _PLACEMENTS)
+        .where(f"{start} >= 0 AND {end} <= size + gap")
+        .selectExpr(
+            "number",
+            "own",
+            "gap",
+            "size",
+            f"xxhash64(scope, size, piece, substr(text, {start} + 1, {end} - ({start}))) AS signature",
+            f"concat(left(text, {start}), substr(text, {end} + 1)) AS rest",
+        )
     )
-    by_segment = sized.where(f"NOT crowded OR size > {_SHORT_TEXT}")
-    short = sized.where(f"crowded AND size <= {_SHORT_TEXT + MAX_EDITS}")
-    # A fixed count, because Spark would merge these partitions by their bytes and not their work.
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    by_deletion = _deletions(short.repartition(partitions, "number"))
 
-    def sharing(left: DataFrame, right: DataFrame) -> DataFrame:
-        # Spark does not see how much `explode` adds, and might otherwise broadcast a side.
-        return left.toDF("x", "signature").join(right.toDF("y", "signature").hint("merge"), "signature")
 
+def candidate_pairs(texts: DataFrame, crowded_above: int) -> DataFrame:
+    """The `number`s `x` < `y` of the distinct `texts` of a `block` that are worth comparing."""
+    waiting, found = texts.selectExpr("number", "xxhash64(block) AS scope", "text", _ROLES), []
+    while True:
+        signed = _sign(waiting)
+        owners = signed.where("own")
+        # Texts of two characters or fewer are all close to each other, so they cannot be thinned out.
+        sizes = owners.where(f"size > {MAX_EDITS}").groupBy("signature").count()
+        crowds, crowded = save_counted(sizes.where(f"count > {max(crowded_above, 1)}"))
+        calm = owners.join(crowds, "signature", "left_anti") if crowded else owners
+        # Spark does not see how much `inline` adds, and might otherwise broadcast a side.
+        partners = signed.where("NOT own").selectExpr("number AS y", "signature").hint("merge")
+        found.append(calm.selectExpr("number AS x", "signature").join(partners, "signature"))
+        if not crowded:
+            break
+        again = signed.join(crowds, "signature", "left_semi")
+        again = again.selectExpr("number", "signature AS scope", "rest AS text", "own", "gap")
+        waiting, _ = save_counted(again.distinct())
     return (
-        sharing(_segments(by_segment, _OWN_PIECES), _segments(by_segment, _PARTNER_PIECES))
-        .union(sharing(by_deletion, by_deletion))
+        reduce(DataFrame.union, found)
         .where("x != y")
         .selectExpr("least(x, y) AS x", "greatest(x, y) AS y")
         .distinct()
@@ -100,7 +95,7 @@ def _close_texts(texts: DataFrame, crowded_above: int) -> DataFrame:
     """Pairs of close texts in a block, each once. A text held by several rows pairs with itself."""
     partners = texts.selectExpr("number AS y", "block", "text AS partner")
     different = (
-        _candidates(texts, crowded_above)
+        candidate_pairs(texts, crowded_above)
         .join(texts.withColumnRenamed("number", "x"), "x")
         .join(partners, ["y", "block"])
         .select("block", "text", "copies", "partner")

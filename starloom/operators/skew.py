@@ -4,27 +4,32 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.storage.checkpoints import save_counted
+
 HOT_KEY_ROWS_SETTING = "spark.starloom.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 25_000
-_MOST_HOT_KEYS = 2_000
+_MOST_BROADCAST_KEYS = 2_000_000
 
 
-def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
-    """A condition that holds for the rows of the largest keys, or None if no key is large.
+def split_hot_keys(
+    rows: DataFrame, key: Sequence[str], sized_by: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The `rows` of ordinary keys, and those of all hot keys, or None if there are none.
 
-    A key is large above `spark.starloom.hotKeyRows` rows. Only the hashes of the 2,000 largest
-    are fetched; any other key holds less than 1/2,000 of the rows and needs no special care.
+    A key is hot above `spark.starloom.hotKeyRows` rows, in `rows` or in a cheaper stand-in
+    `sized_by`. Up to two million hot keys are broadcast as hashes; more are joined by a shuffle.
     """
     threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
-    key_hash = f"xxhash64({', '.join(key)})"
-    sizes = rows.groupBy(F.expr(f"{key_hash} AS key_hash")).count().where(f"count > {threshold}")
-    largest = sizes.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)
-    if not largest:
-        return None
-    return F.expr(f"{key_hash} IN ({', '.join(f'{row.key_hash}L' for row in largest)})")
+    key_hash = F.xxhash64(*key)
+    sizes = (rows if sized_by is None else sized_by).groupBy(key_hash.alias("_hot")).count()
+    hot, count = save_counted(sizes.where(f"count > {threshold}").select("_hot"))
+    if not count:
+        return rows, None
+    hot, is_hot = F.broadcast(hot) if count <= _MOST_BROADCAST_KEYS else hot, key_hash == F.col("_hot")
+    return rows.join(hot, is_hot, "left_anti"), rows.join(hot, is_hot, "left_semi")
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -55,8 +55,8 @@ def join_version_of_day(
     with `backfill` that of its lowest version.
 
     Unlike `as_of_join` this never sorts `rows`, and needs no shuffle of them when the versions are
-    few. Versions are cut down to one period per day, and periods are filed under each year of the
-    span that they touch, so a row meets at most 366 of them however long its key's history is.
+    few. Versions are cut down to one period per day, and periods are filed under each month of the
+    span that they touch, so a row meets at most 31 of them however long its key's history is.
     """
     first, last = (f"DATE '{bound.isoformat()}'" for bound in span)
     starts = [f"(greatest(valid_from, {first}) AS _from, bigint(version) AS _rank)"]
@@ -64,8 +64,8 @@ def join_version_of_day(
         # Every version also stands in from the first day, below all real ranks and lowest first.
         starts.append(f"({first} AS _from, {-(2**33)} - version AS _rank)")
 
-    def year(column: str) -> str:
-        return f"datediff({column}, {first}) DIV 366"
+    def month(column: str) -> str:
+        return f"datediff({column}, {first}) DIV 31"
 
     by_start = f"OVER (PARTITION BY {key} ORDER BY _from)"
     periods = (
@@ -79,7 +79,7 @@ def join_version_of_day(
             f"coalesce(date_sub(lead(_from) {by_start}, 1), {last}) AS _to",
             f"max_by(_value, _top) {by_start} AS {value}",
         )
-        .withColumn("_year", F.expr(f"explode(sequence({year('_from')}, {year('_to')}))"))
+        .withColumn("_month", F.expr(f"explode(sequence({month('_from')}, {month('_to')}))"))
     )
-    covers = F.expr(f"{key} = _owner AND {year(day)} = _year AND {day} >= _from AND {day} <= _to")
-    return rows.join(periods, covers, "left").drop("_owner", "_year", "_from", "_to")
+    covers = F.expr(f"{key} = _owner AND {month(day)} = _month AND {day} >= _from AND {day} <= _to")
+    return rows.join(periods, covers, "left").drop("_owner", "_month", "_from", "_to")
