@@ -11,6 +11,7 @@ from functools import partial
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from starloom.functions.dates import utc_now
 from starloom.model import DIM_CUSTOMER, DIM_PRODUCT
@@ -21,10 +22,10 @@ from starloom.plans.warehouse_load import counts_table, run_full_load, run_incre
 from starloom.reports.export import REPORTS, build_report, export_report
 from starloom.reports.star import Star
 from starloom.session import build_session
+from starloom.sources import rest
 from starloom.sources.csv_files import read_csv
 from starloom.sources.databases import read_jdbc
 from starloom.sources.json_documents import read_json
-from starloom.sources.rest import read_rest
 from starloom.sources.tables import Feed, Inputs
 from starloom.storage.checkpoints import materialize
 from starloom.storage.warehouse import Warehouse
@@ -32,7 +33,7 @@ from starloom.streaming.landing import warehouse_landings
 from starloom.streaming.loads import stream_warehouse
 from starloom.transforms.calendar import DEFAULT_CALENDAR, Calendar
 
-_JOB_PACKAGES = ("sources", "transforms", "plans", "streaming", "reports", "quality", "learning")
+_JOB_PACKAGES = ("sources", "transforms", "plans", "reports", "quality", "learning")
 _DIMENSIONS = {"customers": DIM_CUSTOMER, "products": DIM_PRODUCT}
 _PREVIEW_ROWS = 100
 
@@ -70,6 +71,11 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     stream_warehouse(Warehouse(spark, options.warehouse), *warehouse_landings(options.landing))
 
 
+def _customer_record(order_by: Sequence[str]) -> str:
+    declared = StructType.fromDDL(rest.CUSTOMER_RECORD).names
+    return ", ".join([rest.CUSTOMER_RECORD, *(f"{name} STRING" for name in order_by if name not in declared)])
+
+
 def _source(spark: SparkSession, options: argparse.Namespace) -> Feed:
     name = f"{options.entity}_{options.format}"
     if options.format == "jdbc":
@@ -78,10 +84,16 @@ def _source(spark: SparkSession, options: argparse.Namespace) -> Feed:
         rows = read_jdbc(spark, options.source, options.query, options.split_column)
         # The load reads its feed several times, and the database may change in between.
         return Feed(name, materialize(rows), tuple(options.order_by))
+    if (options.entity, options.format) == ("customers", "rest"):
+        responses = rest.record_responses(rest.plan_requests(spark, ""), options.source)
+        parsed = rest.parse_responses(responses, "", _customer_record(options.order_by))
+        if failure := rest.failed_responses(parsed).first():
+            raise ConnectionError(f"GET {options.source}: {failure.problem}, status {failure.http_status}")
+        return Feed(name, rest.flatten_addresses(rest.response_records(parsed)), (*options.order_by, "position"))
     readers = {
-        "csv": partial(read_csv, encoding=options.encoding, multiline=options.multiline, infer=False),
+        "csv": partial(read_csv, encoding=options.encoding, multiline=not options.split, infer=False),
         "json": read_json,
-        "rest": partial(read_rest, endpoint=""),
+        "rest": partial(rest.read_rest, endpoint=""),
     }
     rows = readers[options.format](spark, options.source, order_column="source_order")
     return Feed(name, rows, (*options.order_by, "source_order"))
@@ -155,7 +167,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--mode", choices=[TYPE_1, TYPE_2], default=TYPE_1, help="overwrite, or keep history")
     load.add_argument("--order-by", nargs="+", default=[], help="columns that order repeated ids")
     load.add_argument("--encoding", default="utf-8", help="csv only")
-    load.add_argument("--multiline", action="store_true", help="csv only: fields hold line breaks")
+    load.add_argument("--split", action="store_true", help="csv only: no field holds a line break")
     load.add_argument("--query", help="jdbc only: the SQL to run")
     load.add_argument("--split-column", help="jdbc only: numeric column to read by in parallel")
 
@@ -179,4 +191,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("starloom").setLevel(logging.INFO)
-    options.run(SparkSession.getActiveSession() or build_session(), options)
+    spark = SparkSession.getActiveSession() or build_session()
+    options.run(spark, options)
+    if options.run not in (_report, _job):
+        # Opening the star warns of loaded orders that its calendar does not cover.
+        Star.in_warehouse(Warehouse(spark, options.warehouse))

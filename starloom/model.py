@@ -24,6 +24,9 @@ class Table:
 
     `identity` is the natural key. It is unique and never null, and so is `surrogate_key`, which
     is generated for rows that come without one. `mandatory` names further columns that refuse null.
+
+    A table that is `by_month` has its rows in one folder per month of their `date_key`. The values
+    of its `indexed` columns are also kept in a narrow bucketed table, to look new rows up in.
     """
 
     name: str
@@ -33,6 +36,8 @@ class Table:
     mandatory: tuple[str, ...] = ()
     defaults: Mapping[str, object] = field(default_factory=dict)
     sort_by: tuple[str, ...] = ()
+    by_month: bool = False
+    indexed: tuple[str, ...] = ()
 
     @property
     def schema(self) -> str:
@@ -145,6 +150,8 @@ FACT_ORDER = Table(
     mandatory=("customer_key", "product_key", "date_key", "quantity", "unit_price", "total_amount"),
     defaults={"discount_amount": 0.0, "tax_amount": 0.0, "shipping_amount": 0.0},
     sort_by=("date_key",),
+    by_month=True,
+    indexed=("order_id",),
 )
 
 FACT_SALES = Table(
@@ -174,6 +181,8 @@ FACT_SALES = Table(
         "total_revenue",
     ),
     sort_by=("date_key",),
+    by_month=True,
+    indexed=("sale_id",),
 )
 
 STAR_SCHEMA = (DIM_CUSTOMER, DIM_PRODUCT, DIM_DATE, FACT_ORDER, FACT_SALES)

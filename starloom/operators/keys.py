@@ -23,16 +23,13 @@ def fill_surrogate_keys(
     `number_in_order` has none.
     """
     names = ", ".join(identity)
-    keyless = rows.where(f"{key} IS NULL") if key in rows.columns else rows
-    place = f"row_number() OVER (PARTITION BY _lane ORDER BY {names})"
-    numbered = (
-        keyless.withColumn("_lane", F.expr(f"pmod(xxhash64({names}), {_LANES})"))
-        .withColumn(key, F.expr(f"{last_key + 1}L + _lane + ({place} - 1L) * {_LANES}"))
+    given = key if key in rows.columns else "bigint(NULL)"
+    place = f"row_number() OVER (PARTITION BY _lane ORDER BY {given} NULLS FIRST, {names})"
+    return (
+        rows.withColumn("_lane", F.expr(f"pmod(xxhash64({names}), {_LANES})"))
+        .withColumn(key, F.expr(f"coalesce({given}, {last_key + 1}L + _lane + ({place} - 1L) * {_LANES})"))
         .drop("_lane")
     )
-    if key not in rows.columns:
-        return numbered
-    return rows.where(f"{key} IS NOT NULL").unionByName(numbered)
 
 
 def number_in_order(

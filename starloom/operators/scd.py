@@ -1,6 +1,8 @@
 """Slowly changing dimensions, as functions from a stored table and a batch to the new table.
 
 Added rows come back with a null surrogate key; the warehouse hands out keys when it writes them.
+Version 0 is a placeholder for a member that an order named before it was delivered. Under either
+type, the first real row overwrites it as version 1 and keeps its key, so its facts stay with it.
 """
 
 from __future__ import annotations
@@ -115,6 +117,7 @@ def scd1_upsert(
     updated = (
         current.join(incoming.select(key, bundle(overwritten).alias("new")), key, "left")
         .withColumns({name: F.expr(f"nvl2(new, new.{name}, {name})") for name in overwritten})
+        .withColumn("version", F.expr("if(new IS NOT NULL AND version = 0, 1, version)"))
         .drop("new")
     )
     added = conform_to_schema(new_rows(latest, current, [key]), dimension, load_time)
@@ -138,7 +141,7 @@ def scd2_merge(
     No loop over the rows is needed: an ignored row equals the version in force, so comparing each
     row with the one just before it finds exactly the rows that open a version.
     """
-    key = dimension.business_key
+    key, surrogate_key = dimension.business_key, dimension.surrogate_key
     incoming = batch.selectExpr(
         key,
         *dimension.attributes,
@@ -147,9 +150,10 @@ def scd2_merge(
     )
     # The stored version has no arrival, so it sorts first, and its number starts the count.
     timeline = stored.where("is_current").unionByName(incoming, allowMissingColumns=True)
-    state = bundle([key, *_tracked(dimension, tracked)])
+    timeline = timeline.withColumn("_placeholder", F.expr(f"if(version = 0, {surrogate_key}, NULL)"))
+    state = bundle([key, "_placeholder", *_tracked(dimension, tracked)])
     versions = (
-        OrderedRows.by_key(timeline, [key], ["_arrival"])
+        OrderedRows.by_key(timeline, [key], ["_arrival"], sized_by=batch)
         .add(_before=previous(state))
         .where(~F.equal_null(state, "_before"))
         .add(
@@ -157,8 +161,10 @@ def scd2_merge(
             _next=following(bundle(["effective_date", "created_at"])),
         )
         .rows()
+        .where("_placeholder IS NULL OR _next IS NULL")
         .withColumns(
             {
+                surrogate_key: F.coalesce(surrogate_key, "_before._placeholder"),
                 "version": F.expr("int(version)"),
                 "end_date": F.expr("_next.effective_date"),
                 "is_current": F.expr("_next IS NULL"),

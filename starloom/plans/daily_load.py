@@ -12,7 +12,7 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.model import DIM_CUSTOMER, DIM_PRODUCT, Dimension
+from starloom.model import DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDER, Dimension
 from starloom.operators.skew import lookup_side
 from starloom.operators.temporal import join_version_of_day
 from starloom.plans import fact_load
@@ -81,8 +81,8 @@ def run_daily_loads(
                 keyed = join_version_of_day(keyed, versions, key, "run_day", value, span)
             assessed = fact_load.assess_orders(change, keyed, raw)
             _append_orders(change, assessed, orders.feed, charges)
-        for backlog in backlogs:
-            backlog.mark_done(change)
+        for backlog, table in zip(backlogs, (DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDER)):
+            backlog.mark_done(change, table)
         change.set_mark(_LAST_DAY, last_day.isoformat())
     return last_day
 

@@ -12,7 +12,7 @@ from starloom.operators.columns import bundle, conform_to_schema
 from starloom.operators.scd import scd1_upsert, scd2_merge
 from starloom.session import run_together
 from starloom.sources.tables import Feed
-from starloom.storage.warehouse import Change, Target, Written
+from starloom.storage.warehouse import Target, Written
 from starloom.transforms.entities import Step, loadable_entities, unloadable_entities
 
 TYPE_1, TYPE_2 = "type_1", "type_2"
@@ -49,18 +49,17 @@ def load_dimension(
     if not feed.order:
         _refuse_repeats(batch, dimension.business_key)
 
-    def merge(change: Change) -> Written:
-        touched, untouched = change.sift(dimension, batch, [dimension.business_key])
+    def merge(touched: DataFrame) -> DataFrame:
         if mode == TYPE_1:
-            merged = scd1_upsert(touched, batch, dimension, feed.order, load_time)
-        else:
-            versions = _as_versions(batch, dimension, feed.order, load_time, effective_from)
-            merged = scd2_merge(touched, versions, dimension, ["_sequence"], tracked)
-        return change.replace(dimension, merged.unionByName(untouched))
+            return scd1_upsert(touched, batch, dimension, feed.order, load_time)
+        versions = _as_versions(batch, dimension, feed.order, load_time, effective_from)
+        return scd2_merge(touched, versions, dimension, ["_sequence"], tracked)
 
     with target.change() as change:
         written, _ = run_together(
-            change.spark, lambda: merge(change), lambda: feed.quarantine(change, rejected)
+            change.spark,
+            lambda: change.revise(dimension, dimension.business_key, batch, merge),
+            lambda: feed.quarantine(change, rejected),
         )
     return written
 

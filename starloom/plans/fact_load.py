@@ -14,11 +14,10 @@ from starloom.functions.numbers import is_whole
 from starloom.model import DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDER, FACT_SALES, Table
 from starloom.operators.columns import conform_to_schema, require_columns
 from starloom.operators.dedupe import first_per_key, new_rows
-from starloom.operators.sieve import sift
 from starloom.session import run_together
 from starloom.sources.tables import Feed
 from starloom.storage.checkpoints import materialize, materialize_measured
-from starloom.storage.warehouse import Snapshot, Target, Written
+from starloom.storage.warehouse import Change, Target, Written
 from starloom.transforms.orders import (
     RESOLVED,
     STANDARD_CHARGES,
@@ -46,6 +45,8 @@ ORDER_MEASURES = (
 # A resend of a stored order is ignored, not rejected.
 REJECTED = "reason != 'already_stored'"
 
+_SALES_MARK = "sales/derived_through"
+
 
 @dataclass(frozen=True)
 class OrderLoad:
@@ -60,40 +61,36 @@ def append_facts(
     table: Table,
     batch: DataFrame,
     load_time: datetime | Column,
-    only_new: bool = False,
+    only_new: bool | str | Sequence[str] = False,
 ) -> Written:
     """Append `batch` to `table`, matching columns by name and filling in defaults.
 
     A null in a mandatory column or a repeated id refuses the whole batch with `ConstraintError`.
-    So does an id that is already stored, unless `only_new` is set, which skips such rows.
+    So does an id that is already stored, unless `only_new` is set, which skips such rows. It may
+    also name other columns to recognise stored rows by, such as `date_key` to load only new days.
     """
-    rows = conform_to_schema(require_columns(batch, table.identity), table, load_time)
+    key = table.identity if isinstance(only_new, bool) else [only_new] if isinstance(only_new, str) else only_new
+    rows = conform_to_schema(require_columns(batch, [*table.identity, *key]), table, load_time)
     rows = rows.drop(table.surrogate_key) if table.surrogate_key else rows
     with target.change() as change:
-        return change.append_unseen(table, rows, table.identity) if only_new else change.append(table, rows)
+        return change.append_unseen(table, rows, key) if only_new else change.append(table, rows)
 
 
 def first_arrivals(feed: Feed, facts: DataFrame) -> DataFrame:
     """The first row, valid or not, of each order id in `feed` that `facts` lacks."""
     key = ["order_id"]
     identified = standardize_orders(feed.rows).where("order_id IS NOT NULL")
-    stored = sift(facts, identified, key).candidates
-    return new_rows(first_per_key(identified, key, feed.order), stored, key)
-
+    return new_rows(first_per_key(identified, key, feed.order), facts, key)
 
-def facts_resent_in(tables: Snapshot, raw: DataFrame) -> DataFrame:
-    """Every stored fact whose order occurs in `raw`, and possibly others."""
-    return tables.sift(FACT_ORDER, standardize_orders(raw), ["order_id"]).candidates
 
-
-def assess_orders(tables: Snapshot, keyed: DataFrame, raw: DataFrame) -> DataFrame:
+def assess_orders(tables: Change, keyed: DataFrame, raw: DataFrame) -> DataFrame:
     """Parse the `keyed` rows of `raw`, and give each the first `reason` why it cannot load.
 
     The flags `stored` and `whole` and the struct `raw`, the row as delivered, are added too. All
     joins come before the parsing, so that their shuffles carry each value only once.
     """
-    resent = facts_resent_in(tables, raw)
-    flagged = keyed.join(resent.selectExpr("order_id", "true AS stored"), "order_id", "left")
+    stored = tables.stored_keys(FACT_ORDER, ["order_id"])
+    flagged = keyed.join(stored.selectExpr("order_id", "true AS stored"), "order_id", "left")
     reason = """CASE WHEN order_id IS NULL THEN 'null_id'
                      WHEN stored THEN 'already_stored'
                      WHEN date_key IS NULL THEN 'bad_date'
@@ -107,7 +104,7 @@ def assess_orders(tables: Snapshot, keyed: DataFrame, raw: DataFrame) -> DataFra
     )
 
 
-def screen_orders(tables: Snapshot, raw: DataFrame) -> DataFrame:
+def screen_orders(tables: Change, raw: DataFrame) -> DataFrame:
     """`assess_orders` against the current versions in the stored `tables`."""
     customers, products = tables.read(DIM_CUSTOMER), tables.read(DIM_PRODUCT)
     keyed = resolve_keys(standardize_orders(raw), customers, products)
@@ -162,7 +159,7 @@ def load_orders(
     return OrderLoad(facts, resolved)
 
 
-def unloadable_orders(tables: Snapshot, feed: Feed) -> DataFrame:
+def unloadable_orders(tables: Change, feed: Feed) -> DataFrame:
     """Every row of `feed` that `load_orders` would not append, as delivered, with its `reason`.
 
     Copies of a row count once. Besides the rejects this lists resends: 'already_stored' for a
@@ -178,6 +175,11 @@ def unloadable_orders(tables: Snapshot, feed: Feed) -> DataFrame:
 
 
 def load_sales(target: Target, load_time: datetime) -> Written:
-    """Add to `fact_sales` a sale for every stored order that has none yet."""
-    sales = derive_sales(target.read(FACT_ORDER), target.read(DIM_PRODUCT))
-    return append_facts(target, FACT_SALES, sales, load_time, only_new=True)
+    """Add to `fact_sales` a sale for each order that was stored since the last call."""
+    with target.change() as change:
+        mark, last_key = change.mark(_SALES_MARK), change.last_key(FACT_ORDER)
+        orders = change.read_after(FACT_ORDER, mark["order_key"]) if mark else change.read(FACT_ORDER)
+        sales = derive_sales(orders, change.read(DIM_PRODUCT))
+        if not mark or mark["order_key"] != last_key:
+            change.set_mark(_SALES_MARK, {"table": FACT_SALES.name, "order_key": last_key})
+        return append_facts(change, FACT_SALES, sales, load_time, only_new=True)

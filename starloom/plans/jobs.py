@@ -9,23 +9,13 @@ from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from starloom.model import (
-    DIM_CUSTOMER,
-    DIM_DATE,
-    DIM_PRODUCT,
-    FACT_ORDER,
-    FACT_SALES,
-    Dimension,
-    Table,
-)
+
+from starloom.model import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_ORDER, FACT_SALES, Dimension
 from starloom.operators.keys import number_in_order
 from starloom.operators.scd import detect_changes
 from starloom.plans import fact_load, maintenance, monthly_summary, order_staging, warehouse_load
 from starloom.plans.daily_load import run_daily_loads
 from starloom.plans.dimension_load import TYPE_1, TYPE_2, load_dimension
-from starloom.plans.drills import run_with_stops
 from starloom.reports.sales import summary_of_feeds
 from starloom.reports.star import Star, totals
 from starloom.sources import deliveries
@@ -109,33 +99,6 @@ def scheduled_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return traced_facts(warehouse).selectExpr(*TRACED_COLUMNS, "created_at")
 
 
-def resume_interrupted_load(
-    spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME
-) -> DataFrame:
-    """Stop a load after the customers and again amid the facts, finish it, and size up the tables."""
-    inputs = Inputs(spark, data_dir)
-    feeds = inputs.feeds()
-    warehouse = run_with_stops(
-        spark,
-        inputs.working_copy(*STORED_TABLES).folder.path,
-        lambda opened: warehouse_load.run_incremental_load(opened, feeds, load_time),
-        stops=(DIM_PRODUCT, FACT_ORDER),
-    )
-
-    def census(table: Table) -> DataFrame:
-        current = "count_if(is_current)" if isinstance(table, Dimension) else "bigint(NULL)"
-        after = warehouse.read(table).selectExpr(
-            "count(*) AS rows_after",
-            f"count(DISTINCT {table.surrogate_key}) AS distinct_keys",
-            f"count(DISTINCT {table.identity[0]}) AS distinct_ids",
-            f"{current} AS current_rows",
-        )
-        before = inputs.read(table).selectExpr("count(*)").scalar().alias("rows_before")
-        return after.select(F.lit(table.name).alias("table_name"), before, "*")
-
-    return reduce(DataFrame.union, map(census, STORED_TABLES))
-
-
 def load_then_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the three raw feeds to the monthly sales summary, storing nothing."""
     return summary_of_feeds(Inputs(spark, data_dir).feeds())

@@ -13,7 +13,7 @@ from starloom.operators.dedupe import last_per_key
 from starloom.operators.scd import version_runs
 from starloom.session import run_together
 from starloom.sources.tables import Feed
-from starloom.storage.checkpoints import materialize
+from starloom.storage.checkpoints import materialize, save_counted
 from starloom.storage.warehouse import Change, Target
 from starloom.transforms.orders import ORDER_NAMES
 
@@ -24,22 +24,25 @@ def merge_order_statuses(target: Target, feed: Feed) -> DataFrame:
     """Give each stored order the last non-null status that `feed` holds for it.
 
     The changes, as `order_id`, `previous_status` and `new_status`, are logged in
-    `order_status_changes` and returned. If there are none the facts are not rewritten.
+    `order_status_changes` and returned. Only the months that hold one are rewritten.
     """
     sent = require_columns(standardize_columns(feed.rows, ORDER_NAMES), ORDER_NAMES.values())
     sent = as_text(sent, ["order_id"]).where("order_id IS NOT NULL AND order_status IS NOT NULL")
     latest = last_per_key(sent, ["order_id"], feed.order).selectExpr("order_id", "order_status AS new_status")
     with target.change() as change:
-        resent = change.sift(FACT_ORDER, sent, ["order_id"]).candidates
+        stored = change.stored_keys(FACT_ORDER, ["order_id"])
+        resent, _ = save_counted(latest.join(stored, "order_id"))
         differing = (
-            resent.selectExpr("order_id", "order_status AS previous_status")
-            .join(latest, "order_id")
+            change.read(FACT_ORDER, _months(resent))
+            .selectExpr("order_id", "order_status AS previous_status")
+            .join(resent, "order_id")
             .where("previous_status IS DISTINCT FROM new_status")
         )
         logged = change.append(STATUS_CHANGES, differing)
         if logged.count:
-            _correct(change, FACT_ORDER, "order_status", logged.rows.select("order_id", "new_status"))
-    return logged.rows
+            statuses = logged.rows.select("order_id", "new_status")
+            _correct(change, FACT_ORDER, "order_status", statuses, _months(logged.rows))
+    return logged.rows.drop("date_key")
 
 
 def collapse_versions(target: Target, dimension: Dimension) -> DataFrame:
@@ -78,23 +81,27 @@ def collapse_versions(target: Target, dimension: Dimension) -> DataFrame:
 def compact(target: Target, table: Table) -> None:
     """Rewrite a table that many loads have appended to as few files, ranged by its sort order."""
     with target.change() as change:
-        rows = change.read(table)
-        order = (*table.sort_by, *table.identity)
-        change.rewrite(table, rows.repartitionByRange(*order) if order else rows.hint("rebalance"))
+        change.rewrite(table, change.read(table))
 
 
 def truncate(target: Target, table: Table) -> None:
     """Remove every row of `table` and keep its columns.
 
-    Feeds stay marked as processed, so refill the table with `load_orders` or `load_dimension`.
+    The next batch load takes the table's feed from the start. A stream does not: its checkpoint
+    remembers the files that it has read.
     """
     with target.change() as change:
         change.truncate(table)
 
 
-def _correct(change: Change, table: Table, column: str, corrections: DataFrame) -> None:
+def _months(facts: DataFrame) -> set[int]:
+    return {month for (month,) in facts.selectExpr("date_key DIV 100").distinct().collect()}
+
+
+def _correct(
+    change: Change, table: Table, column: str, corrections: DataFrame, months: set[int] | None = None
+) -> None:
     """Set `column` on the rows that `corrections` names; it has a key column and the new value."""
     key, value = corrections.columns
-    affected, others = change.sift(table, corrections, [key])
-    corrected = affected.join(corrections, key, "left").withColumn(column, F.coalesce(value, column))
-    change.rewrite(table, others.unionByName(corrected.drop(value)))
+    corrected = change.read(table, months).join(corrections, key, "left")
+    change.rewrite(table, corrected.withColumn(column, F.coalesce(value, column)), months)

@@ -2,6 +2,9 @@
 
 Counts and exact sums add up, so a load never has to scan the stored facts again. Only a month that
 the load touches gets a new row, under its next `edition`; earlier editions stay as its history.
+
+Orders leave the summary when their customer or product gets a new version. So the summary notes
+the sizes of the tables that it stands for, and is computed afresh if anything else changed those.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.model import Table
+from starloom.model import DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDER, Table
 from starloom.operators.dedupe import last_per_key
 from starloom.plans.fact_load import load_orders
 from starloom.reports.star import Star, totals
@@ -21,6 +24,8 @@ from starloom.transforms.calendar import DEFAULT_CALENDAR, Calendar
 
 MONTH = ["year", "month"]
 
+_BASIS_MARK = "summary/basis"
+
 
 def summary_table(name: str) -> Table:
     """The definition of a saved summary."""
@@ -47,13 +52,11 @@ def read_summary(tables: Snapshot, table: Table = MONTHLY_SALES) -> DataFrame:
 
 
 def save_summary(target: Target, calendar: Calendar = DEFAULT_CALENDAR) -> None:
-    """Compute the summary from all stored facts.
-
-    Run this again after a dimension load, since orders leave the summary with a replaced version.
-    """
+    """Compute the summary from all stored facts."""
     with target.change() as change:
         months = totals(Star(change, calendar).current_orders(), *MONTH)
         change.replace(MONTHLY_SALES, months.selectExpr("*", "1 AS edition", "0 AS added_orders"))
+        change.set_mark(_BASIS_MARK, _basis(change, calendar))
 
 
 def add_to_summary(target: Target, table: Table, orders: DataFrame) -> None:
@@ -78,8 +81,14 @@ def load_orders_and_refresh(
 ) -> None:
     """Load orders and restate their months, publishing the facts and the summary together."""
     with target.change() as change:
-        if not change.has(MONTHLY_SALES):
+        if change.mark(_BASIS_MARK) != _basis(change, calendar):
             save_summary(change, calendar)
         added = load_orders(change, feed, load_time).facts
         # New facts point to current versions, so only their dates need checking.
         add_to_summary(change, MONTHLY_SALES, calendar.dated(added.rows))
+        change.set_mark(_BASIS_MARK, _basis(change, calendar))
+
+
+def _basis(tables: Snapshot, calendar: Calendar) -> dict:
+    sizes = [[tables.row_count(table), tables.last_key(table)] for table in (DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDER)]
+    return {"table": MONTHLY_SALES.name, "sizes": sizes, "days": f"{calendar.start}/{calendar.end}"}

@@ -7,11 +7,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.model import DIM_CUSTOMER, DIM_PRODUCT, Dimension, Table
+from starloom.model import DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDER, Dimension, Table
 from starloom.operators.columns import bundle, conform_to_schema
 from starloom.operators.dedupe import first_per_key, new_rows
 from starloom.operators.skew import lookup_side
-from starloom.plans.fact_load import facts_resent_in, screen_orders
+from starloom.plans.fact_load import screen_orders
+from starloom.quality.feeds import id_repairs
 from starloom.session import run_together
 from starloom.sources.tables import Feed, Feeds
 from starloom.storage.checkpoints import materialize
@@ -83,7 +84,7 @@ def park_orphans(target: Target, feeds: Feeds) -> None:
         rows = _with_held_orders(change, feeds.orders.rows)
         firsts = first_per_key(well_formed(parse_orders(rows)), ["order_id"], [*arrival, "held NULLS LAST"])
         parked = materialize(
-            new_rows(firsts, facts_resent_in(change, rows), ["order_id"])
+            new_rows(firsts, change.stored_keys(FACT_ORDER, ["order_id"]), ["order_id"])
             .join(_known_since(change, DIM_CUSTOMER, feeds.customers), "customer_id", "left")
             .withColumnRenamed("since", "customer_since")
             .join(_known_since(change, DIM_PRODUCT, feeds.products), "product_id", "left")
@@ -114,20 +115,24 @@ def released_feed(tables: Snapshot, orders: Feed) -> Feed:
 def infer_members(target: Target, feed: Feed, load_time: datetime) -> None:
     """Add a placeholder for each unknown customer and product of an otherwise loadable order.
 
-    This is the alternative to parking: the orders then load at once, and a later Type 1 load fills
-    in the real attributes under the same key.
+    This is the alternative to parking: the orders then load at once. A placeholder has version 0,
+    and the member's first real row replaces it under the same key in a load of either type. An id
+    that is only another spelling of a stored one gets none, so its orders are rejected for repair.
     """
     with target.change() as change:
         sound = well_formed(parse_orders(feed.rows)).dropna(subset=["customer_id", "product_id"])
-        unseen = new_rows(sound, facts_resent_in(change, feed.rows), ["order_id"])
+        unseen = new_rows(sound, change.stored_keys(FACT_ORDER, ["order_id"]), ["order_id"])
+        for dimension in (DIM_CUSTOMER, DIM_PRODUCT):
+            mangled = id_repairs(feed.rows, change.read(dimension), dimension)
+            unseen = unseen.join(mangled, F.expr(f"{dimension.business_key} = sent_id"), "left_anti")
         wanted = materialize(unseen.select("customer_id", "product_id"))
 
         def add_placeholders(dimension: Dimension) -> None:
             key = dimension.business_key
             known = change.read(dimension).where("is_current")
-            unknown = new_rows(wanted.select(key).distinct(), known, [key])
-            named = unknown.withColumn(dimension.label, F.lit(PLACEHOLDER_NAME))
-            change.append(dimension, conform_to_schema(named, dimension, load_time), known_new=True)
+            unknown = materialize(new_rows(wanted.select(key).distinct(), known, [key]))
+            named = unknown.withColumns({dimension.label: F.lit(PLACEHOLDER_NAME), "version": F.lit(0)})
+            change.revise(dimension, key, unknown, lambda _: conform_to_schema(named, dimension, load_time))
 
         run_together(
             change.spark,

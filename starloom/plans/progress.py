@@ -3,6 +3,10 @@
 The mark of a feed is the latest `received_at` and the highest landing number processed so far, and
 a row is new if it exceeds either. A row that lands late with an old `received_at` still has a new
 landing number, so it is not missed. Both comparisons reach the Parquet scan, which skips old files.
+
+Parallel writers can land a row after others with higher numbers. To find such a row, the table
+`<feed>_recent` lists which of the last `LOOK_BACK` landing numbers have been processed. A row that
+is overtaken by more numbers than that, and is old by its receipt time too, is taken as processed.
 """
 
 from __future__ import annotations
@@ -10,12 +14,17 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from datetime import date, datetime
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import timestamp
+from starloom.model import Table
 from starloom.sources.tables import Feed
+from starloom.storage.checkpoints import materialize
 from starloom.storage.warehouse import Change, Snapshot
 
+LOOK_BACK = 10_000_000
+
 
 @dataclass(frozen=True)
 class Backlog:
@@ -26,9 +35,16 @@ class Backlog:
     days: tuple[date, date] | None = None
     mark: dict | None = None
 
-    def mark_done(self, change: Change) -> None:
-        if self.count:
-            change.set_mark(_mark_name(self.feed), self.mark)
+    def mark_done(self, change: Change, table: Table) -> None:
+        """Note that `table` holds these rows. Truncating it forgets the note."""
+        if not self.count:
+            return
+        numbers = self.feed.rows.selectExpr(f"bigint({self.feed.order[1]}) AS _landing")
+        if change.mark(_mark_name(self.feed)):
+            numbers = numbers.union(change.read(_recent(self.feed)))
+        recent = numbers.where(F.col("_landing") > self.mark["landing"] - LOOK_BACK)
+        change.replace(_recent(self.feed), recent.distinct())
+        change.set_mark(_mark_name(self.feed), self.mark | {"table": table.name})
 
 
 def find_backlog(tables: Snapshot, feed: Feed, before: datetime | None = None) -> Backlog:
@@ -45,6 +61,9 @@ def find_backlog(tables: Snapshot, feed: Feed, before: datetime | None = None) -
     if before:
         due = received < timestamp(before)
         rows = rows.where(due | (received <= seen_until) if mark else due)
+    if mark and tables.has(_recent(feed)):
+        overtaken = _overtaken(tables, feed.with_rows(feed.rows.where(received <= seen_until)), mark["landing"])
+        rows = rows if overtaken.isEmpty() else rows.union(materialize(overtaken))
 
     count, earliest, latest, highest = rows.selectExpr(
         "count(*)",
@@ -60,9 +79,20 @@ def find_backlog(tables: Snapshot, feed: Feed, before: datetime | None = None) -
     if mark:
         latest = max(latest, mark["received_at"], key=datetime.fromisoformat)
         highest = max(highest, mark["landing"])
-    unread = replace(feed, rows=rows, unread=True)
+    # An emptied mark means that the table was truncated, while the feed's rejects are still there.
+    unread = replace(feed, rows=rows, unread=mark != {})
     return Backlog(unread, count, days, {"received_at": latest, "landing": highest})
 
 
+def _overtaken(tables: Snapshot, feed: Feed, highest: int) -> DataFrame:
+    landing = F.col(feed.order[1])
+    behind = feed.rows.where((landing > highest - LOOK_BACK) & (landing <= highest))
+    return behind.join(tables.read(_recent(feed)), landing == F.col("_landing"), "left_anti")
+
+
+def _recent(feed: Feed) -> Table:
+    return Table(f"{feed.name}_recent", {"_landing": "BIGINT"})
+
+
 def _mark_name(feed: Feed) -> str:
     return f"feed/{feed.name}"

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from starloom.functions.sql import CALENDAR, LOAD_TIME, money
 from starloom.model import DIM_CUSTOMER, DIM_PRODUCT, Dimension
+from starloom.quality.sql import MANGLED_ID_REPAIRS
 from starloom.reports.sql import CURRENT_ORDERS, monthly_sales
 from starloom.transforms.sql import (
     CHARGES,
@@ -147,32 +148,8 @@ STAGE_ROW_COUNTS = f"""
         FROM order_feed)
     UNPIVOT (row_count FOR stage IN (extracted, transformed, loaded))"""
 
-
-def _census(table: str, after: str, identifier: str, current: str) -> str:
-    return f"""
-        SELECT '{table}' AS table_name, (SELECT count(*) FROM {table}) AS rows_before,
-               count(*) AS rows_after, count(*) AS distinct_keys,
-               count(DISTINCT {identifier}) AS distinct_ids, {current} AS current_rows
-        FROM {after}"""
-
-
 ORDER_FACT_LOAD_WITHOUT_KEYS = f"FROM fact_order UNION ALL FROM {appended_facts()}"
 
-RESUME_INTERRUPTED_LOAD = " UNION ALL ".join(
-    [
-        *(
-            _census(table.name, history(table), table.business_key, "count(*) FILTER (is_current)")
-            for table in (DIM_CUSTOMER, DIM_PRODUCT)
-        ),
-        _census(
-            "fact_order",
-            f"(FROM fact_order UNION ALL BY NAME FROM {loaded_facts()})",
-            "order_id",
-            "NULL",
-        ),
-    ]
-)
-
 CUSTOMER_SCD2_LOAD_WITHOUT_KEYS = f"FROM {history(DIM_CUSTOMER)}"
 
 PRODUCT_SCD2_LOAD_WITHOUT_KEYS = f"FROM {history(DIM_PRODUCT)}"
@@ -319,13 +296,15 @@ TRUNCATE_AND_RELOAD_FACTS = " UNION ALL ".join(
 )
 
 INFERRED_MEMBER_LOAD = f"""
-    SELECT order_id, o.customer_id, coalesce(c.version, 1) AS customer_version, o.product_id,
-           coalesce(p.version, 1) AS product_version, date_key, quantity::BIGINT AS quantity,
+    SELECT order_id, o.customer_id, coalesce(c.version, 0) AS customer_version, o.product_id,
+           coalesce(p.version, 0) AS product_version, date_key, quantity::BIGINT AS quantity,
            total_amount, coalesce(customer_name, 'Unknown') AS customer_name,
            coalesce(product_name, 'Unknown') AS product_name
     FROM {KEYED_ORDERS} o
     LEFT JOIN dim_customer c USING (customer_key) LEFT JOIN dim_product p USING (product_key)
     WHERE well_formed AND NOT stored AND o.customer_id IS NOT NULL AND o.product_id IS NOT NULL
+      AND NOT EXISTS (FROM ({MANGLED_ID_REPAIRS})
+                      WHERE sent_id = if(key_column = 'customer_id', o.customer_id, o.product_id))
     QUALIFY {_FIRST_ARRIVAL}"""
 
 DATE_DIMENSION_LOAD = """

@@ -13,7 +13,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.model import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, STAR_SCHEMA, Dimension
+from starloom.model import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_ORDER, STAR_SCHEMA, Dimension
 from starloom.plans.dimension_load import TYPE_2, load_dimension
 from starloom.plans.fact_load import append_facts, load_orders
 from starloom.plans.progress import Backlog, find_backlog
@@ -103,16 +103,22 @@ def _load(
         if not backlog.count:
             return RowCounts()
         with warehouse.change() as change:
-            written = load_dimension(change, dimension, backlog.feed, load_time, TYPE_2)
-            backlog.mark_done(change)
+            written, _ = run_together(
+                change.spark,
+                lambda: load_dimension(change, dimension, backlog.feed, load_time, TYPE_2),
+                lambda: backlog.mark_done(change, dimension),
+            )
         return RowCounts(backlog.count, backlog.count, written.added)
 
     def catch_up_orders(backlog: Backlog) -> RowCounts:
         if not backlog.count:
             return RowCounts()
         with warehouse.change() as change:
-            load = load_orders(change, backlog.feed, load_time, charges)
-            backlog.mark_done(change)
+            load, _ = run_together(
+                change.spark,
+                lambda: load_orders(change, backlog.feed, load_time, charges),
+                lambda: backlog.mark_done(change, FACT_ORDER),
+            )
         return RowCounts(backlog.count, load.resolved_rows, load.facts.added)
 
     customers, products, order_backlog, _ = run_together(

@@ -6,6 +6,7 @@ sees one row per version, however many orders a single customer or product has.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property
@@ -19,6 +20,8 @@ from starloom.sources.tables import Inputs
 from starloom.storage.warehouse import Snapshot
 from starloom.transforms.calendar import DEFAULT_CALENDAR, Calendar
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Star:
@@ -33,11 +36,21 @@ class Star:
 
     @classmethod
     def in_warehouse(cls, warehouse: Snapshot) -> Star:
-        """The star of a warehouse, over the days that its `dim_date` spans if that is filled."""
-        if not warehouse.holds_rows(DIM_DATE):
-            return cls(warehouse)
-        first, last = warehouse.read(DIM_DATE).selectExpr("min(date)", "max(date)").first()
-        return cls(warehouse, Calendar(first, last))
+        """The star of a warehouse, over the days that its `dim_date` spans if that is filled.
+
+        Logs a warning if orders were loaded for other months, since reports by date leave them out.
+        """
+        calendar = DEFAULT_CALENDAR
+        if warehouse.holds_rows(DIM_DATE):
+            calendar = Calendar(*warehouse.read(DIM_DATE).selectExpr("min(date)", "max(date)").first())
+        if outside := [month for month in warehouse.months(FACT_ORDER) if month not in calendar.months]:
+            logger.warning(
+                "Orders of the months %s lie outside the calendar, %s to %s; extend it to report on them",
+                outside,
+                calendar.start,
+                calendar.end,
+            )
+        return cls(warehouse, calendar)
 
     @property
     def spark(self) -> SparkSession:
@@ -61,6 +74,8 @@ class Star:
 
     def dated_orders(self) -> DataFrame:
         """The orders of the calendar's days, with `date`, `year` and `month`."""
+        if isinstance(self.tables, Snapshot):
+            return self.calendar.dated(self.tables.read(FACT_ORDER, self.calendar.months))
         return self.calendar.dated(self.orders)
 
     def current_orders(self) -> DataFrame:
@@ -109,7 +124,7 @@ def roll_up(groups: DataFrame, *by: str, also: tuple[str, ...] = ()) -> DataFram
     """Combine `totals` into coarser groups. `also` adds further SQL aggregates."""
     measures = (
         "sum(total_orders) AS total_orders",
-        "CAST(sum(revenue) AS DECIMAL(25, 4)) AS revenue",
+        "CAST(sum(revenue) AS DECIMAL(34, 4)) AS revenue",
         "sum(total_quantity_sold) AS total_quantity_sold",
         "min(first_date_key) AS first_date_key",
         "max(last_date_key) AS last_date_key",

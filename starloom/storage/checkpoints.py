@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-import tempfile
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -11,13 +10,16 @@ from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
+    """The folder named by `spark.checkpoint.dir`, or else one within `spark.sql.warehouse.dir`.
+
+    On a cluster the latter is refused if it is a local path.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir', 'file:')}/_starloom_scratch"
+        if folder.startswith("file:") and not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="starloom-")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

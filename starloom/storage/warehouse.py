@@ -10,22 +10,29 @@ from __future__ import annotations
 
 import json
 import threading
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Container, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.model import Table
 from starloom.operators.constraints import ConstraintError, enforce_constraints
 from starloom.operators.dedupe import new_rows
 from starloom.operators.keys import fill_surrogate_keys
-from starloom.operators.sieve import Sifted, sift
+from starloom.session import run_together
+from starloom.storage.buckets import read_bucketed, write_bucketed
 from starloom.storage.checkpoints import measured
 from starloom.storage.files import Folder
 
 _MANIFESTS = "_manifests"
 
+# A table's entry in the manifest. Once it has a `current` folder, that holds the rows in force, and
+# only the closed versions in its other `folders` count. `top_keys` has each write's highest key.
+_NO_ROWS = {"folders": [], "current": None, "indexes": {}, "top_keys": {}, "rows": 0}
+
 
 @dataclass(frozen=True)
 class Written:
@@ -52,25 +59,44 @@ class Snapshot:
         return table.name in self._tables
 
     def holds_rows(self, table: Table) -> bool:
-        return bool(self._entry(table)["folders"])
+        entry = self._entry(table)
+        return bool(entry["folders"] or entry["current"])
 
     def mark(self, name: str, default=None):
         return self._marks.get(name, default)
 
-    def read(self, table: Table | str) -> DataFrame:
-        """The rows of `table`. One that declares its columns is empty until it is written."""
+    def read(self, table: Table | str, months: Container[int] | None = None) -> DataFrame:
+        """The rows of `table`. One that declares its columns is empty until it is written.
+
+        With `months`, as yyyyMM, the folders of other months are left out. That is no filter, since
+        attached data is not divided by month.
+        """
         table = Table(table) if isinstance(table, str) else table
         entry = self._entry(table)
         if not entry["columns"]:
             raise KeyError(f"No table {table.name} in {self.folder.path}")
-        return self._scan(entry["columns"], entry["folders"])
+        rows = self._scan(entry["columns"], _of_months(entry["folders"], months))
+        if not entry["current"]:
+            return rows
+        current = self._scan(entry["columns"], [entry["current"]])
+        return current.union(rows.where("NOT is_current")) if entry["folders"] else current
 
     def read_written(self, table: Table) -> DataFrame:
-        """The rows of `table` that were written in this warehouse, leaving out attached data."""
+        """The rows that were appended to `table` in this warehouse, leaving out attached data."""
         entry = self._entry(table)
         own = [name for name in entry["folders"] if name.startswith(f"{table.name}/")]
         return self._scan(entry["columns"], own)
 
+    def read_after(self, table: Table, key: int) -> DataFrame:
+        """The rows appended since `key` was the table's `last_key`. Earlier folders are not opened."""
+        entry = self._entry(table)
+        later = [name for name in entry["folders"] if entry["top_keys"].get(_root(name), key + 1) > key]
+        return self._scan(entry["columns"], later).where(F.col(table.surrogate_key) > key)
+
+    def months(self, table: Table) -> list[int]:
+        """The months, as yyyyMM, that `table` has folders for."""
+        return sorted(set(map(_month, self._entry(table)["folders"])) - {None})
+
     def row_count(self, table: Table) -> int:
         return self._measured_entry(table)["rows"]
 
@@ -78,21 +104,13 @@ class Snapshot:
         """The highest surrogate key that `table` has handed out, or 0."""
         return self._measured_entry(table)["last_key"]
 
-    def sift(self, table: Table, batch: DataFrame, key: Sequence[str]) -> Sifted:
-        """`table`, divided into the rows that a join with `batch` on `key` needs and the others."""
-        stored = self.read(table)
-        if not self.holds_rows(table):
-            return Sifted(stored, stored)
-        return sift(stored, batch, key, lambda: self.row_count(table))
-
     def register_views(self) -> None:
         """Make every table available to `spark.sql` under its name."""
         for name in self._tables:
             self.read(name).createOrReplaceTempView(name)
 
     def _entry(self, table: Table) -> dict:
-        empty = {"columns": dict(table.columns), "folders": [], "rows": 0, "last_key": 0}
-        return self._tables.get(table.name, empty)
+        return {"columns": dict(table.columns), "last_key": 0} | _NO_ROWS | self._tables.get(table.name, {})
 
     def _measured_entry(self, table: Table) -> dict:
         """Writes keep a table's figures up to date; attached data is measured when first needed."""
@@ -100,15 +118,15 @@ class Snapshot:
         if entry["rows"] is None:
             highest = f"coalesce(max({table.surrogate_key or 0}), 0)"
             rows, last_key = self.read(table).selectExpr("count(*)", highest).first()
-            entry.update(last_key=last_key, rows=rows)
-        return entry
+            top_keys = dict.fromkeys(entry["folders"], last_key)
+            self._tables[table.name].update(last_key=last_key, rows=rows, top_keys=top_keys)
+        return self._entry(table)
 
     def _scan(self, columns: Mapping[str, str], folders: list[str]) -> DataFrame:
         if not folders:
             nulls = [f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in columns.items()]
             return self.spark.sql(f"SELECT {', '.join(nulls)} FROM VALUES (0) WHERE false")
-        schema = ", ".join(f"`{name}` {sql_type}" for name, sql_type in columns.items())
-        return self.spark.read.schema(schema).parquet(*map(self.folder.resolve, folders))
+        return self.spark.read.schema(_ddl(columns)).parquet(*map(self.folder.resolve, folders))
 
 
 class Change(Snapshot):
@@ -127,6 +145,7 @@ class Change(Snapshot):
         yield self
 
     def set_mark(self, name: str, value) -> None:
+        """Save a note. One that is a dict with the name of a `table` is emptied with that table."""
         self._marks[name] = self.new_marks[name] = value
 
     def create(self, table: Table) -> None:
@@ -141,82 +160,187 @@ class Change(Snapshot):
         self._update(table, folders=[Folder(self.spark, path).path], rows=None)
 
     def truncate(self, table: Table) -> None:
-        """Empty `table` and keep its columns."""
-        self._update(table, folders=[], rows=0)
+        """Empty `table` and the marks on what it holds, and keep its columns."""
+        self._update(table, **_NO_ROWS)
+        for name, value in list(self._marks.items()):
+            if isinstance(value, dict) and value.get("table") == table.name:
+                self.set_mark(name, {})
 
     def replace(self, table: Table, rows: DataFrame) -> Written:
         """Make `rows` the whole of `table`, if they meet its constraints."""
-        return self._write(table, rows, kept=[], rivals=None)
+        return self._write(table, rows, _NO_ROWS, rivals=None)
 
     def append(self, table: Table, rows: DataFrame, known_new: bool = False) -> Written:
         """Add `rows` to `table`, if they meet its constraints.
 
-        A caller that has just removed the stored identities passes `known_new` to spare the table
-        a second scan.
+        A caller that has just removed the stored identities passes `known_new` to spare them a
+        second scan.
         """
-        kept = self._entry(table)["folders"]
-        compare = kept and table.identity and not known_new
-        return self._write(table, rows, kept, rivals=self.read(table) if compare else None)
+        if self._entry(table)["current"]:
+            raise ValueError(f"{table.name} keeps its current rows apart; add to it with `revise`")
+        compare = self.holds_rows(table) and table.identity and not known_new
+        rivals = self.stored_keys(table, table.identity) if compare else None
+        return self._write(table, rows, self._measured_entry(table), rivals)
 
     def append_unseen(self, table: Table, rows: DataFrame, key: Sequence[str]) -> Written:
         """Add those `rows` whose `key` is not in `table` yet, so that a replay adds nothing."""
         if self.holds_rows(table):
-            rows = new_rows(rows, self.sift(table, rows, key).candidates, key)
+            rows = new_rows(rows, self.stored_keys(table, key), key)
         return self.append(table, rows, known_new=tuple(key) == table.identity)
 
-    def rewrite(self, table: Table, rows: DataFrame) -> None:
-        """Replace `table` by its own rows, rearranged or with values other than keys corrected.
+    def stored_keys(self, table: Table, key: Sequence[str]) -> DataFrame:
+        """The `key` of every row of `table`, and its `date_key` if the table is by month.
 
-        Unchanged keys need no new check, which spares a shuffle. A lost or gained row is refused.
+        For an indexed table they come bucketed, so that a join shuffles only its other side. The
+        first call for attached data or for another key builds that index, and appends keep it up.
         """
-        folders, figures = self._stage(table, rows)
-        difference = figures["total"] - self.row_count(table)
+        columns, name = _index_columns(table, key), ",".join(key)
+        if not (table.indexed and self.holds_rows(table)):
+            return self.read(table).select(*columns)
+        indexes = self._entry(table)["indexes"]
+        if name not in indexes:
+            indexes = indexes | {name: self._index(table, self.read(table), key, [])}
+            self._update(table, indexes=indexes)
+        return self._scan_bucketed(table, indexes[name], columns, key)
+
+    def revise(
+        self, table: Table, key: str, batch: DataFrame, merge: Callable[[DataFrame], DataFrame]
+    ) -> Written:
+        """Replace the current rows whose `key` occurs in `batch` by what `merge` makes of them.
+
+        The merge runs once, and only its rows are shuffled and checked. Those that it closes are
+        appended to the history, which is never rewritten. The current rows are bucketed by `key`
+        and copied bucket by bucket. The result has the whole table, and counts the merged rows.
+        """
+        if not self.holds_rows(table):
+            return self.replace(table, merge(self.read(table)))
+        entry = self._entry(table)
+        live = "is_current" if "is_current" in table.columns else "true"
+        earlier = [entry["current"]] if entry["current"] else []
+        stored = self._scan_bucketed(table, earlier, table.columns, [key]) if earlier else self.read(table)
+        touched = stored.where(live).join(batch.select(key).distinct(), key, "left_semi")
+        merged = merge(touched.select(*table.columns))
+        folders, figures = self._stage_keyed(table, merged, closed=f"count_if(NOT {live})")
+        if not folders:
+            return Written(self.read(table), 0, 0)
+
+        revised, buckets = self._scan(table.columns, folders), self._buckets(earlier)
+        untouched = stored.where(live).join(revised.where(live), key, "left_anti")
+        if earlier:
+            in_force = untouched.unionByName(revised.where(live).repartition(buckets, key))
+        else:
+            in_force = untouched.unionByName(revised.where(live)).repartition(buckets, key)
+        _, current, history = run_together(
+            self.spark,
+            lambda: enforce_constraints(revised, table),
+            lambda: self._stage_bucketed(table, in_force, [key], buckets),
+            lambda: self._stage(table, revised.where(f"NOT {live}"))[0] if figures["closed"] else [],
+        )
+        total = self.row_count(table) + figures["added"] if table.surrogate_key else None
+        kept = entry["folders"] if "is_current" in table.columns else []
+        self._update(table, folders=kept + history, current=current, rows=total, last_key=figures["top"])
+        return Written(self.read(table), figures["total"], figures["added"])
+
+    def rewrite(self, table: Table, rows: DataFrame, months: Container[int] | None = None) -> None:
+        """Replace `read(table, months)` by those rows, with values other than keys corrected.
+
+        They are written ranged by the table's sort order. Unchanged keys need no new check and no
+        new index. A lost or gained row is refused.
+        """
+        entry, order = self._measured_entry(table), (*table.sort_by, *table.identity)
+        arranged = rows.repartitionByRange(*order) if order else rows.hint("rebalance")
+        folders, figures = self._stage(table, arranged, arranged=True)
+        difference = figures["total"] - (entry["rows"] if months is None else self.read(table, months).count())
         if difference:
             raise ConstraintError(table, {"rows lost or gained": abs(difference)})
-        self._update(table, folders=folders)
-
-    def _write(self, table: Table, rows: DataFrame, kept: list[str], rivals: DataFrame | None) -> Written:
-        columns = dict(table.columns) or self._widened(table, dict(rows.dtypes), kept)
-        if key := table.surrogate_key:
-            last_key = self.last_key(table)
-            keyed = fill_surrogate_keys(rows, key, table.identity, last_key)
-            folders, figures = self._stage(
-                table, keyed, added=f"count_if({key} > {last_key})", top=f"greatest(max({key}), {last_key})"
-            )
-        else:
-            folders, figures = self._stage(table, rows, added="count(*)")
-
-        written = self._scan(columns, folders)
+        replaced = set(_of_months(entry["folders"], months))
+        self._update(
+            table,
+            folders=[name for name in entry["folders"] if name not in replaced] + folders,
+            current=None,
+            indexes={key: names for key, names in entry["indexes"].items() if key == ",".join(table.indexed)},
+            top_keys=entry["top_keys"] | dict.fromkeys(map(_root, folders), entry["last_key"]),
+        )
+
+    def _write(self, table: Table, rows: DataFrame, kept: dict, rivals: DataFrame | None) -> Written:
+        columns = dict(table.columns) or _widened(table, dict(rows.dtypes), kept)
+        folders, figures = self._stage_keyed(table, rows)
+        written, indexes = self._scan(columns, folders), kept["indexes"]
         if folders:
-            enforce_constraints(written, table, rivals)
-        if not self.has(table) or kept + folders != self._entry(table)["folders"]:
-            total = figures["total"] + (self.row_count(table) if kept else 0)
+            if table.indexed and not kept["folders"]:
+                indexes = {",".join(table.indexed): []}
+            extend = [partial(self._index, table, written, key.split(","), names) for key, names in indexes.items()]
+            _, *extended = run_together(self.spark, lambda: enforce_constraints(written, table, rivals), *extend)
+            indexes = dict(zip(indexes, extended))
+        if folders or not self.has(table) or (self.holds_rows(table) and not kept["folders"]):
             self._update(
-                table, columns=columns, folders=kept + folders, rows=total, last_key=figures.get("top", 0)
+                table,
+                columns=columns,
+                folders=kept["folders"] + folders,
+                current=None,
+                indexes=indexes,
+                top_keys=kept["top_keys"] | dict.fromkeys(map(_root, folders), figures["top"]),
+                rows=kept["rows"] + figures["total"],
+                last_key=figures["top"],
             )
         return Written(written, figures["total"], figures["added"])
 
-    def _stage(self, table: Table, rows: DataFrame, **aggregates: str) -> tuple[list[str], dict]:
-        """Write `rows` to a new folder. Returns it, unless it is empty, and figures on the rows."""
+    def _stage_keyed(self, table: Table, rows: DataFrame, **aggregates: str) -> tuple[list[str], dict]:
+        """`_stage`, after giving keys to rows that lack one. Figures include `added` and the `top` key."""
+        key = table.surrogate_key
+        if not key:
+            return self._stage(table, rows, added="count(*)", top="coalesce(max(0), 0)", **aggregates)
+        last_key = self.last_key(table)
+        aggregates |= {"added": f"count_if({key} > {last_key})", "top": f"greatest(max({key}), {last_key})"}
+        return self._stage(table, fill_surrogate_keys(rows, key, table.identity, last_key), **aggregates)
+
+    def _stage(
+        self, table: Table, rows: DataFrame, arranged: bool = False, **aggregates: str
+    ) -> tuple[list[str], dict]:
+        """Write `rows` to a new place. Returns the folders that got any, and figures on the rows."""
         if table.columns:
             casts = [f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in table.columns.items()]
             rows = rows.selectExpr(*casts)
+        divided_by = ["month"] if table.by_month else []
+        if table.by_month:
+            rows = rows.withColumn("month", F.expr("coalesce(date_key DIV 100, 0)"))
+            rows = rows if arranged else rows.hint("rebalance", "month")
         if table.sort_by:
-            rows = rows.sortWithinPartitions(*table.sort_by)
-        name = self.folder.reserve(f"{table.name}/")
-        self.staged.append(name)
+            rows = rows.sortWithinPartitions(*divided_by, *table.sort_by)
+        name = self._reserve(f"{table.name}/")
         rows, observation = measured(rows, total="count(*)", **aggregates)
-        rows.write.parquet(self.folder.resolve(name))
+        rows.write.parquet(self.folder.resolve(name), partitionBy=divided_by)
         figures = observation.get
+        if table.by_month:
+            return [f"{name}/{part}" for part in self.folder.names(name) if part.startswith("month=")], figures
         return [name] if figures["total"] else [], figures
 
-    def _widened(self, table: Table, columns: dict[str, str], kept: list[str]) -> dict[str, str]:
-        """The columns of a table that declares none: those it has, and any that a write adds."""
-        stored = self._entry(table)["columns"] if kept else {}
-        for name in stored.keys() & columns.keys():
-            if stored[name] != columns[name]:
-                raise ValueError(f"{table.name}.{name} is {stored[name]}, not {columns[name]}")
-        return stored | columns
+    def _index(self, table: Table, rows: DataFrame, key: Sequence[str], earlier: list[str]) -> list[str]:
+        """The `earlier` folders of an index, and a new one with the keys of `rows`."""
+        buckets = self._buckets(earlier)
+        keys = rows.select(*_index_columns(table, key)).repartition(buckets, *key)
+        return [*earlier, self._stage_bucketed(table, keys, key, buckets)]
+
+    def _buckets(self, folders: list[str]) -> int:
+        """The bucket count, which such folders carry in their names; at first one per shuffle partition."""
+        return int(folders[0].split("-")[-2] if folders else self.spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def _stage_bucketed(self, table: Table, rows: DataFrame, key: Sequence[str], buckets: int) -> str:
+        name = self._reserve(f"{table.name}/buckets-{buckets}-")
+        write_bucketed(rows, self.folder.resolve(name), key, buckets)
+        return name
+
+    def _scan_bucketed(
+        self, table: Table, folders: list[str], columns: Sequence[str], key: Sequence[str]
+    ) -> DataFrame:
+        schema = _ddl({name: table.columns[name] for name in columns})
+        names = [name.removeprefix(f"{table.name}/") for name in folders]
+        return read_bucketed(self.spark, self.folder.resolve(table.name), names, schema, key, self._buckets(folders))
+
+    def _reserve(self, prefix: str) -> str:
+        name = self.folder.reserve(prefix)
+        self.staged.append(name)
+        return name
 
     def _update(self, table: Table, **fields) -> None:
         self._tables[table.name] = self.new_tables[table.name] = self._entry(table) | fields
@@ -244,7 +368,7 @@ class Warehouse(Snapshot):
         except Exception:
             self._discard(change.staged)
             raise
-        listed = {name for entry in change.new_tables.values() for name in entry["folders"]}
+        listed = {name for entry in change.new_tables.values() for name in _in_use(entry)}
         self._discard([name for name in change.staged if name not in listed])
         if change.new_tables or change.new_marks:
             self.publish(change)
@@ -263,12 +387,13 @@ class Warehouse(Snapshot):
 
     def unused_folders(self) -> list[str]:
         """Folders that no table lists any more, for the operator's retention policy to remove."""
-        return [
-            self.folder.resolve(f"{table}/{name}")
-            for table, entry in self._tables.items()
-            for name in self.folder.names(table)
-            if f"{table}/{name}" not in entry["folders"]
-        ]
+        unused = []
+        for table in self._tables:
+            entry = self._entry(Table(table))
+            monthly = {_root(name) for name in entry["folders"] if _month(name) is not None}
+            found = {f"{root}/{name}" for root in (table, *monthly) for name in self.folder.names(root)}
+            unused += [name for name in found - _in_use(entry) - set(entry["folders"]) if "/_" not in name]
+        return sorted(map(self.folder.resolve, unused))
 
     def _discard(self, staged: list[str]) -> None:
         for name in staged:
@@ -277,3 +402,39 @@ class Warehouse(Snapshot):
 
 # What a load writes to: a warehouse, or a change in progress that the load is to be part of.
 Target = Warehouse | Change
+
+
+def _root(folder: str) -> str:
+    """The folder that one write made; for a table by month, the parent of the listed ones."""
+    return folder if _month(folder) is None else folder.rpartition("/")[0]
+
+
+def _month(folder: str) -> int | None:
+    _, found, month = folder.rpartition("/month=")
+    return int(month) if found and ":/" not in folder else None
+
+
+def _of_months(folders: list[str], months: Container[int] | None) -> list[str]:
+    return [name for name in folders if months is None or _month(name) is None or _month(name) in months]
+
+
+def _in_use(entry: dict) -> set[str]:
+    indexes = (name for names in entry["indexes"].values() for name in names)
+    return {*map(_root, entry["folders"]), entry["current"], *indexes}
+
+
+def _index_columns(table: Table, key: Sequence[str]) -> list[str]:
+    return list(dict.fromkeys([*key, "date_key"] if table.by_month else key))
+
+
+def _widened(table: Table, columns: dict[str, str], kept: dict) -> dict[str, str]:
+    """The columns of a table that declares none: those it has, and any that a write adds."""
+    stored = kept["columns"] if kept["folders"] else {}
+    for name in stored.keys() & columns.keys():
+        if stored[name] != columns[name]:
+            raise ValueError(f"{table.name}.{name} is {stored[name]}, not {columns[name]}")
+    return stored | columns
+
+
+def _ddl(columns: Mapping[str, str]) -> str:
+    return ", ".join(f"`{name}` {sql_type}" for name, sql_type in columns.items())

@@ -6,6 +6,7 @@ order must load exactly once however late or often it comes, so nothing may ever
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import utc_now
@@ -29,6 +30,7 @@ RUNNING_SALES = summary_table("running_sales")
 COUNTED_ORDERS = Table(
     "counted_orders",
     {"order_id": "STRING", "date_key": "INT", "quantity": "BIGINT", "total_amount": "DOUBLE"},
+    indexed=("order_id",),
 )
 LATEST_PRODUCTS = Table(
     "latest_products",
@@ -92,9 +94,11 @@ def stream_latest_products(warehouse: Warehouse, landing: Landing) -> None:
         received, landed = feed.order[:2]
         products = loadable_entities(feed.rows, DIM_PRODUCT)
         incoming = products.selectExpr("product_id", *DIM_PRODUCT.attributes, received, landed)
-        candidates = change.read(LATEST_PRODUCTS).union(incoming)
-        latest = last_per_key(candidates, ["product_id"], ["updated_at", "feed_id"])
-        change.replace(LATEST_PRODUCTS, latest)
+
+        def merge(stored: DataFrame) -> DataFrame:
+            return last_per_key(stored.union(incoming), ["product_id"], ["updated_at", "feed_id"])
+
+        change.revise(LATEST_PRODUCTS, "product_id", incoming, merge)
 
     drain(warehouse, f"{landing.name}-{LATEST_PRODUCTS.name}", landing, load)
 
@@ -108,7 +112,7 @@ def stream_sales_totals(
         orders, key = parse_orders(feed.rows), ["order_id"]
         customers, products = change.read(DIM_CUSTOMER), change.read(DIM_PRODUCT)
         valid = resolve_keys(well_formed(orders), customers, products).where(RESOLVED)
-        seen = change.sift(COUNTED_ORDERS, orders, key).candidates
+        seen = change.stored_keys(COUNTED_ORDERS, key)
         unseen = new_rows(first_per_key(valid, key, feed.order), seen, key)
         counted = change.append(COUNTED_ORDERS, unseen)
         add_to_summary(change, RUNNING_SALES, calendar.dated(counted.rows))

@@ -22,6 +22,11 @@ class Calendar:
     end: date = date(2025, 12, 31)
     holidays: tuple[date, ...] = ()
 
+    @property
+    def months(self) -> range:
+        """A range that holds each month of the calendar as yyyyMM."""
+        return range(key_of(self.start) // 100, key_of(self.end) // 100 + 1)
+
     def between(self, start: date | str | None, end: date | str | None) -> Calendar:
         """The days within both bounds. If either bound is missing the other is ignored."""
         if not (start and end):

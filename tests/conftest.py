@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.skew import HOT_KEY_ROWS_SETTING
 from starloom.session import build_session
@@ -26,11 +26,13 @@ DATA_SETTINGS = {"sample": {}, "awkward": AS_IF_LARGE, "empty": {}}
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory) -> SparkSession:
     # A zone with daylight saving shows up any result that depends on the session's time zone.
     session = build_session(
         "local[8,2]",
         {
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.artifact.isolation.enabled": "false",
@@ -104,3 +106,13 @@ def data_dir(request, spark) -> Iterator[str]:
     """Each data folder in turn; the awkward one is also run as if it were large."""
     with configured(spark, DATA_SETTINGS[request.param]):
         yield request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def plan_of(capsys) -> Callable[..., str]:
+    def explain(rows: DataFrame, mode: str = "simple") -> str:
+        capsys.readouterr()
+        rows.explain(mode)
+        return capsys.readouterr().out
+
+    return explain

@@ -7,6 +7,7 @@ import json
 import pytest
 
 from starloom.cli import main
+from starloom.model import DIM_CUSTOMER
 from starloom.plans.jobs import traced_facts
 from starloom.plans.sql import LOAD_THEN_SALES_SUMMARY
 from starloom.reports.sql import CUSTOMER_SEGMENTS
@@ -18,9 +19,10 @@ SUMMARY = """year INT, month INT, month_name STRING, total_orders BIGINT, total_
              avg_order_value DOUBLE, total_quantity_sold BIGINT"""
 
 
-def test_load_then_export(spark, sample_dir, tmp_path, capsys):
+def test_load_then_export(spark, sample_dir, tmp_path, capsys, caplog):
     warehouse, output = ["--warehouse", str(tmp_path / "warehouse")], str(tmp_path / "summary")
     main(["full", *warehouse, "--feeds", sample_dir])
+    assert "197001" in caplog.text and "outside the calendar" in caplog.text
     main(["incremental", *warehouse, "--feeds", sample_dir])
     main(["daily", *warehouse, "--feeds", sample_dir, "--through", "2025-12-31"])
     main(["report", "sales_summary", *warehouse, "--output", output])
@@ -60,6 +62,14 @@ def test_each_kind_of_source_loads_in_the_order_it_was_written(spark, tmp_path):
     assert found == [("Anna", 3, "Ink", 9)]
 
 
+def test_customers_from_a_service_have_their_address_flattened(spark, tmp_path):
+    address = {"street": "1 Main", "city": "Oslo", "country": "NO"}
+    (tmp_path / "users").write_text(json.dumps([{"id": 1, "name": "Ann", "address": address}]))
+    main(["load", "customers", "rest", (tmp_path / "users").as_uri(), "--warehouse", str(tmp_path / "warehouse")])
+    customers = Warehouse(spark, str(tmp_path / "warehouse")).read(DIM_CUSTOMER)
+    assert tuples(customers, "customer_id", "address", "city", "country") == [("1", *address.values())]
+
+
 def test_any_job_can_be_run_by_name(spark, sample_dir, tmp_path):
     output = str(tmp_path / "segments")
     main(["job", "customer_segments", "--data", sample_dir, "--output", output])

@@ -12,8 +12,10 @@ from starloom.plans import jobs as loads
 from starloom.plans.sql import appended_facts
 from starloom.sources import deliveries, jobs
 from starloom.sources.tables import LOAD_TIME, Inputs
-from starloom.streaming.jobs import stream_csv_landing
+from starloom.streaming.landing import standard_landing
+from starloom.streaming.loads import ORDER_FILE_AUDIT, stream_order_files
 from tests import row_by_row as model
+from tests.mishaps import land
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -103,9 +105,9 @@ def test_infer_csv_types(spark, data_dir):
 
 def test_failed_deliveries(spark, data_dir):
     failed = {
-        "customer_responses": lambda row: model.api_customers(row) is None,
-        "product_files": lambda row: model.json_table(row["content"]) is None,
-        "order_files": lambda row: not model.csv_lines(row),
+        "customer_responses": lambda row: not model.api_customers(row),
+        "product_files": lambda row: not model.json_products(row),
+        "order_files": lambda row: not (model.csv_orders(row) and set(REQUIRED) <= set(standard_header(row))),
     }
     expected = [
         (channel, next(iter(row.values())))
@@ -116,13 +118,16 @@ def test_failed_deliveries(spark, data_dir):
     assert_same_rows(found, expected)
 
 
-def test_stream_csv_landing(spark, data_dir):
+def test_streamed_csv_files_are_audited(warehouse, data_dir, tmp_path):
+    landing = standard_landing("order_files", str(tmp_path))
+    for _ in land(data_dir, landing, deliveries=2):
+        stream_order_files(warehouse, landing)
     expected = []
     for file in stored_rows(data_dir, "order_files"):
         lines, staged = model.csv_lines(file), len(model.csv_orders(file))
         counts = (staged, len(lines[1:]) - staged)
         expected.append((file["file_id"], file["file_name"], bool(lines), *counts))
-    assert_same_rows(tuples(stream_csv_landing(spark, data_dir)), expected)
+    assert_same_rows(tuples(warehouse.read(ORDER_FILE_AUDIT)), expected)
 
 
 def test_customer_api_load(spark, data_dir):
@@ -204,3 +209,17 @@ def test_a_very_large_indexed_document_is_read_whole(spark, warehouse):
     files = frame(spark, FILES, [(1, LOAD_TIME, "large.json", content)])
     rows = deliveries.products_from_files(warehouse, files).rows
     assert rows.where("id = position AND price = position").count() == 100_000
+
+
+def test_a_body_is_valid_json_as_a_whole_or_gives_nothing(spark, warehouse):
+    # All but the last are corrupted on purpose.
+    tails = [',"next":2', ',"closed":true} <html>', "]", "}", ",[]"]
+    bodies = ['[{"id":1}]' + tail for tail in tails] + ['[{"id":2,"address":{"city":"Oslo","x":1,"x":2}}]']
+    responses = frame(
+        spark,
+        "response_id BIGINT, received_at TIMESTAMP_NTZ, endpoint STRING, params STRING, http_status INT, body STRING",
+        [(number, LOAD_TIME, "/users", "", 200, body) for number, body in enumerate(bodies)],
+    )
+    assert tuples(deliveries.customers_from_responses(warehouse, responses).rows, "id", "city") == [("2", "Oslo")]
+    files = frame(spark, FILES, [(number, LOAD_TIME, "a.json", body.encode()) for number, body in enumerate(bodies)])
+    assert tuples(deliveries.products_from_files(warehouse, files).rows, "id") == [("2",)]

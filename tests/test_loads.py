@@ -11,17 +11,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader
 
 from starloom.model import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_ORDER, FACT_SALES, STAR_SCHEMA
-from starloom.plans import maintenance, monthly_summary, order_staging
+from starloom.plans import fact_load, maintenance, monthly_summary, order_staging
 from starloom.plans.daily_load import last_completed_day, run_daily_loads
 from starloom.plans.dimension_load import TYPE_1, TYPE_2, load_dimension
-from starloom.plans.drills import LoadStopped, StoppingWarehouse
 from starloom.plans.fact_load import load_orders, load_sales
 from starloom.plans.jobs import STORED_TABLES, TRACED_COLUMNS, traced_facts
 from starloom.plans.warehouse_load import RowCounts, run_full_load, run_incremental_load
+from starloom.reports.sales import sales_summary
+from starloom.reports.star import Star
 from starloom.sources.deliveries import orders_from_files
 from starloom.sources.tables import ARRIVAL, LOAD_TIME, Feed, Feeds, Inputs
 from starloom.storage.warehouse import Warehouse
 from tests import row_by_row as model
+from tests.mishaps import LoadStopped, StoppingWarehouse
 from tests.support import assert_same_rows, frame, last_key, stored_rows, tuples, without_new_keys
 
 ENTITIES = "feed_id BIGINT, received_at TIMESTAMP_NTZ, id STRING, name STRING"
@@ -298,3 +300,87 @@ def test_collapsing_versions_loses_no_fact_and_no_owner(spark, awkward_dir):
     maintenance.collapse_versions(warehouse, DIM_CUSTOMER)
     assert warehouse.read(DIM_CUSTOMER).count() < versions
     assert owned_facts() == before
+
+
+@pytest.mark.parametrize(("mode", "merged_rows"), [(TYPE_1, 1), (TYPE_2, 2)])
+def test_a_one_row_batch_merges_one_id_and_rewrites_no_closed_version(spark, sample_dir, mode, merged_rows):
+    warehouse = Inputs(spark, sample_dir).working_copy(DIM_CUSTOMER)
+    ids = warehouse.read(DIM_CUSTOMER).where("is_current").count()
+    for name in ("Ann", "Bo"):
+        before = set(warehouse.read(DIM_CUSTOMER).inputFiles())
+        feed = Feed("one", frame(spark, ENTITIES, [(1, noon(1), "1", name)]))
+        assert load_dimension(warehouse, DIM_CUSTOMER, feed, LOAD_TIME, mode).count == merged_rows
+        written = spark.read.parquet(*set(warehouse.read(DIM_CUSTOMER).inputFiles()) - before)
+        assert written.count() == ids + merged_rows - 1
+        assert warehouse.row_count(DIM_CUSTOMER) == warehouse.read(DIM_CUSTOMER).count()
+
+
+def later_orders(spark, *days: str) -> Feed:
+    rows = [(100 + n, noon(9), day, "c", "p", "1", "5", day) for n, day in enumerate(days)]
+    return Feed("later", frame(spark, ORDERS, rows))
+
+
+def test_sales_are_derived_only_from_orders_added_since_the_last_run(spark, warehouse, monkeypatch):
+    run_full_load(warehouse, make_feeds(spark), LOAD_TIME)
+    assert load_sales(warehouse, LOAD_TIME).added == 3
+    added = load_orders(warehouse, later_orders(spark, "2025-01-09"), LOAD_TIME).facts.rows
+    opened, derive = [], fact_load.derive_sales
+    monkeypatch.setattr(
+        fact_load, "derive_sales", lambda facts, products: opened.append(facts.inputFiles()) or derive(facts, products)
+    )
+    assert [load_sales(warehouse, LOAD_TIME).added for _ in range(2)] == [1, 0]
+    assert opened == [added.inputFiles(), []]
+    maintenance.truncate(warehouse, FACT_SALES)
+    assert load_sales(warehouse, LOAD_TIME).added == 4
+
+
+def test_a_changed_status_rewrites_only_its_month(spark, warehouse):
+    run_full_load(warehouse, make_feeds(spark), LOAD_TIME)
+    load_orders(warehouse, later_orders(spark, "2025-02-01", "2025-03-01"), LOAD_TIME)
+    before = set(warehouse.read(FACT_ORDER).inputFiles())
+    resend = frame(spark, "id STRING, status STRING", [("2025-02-01", "Returned")])
+    maintenance.merge_order_statuses(warehouse, Feed("statuses", resend, order=()))
+    changed = before ^ set(warehouse.read(FACT_ORDER).inputFiles())
+    assert {path.split("/")[-2] for path in changed} == {"month=202502"}
+    assert warehouse.read(FACT_ORDER).count() == 5
+
+
+def test_a_full_load_refills_a_truncated_table(spark, warehouse):
+    run_full_load(warehouse, make_feeds(spark), LOAD_TIME)
+    before = contents(warehouse)
+    maintenance.truncate(warehouse, FACT_ORDER)
+    assert run_full_load(warehouse, make_feeds(spark), LOAD_TIME)["orders"].loaded == 3
+    assert contents(warehouse) == before
+
+
+def test_a_row_that_lands_out_of_number_order_is_loaded_once(spark, warehouse):
+    feeds = [make_feeds(spark, rows) for rows in (CUSTOMERS[:3] + CUSTOMERS[4:], CUSTOMERS, CUSTOMERS)]
+    counts = [run_incremental_load(warehouse, each, LOAD_TIME)["customers"] for each in feeds]
+    assert counts[1:] == [RowCounts(1, 1, 1), RowCounts()]
+
+
+def test_the_saved_summary_follows_a_dimension_load(spark, warehouse):
+    run_full_load(warehouse, make_feeds(spark), LOAD_TIME)
+    monthly_summary.save_summary(warehouse)
+    renamed = Feed("renames", frame(spark, ENTITIES, [(9, noon(9), "c", "Anna")]))
+    load_dimension(warehouse, DIM_CUSTOMER, renamed, LOAD_TIME, TYPE_2)
+    monthly_summary.load_orders_and_refresh(warehouse, later_orders(spark, "2025-01-09"), LOAD_TIME)
+    saved = tuples(monthly_summary.read_summary(warehouse), "month", "total_orders")
+    assert saved == tuples(sales_summary(Star(warehouse)), "month", "total_orders") == [(1, 2)]
+
+
+@pytest.mark.parametrize("mode", [TYPE_1, TYPE_2])
+def test_an_early_order_stays_in_the_reports_when_its_customer_arrives(spark, warehouse, mode):
+    feeds = make_feeds(spark)
+    load_dimension(warehouse, DIM_CUSTOMER, feeds.customers, LOAD_TIME, mode)
+    load_dimension(warehouse, DIM_PRODUCT, feeds.products, LOAD_TIME, mode)
+    rows = [(n, noon(5), str(n), sent, "p", "1", "5", "2025-01-05") for n, sent in enumerate(["new", " c"])]
+    early = Feed("early", frame(spark, ORDERS, rows))
+    order_staging.infer_members(warehouse, early, LOAD_TIME)
+    load_orders(warehouse, early, LOAD_TIME)
+    assert tuples(warehouse.read(early.rejects), "customer_id", "reason") == [(" c", "unknown_customer")]
+
+    arrival = Feed("signups", frame(spark, ENTITIES, [(9, noon(9), "new", "Eve")]))
+    load_dimension(warehouse, DIM_CUSTOMER, arrival, LOAD_TIME, mode)
+    assert tuples(traced_facts(warehouse), "customer_name", "customer_version") == [("Eve", 1)]
+    assert tuples(sales_summary(Star(warehouse)), "total_orders") == [(1,)]

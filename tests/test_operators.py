@@ -19,8 +19,8 @@ from starloom.operators.components import connected_components
 from starloom.operators.cooccurrence import shared_pairs
 from starloom.operators.keys import fill_surrogate_keys, number_in_order
 from starloom.operators.ordered import OrderedRows, following, previous, running_sum
-from starloom.operators.sieve import sift
-from starloom.operators.similarity import similar_pairs
+from starloom.operators.similarity import candidate_pairs, similar_pairs
+from starloom.operators.skew import split_hot_keys
 from tests import row_by_row as model
 from tests.conftest import AS_IF_LARGE, configured
 from tests.support import assert_same_rows, frame, tuples
@@ -114,12 +114,9 @@ def test_numbering_in_order_has_no_gaps(spark, as_if_large):
     assert tuples(numbered.select(F.expr("key - id")).distinct()) == [(2**40 + 1,)]
 
 
-def test_sifting_keeps_every_match_and_little_else(spark):
-    batch = spark.range(0, 2_000_000, 50).selectExpr("int(id) AS id")
-    maybe, certainly_not = sift(spark.range(1_000_000), batch, ["id"])
-    assert maybe.where("id % 50 = 0").count() == 20_000
-    assert maybe.count() < 20_000 + 0.02 * 1_000_000
-    assert maybe.count() + certainly_not.count() == 1_000_000
+def test_every_hot_key_is_split_off_however_many_there_are(spark, as_if_large):
+    rows = spark.range(2_500 * 13 + 12).selectExpr("id DIV 13 AS key")
+    assert [part.count() for part in split_hot_keys(rows, ["key"])] == [12, 2_500 * 13]
 
 
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
@@ -168,6 +165,14 @@ def test_similar_pairs_miss_nothing(spark, crowded_above):
     assert tuples(pairs.selectExpr("a.id AS first", "b.id AS second", "distance")) == expected
 
 
+@pytest.mark.parametrize("count", [1_000, 4_000])
+def test_a_long_common_beginning_does_not_pair_up_a_block(spark, count):
+    texts = spark.range(count).selectExpr(
+        "id AS number", "0 AS block", "'international trading ' || left(md5(string(id)), 12) AS text"
+    )
+    assert candidate_pairs(texts, crowded_above=32).count() < 20 * count
+
+
 def test_shared_pairs_count_buyers_with_large_baskets_exactly(spark):
     generator = random.Random(2)
     sizes = [(0, 1, 400), (0, 2, 350), (1, 1, 330), (2, 3, 300), (2, 4, 5)]
@@ -194,3 +199,11 @@ def test_one_huge_basket_is_never_paired_up(spark):
     guest = spark.range(200_000).selectExpr("0 AS buyer", "1 AS day", "int(id) AS item")
     other = frame(spark, "buyer INT, day INT, item INT", [(1, 9, 5), (1, 9, 6)])
     assert tuples(shared_pairs(guest.union(other))) == [(5, 6, 2, 2, 2)]
+
+
+def test_two_large_accounts_are_paired_only_on_what_their_baskets_share(spark):
+    # The baskets are the rows and the columns of a grid, so two of them share one item, but for one extra.
+    by_row = spark.range(250_000).selectExpr("0 AS buyer", "id DIV 500 AS day", "id AS item")
+    by_column = spark.range(250_000).selectExpr("1 AS buyer", "id % 500 AS day", "id AS item")
+    extra = frame(spark, "buyer INT, day LONG, item LONG", [(1, 0, 1)])
+    assert tuples(shared_pairs(by_row.union(by_column).union(extra))) == [(0, 1, 2, 2, 2)]

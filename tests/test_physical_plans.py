@@ -8,9 +8,10 @@ import pytest
 
 from starloom.cli import find_jobs
 from starloom.operators.dedupe import first_per_key
-from starloom.operators.sieve import sift
 from starloom.operators.skew import lookup_side
-from starloom.sources.tables import Inputs
+from starloom.plans.fact_load import load_orders, screen_orders
+from starloom.plans.jobs import STORED_TABLES
+from starloom.sources.tables import LOAD_TIME, Inputs
 from starloom.transforms.orders import parse_orders, well_formed
 from tests.conftest import configured
 
@@ -19,16 +20,6 @@ REPORTS_AND_TRANSFORMS = {
 }
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(rows, mode: str = "simple") -> str:
-        capsys.readouterr()
-        rows.explain(mode)
-        return capsys.readouterr().out
-
-    return explain
-
-
 @pytest.mark.parametrize("name", REPORTS_AND_TRANSFORMS)
 def test_no_python_and_no_join_without_keys(spark, data_root, plan_of, name):
     plan = plan_of(REPORTS_AND_TRANSFORMS[name](spark, str(data_root / "sf0.001")))
@@ -52,13 +43,16 @@ def test_first_per_key_thins_out_a_hot_key_before_the_shuffle(spark, plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(first_per_key(rows, ["key"], ["id"])))
 
 
-def test_only_a_batch_of_bounded_size_is_broadcast_as_a_filter(spark, as_if_large, plan_of):
-    def plan(stored_rows: int, batch_rows: int) -> str:
-        return plan_of(sift(spark.range(stored_rows), spark.range(batch_rows), ["id"]).candidates)
-
-    assert "BroadcastHashJoin" in plan(10_000, 20) and "SortMergeJoin" not in plan(10_000, 20)
-    assert "Join" not in plan(10_000, 5_000)
-    assert "Join" not in plan(2 * 10**9, 10**8)
+def test_stored_order_ids_are_not_shuffled_for_a_batch_of_any_size(spark, sample_dir, as_if_large, plan_of):
+    inputs = Inputs(spark, sample_dir)
+    warehouse, feed = inputs.working_copy(*STORED_TABLES), inputs.feed("order_feed")
+    load_orders(warehouse, feed, LOAD_TIME)
+    with warehouse.change() as change:
+        plan = plan_of(screen_orders(change, feed.rows)).splitlines()
+        assert not change.staged
+    scan = next(number for number, line in enumerate(plan) if "Bucketed: true" in line)
+    sort = max(number for number in range(scan) if "Sort [order_id" in plan[number])
+    assert "Exchange" not in "".join(plan[sort:scan]) and "".join(plan).count("FileScan") == 4
 
 
 def test_a_join_to_an_aggregate_splits_a_hot_key(spark, as_if_large, plan_of):

@@ -10,15 +10,19 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starloom.functions.sql import CALENDAR
 from starloom.model import DIM_CUSTOMER, FACT_ORDER
-from starloom.plans.drills import StoppingWarehouse
 from starloom.plans.jobs import STORED_TABLES, TRACED_COLUMNS, traced_facts
 from starloom.plans.monthly_summary import read_summary
+from starloom.plans.sql import TRACED, appended_facts, history, loaded_facts
 from starloom.reports.sales import present_months
+from starloom.reports.sql import monthly_sales
 from starloom.sources.tables import Inputs
 from starloom.storage.warehouse import Warehouse
-from starloom.streaming import loads, sql
-from starloom.streaming.landing import drain, replay, standard_landing
+from starloom.streaming import loads
+from starloom.streaming.landing import drain, standard_landing
+from starloom.transforms.sql import CLEAN_PRODUCTS
+from tests.mishaps import StoppingWarehouse, land
 from tests.support import assert_matches_sql, last_key, without_new_keys
 
 
@@ -37,17 +41,17 @@ def test_each_start_reads_only_new_files_in_arrival_order(spark, sample_dir, war
         batches.append(feed.rows.selectExpr("count(*)", "min(received_at)", "max(received_at)").first())
 
     feed = Inputs(spark, sample_dir).read("order_feed")
-    for _ in replay(feed, landing, deliveries=4):
+    for _ in land(sample_dir, landing, deliveries=4):
         drain(warehouse, "notes", landing, note)
     drain(warehouse, "notes", landing, note)
     assert len(batches) == 4 and sum(batch[0] for batch in batches) == feed.count()
-    assert all(earlier[2] < later[1] for earlier, later in zip(batches, batches[1:]))
+    assert all(earlier[2] <= later[1] for earlier, later in zip(batches, batches[1:]))
 
 
 def run_with_replays(warehouse: Warehouse, data_dir: str, feed: str, root: Path, stream) -> Warehouse:
     spark, path = warehouse.spark, warehouse.folder.path
     landing = standard_landing(feed, str(root))
-    for _ in replay(Inputs(spark, data_dir).read(feed), landing, deliveries=2):
+    for _ in land(data_dir, landing, deliveries=2):
         with pytest.raises(StreamingQueryException):
             stream(CrashAfterPublishing(spark, path), landing)
         stream(Warehouse(spark, path), landing)
@@ -62,16 +66,18 @@ def test_a_replayed_batch_doubles_no_version(spark, awkward_dir, tmp_path):
         tmp_path,
         lambda opened, landing: loads.stream_history(opened, DIM_CUSTOMER, landing),
     )
-    history = warehouse.read(DIM_CUSTOMER).drop("created_at", "updated_at")
-    keyless = without_new_keys(history, last_key(awkward_dir, "dim_customer"))
-    assert_matches_sql(keyless, sql.STREAM_CUSTOMER_SCD2_WITHOUT_KEYS, awkward_dir)
+    versions = warehouse.read(DIM_CUSTOMER).drop("created_at", "updated_at")
+    keyless = without_new_keys(versions, last_key(awkward_dir, "dim_customer"))
+    in_one_batch = history(DIM_CUSTOMER, effective="received_at")
+    assert_matches_sql(keyless, f"SELECT * EXCLUDE (created_at, updated_at) FROM {in_one_batch}", awkward_dir)
 
 
 def test_a_replayed_batch_is_not_counted_twice(spark, awkward_dir, tmp_path):
     start = Inputs(spark, awkward_dir).working_copy(*STORED_TABLES)
     warehouse = run_with_replays(start, awkward_dir, "order_feed", tmp_path, loads.stream_sales_totals)
     summary = present_months(read_summary(warehouse, loads.RUNNING_SALES))
-    assert_matches_sql(summary, sql.STREAM_SALES_SUMMARY, awkward_dir)
+    each_once = f"{appended_facts(unseen='true')} JOIN {CALENDAR} USING (date_key)"
+    assert_matches_sql(summary, monthly_sales(each_once), awkward_dir)
 
 
 def test_a_batch_that_crashed_before_publishing_is_loaded_on_restart(spark, awkward_dir, tmp_path):
@@ -85,7 +91,7 @@ def test_a_batch_that_crashed_before_publishing_is_loaded_on_restart(spark, awkw
         loads.stream_warehouse(StoppingWarehouse(spark, path, FACT_ORDER), *landings)
     loads.stream_warehouse(Warehouse(spark, path), *landings)
     facts = traced_facts(Warehouse(spark, path)).select(*TRACED_COLUMNS)
-    assert_matches_sql(facts, sql.STREAM_WAREHOUSE_LOAD, awkward_dir)
+    assert_matches_sql(facts, f"SELECT {TRACED} FROM {loaded_facts()}", awkward_dir)
 
 
 def test_an_older_row_read_later_does_not_overwrite(awkward_dir, warehouse, tmp_path):
@@ -97,4 +103,8 @@ def test_an_older_row_read_later_does_not_overwrite(awkward_dir, warehouse, tmp_
     loads.stream_latest_products(warehouse, landing)
     assert warehouse.revision == 4
     latest = warehouse.read(loads.LATEST_PRODUCTS).drop("feed_id")
-    assert_matches_sql(latest, sql.STREAM_PRODUCT_SCD1, awkward_dir)
+    last_to_arrive = f"""
+        SELECT * EXCLUDE (feed_id, received_at), received_at AS updated_at
+        FROM {CLEAN_PRODUCTS} WHERE product_id IS NOT NULL AND product_name IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY received_at DESC, feed_id DESC) = 1"""
+    assert_matches_sql(latest, last_to_arrive, awkward_dir)

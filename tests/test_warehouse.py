@@ -8,12 +8,15 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.model import DIM_CUSTOMER, FACT_ORDER, STAR_SCHEMA, Table
 from starloom.operators.constraints import ConstraintError
 from starloom.plans.fact_load import append_facts
+from starloom.plans.jobs import compact_fact_table
 from starloom.plans.maintenance import compact, truncate
 from starloom.plans.warehouse_load import create_star_schema
+from starloom.reports.star import Star
 from starloom.sources.tables import Inputs
 from starloom.storage.checkpoints import shared_folder
 from starloom.storage.files import Folder
@@ -139,6 +142,26 @@ def test_compaction_keeps_every_row_and_key(warehouse):
     assert len(warehouse.unused_folders()) == 3
 
 
+def test_compaction_gives_each_file_its_own_range_of_days(spark, sample_dir, as_if_large):
+    files = compact_fact_table(spark, sample_dir).groupBy("_metadata.file_path")
+    days = tuples(files.agg(F.min("date_key").alias("first"), F.max("date_key").alias("last")), "first", "last")
+    assert len(days) > 60 and all(earlier[1] <= later[0] for earlier, later in zip(days, days[1:]))
+
+
+def test_a_report_on_a_period_opens_only_the_files_of_its_months(warehouse):
+    append(warehouse, [order(str(day), day=day) for day in (20231231, 20240101, 20240229, 20240301)])
+    files = Star(warehouse).between("2024-01-15", "2024-02-01").dated_orders().inputFiles()
+    assert sorted(path.split("/")[-2] for path in files) == ["month=202401", "month=202402"]
+
+
+def test_stored_rows_can_be_recognised_by_a_key_of_ones_choice(warehouse):
+    append(warehouse, [order("a")])
+    assert append(warehouse, [order("b"), order("c", day=20240102)], only_new="date_key").added == 1
+    assert append(warehouse, [order("d", day=20240102)], only_new="date_key").added == 0
+    with pytest.raises(ConstraintError, match="already stored order_id"):
+        append(warehouse, [order("c", day=20240103)], only_new="date_key")
+
+
 def test_the_row_count_follows_every_kind_of_change(spark, sample_dir):
     warehouse = Inputs(spark, sample_dir).working_copy(FACT_ORDER)
     steps = [
