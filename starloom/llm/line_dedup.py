@@ -49,7 +49,8 @@ def dedup_lines(docs: DataFrame, min_lines: int = 2, min_chars: int = 100) -> Da
     """Every row of `docs`, its `text` without the later copies, and the number of `lines_removed`."""
     runs = find_repeated_runs(docs, min_lines, min_chars)
     same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("own_digest") == F.col("digest"))
-    joined = wrap(docs, own_digest=F.xxhash64("text")).join(runs, same, "left")
+    # The runs grow with the corpus, so they are never broadcast. Hashing them spares sorting the texts.
+    joined = wrap(docs, own_digest=F.xxhash64("text")).join(runs.hint("shuffle_hash"), same, "left")
     removed = F.aggregate("runs", F.lit(0), lambda total, run: total + run["end"] - run["start"])
     return unwrap(
         joined,
