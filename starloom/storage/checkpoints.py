@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 from uuid import uuid4
 
@@ -10,16 +11,16 @@ from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`, or else one within `spark.sql.warehouse.dir`.
+    """The folder named by `spark.checkpoint.dir`. Only a local session may go without one.
 
-    On a cluster the latter is refused if it is a local path.
+    It then uses `STARLOOM_SCRATCH_DIR` from the environment, or a folder in `spark.sql.warehouse.dir`.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        folder = f"{spark.conf.get('spark.sql.warehouse.dir', 'file:')}/_starloom_scratch"
-        if folder.startswith("file:") and not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
+        folder = os.environ.get("STARLOOM_SCRATCH_DIR") or f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
