@@ -46,6 +46,8 @@ PARTS = (
         IDENTIFIER,
         r"(?<![A-Za-z])(?i:user(?:_?name)?|login|uid|(?:client|account|key)_?id)" + _IS + _VALUE,
     ),
+    Part("email", IDENTIFIER, r"(?<![\w.+:/-])[\w.+-]+@[\w.-]+\.[A-Za-z]{2,}"),
+    Part("address", ENDPOINT, r"(?<![\w.@/])\d{1,3}(?:\.\d{1,3}){3}(?::\d+)?\b"),
     Part("url", ENDPOINT, r"\b[a-z][a-z0-9+]{1,15}://(?:[^\s/@]+@)?[\w.-]*\w(?::\d+)?"),
     Part("host", ENDPOINT, r"(?<![A-Za-z])(?i:host(?:name)?|server|endpoint)" + _IS + _VALUE),
 )

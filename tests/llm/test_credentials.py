@@ -59,6 +59,12 @@ def test_weak_parts_are_reported_only_beside_a_complement(spark):
         f"{ACCESS}\n{OPAQUE}": [("access", ACCESS), ("opaque", OPAQUE)],
         "host: db.test\npassword: hunter22": [("host", "host: db.test"), ("assign", "password: hunter22")],
         "see pg://ann:pw@db.test:5/x": [("url", "pg://ann:pw@db.test:5"), ("userinfo", "ann:pw")],
+        "ann@mail.test on 192.0.2.1": [],
+        "ann@mail.test pw=x key=abc 192.0.2.1:22.": [
+            ("email", "ann@mail.test"),
+            ("phrase", "key=abc"),
+            ("address", "192.0.2.1:22"),
+        ],
         "user=ann\r\n\r\npwd=hunter": [],
         "[one]\nuser=ann\n[two]\npwd=hunter": [],
         f"user=ann\n\n{ACCESS}": [("access", ACCESS)],
