@@ -1,9 +1,12 @@
-"""Corpus-wide counts and lookups of hashed n-grams, at about nine shuffled bytes for each.
+"""Corpus-wide counts and lookups of hashed n-grams, in arrays rather than row by row.
 
-A row per n-gram would shuffle many times the corpus. Instead a block of a few megabytes of text
+A row per n-gram would shuffle several times the corpus. Instead a block of a few megabytes of text
 sends each shard of the hash space one row with its distinct keys, and the shard replies with one
 value per key, in the same order. A key that is in a third of all documents is sent once per block,
 and there are as many shards as blocks, so neither side grows with the corpus or with its skew.
+
+A key costs about nine shuffled bytes while rows hold many. Rows get shorter as the shards multiply,
+and from terabytes on the cost is that of one row for each distinct key of a block.
 """
 
 from __future__ import annotations
