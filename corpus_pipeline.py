@@ -46,13 +46,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its `token_ids`, their number, and whether they decode to it."""
-    tokenizer = Tokenizer(spark)
-    return (
-        docs.withColumn("token_ids", tokenizer.encode("text"))
-        .withColumn("n_tokens", F.array_size("token_ids"))
-        .withColumn("round_trip", tokenizer.decode("token_ids").eqNullSafe(F.col("text")))
-        .drop("text")
-    )
+    encoded = wrap(docs, encoded=Tokenizer(spark).encode_checked("text"))
+    results = {name: F.col("encoded")[name] for name in encoded.select("encoded.*").columns}
+    return unwrap(encoded, **results).drop("text")
 
 
 STAGES = [

@@ -36,14 +36,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
-    tokenizer = Tokenizer(spark)
-    encoded = _texts(spark, data_dir).withColumn("token_ids", tokenizer.encode("text"))
-    return encoded.select(
-        "doc_id",
-        "token_ids",
-        F.array_size("token_ids").alias("n_tokens"),
-        tokenizer.decode("token_ids").eqNullSafe(F.col("text")).alias("round_trip"),
-    )
+    encoded = Tokenizer(spark).encode_checked("text").alias("encoded")
+    return _texts(spark, data_dir).select("doc_id", encoded).select("doc_id", "encoded.*")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ import re
 import struct
 from array import array
 from collections import defaultdict
+from collections.abc import Iterator
 from itertools import pairwise
 from pathlib import Path
 
@@ -36,7 +37,8 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 _UNIGRAM, _BPE = 1, 2
 
-_CACHED = 400_000
+_SLICE_BYTES = 1 << 21
+_CACHED = 300_000
 _CACHED_WORD_LENGTH = 40
 
 
@@ -58,11 +60,29 @@ class Tokenizer:
 
         @F.arrow_udf("array<int>")
         def encode(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([shared.value.encode(part) for part in text_slices(texts, 1 << 23)])
+            return pa.concat_arrays([shared.value.encode(part) for part in text_slices(texts, _SLICE_BYTES)])
 
         # Otherwise the optimizer copies the call into every expression that uses the ids.
         return encode.asNondeterministic()(text)
 
+    def encode_checked(self, text: Column | str) -> Column:
+        """A struct of `token_ids`, `n_tokens`, and `round_trip`: whether the ids decode to `text`.
+
+        This takes one Python worker per task, where `encode` followed by `decode` would take two.
+        """
+        shared = self._shared
+
+        def checked(texts: pa.Array) -> pa.Array:
+            ids = shared.value.encode(texts)
+            same = pc.equal(shared.value.decode(ids), texts).fill_null(True)
+            return pa.StructArray.from_arrays([ids, ids.value_lengths(), same], ["token_ids", "n_tokens", "round_trip"])
+
+        @F.arrow_udf("token_ids array<int>, n_tokens int, round_trip boolean")
+        def encode(texts: pa.Array) -> pa.Array:
+            return pa.concat_arrays(list(map(checked, text_slices(texts, _SLICE_BYTES))))
+
+        return encode.asNondeterministic()(text)
+
     def decode(self, ids: Column | str) -> Column:
         """The text of `ids`. Control and null ids give nothing; broken UTF-8 gives U+FFFD."""
         shared = self._shared
@@ -144,7 +164,12 @@ class _Vocabulary:
         cuts = np.flatnonzero(begins).astype(np.int32)
         words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         words = words.dictionary_encode()
-        packed = [self._words.get(word) or self._viterbi(word) for word in words.dictionary.to_pylist()]
+        distinct = words.dictionary.to_pylist()
+        packed = list(map(self._words.get, distinct))
+        fresh = dict(self._viterbi(sorted(word for word, ids in zip(distinct, packed) if ids is None)))
+        packed = [ids or fresh[word] for word, ids in zip(distinct, packed)]
+        if len(self._words) < _CACHED:
+            self._words.update(item for item in fresh.items() if len(item[0]) <= _CACHED_WORD_LENGTH)
         by_word = nested(np.frombuffer(b"".join(packed), np.int32), bounds_of(list(map(len, packed))) // 4)
         ids, word_bounds = flat(by_word.take(words.indices))
         text_bounds = word_bounds[np.searchsorted(cuts, bounds)][bounds_of(filled)]
@@ -157,35 +182,47 @@ class _Vocabulary:
         texts = [text.removeprefix(self.prefix).decode(errors="replace") for text in joined.to_pylist()]
         return pa.array(texts, pa.string(), mask=np.asarray(lists.is_null()))
 
-    def _viterbi(self, word: str) -> bytes:
-        """The ids of the best split of `word`, packed. A character without a piece becomes its bytes."""
+    def _viterbi(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each of the sorted `words` with the packed ids of its best split.
+
+        A position's entry depends only on the characters up to it, so each word takes over the
+        lattice of the word before it as far as the two agree.
+        """
         step, pieces, output = self.automaton.step, self.automaton.piece, self.automaton.output
         scores, merges, stay_apart = self.scores, self.merges, self._stay_apart
-        state, best, last = 0, [0.0], [""]
-        for char in word:
-            state = step(state, char)
-            score, choice = -math.inf, ""
-            match = state if pieces[state] else output[state]
-            while match:
-                piece = pieces[match]
-                relaxed = best[-len(piece)] + scores[piece]
-                if relaxed > score and (not merges or stay_apart[last[-len(piece)], piece]):
-                    score, choice = relaxed, piece
-                # The merges allow only one split, so the first piece that they accept is the best.
-                match = 0 if merges and choice else output[match]
-            best.append(score if choice else best[-1])
-            last.append(choice)
+        lattice, previous = [(0, 0.0, "")], ""
+        for word in words:
+            shared = 0
+            for char, earlier in zip(word, previous):
+                if char != earlier:
+                    break
+                shared += 1
+            del lattice[shared + 1 :]
+            state, previous = lattice[-1][0], word
+            for char in word[shared:]:
+                state, best, last = step(state, char), -math.inf, ""
+                match = state if pieces[state] else output[state]
+                while match:
+                    piece = pieces[match]
+                    _, score, before = lattice[-len(piece)]
+                    if score + scores[piece] > best and (not merges or stay_apart[before, piece]):
+                        best, last = score + scores[piece], piece
+                    # The merges allow only one split, so the first piece that they accept is the best.
+                    match = 0 if merges and last else output[match]
+                lattice.append((state, best if last else lattice[-1][1], last))
+            yield word, self._trace_back(word, lattice)
+
+    def _trace_back(self, word: str, lattice: list[tuple[int, float, str]]) -> bytes:
+        """A character on which no piece ends becomes its bytes."""
         ids, end = array("i"), len(word)
         while end:
-            if last[end]:
-                ids.append(self.ids[last[end]])
+            if piece := lattice[end][2]:
+                ids.append(self.ids[piece])
             else:
                 ids.extend(self.byte_ids[byte] for byte in reversed(word[end - 1].encode()))
-            end -= len(last[end]) or 1
-        packed = ids[::-1].tobytes()
-        if len(self._words) < _CACHED and len(word) <= _CACHED_WORD_LENGTH:
-            self._words[word] = packed
-        return packed
+            end -= len(piece) or 1
+        ids.reverse()
+        return ids.tobytes()
 
 
 class _StayApart(dict):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from functools import cache
 from pathlib import Path
 
 import pytest
@@ -33,7 +34,7 @@ def test_a_bpe_model_gives_the_ids_of_the_library(spark, tokenizer, model, data_
     generator = random.Random(1)
     texts = [row["text"] for row in stored_rows(data_root / "sf0.001", "documents")]
     texts += ["".join(generator.choices("aaeb  \n.=-é語😀", k=length)) for length in range(300)]
-    texts += [Path(__file__).read_text(), " " * 53, "<s></s><unk><0x41>", "=" * 500]
+    texts += [Path(random.__file__).read_text(), " " * 53, "<s></s><unk><0x41>", "=" * 500]
     assert encoded(spark, tokenizer, texts) == SentencePieceProcessor(model_proto=model).encode(texts)
 
 
@@ -46,8 +47,15 @@ def test_a_unigram_model_gives_the_best_scoring_split(spark, model, tmp_path):
     found = encoded(spark, Tokenizer(spark, str(tmp_path / "unigram.model")), texts)
     assert found != SentencePieceProcessor(model_proto=model).encode(texts)
     assert library.decode(found) == texts
-    for ids, best in zip(found, library.encode(texts)):
-        assert sum(map(library.get_score, ids)) == sum(map(library.get_score, best))
+
+    scores = {library.id_to_piece(number): library.get_score(number) for number in range(len(library))}
+
+    @cache
+    def best(rest: str) -> float:
+        sizes = [size for size in range(1, len(rest) + 1) if rest[:size] in scores]
+        return max((scores[rest[:size]] + best(rest[size:]) for size in sizes), default=0)
+
+    assert [sum(map(library.get_score, ids)) for ids in found] == [best(f" {text}".replace(" ", "▁")) for text in texts]
 
 
 @pytest.mark.parametrize("rows", [ODD_ROWS, [(1, None)], [(1, "")], []])
@@ -55,6 +63,8 @@ def test_every_text_decodes_to_itself(spark, tokenizer, rows):
     docs = documents(spark, rows)
     decoded = docs.select("doc_id", tokenizer.decode(tokenizer.encode("text")))
     assert tuples(decoded) == tuples(docs, "doc_id", "text")
+    both = docs.select(tokenizer.encode("text").alias("ids"), tokenizer.encode_checked("text").alias("checked"))
+    assert both.where("checked.round_trip AND checked.token_ids <=> ids").count() == len(rows)
 
 
 def test_control_ids_vanish_and_broken_bytes_are_replaced(spark, tokenizer):
