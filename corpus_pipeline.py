@@ -7,16 +7,19 @@ as each operator in `starloom.llm` describes, and no rows give no rows.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.frames import save, scratch, unwrap, wrap
+from starloom.llm.frames import save, unwrap, wrap
 from starloom.llm.jobs import SOURCE_WEIGHTS, TOXIC_FROM, learn_toxicity
 from starloom.llm.line_dedup import dedup_lines
 from starloom.llm.mixing import cycled_weights, plan_mix
 from starloom.llm.near_dedup import NearDedup
 from starloom.llm.pieces import Tokenizer
 from starloom.operators.skew import spread
+from starloom.session import build_session
 from starloom.sources.tables import Inputs
 
 
@@ -63,10 +66,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's `documents`, each reading the Parquet that the last one wrote."""
     docs = Inputs(spark, sf_dir).read("documents")
-    with scratch(spark) as save_step:
-        for _, stage in STAGES[:-1]:
-            docs = save_step(stage(spark, docs, sf_dir))
-        return save(STAGES[-1][1](spark, docs, sf_dir))
+    for _, stage in STAGES[:-1]:
+        docs = save(stage(spark, docs, sf_dir))
+    return STAGES[-1][1](spark, docs, sf_dir)
 
 
 def _carrying(docs: DataFrame, *columns: str) -> DataFrame:
@@ -79,3 +81,15 @@ def _with_new_text(rows: DataFrame) -> DataFrame:
     if "n_chars" in rows.schema["row"].dataType.names:
         changes["n_chars"] = F.coalesce(F.length("text").cast("long"), "row.n_chars")
     return unwrap(rows, **changes)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the encoded corpus")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
