@@ -34,11 +34,20 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """Run independent actions side by side and return their results in order.
+def case_sensitive(spark: SparkSession) -> SparkSession:
+    """A session like `spark` in which column names that differ in case are different names."""
+    session = spark.newSession()
+    for name, value in {**spark.conf.getAll, "spark.sql.caseSensitive": "true"}.items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], object], at_once: int | None = None) -> list:
+    """Run independent actions side by side, all or so many `at_once`, and return their results in order.
 
     All of them end before the first failure is raised, so nothing is still writing afterwards.
     """
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(at_once or max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in running]

@@ -9,7 +9,11 @@ it up with column expressions. Only the records of a very large file are shuffle
 from __future__ import annotations
 
 import codecs
+import re
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +31,12 @@ NULL_MARKERS = ("", "NA", "N/A", "NULL", "null", "NaN")
 _CHARSETS = {"iso8859-1": "iso-8859-1", "ascii": "us-ascii", "utf-8-sig": "utf-8"}
 _STANDARD_CHARSETS = ("us-ascii", "iso-8859-1", "utf-8", "utf-16", "utf-32")
 
+_DIALECT = {"header": True, "enforceSchema": False, "escape": '"', "columnPruning": False}
+
+# What Spark's reader silently puts in place of bytes that it cannot decode.
+_REPLACEMENT = "\ufffd"
+_UNDECODABLE = "has bytes that are not valid"
+
 _LARGE_FILE_BYTES = 1 << 21
 _RECORDS_PER_CHUNK = 2_000
 
@@ -45,6 +55,7 @@ def read_csv(
     multiline: bool = True,
     null_markers: Sequence[str] = NULL_MARKERS,
     infer: bool = True,
+    strict: bool = True,
     order_column: str | None = None,
 ) -> DataFrame:
     """Read CSV files with a common header. A missing path or a differing header raises.
@@ -55,28 +66,35 @@ def read_csv(
     by one task; turn `multiline` off to split files that are known to have none. An encoding other
     than ASCII, Latin-1 and the UTF family turns on the session's `spark.sql.legacy.javaCharsets`.
 
+    Bytes that are not valid in the encoding raise, and no character is altered. That takes a pass over
+    the raw lines; turn `strict` off to skip it, and get U+FFFD for bad bytes and maybe LF for a quoted CRLF.
+
     `order_column` names an extra column that sorts the rows as written, file by file in name order.
     """
     codec = codecs.lookup(encoding).name
     charset = _CHARSETS.get(codec, codec)
     if charset not in _STANDARD_CHARSETS:
         spark.conf.set("spark.sql.legacy.javaCharsets", "true")
-    reader = spark.read.options(
-        header=True, enforceSchema=False, escape='"', encoding=charset, multiLine=multiline, columnPruning=False
-    )
-    written = reader.csv(path)
+    options = {**_DIALECT, "encoding": charset, "multiLine": multiline}
+    written = spark.read.options(**options).csv(path)
     # Header names may hold dots or backticks, so the columns are worked on under plain names.
     plain = {name: f"column_{place}" for place, name in enumerate(written.columns)}
     with_misfits = StructType([*written.schema]).add("_misfit", "string")
     as_written = "(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id() AS line)"
+    groups = _by_line_end(spark, path, charset, multiline) if strict else {None: [path]}
+    scans = [
+        spark.read.options(**options).csv(paths, with_misfits, lineSep=line_end, columnNameOfCorruptRecord="_misfit")
+        for line_end, paths in groups.items()
+    ]
     text = (
-        reader.csv(path, with_misfits, columnNameOfCorruptRecord="_misfit")
-        .selectExpr("*", as_written)
+        reduce(DataFrame.union, (scan.selectExpr("*", as_written) for scan in scans))
         .toDF(*plain.values(), "misfit", "place")
         .where(_fits_or_raises(len(plain)))
         .fillna("", list(plain.values()))
         .replace(list(null_markers), None, list(plain.values()))
     )
+    if strict and charset != "utf-8":
+        text = _decoded_or_raises(text, path, written.columns, charset)
     if schema is None and not infer:
         types = dict.fromkeys(plain, "string")
     elif schema is None:
@@ -218,6 +236,51 @@ def _fits_or_raises(width: int) -> Column:
     return F.when(F.isnotnull("misfit") & overlong, F.raise_error(message)).otherwise(True)
 
 
+def _by_line_end(spark: SparkSession, path: str, charset: str, multiline: bool) -> dict[str | None, list[str]]:
+    """The files under `path` by the line end to name for them, if any. Invalid UTF-8 raises on the way.
+
+    Where Spark detects CRLF by itself it also turns a quoted CRLF into LF. So it is told the line end
+    of each file whose header ends in CRLF and that has a line break within quotes.
+    """
+    carriage_return = b"\r".ljust(len("\r\n".encode(charset)) - len("\n".encode(charset)), b"\0")
+    lines = spark.read.text(path, lineSep="\n").selectExpr(
+        "_metadata.file_path",
+        "monotonically_increasing_id() AS line",
+        f"endswith(binary(value), X'{carriage_return.hex()}') AS crlf",
+        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1 AS open_quote""",
+        f"{charset != 'utf-8'} OR is_valid_utf8(value) AS valid",
+    )
+    files = lines.groupBy("file_path").agg(F.expr("min_by(crlf, line) AND any(open_quote)"), F.every("valid"))
+    grouped = defaultdict(list)
+    for name, named, valid in files.collect():
+        if not valid:
+            raise UnicodeError(f"{name} {_UNDECODABLE} {charset}")
+        grouped["\r\n" if named and multiline else None].append(_exact_path(name))
+    return grouped if "\r\n" in grouped else {None: [path]}
+
+
+def _decoded_or_raises(text: DataFrame, path: str, header: Sequence[str], charset: str) -> DataFrame:
+    """A code page cannot spell U+FFFD, so there it proves a bad byte. Elsewhere the bytes must tell."""
+    replaced = F.concat_ws("", *text.columns[: len(header)]).contains(_REPLACEMENT)
+    in_header = any(_REPLACEMENT in name for name in header)
+    if not _REPLACEMENT.encode(charset, "ignore"):
+        if in_header:
+            raise UnicodeError(f"{path} {_UNDECODABLE} {charset}")
+        message = F.concat("place.file_path", F.lit(f" {_UNDECODABLE} {charset}"))
+        return text.where(F.when(replaced, F.raise_error(message)).otherwise(True))
+    files = text.where(replaced).select("place.file_path").distinct()
+    if suspects := [path] if in_header else [_exact_path(name) for (name,) in files.collect()]:
+        # Unlike the CSV reader, `decode` raises.
+        decoded = F.sum(F.length(F.decode("content", charset)))
+        text.sparkSession.read.load(suspects, format="binaryFile").agg(decoded).first()
+    return text
+
+
+def _exact_path(uri: str) -> str:
+    """A file's URI as a path for a reader, with its wildcard characters escaped."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))
+
+
 def _explode_records(split: DataFrame) -> DataFrame:
     """One row per `record`, with its `position` and `fields`; one row of nulls for a file without."""
     small = split.where(f"byte_size <= {_LARGE_FILE_BYTES}").withColumn("_start", F.lit(0))

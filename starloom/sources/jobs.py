@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.sources import csv_files, deliveries
+from starloom.sources import csv_files, deliveries, staging
 from starloom.sources.tables import Inputs
+from starloom.storage.checkpoints import scratch_path
 from starloom.transforms.orders import ORDER_NAMES, REQUIRED_ORDER_COLUMNS
 
 
@@ -32,6 +33,13 @@ def read_order_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.rows.drop("received_at")
 
 
+def stage_typed_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage each REST endpoint and the JSON files as typed tables, and describe their fields."""
+    inputs = Inputs(spark, data_dir)
+    responses, files = inputs.read("customer_responses"), inputs.read("product_files")
+    return staging.stage_json(responses, files, scratch_path(spark, "staging")).fields
+
+
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of every column of every order file, to show drift between deliveries."""
     return csv_files.infer_types(csv_files.split_files(Inputs(spark, data_dir).read("order_files")))

@@ -140,16 +140,35 @@ def read_documents(
     broken = unreadable_documents(parsed).first()
     if broken:
         raise ValueError(f"{broken.file_name} does not hold a JSON table")
-    schema = _infer_schema(files) if schema is None else schema
+    return typed_records(parsed, _infer_schema(files) if schema is None else schema, [file_order], order_column)
+
+
+def typed_records(
+    parsed: DataFrame, schema: StructType | str, file_order: Sequence[str] = (), order_column: str | None = None
+) -> DataFrame:
+    """The records of the `parsed` files in `schema`, and with `order_column` a column to sort them by."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     plain = [f"field_{place}" for place in range(len(schema))]
-    records = json_records(tabulate(parsed, schema.names, aliases={}), plain, keep=[file_order])
+    records = json_records(tabulate(parsed, schema.names, aliases={}), plain, keep=file_order)
     columns = [_typed(F.col(column), field.dataType).alias(field.name) for column, field in zip(plain, schema)]
     if order_column:
-        columns.append(F.struct(file_order, "position").alias(order_column))
+        columns.append(F.struct(*file_order, "position").alias(order_column))
     return records.select(*columns)
 
 
+def field_values(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per value in `files`: `keep`, its field's `name`, and the `cell` with its strings emptied."""
+    cells = """coalesce(
+        flatten(transform(_records, record -> map_entries(transform_values(record, (name, cell) -> array(cell))))),
+        map_entries(_columns),
+        map_entries(transform_values(_indexed, (name, cells) -> map_values(cells))))"""
+    return (
+        parse_layouts(files.withColumn("content", blank_strings(F.expr("string(content)"))))
+        .selectExpr(*keep, f"inline({cells}) AS (name, cells)")
+        .selectExpr(*keep, "name", "explode_outer(cells) AS cell")
+    )
+
+
 def _typed(text: Column, data_type: DataType) -> Column:
     if isinstance(data_type, (StructType, ArrayType, MapType)):
         return F.from_json(text, data_type)
@@ -157,21 +176,11 @@ def _typed(text: Column, data_type: DataType) -> Column:
 
 
 def _infer_schema(files: DataFrame) -> StructType:
-    cells = """coalesce(
-        flatten(transform(_records, record -> map_entries(transform_values(record, (name, cell) -> array(cell))))),
-        map_entries(_columns),
-        map_entries(transform_values(_indexed, (name, cells) -> map_values(cells))))"""
     kind = """CASE WHEN cell IN ('true', 'false') THEN 'boolean'
                    WHEN cell NOT RLIKE '^-?[0-9]' THEN 'string'
                    WHEN cell NOT RLIKE '^-?[0-9]+$' THEN 'double'
                    WHEN cell IS NOT NULL THEN nvl2(try_cast(cell AS BIGINT), 'bigint', 'string') END"""
-    fields = (
-        parse_layouts(files.withColumn("content", blank_strings(F.expr("string(content)"))))
-        .selectExpr(f"inline({cells}) AS (name, cells)")
-        .selectExpr("name", "explode_outer(cells) AS cell")
-        .groupBy("name")
-        .agg(F.expr(f"sort_array(collect_set({kind}))"))
-    )
+    fields = field_values(files).groupBy("name").agg(F.expr(f"sort_array(collect_set({kind}))"))
 
     def widest(kinds: list[str]) -> DataType:
         return DataType.fromDDL(kinds[-1] if len(kinds) == 1 or kinds == ["bigint", "double"] else "string")
