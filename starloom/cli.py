@@ -15,9 +15,11 @@ from pyspark.sql.types import StructType
 
 from starloom.functions.dates import utc_now
 from starloom.model import DIM_CUSTOMER, DIM_PRODUCT
+from starloom.plans.consolidation import run_multi_source_load, standard_channels
 from starloom.plans.daily_load import run_daily_loads
 from starloom.plans.dimension_load import TYPE_1, TYPE_2, load_dimension
 from starloom.plans.fact_load import load_orders
+from starloom.plans.rewind import rewind
 from starloom.plans.warehouse_load import counts_table, run_full_load, run_incremental_load
 from starloom.reports.export import REPORTS, build_report, export_report
 from starloom.reports.star import Star
@@ -71,6 +73,24 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     stream_warehouse(Warehouse(spark, options.warehouse), *warehouse_landings(options.landing))
 
 
+def _consolidate(spark: SparkSession, options: argparse.Namespace) -> None:
+    warehouse, channels = Warehouse(spark, options.warehouse), standard_channels(Inputs(spark, options.feeds))
+    for name, added in run_multi_source_load(warehouse, *channels, options.load_time).items():
+        print(f"Added {added} rows to {name}")
+
+
+def _existing(spark: SparkSession, path: str) -> Warehouse:
+    warehouse = Warehouse(spark, path)
+    if not warehouse.table_names():
+        raise SystemExit(f"There is no warehouse at {path}")
+    return warehouse
+
+
+def _rewind(spark: SparkSession, options: argparse.Namespace) -> None:
+    for name, undone in rewind(_existing(spark, options.warehouse), options.to).items():
+        print(f"Removed {undone.removed} rows from {name}")
+
+
 def _customer_record(order_by: Sequence[str]) -> str:
     declared = StructType.fromDDL(rest.CUSTOMER_RECORD).names
     return ", ".join([rest.CUSTOMER_RECORD, *(f"{name} STRING" for name in order_by if name not in declared)])
@@ -102,7 +122,7 @@ def _source(spark: SparkSession, options: argparse.Namespace) -> Feed:
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse, feed = Warehouse(spark, options.warehouse), _source(spark, options)
     if options.entity == "orders":
-        written = load_orders(warehouse, feed, options.load_time).facts
+        written = load_orders(warehouse, feed, options.load_time, key=options.key).facts
     else:
         dimension = _DIMENSIONS[options.entity]
         written = load_dimension(warehouse, dimension, feed, options.load_time, options.mode)
@@ -110,10 +130,7 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
-    warehouse = Warehouse(spark, options.warehouse)
-    if not warehouse.table_names():
-        raise SystemExit(f"There is no warehouse at {options.warehouse}")
-    star = Star.in_warehouse(warehouse)
+    star = Star.in_warehouse(_existing(spark, options.warehouse))
     if options.output:
         export_report(star, options.name, options.output, options.start, options.end)
     else:
@@ -160,12 +177,18 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream, "load the files that have landed, as streams", "--warehouse")
     stream.add_argument("--landing", required=True, help="folder with a subfolder per feed")
 
+    command("consolidate", _consolidate, "load the feeds with the responses and files beside them", *shared)
+
+    undo = command("rewind", _rewind, "undo every load since a moment", "--warehouse")
+    undo.add_argument("--to", type=moment, required=True, help="the restore point, in UTC")
+
     load = command("load", _load, "load one source into one table", "--warehouse", "--load-time")
     load.add_argument("entity", choices=[*_DIMENSIONS, "orders"])
     load.add_argument("format", choices=["csv", "json", "rest", "jdbc"])
     load.add_argument("source", help="path or URL")
     load.add_argument("--mode", choices=[TYPE_1, TYPE_2], default=TYPE_1, help="overwrite, or keep history")
     load.add_argument("--order-by", nargs="+", default=[], help="columns that order repeated ids")
+    load.add_argument("--key", default="order_id", help="orders only: skip those whose value of it is stored")
     load.add_argument("--encoding", default="utf-8", help="csv only")
     load.add_argument("--split", action="store_true", help="csv only: no field holds a line break")
     load.add_argument("--query", help="jdbc only: the SQL to run")

@@ -89,6 +89,13 @@ def define_dimension(
     )
 
 
+def lineage_of(table: Table) -> Table:
+    """The table that names the source and the delivery of each row that a traced load added to `table`."""
+    identity = {name: table.columns[name] for name in table.identity}
+    origin = {"source_table": "STRING", "source_id": "BIGINT", "created_at": "TIMESTAMP_NTZ"}
+    return Table(f"{table.name}_lineage", identity | origin)
+
+
 DIM_CUSTOMER = define_dimension(
     "customer",
     dict.fromkeys(

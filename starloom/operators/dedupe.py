@@ -22,6 +22,9 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return first_per_key(rows, key, [f"{name} DESC" for name in order])
 
 
-def new_rows(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of `batch` whose key is not in `stored`."""
-    return batch.join(stored.select(*key), list(key), "left_anti")
+def new_rows(batch: DataFrame, stored: DataFrame, key: Sequence[str], nulls_match: bool = False) -> DataFrame:
+    """The rows of `batch` whose key is not in `stored`. A key with a null is new, unless `nulls_match`."""
+    if not nulls_match:
+        return batch.join(stored.select(*key), list(key), "left_anti")
+    seen = stored.select(*(F.col(name).alias(f"_stored_{name}") for name in key)).distinct()
+    return batch.join(seen, [F.equal_null(name, f"_stored_{name}") for name in key], "left_anti")

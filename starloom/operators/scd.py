@@ -131,12 +131,14 @@ def scd2_merge(
     dimension: Dimension,
     order: Sequence[str],
     tracked: Sequence[str] | None = None,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Type 2: apply `batch` in `order`, opening a version whenever a tracked attribute changes.
 
     A new version comes wholly from its row, which carries its own `effective_date`, `created_at`
     and `updated_at`. Rows that change no tracked attribute are ignored, and A, B, A gives three
-    versions. Names in `tracked` that the dimension lacks are skipped.
+    versions. Names in `tracked` that the dimension lacks are skipped. The batch's columns in `carry`
+    are added to the result, and are null for stored versions.
 
     No loop over the rows is needed: an ignored row equals the version in force, so comparing each
     row with the one just before it finds exactly the rows that open a version.
@@ -146,6 +148,7 @@ def scd2_merge(
         key,
         *dimension.attributes,
         *LOAD_TIME_COLUMNS,
+        *carry,
         f"struct({', '.join(order) or 0}) AS _arrival",
     )
     # The stored version has no arrival, so it sorts first, and its number starts the count.
@@ -172,7 +175,8 @@ def scd2_merge(
             }
         )
     )
-    return stored.where("NOT is_current").union(versions.selectExpr(*stored.columns))
+    closed = stored.where("NOT is_current")
+    return closed.unionByName(versions.selectExpr(*stored.columns, *carry), allowMissingColumns=True)
 
 
 def version_runs(versions: DataFrame, dimension: Dimension) -> DataFrame:

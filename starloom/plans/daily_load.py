@@ -7,7 +7,7 @@ once with those stamps, and each order is joined to the versions that were curre
 
 from __future__ import annotations
 
-from datetime import date, datetime, time, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,19 +21,27 @@ from starloom.plans.progress import Backlog, find_backlog
 from starloom.plans.warehouse_load import check_source_columns
 from starloom.session import run_together
 from starloom.sources.tables import Feed, Feeds
-from starloom.storage.warehouse import Change, Warehouse
+from starloom.storage.warehouse import Change, Snapshot, Warehouse
 from starloom.transforms.orders import STANDARD_CHARGES, Charges, standardize_orders
 
 _LAST_DAY = "daily/last_completed_day"
 _ONE_DAY = timedelta(days=1)
 
 
-def last_completed_day(warehouse: Warehouse) -> date | None:
+def last_completed_day(warehouse: Snapshot) -> date | None:
     """The latest day whose rows the daily load has taken in."""
     day = warehouse.mark(_LAST_DAY)
     return date.fromisoformat(day) if day else None
 
 
+def reopen_days(change: Change, moment: datetime) -> None:
+    """Count the days whose midnight load ran at or after `moment` as missed."""
+    moment = moment.astimezone(UTC) if moment.tzinfo else moment
+    completed, standing = last_completed_day(change), (moment - timedelta.resolution).date() - _ONE_DAY
+    if completed and standing < completed:
+        change.set_mark(_LAST_DAY, standing.isoformat())
+
+
 def run_daily_loads(
     warehouse: Warehouse,
     feeds: Feeds,
@@ -82,7 +90,7 @@ def run_daily_loads(
             assessed = fact_load.assess_orders(change, keyed, raw)
             _append_orders(change, assessed, orders.feed, charges)
         for backlog, table in zip(backlogs, (DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDER)):
-            backlog.mark_done(change, table)
+            backlog.mark_done(change, table, _run_day(backlog.feed, first_open).cast("timestamp_ntz"))
         change.set_mark(_LAST_DAY, last_day.isoformat())
     return last_day
 

@@ -7,11 +7,12 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 
-from starloom.model import VERSION_COLUMNS, Dimension
+from starloom.model import VERSION_COLUMNS, Dimension, lineage_of
 from starloom.operators.columns import bundle, conform_to_schema
 from starloom.operators.scd import scd1_upsert, scd2_merge
 from starloom.session import run_together
 from starloom.sources.tables import Feed
+from starloom.storage.checkpoints import save_counted
 from starloom.storage.warehouse import Target, Written
 from starloom.transforms.entities import Step, loadable_entities, unloadable_entities
 
@@ -52,8 +53,12 @@ def load_dimension(
     def merge(touched: DataFrame) -> DataFrame:
         if mode == TYPE_1:
             return scd1_upsert(touched, batch, dimension, feed.order, load_time)
-        versions = _as_versions(batch, dimension, feed.order, load_time, effective_from)
-        return scd2_merge(touched, versions, dimension, ["_sequence"], tracked)
+        versions = _as_versions(feed.with_rows(batch), dimension, load_time, effective_from)
+        merged = scd2_merge(touched, versions, dimension, ["_sequence"], tracked, carry=feed.origin)
+        if feed.traced:
+            merged, _ = save_counted(merged)
+            change.append(lineage_of(dimension), merged.where("source_table IS NOT NULL"))
+        return merged
 
     with target.change() as change:
         written, _ = run_together(
@@ -65,19 +70,15 @@ def load_dimension(
 
 
 def _as_versions(
-    batch: DataFrame,
-    dimension: Dimension,
-    order: Sequence[str],
-    load_time: datetime | Column,
-    effective_from: str | None,
+    batch: Feed, dimension: Dimension, load_time: datetime | Column, effective_from: str | None
 ) -> DataFrame:
     """`batch` in the dimension's types. Version columns that the source sent are not trusted."""
-    rows = batch.withColumn("_sequence", bundle(order or [dimension.business_key]))
+    rows = batch.rows.withColumn("_sequence", bundle(batch.order or [dimension.business_key]))
     stamped_here = set(VERSION_COLUMNS)
     if effective_from:
         rows = rows.withColumn("effective_date", rows[effective_from])
         stamped_here.remove("effective_date")
-    return conform_to_schema(rows.drop(*stamped_here), dimension, load_time, keep=["_sequence"])
+    return conform_to_schema(rows.drop(*stamped_here), dimension, load_time, keep=["_sequence", *batch.origin])
 
 
 def _refuse_repeats(batch: DataFrame, key: str) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import timestamp
 from starloom.functions.numbers import is_whole
-from starloom.model import DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDER, FACT_SALES, Table
+from starloom.model import DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDER, FACT_SALES, Table, lineage_of
 from starloom.operators.columns import conform_to_schema, require_columns
 from starloom.operators.dedupe import first_per_key, new_rows
 from starloom.session import run_together
@@ -131,31 +131,42 @@ def write_orders(
     rejected: DataFrame,
     load_time: datetime | Column,
     charges: Charges,
+    key: str = "order_id",
 ) -> Written:
-    """Append the settled orders in `loading` as facts, and quarantine those in `rejected`."""
-    stamped = loading.select(*ORDER_MEASURES, timestamp(load_time).alias("created_at"))
-    facts = conform_to_schema(add_charges(stamped, charges), FACT_ORDER, load_time)
+    """Append the settled orders in `loading` whose `key` is not stored, and quarantine those in `rejected`."""
+    stamped = loading.withColumn("created_at", timestamp(load_time))
+    facts = require_columns(conform_to_schema(add_charges(stamped, charges), FACT_ORDER, load_time), [key])
+    by_id = (key,) == FACT_ORDER.identity
+
+    def append() -> Written:
+        if by_id:
+            return change.append(FACT_ORDER, facts, known_new=True)
+        return change.append_unseen(FACT_ORDER, facts, [key], known_new=True)
+
     written, _ = run_together(
-        change.spark,
-        lambda: change.append(FACT_ORDER, facts, known_new=True),
-        lambda: feed.quarantine(change, rejected.selectExpr("raw.*", "reason")),
+        change.spark, append, lambda: feed.quarantine(change, rejected.selectExpr("raw.*", "reason"))
     )
+    if feed.traced:
+        change.append(lineage_of(FACT_ORDER), stamped if by_id else stamped.join(written.rows, "order_id", "left_semi"))
     return written
 
 
 def load_orders(
-    target: Target, feed: Feed, load_time: datetime, charges: Charges = STANDARD_CHARGES
+    target: Target, feed: Feed, load_time: datetime, charges: Charges = STANDARD_CHARGES, key: str = "order_id"
 ) -> OrderLoad:
     """Append each unseen order of `feed` once, from its first acceptable row.
 
     Facts point to the customer and product versions that are current now. Rows with a null id, an
     unreadable date, a fractional quantity or an unknown customer or product go to the feed's
     rejects table. Stored orders never change, so a replay adds nothing.
+
+    With another fact column as the incremental `key`, an order is also skipped if a fact stored
+    before this load has its value there. So `date_key` keeps the days that are loaded closed.
     """
     with target.change() as change:
-        screened, resolved = settle(screen_orders(change, feed.rows), feed.order)
+        screened, resolved = settle(screen_orders(change, feed.rows), [*feed.order, *feed.origin])
         loading = first_acceptable(screened, feed.order)
-        facts = write_orders(change, feed, loading, screened.where(REJECTED), load_time, charges)
+        facts = write_orders(change, feed, loading, screened.where(REJECTED), load_time, charges, key)
     return OrderLoad(facts, resolved)
 
 

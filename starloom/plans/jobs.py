@@ -10,12 +10,14 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.model import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_ORDER, FACT_SALES, Dimension
+from starloom.model import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_ORDER, FACT_SALES, Dimension, Table, lineage_of
 from starloom.operators.keys import number_in_order
 from starloom.operators.scd import detect_changes
 from starloom.plans import fact_load, maintenance, monthly_summary, order_staging, warehouse_load
+from starloom.plans.consolidation import run_multi_source_load, standard_channels
 from starloom.plans.daily_load import run_daily_loads
 from starloom.plans.dimension_load import TYPE_1, TYPE_2, load_dimension
+from starloom.plans.rewind import rewind
 from starloom.reports.sales import summary_of_feeds
 from starloom.reports.star import Star, totals
 from starloom.sources import deliveries
@@ -99,6 +101,54 @@ def scheduled_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return traced_facts(warehouse).selectExpr(*TRACED_COLUMNS, "created_at")
 
 
+def multi_source_warehouse_load(
+    spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME
+) -> DataFrame:
+    """Load feeds, responses and files together, and list each added row with its source."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = inputs.working_copy(*STORED_TABLES)
+    run_multi_source_load(warehouse, *standard_channels(inputs), load_time)
+
+    def versions(dimension: Dimension) -> DataFrame:
+        added = warehouse.read(dimension).join(warehouse.read(lineage_of(dimension)), list(dimension.identity))
+        return added.selectExpr(
+            f"'{dimension.name}' AS table_name",
+            f"{dimension.business_key} AS business_id",
+            *("version", "source_table", "source_id", f"{dimension.label} AS name", "is_current"),
+        )
+
+    facts = traced_facts(warehouse).join(warehouse.read(lineage_of(FACT_ORDER)), "order_id")
+    facts = facts.selectExpr(
+        *(f"'{FACT_ORDER.name}' AS table_name", "order_id AS business_id", "1 AS version"),
+        *("source_table", "source_id", "total_amount", "customer_version", "product_version"),
+    )
+    return versions(DIM_CUSTOMER).union(versions(DIM_PRODUCT)).unionByName(facts, allowMissingColumns=True)
+
+
+def rewind_warehouse(
+    spark: SparkSession, data_dir: str, restore_point: datetime = datetime(2024, 7, 1)
+) -> DataFrame:
+    """Undo every load since `restore_point`, and list the rows that remain."""
+    warehouse = Inputs(spark, data_dir).working_copy(*STORED_TABLES)
+    undone = rewind(warehouse, restore_point)
+
+    def listed(table: Table) -> DataFrame:
+        rows, versioning = warehouse.read(table), ["int(NULL)", "NULL", "NULL", "false"]
+        if isinstance(table, Dimension):
+            reopened = undone[table.name].reopened.selectExpr("*", "true AS reopened")
+            rows = rows.join(reopened, list(table.identity), "left")
+            versioning = ["version", "end_date", "is_current", "reopened IS NOT NULL AS reopened"]
+        return rows.selectExpr(
+            f"'{table.name}' AS table_name",
+            f"{table.surrogate_key} AS surrogate_key",
+            f"{table.identity[0]} AS business_id",
+            "created_at",
+            *versioning,
+        )
+
+    return reduce(DataFrame.union, map(listed, STORED_TABLES))
+
+
 def load_then_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the three raw feeds to the monthly sales summary, storing nothing."""
     return summary_of_feeds(Inputs(spark, data_dir).feeds())
@@ -200,6 +250,16 @@ def order_fact_load(
     return warehouse.read(FACT_ORDER)
 
 
+def chosen_key_fact_load(
+    spark: SparkSession, data_dir: str, key: str = "date_key", load_time: datetime = LOAD_TIME
+) -> DataFrame:
+    """Append only the unseen orders whose `key`, by default the day, is new; return the whole table."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = inputs.working_copy(*STORED_TABLES)
+    fact_load.load_orders(warehouse, inputs.feed("order_feed"), load_time, key=key)
+    return warehouse.read(FACT_ORDER)
+
+
 def order_csv_load(
     spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME
 ) -> DataFrame:

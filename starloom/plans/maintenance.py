@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.dates import timestamp
 from starloom.model import FACT_ORDER, FACT_SALES, Dimension, Table
 from starloom.operators.columns import as_text, bundle, require_columns, standardize_columns
 from starloom.operators.dedupe import last_per_key
@@ -94,6 +96,22 @@ def truncate(target: Target, table: Table) -> None:
         change.truncate(table)
 
 
+def created_since(moment: datetime) -> Column:
+    """Whether a row was created at or after `moment`; false if it does not say when."""
+    return F.col("created_at").isNotNull() & (F.col("created_at") >= timestamp(moment))
+
+
+def remove_since(change: Change, table: Table, moment: datetime) -> int:
+    """Remove the rows `created_since` a `moment` and count them. Only their months are rewritten."""
+    if not change.holds_rows(table):
+        return 0
+    unwanted = change.read(table).where(created_since(moment))
+    if removed := unwanted.count():
+        months = _months(unwanted) if table.by_month else None
+        change.rewrite(table, change.read(table, months).where(~created_since(moment)), months, removed)
+    return removed
+
+
 def _months(facts: DataFrame) -> set[int]:
     return {month for (month,) in facts.selectExpr("date_key DIV 100").distinct().collect()}
 

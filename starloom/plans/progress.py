@@ -7,6 +7,8 @@ landing number, so it is not missed. Both comparisons reach the Parquet scan, wh
 Parallel writers can land a row after others with higher numbers. To find such a row, the table
 `<feed>_recent` lists which of the last `LOOK_BACK` landing numbers have been processed. A row that
 is overtaken by more numbers than that, and is old by its receipt time too, is taken as processed.
+
+The table `<feed>_loads` logs how far each load read, so that a mark can be set back.
 """
 
 from __future__ import annotations
@@ -14,17 +16,21 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import timestamp
 from starloom.model import Table
+from starloom.plans.maintenance import remove_since
+from starloom.session import run_together
 from starloom.sources.tables import Feed
 from starloom.storage.checkpoints import materialize
 from starloom.storage.warehouse import Change, Snapshot
 
 LOOK_BACK = 10_000_000
 
+_FEED_MARK = "feed/"
+
 
 @dataclass(frozen=True)
 class Backlog:
@@ -35,16 +41,22 @@ class Backlog:
     days: tuple[date, date] | None = None
     mark: dict | None = None
 
-    def mark_done(self, change: Change, table: Table) -> None:
-        """Note that `table` holds these rows. Truncating it forgets the note."""
+    def mark_done(self, change: Change, table: Table, load_time: datetime | Column) -> None:
+        """Note that `table` got these rows at `load_time`. Truncating it forgets the note."""
         if not self.count:
             return
-        numbers = self.feed.rows.selectExpr(f"bigint({self.feed.order[1]}) AS _landing")
-        if change.mark(_mark_name(self.feed)):
-            numbers = numbers.union(change.read(_recent(self.feed)))
-        recent = numbers.where(F.col("_landing") > self.mark["landing"] - LOOK_BACK)
-        change.replace(_recent(self.feed), recent.distinct())
-        change.set_mark(_mark_name(self.feed), self.mark | {"table": table.name})
+        name, (received, landing) = self.feed.name, self.feed.order[:2]
+        done = self.feed.rows.select(timestamp(load_time), received, F.col(landing).cast("bigint"))
+        done = done.toDF("created_at", "received_at", "_landing")
+        reached = done.groupBy("created_at").agg(
+            F.max("received_at").alias("received_at"), F.max("_landing").alias("landing")
+        )
+        numbers, log = done.drop("received_at"), change.replace
+        if change.mark(_FEED_MARK + name):
+            numbers, log = numbers.unionByName(change.read(_recent(name)), allowMissingColumns=True), change.append
+        recent = numbers.where(F.col("_landing") > self.mark["landing"] - LOOK_BACK).distinct()
+        run_together(change.spark, lambda: change.replace(_recent(name), recent), lambda: log(_loads(name), reached))
+        change.set_mark(_FEED_MARK + name, self.mark | {"table": table.name})
 
 
 def find_backlog(tables: Snapshot, feed: Feed, before: datetime | None = None) -> Backlog:
@@ -53,7 +65,7 @@ def find_backlog(tables: Snapshot, feed: Feed, before: datetime | None = None) -
         raise ValueError(f"To track {feed.name}, order it by a receipt time and a landing number")
     received_name, landing_name = feed.order[:2]
     received, landing = F.col(received_name), F.col(landing_name)
-    mark = tables.mark(_mark_name(feed))
+    mark = tables.mark(_FEED_MARK + feed.name)
     rows = feed.rows
     if mark:
         seen_until = timestamp(datetime.fromisoformat(mark["received_at"]))
@@ -61,8 +73,8 @@ def find_backlog(tables: Snapshot, feed: Feed, before: datetime | None = None) -
     if before:
         due = received < timestamp(before)
         rows = rows.where(due | (received <= seen_until) if mark else due)
-    if mark and tables.has(_recent(feed)):
-        overtaken = _overtaken(tables, feed.with_rows(feed.rows.where(received <= seen_until)), mark["landing"])
+    if mark and tables.has(_recent(feed.name)):
+        overtaken = _overtaken(tables, feed.with_rows(feed.rows.where(received <= seen_until)), mark)
         rows = rows if overtaken.isEmpty() else rows.union(materialize(overtaken))
 
     count, earliest, latest, highest = rows.selectExpr(
@@ -79,20 +91,40 @@ def find_backlog(tables: Snapshot, feed: Feed, before: datetime | None = None) -
     if mark:
         latest = max(latest, mark["received_at"], key=datetime.fromisoformat)
         highest = max(highest, mark["landing"])
-    # An emptied mark means that the table was truncated, while the feed's rejects are still there.
-    unread = replace(feed, rows=rows, unread=mark != {})
-    return Backlog(unread, count, days, {"received_at": latest, "landing": highest})
+    # A mark that was emptied or set back makes rows come again, while their rejects are still there.
+    again = mark is not None and (not mark or "rewound_from" in mark)
+    reached = (mark or {}) | {"received_at": latest, "landing": highest}
+    return Backlog(replace(feed, rows=rows, unread=not again), count, days, reached)
+
+
+def rewind_marks(change: Change, table: Table, moment: datetime, lost_rows: bool) -> None:
+    """Set the feeds of `table` back to before `moment`. If it has `lost_rows`, empty its other marks."""
+    for name, mark in change.marks_on(table).items():
+        feed = name.removeprefix(_FEED_MARK)
+        if not change.has(_loads(feed)):
+            if lost_rows:
+                change.set_mark(name, {})
+        elif remove_since(change, _loads(feed), moment):
+            remove_since(change, _recent(feed), moment)
+            latest, highest = change.read(_loads(feed)).selectExpr("string(max(received_at))", "max(landing)").first()
+            earlier = {"received_at": latest, "landing": highest, "rewound_from": _furthest(mark)}
+            change.set_mark(name, mark | earlier if latest else {})
+
+
+def _overtaken(tables: Snapshot, feed: Feed, mark: dict) -> DataFrame:
+    landing = F.col(feed.order[1])
+    behind = feed.rows.where((landing > _furthest(mark) - LOOK_BACK) & (landing <= mark["landing"]))
+    return behind.join(tables.read(_recent(feed.name)), landing == F.col("_landing"), "left_anti")
 
 
-def _overtaken(tables: Snapshot, feed: Feed, highest: int) -> DataFrame:
-    landing = F.col(feed.order[1])
-    behind = feed.rows.where((landing > highest - LOOK_BACK) & (landing <= highest))
-    return behind.join(tables.read(_recent(feed)), landing == F.col("_landing"), "left_anti")
+def _furthest(mark: dict) -> int:
+    """The highest landing number ever reached, by which `<feed>_recent` has been trimmed."""
+    return max(mark["landing"], mark.get("rewound_from", mark["landing"]))
 
 
-def _recent(feed: Feed) -> Table:
-    return Table(f"{feed.name}_recent", {"_landing": "BIGINT"})
+def _recent(feed: str) -> Table:
+    return Table(f"{feed}_recent", {"_landing": "BIGINT", "created_at": "TIMESTAMP_NTZ"})
 
 
-def _mark_name(feed: Feed) -> str:
-    return f"feed/{feed.name}"
+def _loads(feed: str) -> Table:
+    return Table(f"{feed}_loads", {"created_at": "TIMESTAMP_NTZ", "received_at": "TIMESTAMP_NTZ", "landing": "BIGINT"})

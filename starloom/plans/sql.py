@@ -150,6 +150,9 @@ STAGE_ROW_COUNTS = f"""
 
 ORDER_FACT_LOAD_WITHOUT_KEYS = f"FROM fact_order UNION ALL FROM {appended_facts()}"
 
+CHOSEN_KEY_FACT_LOAD_WITHOUT_KEYS = f"""
+    FROM fact_order UNION ALL FROM {appended_facts()} ANTI JOIN fact_order USING (date_key)"""
+
 CUSTOMER_SCD2_LOAD_WITHOUT_KEYS = f"FROM {history(DIM_CUSTOMER)}"
 
 PRODUCT_SCD2_LOAD_WITHOUT_KEYS = f"FROM {history(DIM_PRODUCT)}"
@@ -319,3 +322,19 @@ DATE_DIMENSION_LOAD = """
     FROM (SELECT unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS d FROM bounds)"""
 
 COMPACT_FACT_TABLE = "SELECT * FROM fact_order"
+
+
+def _rewound(dimension: Dimension) -> str:
+    key = dimension.business_key
+    return f"""
+        SELECT '{dimension.name}' AS table_name, {dimension.surrogate_key} AS surrogate_key, {key} AS business_id,
+               created_at, version, if(reopened, NULL, end_date) AS end_date, is_current OR reopened AS is_current,
+               reopened
+        FROM (SELECT *, NOT is_current AND version = max(version) OVER (PARTITION BY {key}) AS reopened
+              FROM {dimension.name} WHERE created_at < '2024-07-01')"""
+
+
+REWIND_WAREHOUSE = f"""
+    {_rewound(DIM_CUSTOMER)} UNION ALL {_rewound(DIM_PRODUCT)} UNION ALL
+    SELECT 'fact_order', order_key, order_id, created_at, NULL, NULL, NULL, false
+    FROM fact_order WHERE created_at < '2024-07-01'"""

@@ -106,7 +106,7 @@ def _load(
             written, _ = run_together(
                 change.spark,
                 lambda: load_dimension(change, dimension, backlog.feed, load_time, TYPE_2),
-                lambda: backlog.mark_done(change, dimension),
+                lambda: backlog.mark_done(change, dimension, load_time),
             )
         return RowCounts(backlog.count, backlog.count, written.added)
 
@@ -117,7 +117,7 @@ def _load(
             load, _ = run_together(
                 change.spark,
                 lambda: load_orders(change, backlog.feed, load_time, charges),
-                lambda: backlog.mark_done(change, FACT_ORDER),
+                lambda: backlog.mark_done(change, FACT_ORDER, load_time),
             )
         return RowCounts(backlog.count, load.resolved_rows, load.facts.added)
 

@@ -24,13 +24,19 @@ class Feed:
 
     `order` names the columns that give arrival order: when the row was received, its landing
     number, and any further tiebreak. Rejected rows go to the table `<name>_rejects`. `unread` is set
-    by whatever tracks progress, to promise that no earlier load has seen these rows.
+    by whatever tracks progress, to promise that no earlier load has seen these rows. Rows that are
+    `traced` name their `source_table` and `source_id`, which Type 2 and order loads keep as lineage.
     """
 
     name: str
     rows: DataFrame
     order: tuple[str, ...] = ARRIVAL
     unread: bool = False
+    traced: bool = False
+
+    @property
+    def origin(self) -> tuple[str, ...]:
+        return ("source_table", "source_id") if self.traced else ()
 
     @property
     def rejects(self) -> Table:

@@ -65,6 +65,11 @@ class Snapshot:
     def mark(self, name: str, default=None):
         return self._marks.get(name, default)
 
+    def marks_on(self, table: Table) -> dict[str, dict]:
+        """The marks that describe what `table` holds, by name."""
+        marks = dict(self._marks).items()
+        return {name: mark for name, mark in marks if isinstance(mark, dict) and mark.get("table") == table.name}
+
     def read(self, table: Table | str, months: Container[int] | None = None) -> DataFrame:
         """The rows of `table`. One that declares its columns is empty until it is written.
 
@@ -162,9 +167,8 @@ class Change(Snapshot):
     def truncate(self, table: Table) -> None:
         """Empty `table` and the marks on what it holds, and keep its columns."""
         self._update(table, **_NO_ROWS)
-        for name, value in list(self._marks.items()):
-            if isinstance(value, dict) and value.get("table") == table.name:
-                self.set_mark(name, {})
+        for name in self.marks_on(table):
+            self.set_mark(name, {})
 
     def replace(self, table: Table, rows: DataFrame) -> Written:
         """Make `rows` the whole of `table`, if they meet its constraints."""
@@ -182,14 +186,18 @@ class Change(Snapshot):
         rivals = self.stored_keys(table, table.identity) if compare else None
         return self._write(table, rows, self._measured_entry(table), rivals)
 
-    def append_unseen(self, table: Table, rows: DataFrame, key: Sequence[str]) -> Written:
-        """Add those `rows` whose `key` is not in `table` yet, so that a replay adds nothing."""
+    def append_unseen(self, table: Table, rows: DataFrame, key: Sequence[str], known_new: bool = False) -> Written:
+        """Add those `rows` whose `key` is not in `table` yet, so that a replay adds nothing.
+
+        The key need not be unique, and null equals null. `known_new` is as for `append`.
+        """
         if self.holds_rows(table):
-            rows = new_rows(rows, self.stored_keys(table, key), key)
-        return self.append(table, rows, known_new=tuple(key) == table.identity)
+            nullable = not set(key) <= set(table.not_null)
+            rows = new_rows(rows, self.stored_keys(table, key), key, nulls_match=nullable)
+        return self.append(table, rows, known_new or tuple(key) == table.identity)
 
     def stored_keys(self, table: Table, key: Sequence[str]) -> DataFrame:
-        """The `key` of every row of `table`, and its `date_key` if the table is by month.
+        """Every `key` that occurs in `table`, with its `date_key` if the table is by month.
 
         For an indexed table they come bucketed, so that a join shuffles only its other side. The
         first call for attached data or for another key builds that index, and appends keep it up.
@@ -241,24 +249,27 @@ class Change(Snapshot):
         self._update(table, folders=kept + history, current=current, rows=total, last_key=figures["top"])
         return Written(self.read(table), figures["total"], figures["added"])
 
-    def rewrite(self, table: Table, rows: DataFrame, months: Container[int] | None = None) -> None:
+    def rewrite(self, table: Table, rows: DataFrame, months: Container[int] | None = None, removed: int = 0) -> None:
         """Replace `read(table, months)` by those rows, with values other than keys corrected.
 
         They are written ranged by the table's sort order. Unchanged keys need no new check and no
-        new index. A lost or gained row is refused.
+        new index. A lost or gained row is refused, unless the caller says how many it `removed`;
+        the next load then builds the index again.
         """
         entry, order = self._measured_entry(table), (*table.sort_by, *table.identity)
         arranged = rows.repartitionByRange(*order) if order else rows.hint("rebalance")
         folders, figures = self._stage(table, arranged, arranged=True)
-        difference = figures["total"] - (entry["rows"] if months is None else self.read(table, months).count())
-        if difference:
+        before = entry["rows"] if months is None else self.read(table, months).count()
+        if difference := figures["total"] + removed - before:
             raise ConstraintError(table, {"rows lost or gained": abs(difference)})
         replaced = set(_of_months(entry["folders"], months))
+        still_valid = None if removed else ",".join(table.indexed)
         self._update(
             table,
             folders=[name for name in entry["folders"] if name not in replaced] + folders,
             current=None,
-            indexes={key: names for key, names in entry["indexes"].items() if key == ",".join(table.indexed)},
+            indexes={key: names for key, names in entry["indexes"].items() if key == still_valid},
+            rows=entry["rows"] - removed,
             top_keys=entry["top_keys"] | dict.fromkeys(map(_root, folders), entry["last_key"]),
         )
 
@@ -318,8 +329,10 @@ class Change(Snapshot):
     def _index(self, table: Table, rows: DataFrame, key: Sequence[str], earlier: list[str]) -> list[str]:
         """The `earlier` folders of an index, and a new one with the keys of `rows`."""
         buckets = self._buckets(earlier)
-        keys = rows.select(*_index_columns(table, key)).repartition(buckets, *key)
-        return [*earlier, self._stage_bucketed(table, keys, key, buckets)]
+        keys = rows.select(*_index_columns(table, key))
+        # A key that repeats is thinned out first, so that a frequent value cannot flood its bucket.
+        keys = keys if tuple(key) == table.indexed else keys.distinct()
+        return [*earlier, self._stage_bucketed(table, keys.repartition(buckets, *key), key, buckets)]
 
     def _buckets(self, folders: list[str]) -> int:
         """The bucket count, which such folders carry in their names; at first one per shuffle partition."""

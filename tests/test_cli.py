@@ -79,3 +79,13 @@ def test_any_job_can_be_run_by_name(spark, sample_dir, tmp_path):
 def test_a_report_on_a_mistyped_warehouse_fails(spark, tmp_path):
     with pytest.raises(SystemExit, match="no warehouse"):
         main(["report", "sales_summary", "--warehouse", str(tmp_path / "typo")])
+
+
+def test_consolidate_then_rewind(spark, data_root, tmp_path, capsys):
+    path = str(tmp_path / "warehouse")
+    main(["consolidate", "--warehouse", path, "--feeds", str(data_root / "sf0.001"), "--load-time", "2026-01-01"])
+    loaded = Warehouse(spark, path).read(DIM_CUSTOMER).count()
+    main(["rewind", "--warehouse", path, "--to", "2026-01-01"])
+    printed = capsys.readouterr().out
+    assert f"Added {loaded} rows to dim_customer" in printed and f"Removed {loaded} rows from dim_customer" in printed
+    assert loaded and Warehouse(spark, path).read(DIM_CUSTOMER).isEmpty()
