@@ -69,6 +69,7 @@ def read_csv(
     Bytes that are not valid in the encoding raise, and no character is altered. That takes a pass over
     the raw lines; turn `strict` off to skip it, and get U+FFFD for bad bytes and maybe LF for a quoted CRLF.
 
+    With `multiline`, files may differ in their line ends, but each record must end as its header does.
     `order_column` names an extra column that sorts the rows as written, file by file in name order.
     """
     codec = codecs.lookup(encoding).name
@@ -240,17 +241,16 @@ def _by_line_end(spark: SparkSession, path: str, charset: str, multiline: bool)
     """The files under `path` by the line end to name for them, if any. Invalid UTF-8 raises on the way.
 
     Where Spark detects CRLF by itself it also turns a quoted CRLF into LF. So it is told the line end
-    of each file whose header ends in CRLF and that has a line break within quotes.
+    of each file whose header ends in CRLF.
     """
     carriage_return = b"\r".ljust(len("\r\n".encode(charset)) - len("\n".encode(charset)), b"\0")
     lines = spark.read.text(path, lineSep="\n").selectExpr(
         "_metadata.file_path",
         "monotonically_increasing_id() AS line",
         f"endswith(binary(value), X'{carriage_return.hex()}') AS crlf",
-        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1 AS open_quote""",
         f"{charset != 'utf-8'} OR is_valid_utf8(value) AS valid",
     )
-    files = lines.groupBy("file_path").agg(F.expr("min_by(crlf, line) AND any(open_quote)"), F.every("valid"))
+    files = lines.groupBy("file_path").agg(F.min_by("crlf", "line"), F.every("valid"))
     grouped = defaultdict(list)
     for name, named, valid in files.collect():
         if not valid:

@@ -116,13 +116,20 @@ def test_files_in_one_folder_may_end_their_lines_differently(spark, tmp_path, fi
     contents = {
         first: 'id,note\r\n1,"x\r\ny"\r\n',
         "b.csv": 'id,note\n2,"x\r\ny"\n',
-        "c.csv": "id,note\r\n3,z\n4,z",
+        "c.csv": "id,note\r\n3,z\r\n4,z",
     }
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content.encode())
     assert tuples(read_csv(spark, str(tmp_path))) == [(1, "x\r\ny"), (2, "x\r\ny"), (3, "z"), (4, "z")]
 
 
+def test_line_ends_mixed_within_a_file_raise_unless_it_is_read_by_line(spark, tmp_path):
+    (tmp_path / "mixed.csv").write_bytes(b"id,note\r\n3,z\n4,z")
+    with pytest.raises(Exception, match="too many fields"):
+        read_csv(spark, str(tmp_path))
+    assert tuples(read_csv(spark, str(tmp_path), multiline=False)) == [(3, "z"), (4, "z")]
+
+
 # These files are corrupted on purpose, for the test.
 @pytest.mark.parametrize(
     ("label", "content"),
