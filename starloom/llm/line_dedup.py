@@ -2,9 +2,10 @@
 
 Lines end at a line feed and are compared without the white space at their ends. Blank lines are
 passed over. A line goes if it lies in a run of at least `min_lines` lines that also begins earlier
-in the corpus, or if it has at least `min_chars` characters and itself occurs earlier. So a short
-heading may repeat on its own, and the first occurrence of any line always stays. Blank lines go
-where the lines on both sides of them go.
+in the corpus. It also goes on its own if it occurs earlier and either has at least `min_chars`
+characters or occurs at least `min_copies` times in all. So boilerplate goes however short it is, a
+line that is both short and rare may repeat by chance, and the first occurrence of any line always
+stays. Blank lines go where the lines on both sides of them go.
 
 Earlier means a lower `doc_id`, null first, or a lower line of the same document. Different texts
 under one id are ordered by their hash. Rows that agree in id and text are one document, and each
@@ -23,7 +24,7 @@ from starloom.llm.suffixes import build_suffix_array
 from starloom.operators.skew import lookup_side
 
 
-def find_repeated_runs(docs: DataFrame, min_lines: int = 2, min_chars: int = 100) -> DataFrame:
+def find_repeated_runs(docs: DataFrame, min_lines: int = 2, min_chars: int = 100, min_copies: int = 5) -> DataFrame:
     """The `doc_id` and text `digest` of each document that loses lines, with its maximal `runs`.
 
     A run has a `start` and an `end`: line numbers from 0, the end excluded.
@@ -34,8 +35,9 @@ def find_repeated_runs(docs: DataFrame, min_lines: int = 2, min_chars: int = 100
         outlines, _ = number_rows(_outline(docs), ["doc_id", "digest"], save_step)
         stride = (outlines.select(F.max(F.size("lines"))).first()[0] or 0) + 1
         repeated = save_step(_repeated_lines(outlines, stride))
-        long_lines = repeated.where(f"later AND size >= {min_chars}").selectExpr("position", "1L AS length")
-        copies = build_suffix_array(repeated, save_step).later_copies(min_lines).unionByName(long_lines)
+        counts_alone = f"later AND (size >= {min_chars} OR copies >= {min_copies})"
+        single_lines = repeated.where(counts_alone).selectExpr("position", "1L AS length")
+        copies = build_suffix_array(repeated, save_step).later_copies(min_lines).unionByName(single_lines)
 
         def as_line_numbers(run: Column) -> Column:
             first, last = (F.get("lines", index.cast("int"))["line"] for index in (run["start"], run["end"] - 1))
@@ -45,9 +47,9 @@ def find_repeated_runs(docs: DataFrame, min_lines: int = 2, min_chars: int = 100
         return save(merged.select("doc_id", "digest", F.transform("runs", as_line_numbers).alias("runs")))
 
 
-def dedup_lines(docs: DataFrame, min_lines: int = 2, min_chars: int = 100) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_lines: int = 2, min_chars: int = 100, min_copies: int = 5) -> DataFrame:
     """Every row of `docs`, its `text` without the later copies, and the number of `lines_removed`."""
-    runs = find_repeated_runs(docs, min_lines, min_chars)
+    runs = find_repeated_runs(docs, min_lines, min_chars, min_copies)
     same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("own_digest") == F.col("digest"))
     # The runs grow with the corpus, so they are never broadcast. Hashing them spares sorting the texts.
     joined = wrap(docs, own_digest=F.xxhash64("text")).join(runs.hint("shuffle_hash"), same, "left")
@@ -94,6 +96,7 @@ def _repeated_lines(outlines: DataFrame, stride: int) -> DataFrame:
             "position",
             "symbol",
             "size",
+            "copies",
             (F.col("position") > F.col("first")).alias("later"),
             F.min("position").over(sequence).alias("start"),
             (F.max("position").over(sequence) + 1).alias("end"),

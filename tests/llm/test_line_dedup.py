@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 
 import pytest
 
@@ -31,8 +32,9 @@ def test_ranks_and_common_prefixes_equal_sorting_all_suffixes(spark):
     }
 
 
-def brute_force(rows: list[tuple], min_lines: int, min_chars: int) -> list[tuple]:
+def brute_force(rows: list[tuple], min_lines: int, min_chars: int, min_copies: int) -> list[tuple]:
     seen, results = set(), []
+    copies = Counter(line.strip() for _, text in rows for line in text.split("\n"))
     for doc_id, text in sorted(rows):
         lines = [line.strip() for line in text.split("\n")]
         filled = [number for number, line in enumerate(lines) if line]
@@ -40,7 +42,8 @@ def brute_force(rows: list[tuple], min_lines: int, min_chars: int) -> list[tuple
         for size in {1, min_lines}:
             for run in zip(*(filled[shift:] for shift in range(size))):
                 content = tuple(lines[number] for number in run)
-                if content in seen and (size == min_lines or len(content[0]) >= min_chars):
+                counts_alone = len(content[0]) >= min_chars or copies[content[0]] >= min_copies
+                if content in seen and (size == min_lines or counts_alone):
                     gone.update(run)
                 seen.add(content)
         for before, after in zip(filled, filled[1:]):
@@ -51,18 +54,26 @@ def brute_force(rows: list[tuple], min_lines: int, min_chars: int) -> list[tuple
     return results
 
 
-@pytest.mark.parametrize("min_lines", [2, 3])
-def test_exactly_the_later_copies_go(spark, as_if_large, min_lines):
+@pytest.mark.parametrize(("min_lines", "min_copies"), [(2, 1_000), (3, 1_000), (3, 42)])
+def test_exactly_the_later_copies_go(spark, as_if_large, min_lines, min_copies):
     generator = random.Random(min_lines)
     stock = [prose(generator, words) for words in (1, 1, 2, 2, 3, 3, 4, 30)] + ["", " \r"]
     lines = [[*generator.choices(stock, k=generator.randint(0, 7)), f"own {n}"] for n in range(120)]
     rows = [(7 * n % 61, "\n".join(lines[2 * n] + lines[2 * n + 1][:-1])) for n in range(60)]
     rows += [(100 + n, "all\nof\n\nit") for n in range(30)] + [(200, " all\r\nof\r\nit\r"), (201, "echo\n" * 7)]
-    cleaned = dedup_lines(documents(spark, rows), min_lines, min_chars=60)
-    assert_same_rows(tuples(cleaned, "doc_id", "text", "lines_removed"), brute_force(rows, min_lines, 60))
+    cleaned = dedup_lines(documents(spark, rows), min_lines, min_chars=60, min_copies=min_copies)
+    assert_same_rows(tuples(cleaned, "doc_id", "text", "lines_removed"), brute_force(rows, min_lines, 60, min_copies))
     assert_no_python(cleaned)
 
 
+@pytest.mark.parametrize("count", [5, 40])
+def test_a_short_footer_of_many_documents_goes_and_a_rare_short_repeat_stays(spark, count):
+    bodies = [f"Notes\nown {n}" if n < 4 else f"own {n}" for n in range(count)]
+    rows = [(n, f"{body}\nBack to top") for n, body in enumerate(bodies)]
+    expected = [(*rows[0], 0)] + [(n, bodies[n], 1) for n in range(1, count)]
+    assert_same_rows(tuples(dedup_lines(documents(spark, rows)), "doc_id", "text", "lines_removed"), expected)
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, []])
 def test_odd_rows_without_repeats_stay_as_they_are(spark, rows):
     assert_same_rows(tuples(dedup_lines(documents(spark, rows))), [(*row, *CLASHING, 0) for row in rows])
