@@ -13,10 +13,11 @@ from starloom.llm.mixing import cycled_weights, plan_mix
 from starloom.llm.near_dedup import NearDedup
 from starloom.llm.neighbours import build_index
 from starloom.llm.pieces import Tokenizer
-from starloom.llm.sharding import assign_shards
+from starloom.llm.sharding import assign_shards, write_shards
 from starloom.llm.toxicity import ToxicityModel, fit_toxicity
 from starloom.operators.skew import spread
 from starloom.sources.tables import Inputs
+from starloom.storage.checkpoints import scratch_path
 
 SOURCE_WEIGHTS = (1, 2, 3)
 SHARDS = 8
@@ -94,14 +95,18 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A manifest that shuffles all documents into eight shards with equal numbers of rows."""
-    manifest = Inputs(spark, data_dir).read("documents").select(
+    """Shuffle all documents into eight shards with equal numbers of rows, and list what those hold."""
+    placed, path = assign_shards(Inputs(spark, data_dir).read("documents"), SHARDS), scratch_path(spark, "shards")
+    write_shards(placed, path)
+    return spark.read.schema(placed.schema).parquet(path).select(
         "doc_id",
         (F.octet_length(whole_text()).cast("long") + 1).alias("size"),
         F.crc32(whole_text().cast("binary")).alias("text_crc32"),
         F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
-    return assign_shards(manifest, SHARDS).withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

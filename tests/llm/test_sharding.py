@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import zlib
+from pathlib import Path
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.llm import jobs
 from starloom.llm.sharding import Shuffle, assign_shards, write_shards
+from starloom.storage.checkpoints import shared_folder
 from tests.llm.corpus import ODD_ROWS, documents
-from tests.support import tuples
+from tests.support import assert_same_rows, frame, tuples
 
 
 @pytest.mark.parametrize("rows", [1, 2, 3, 4, 5, 16, 17, 1_000, 65_537])
@@ -48,5 +53,21 @@ def test_odd_rows_are_all_placed_whatever_the_partitioning(spark, as_if_large, t
     assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == list(range(15))
 
 
+@pytest.mark.parametrize("rows", [ODD_ROWS, []])
+def test_the_job_writes_the_texts_into_shards_and_lists_what_they_hold(spark, tmp_path, rows):
+    frame(spark, "doc_id BIGINT, text STRING", rows).write.parquet(str(tmp_path / "documents.parquet"))
+    shared, pattern = Path(shared_folder(spark).removeprefix("file:")), "*/shard=*/*.parquet"
+    earlier = set(shared.glob(pattern))
+    listed = tuples(jobs.shuffled_shards(spark, str(tmp_path)), "doc_id", "size", "text_crc32", "shard", "slot")
+    stored, expected = [], []
+    for file in set(shared.glob(pattern)) - earlier:
+        for row in pq.ParquetFile(file).read().to_pylist():
+            data, shard = (row["text"] or "").encode(), int(file.parent.name.removeprefix("shard="))
+            stored.append((row["doc_id"], row["text"]))
+            expected.append((row["doc_id"], len(data) + 1, zlib.crc32(data), shard, row["slot"]))
+    assert_same_rows(stored, rows)
+    assert_same_rows(listed, expected)
+
+
 def test_an_empty_table(spark):
     assert assign_shards(documents(spark, []), 8).isEmpty()
