@@ -6,6 +6,9 @@ boilerplate weighs little. Signatures come from improved consistent weighted sam
 2010). Texts that share a band of their signatures are linked if their exact weighted Jaccard
 similarity reaches the threshold, and a class is what links connect.
 
+The more copies a text has, the less its own shingles weigh against those that an edit brings in. So
+texts are also signed and compared with their counts as weights, and either similarity links them.
+
 A shorter text is one shingle, and null, empty and blank texts are all alike. Equal texts are always
 in one class. A class is named by its least `doc_id`, or null if it has no other.
 """
@@ -30,7 +33,10 @@ from starloom.operators.dedupe import first_per_key
 _ROUNDING = 1e-9
 _TABLE_BITS = 12
 _SHINGLES_AT_ONCE = 512
-_SETS = "digest binary, item struct<keys:array<long>, weights:array<float>, total:double>"
+_SETS = """digest binary,
+    item struct<keys:array<long>, weights:array<float>, total:double, counts:array<float>, length:double>"""
+# For each weighting, the fields of an item that hold its shared shingles' weights and its whole weight.
+_WEIGHTINGS = (("weights", "total"), ("counts", "length"))
 
 
 @dataclass(frozen=True)
@@ -73,7 +79,7 @@ class NearDedup:
         """Each distinct text that could have a partner, as its shared shingles and its total weight.
 
         A shingle that no other row has is in no intersection, so its weight is all that matters. A
-        text with too much such weight is similar to nothing.
+        text with too much such weight in both weightings is similar to nothing.
         """
         (rows, shards), words = measure(docs, self.block_bytes), self.shingle_words
 
@@ -149,54 +155,67 @@ def _weigh(
     threshold: float, shingle_words: int, rows: int, block: pa.RecordBatch, frequencies: np.ndarray
 ) -> pa.RecordBatch:
     keys, text, shingle, counts = _count_shingles(block["text"], shingle_words)
-    weights = (counts * (1 + np.log((1 + rows) / (1 + frequencies)))[shingle]).astype(np.float32)
+    # A shingle of one row alone weighs its count, so that both weightings have the same unit.
+    rarity = (1 + np.log((1 + rows) / (1 + frequencies))) / (1 + np.log((1 + rows) / 2))
+    weightings = [(counts * rarity[shingle]).astype(np.float32), counts.astype(np.float32)]
     shared = (frequencies > 1)[shingle]
-    totals = np.bincount(text, weights)
-    hopeful = np.bincount(text, weights * shared) >= (threshold - _ROUNDING) * totals
+    # Shared shingles make up no more of a text's weight than of its count, so the counts decide.
+    hopeful = np.bincount(text, counts * shared) >= (threshold - _ROUNDING) * np.bincount(text, counts)
     kept = shared & hopeful[text]
     bounds = bounds_of(np.bincount(text[kept], minlength=len(block))[hopeful])
-    fields = [nested(keys[shingle[kept]], bounds), nested(weights[kept], bounds), totals[hopeful]]
-    item = pa.StructArray.from_arrays(fields, ["keys", "weights", "total"])
+    fields = {"keys": nested(keys[shingle[kept]], bounds)}
+    for (each, total), weights in zip(_WEIGHTINGS, weightings):
+        fields |= {each: nested(weights[kept], bounds), total: np.bincount(text, weights)[hopeful]}
+    item = pa.StructArray.from_arrays(list(fields.values()), list(fields))
     return pa.record_batch({"digest": block["digest"].filter(hopeful), "item": item})
 
 
 def _sign(
     threshold: float, bands: int, band_samples: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """A row per text and band. A text's own shingles are sampled as one element of their joint weight."""
+    """A row per text, weighting and band. A text's own shingles are sampled as one element of their joint weight."""
     sampler = WeightedSampler(bands * band_samples)
-    places = mix(np.arange(1, bands * band_samples + 1, dtype=np.uint64))
+    places = mix(np.arange(1, len(_WEIGHTINGS) * bands * band_samples + 1, dtype=np.uint64))
     for batch in batches:
-        keys, weights, bounds, totals = _open(batch["item"])
-        shared = np.bincount(owners(bounds), weights, len(batch))
         own_keys = np.frombuffer(b"".join(batch["digest"].to_pylist()), np.uint64)[::2]
-        own_weights = np.maximum(totals - shared, _ROUNDING)
-        signatures = [
-            sampler.sample(np.append(keys[start:end], key), np.append(weights[start:end], weight))
-            for start, end, key, weight in zip(bounds, bounds[1:], own_keys, own_weights)
-        ]
-        # The intersection is at most half of both shared weights, and must reach t / (1 + t) of both totals.
-        slack = shared / 2 - totals * (threshold / (1 + threshold) - _ROUNDING)
-        texts = pa.record_batch({"node": batch["node"], "size": 12 * np.diff(bounds) + 64, "slack": slack})
-        buckets = mix(np.array(signatures) + places).reshape(-1, band_samples).sum(axis=1)
-        repeated = texts.take(np.repeat(np.arange(len(batch)), bands))
+        keys, bounds, weightings = _open(batch["item"])
+        signatures, slacks = [], []
+        for weights, totals in weightings:
+            shared = np.bincount(owners(bounds), weights, len(batch))
+            own_weights = np.maximum(totals - shared, _ROUNDING)
+            samples = [
+                sampler.sample(np.append(keys[start:end], key), np.append(weights[start:end], weight))
+                for start, end, key, weight in zip(bounds, bounds[1:], own_keys, own_weights)
+            ]
+            signatures.append(np.array(samples))
+            # The intersection is at most half of both shared weights, and must reach t / (1 + t) of both totals.
+            slacks.append(shared / 2 - totals * (threshold / (1 + threshold) - _ROUNDING))
+        size, slack = 16 * np.diff(bounds) + 64, np.max(slacks, axis=0)
+        texts = pa.record_batch({"node": batch["node"], "size": size, "slack": slack})
+        buckets = mix(np.hstack(signatures) + places).reshape(-1, band_samples).sum(axis=1)
+        repeated = texts.take(np.repeat(np.arange(len(batch)), len(weightings) * bands))
         yield repeated.append_column("bucket", pa.array(buckets.view(np.int64)))
 
 
-def _open(items: pa.StructArray) -> tuple[np.ndarray, ...]:
-    (keys, bounds), (weights, _) = flat(items.field("keys")), flat(items.field("weights"))
-    return keys.view(np.uint64), weights, bounds, np.asarray(items.field("total"))
+def _open(items: pa.StructArray) -> tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    """The shingle keys, each text's bounds in them, and the weights and totals of each weighting."""
+    keys, bounds = flat(items.field("keys"))
+    weightings = [(flat(items.field(each))[0], np.asarray(items.field(total))) for each, total in _WEIGHTINGS]
+    return keys.view(np.uint64), bounds, weightings
 
 
 def _compare(threshold: float, items: pa.StructArray) -> Callable[[int, np.ndarray], np.ndarray]:
-    keys, weights, bounds, totals = _open(items)
+    keys, bounds, weightings = _open(items)
     sizes = np.diff(bounds)
 
     def similar(one: int, others: np.ndarray) -> np.ndarray:
         theirs = stretches(bounds[others], sizes[others])
         ours = bounds[one] + np.searchsorted(keys[bounds[one] : bounds[one + 1] - 1], keys[theirs])
-        overlap = np.minimum(weights[ours], weights[theirs]) * (keys[ours] == keys[theirs])
-        common = np.add.reduceat(overlap, bounds_of(sizes[others])[:-1], dtype=np.float64)
-        return common >= (threshold - _ROUNDING) * (totals[one] + totals[others] - common)
+        in_both, starts = keys[ours] == keys[theirs], bounds_of(sizes[others])[:-1]
+        reached = np.zeros(len(others), bool)
+        for weights, totals in weightings:
+            common = np.add.reduceat(np.minimum(weights[ours], weights[theirs]) * in_both, starts, dtype=np.float64)
+            reached |= common >= (threshold - _ROUNDING) * (totals[one] + totals[others] - common)
+        return reached
 
     return similar

@@ -18,6 +18,16 @@ from tests.llm.corpus import CLASHING, LONG_TEXT, ODD_ROWS, documents, edited, l
 from tests.support import assert_same_rows, frame, tuples
 
 
+def similar_pairs(sets: list[Counter]) -> list[tuple]:
+    totals = [own.total() for own in sets]
+    return [
+        (a, b)
+        for a, b in combinations(range(len(sets)), 2)
+        if (common := (min(sets[a], sets[b], key=len) & max(sets[b], sets[a], key=len)).total())
+        >= 0.8 * (totals[a] + totals[b] - common)
+    ]
+
+
 def brute_force(rows: list[tuple]) -> list[tuple]:
     counts = [
         Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1)))
@@ -28,13 +38,7 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
         Counter({key: count * (1 + math.log((1 + len(rows)) / (1 + frequencies[key]))) for key, count in own.items()})
         for own in counts
     ]
-    totals = [own.total() for own in sets]
-    links = [
-        (a, b)
-        for a, b in combinations(range(len(rows)), 2)
-        if (common := (min(sets[a], sets[b], key=len) & max(sets[b], sets[a], key=len)).total())
-        >= 0.8 * (totals[a] + totals[b] - common)
-    ]
+    links = similar_pairs(sets) + similar_pairs(counts)
     ids = [doc_id for doc_id, _ in rows]
     return list(zip(ids, least_connected(ids, links)))
 
@@ -54,6 +58,15 @@ def test_classes_equal_comparing_all_pairs(spark, as_if_large):
     assert_same_rows(tuples(found), expected)
 
 
+def test_near_copies_stay_together_however_many_they_are(spark):
+    generator = random.Random(4)
+    original = prose(generator, 150)
+    copies = [original] + [edited(generator, original, 2) for _ in range(200)]
+    quoting = [f"{original} {prose(generator, 100)}" for _ in range(5)]
+    found = NearDedup().classes(documents(spark, list(enumerate(copies + quoting))))
+    assert_same_rows(tuples(found), [(n, 0 if n < len(copies) else n) for n in range(206)])
+
+
 def test_one_row_of_each_class_stays(spark):
     text = prose(random.Random(1), 200)
     kept = [(1, text + " more"), (4, None), (7, "twice"), (None, "alone")]
