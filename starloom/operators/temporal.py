@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.columns import bundle
 from starloom.operators.ordered import OrderedRows, previous
+from starloom.operators.skew import lookup_side
 
 
 def as_of_join(
@@ -54,32 +55,32 @@ def join_version_of_day(
     The days of `rows` must lie within `span`. Before a key's first version the value is null, or
     with `backfill` that of its lowest version.
 
-    Unlike `as_of_join` this never sorts `rows`, and needs no shuffle of them when the versions are
-    few. Versions are cut down to one period per day, and periods are filed under each month of the
-    span that they touch, so a row meets at most 31 of them however long its key's history is.
+    Unlike `as_of_join` this never sorts `rows`. Each key's versions are cut down to one sorted list
+    with at most one entry per day of the span, in which a row finds its day by binary search.
     """
     first, last = (f"DATE '{bound.isoformat()}'" for bound in span)
     starts = [f"(greatest(valid_from, {first}) AS _from, bigint(version) AS _rank)"]
     if backfill:
         # Every version also stands in from the first day, below all real ranks and lowest first.
         starts.append(f"({first} AS _from, {-(2**33)} - version AS _rank)")
-
-    def month(column: str) -> str:
-        return f"datediff({column}, {first}) DIV 31"
-
-    by_start = f"OVER (PARTITION BY {key} ORDER BY _from)"
-    periods = (
+    in_force = f"max_by(_value, _top) OVER (PARTITION BY {key} ORDER BY _from)"
+    histories = (
         versions.selectExpr(key, value, f"inline(array({', '.join(starts)}))")
         .where(f"_from <= {last}")
         .groupBy(key, "_from")
         .agg(F.expr(f"max_by({value}, _rank) AS _value"), F.expr("max(_rank) AS _top"))
-        .selectExpr(
-            f"{key} AS _owner",
-            "_from",
-            f"coalesce(date_sub(lead(_from) {by_start}, 1), {last}) AS _to",
-            f"max_by(_value, _top) {by_start} AS {value}",
-        )
-        .withColumn("_month", F.expr(f"explode(sequence({month('_from')}, {month('_to')}))"))
+        .selectExpr(f"{key} AS _owner", "_from", f"{in_force} AS _value")
+        .groupBy("_owner")
+        .agg(F.expr("sort_array(collect_list(struct(_from, _value))) AS _periods"))
+        .selectExpr("_owner", "_periods._from AS _starts", "_periods._value AS _values")
+    )
+    days = (span[1] - span[0]).days + 1
+    halvings = ", ".join(str(1 << bit) for bit in reversed(range(max(days, 1).bit_length())))
+    advance = f"if(get(_starts, _at + _step) <= {day}, _at + _step, _at)"
+    latest = f"aggregate(array({halvings}), -1, (_at, _step) -> {advance})"
+    # Spark takes a list for one entry when it estimates a size, so it must not choose to broadcast these.
+    return (
+        rows.join(lookup_side(histories).hint("shuffle_hash"), F.expr(f"{key} = _owner"), "left")
+        .withColumn(value, F.expr(f"get(_values, {latest})"))
+        .drop("_owner", "_starts", "_values")
     )
-    covers = F.expr(f"{key} = _owner AND {month(day)} = _month AND {day} >= _from AND {day} <= _to")
-    return rows.join(periods, covers, "left").drop("_owner", "_month", "_from", "_to")

@@ -11,6 +11,7 @@ from starloom.operators.dedupe import first_per_key
 from starloom.operators.skew import lookup_side
 from starloom.plans.fact_load import load_orders, screen_orders
 from starloom.plans.jobs import STORED_TABLES
+from starloom.quality.jobs import point_in_time_keys
 from starloom.sources.tables import LOAD_TIME, Inputs
 from starloom.transforms.orders import parse_orders, well_formed
 from tests.conftest import configured
@@ -55,6 +56,11 @@ def test_stored_order_ids_are_not_shuffled_for_a_batch_of_any_size(spark, sample
     assert "Exchange" not in "".join(plan[sort:scan]) and "".join(plan).count("FileScan") == 4
 
 
+def test_version_histories_are_neither_repeated_per_month_nor_broadcast(spark, sample_dir, plan_of):
+    plan = plan_of(point_in_time_keys(spark, sample_dir))
+    assert "sequence(" not in plan and not re.search("BroadcastHashJoin.*_owner", plan)
+
+
 def test_a_join_to_an_aggregate_splits_a_hot_key(spark, as_if_large, plan_of):
     rows = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "hash(id) AS x")
     scaled_down = {
