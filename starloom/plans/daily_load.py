@@ -22,7 +22,7 @@ from starloom.plans.warehouse_load import check_source_columns
 from starloom.session import run_together
 from starloom.sources.tables import Feed, Feeds
 from starloom.storage.warehouse import Change, Snapshot, Warehouse
-from starloom.transforms.orders import STANDARD_CHARGES, Charges, standardize_orders
+from starloom.transforms.orders import STANDARD_CHARGES, Charges
 
 _LAST_DAY = "daily/last_completed_day"
 _ONE_DAY = timedelta(days=1)
@@ -78,17 +78,8 @@ def run_daily_loads(
             lambda: _merge_versions(change, DIM_PRODUCT, products, first_open),
         )
         if orders.count:
-            raw = orders.feed.rows
-            keyed = standardize_orders(raw).withColumn("run_day", _run_day(orders.feed, first_open))
-            span = tuple(max(day, first_open) + _ONE_DAY for day in orders.days)
-            for dimension, versions in (
-                (DIM_CUSTOMER, customer_versions),
-                (DIM_PRODUCT, product_versions),
-            ):
-                key, value = dimension.business_key, dimension.surrogate_key
-                keyed = join_version_of_day(keyed, versions, key, "run_day", value, span)
-            assessed = fact_load.assess_orders(change, keyed, raw)
-            _append_orders(change, assessed, orders.feed, charges)
+            versions = {DIM_CUSTOMER.name: customer_versions, DIM_PRODUCT.name: product_versions}
+            _append_orders(change, orders, versions, first_open, charges)
         for backlog, table in zip(backlogs, (DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDER)):
             backlog.mark_done(change, table, _run_day(backlog.feed, first_open).cast("timestamp_ntz"))
         change.set_mark(_LAST_DAY, last_day.isoformat())
@@ -115,15 +106,21 @@ def _merge_versions(
     return known.union(added.selectExpr(*columns, "date(effective_date)"))
 
 
-def _append_orders(change: Change, assessed: DataFrame, feed: Feed, charges: Charges) -> None:
-    screened, _ = fact_load.settle(assessed, [*feed.order, "run_day"])
-    loading = fact_load.first_acceptable(screened, feed.order)
+def _append_orders(
+    change: Change, orders: Backlog, versions: dict[str, DataFrame], first_open: date, charges: Charges
+) -> None:
+    run_day = _run_day(orders.feed, first_open)
+    span = tuple(max(day, first_open) + _ONE_DAY for day in orders.days)
+
+    def resolve(rows: DataFrame) -> DataFrame:
+        for dimension in (DIM_CUSTOMER, DIM_PRODUCT):
+            key, value = dimension.business_key, dimension.surrogate_key
+            dated = rows.withColumn("run_day", run_day)
+            rows = join_version_of_day(dated, versions[dimension.name], key, "run_day", value, span)
+        return rows
+
+    verdicts = fact_load.settle(change, orders.feed, resolve)
     # By the time of a later run the order was stored, so that run would have ignored a resend.
-    loaded_on = lookup_side(loading.selectExpr("order_id", "run_day AS loaded_on"))
-    rejected = (
-        screened.where(fact_load.REJECTED)
-        .join(loaded_on, "order_id", "left")
-        .where("loaded_on IS NULL OR run_day <= loaded_on")
-    )
-    midnight = F.expr("CAST(run_day AS TIMESTAMP_NTZ)")
-    fact_load.write_orders(change, feed, loading, rejected, midnight, charges)
+    loaded_on = lookup_side(verdicts.corrections.groupBy("order_id").agg(F.min(run_day).alias("loaded_on")))
+    rejected = verdicts.rejected.join(loaded_on, "order_id", "left").where("loaded_on IS NULL OR run_day <= loaded_on")
+    fact_load.write_orders(change, orders.feed, verdicts.loading, rejected, run_day.cast("timestamp_ntz"), charges)

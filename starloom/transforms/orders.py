@@ -35,6 +35,14 @@ class Charges:
     shipping: float = 5.0
     discount: float = 0.0
 
+    def on(self, total: Column) -> dict[str, Column]:
+        """The amounts for an order with this `total`, by column."""
+        return {
+            "discount_amount": F.lit(float(self.discount)),
+            "tax_amount": total * self.tax_rate,
+            "shipping_amount": F.lit(float(self.shipping)),
+        }
+
 
 STANDARD_CHARGES = Charges()
 
@@ -52,6 +60,11 @@ def as_delivered(raw: DataFrame) -> Column:
     return F.expr(f"struct({fields})")
 
 
+def order_total() -> Column:
+    """The total of a parsed order, without charges."""
+    return F.expr("quantity * unit_price")
+
+
 def parse_orders(raw: DataFrame) -> DataFrame:
     """Read the numbers and the date of raw orders, dropping no row.
 
@@ -67,9 +80,7 @@ def parse_orders(raw: DataFrame) -> DataFrame:
                 "order_day": iso_day("order_date"),
             }
         )
-        .withColumns(
-            {"date_key": date_key("order_day"), "total_amount": F.expr("quantity * unit_price")}
-        )
+        .withColumns({"date_key": date_key("order_day"), "total_amount": order_total()})
     )
 
 
@@ -81,13 +92,7 @@ def well_formed(orders: DataFrame) -> DataFrame:
 
 def add_charges(orders: DataFrame, charges: Charges = STANDARD_CHARGES) -> DataFrame:
     """Add discount, tax and shipping. The total excludes them, and nothing is rounded."""
-    return orders.withColumns(
-        {
-            "discount_amount": F.lit(float(charges.discount)),
-            "tax_amount": F.col("total_amount") * charges.tax_rate,
-            "shipping_amount": F.lit(float(charges.shipping)),
-        }
-    )
+    return orders.withColumns(charges.on(F.col("total_amount")))
 
 
 def resolve_keys(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:

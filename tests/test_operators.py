@@ -17,6 +17,7 @@ from starloom.operators import scd
 from starloom.operators.columns import conform_to_schema
 from starloom.operators.components import connected_components
 from starloom.operators.cooccurrence import shared_pairs
+from starloom.operators.dedupe import sift
 from starloom.operators.keys import fill_surrogate_keys, number_in_order
 from starloom.operators.ordered import OrderedRows, following, previous, running_sum
 from starloom.operators.similarity import candidate_pairs, similar_pairs
@@ -207,3 +208,9 @@ def test_two_large_accounts_are_paired_only_on_what_their_baskets_share(spark):
     by_column = spark.range(250_000).selectExpr("1 AS buyer", "id % 500 AS day", "id AS item")
     extra = frame(spark, "buyer INT, day LONG, item LONG", [(1, 0, 1)])
     assert tuples(shared_pairs(by_row.union(by_column).union(extra))) == [(0, 1, 2, 2, 2)]
+
+
+def test_sifting_keeps_every_wanted_row_and_few_others(spark):
+    rows = spark.range(50_000).selectExpr("id", "string(nullif(id, 0)) AS key")
+    passed = {number for (number,) in tuples(sift(rows, rows.where("id % 10 = 0"), "key"), "id")}
+    assert passed >= set(range(0, 50_000, 10)) and len(passed) < 5_050
