@@ -10,6 +10,7 @@ from pathlib import Path
 import pytest
 
 from starloom.model import FACT_ORDER
+from starloom.plans.daily_load import run_daily_loads
 from starloom.plans.warehouse_load import run_incremental_load
 from starloom.sources.tables import LOAD_TIME, Feed, Feeds
 from starloom.storage.warehouse import Warehouse
@@ -60,3 +61,7 @@ def test_a_resumed_load(spark, warehouse, feeds):
         run_incremental_load(Warehouse(spark, warehouse.folder.path), feeds, LOAD_TIME)
 
     assert_lean(warehouse, load)
+
+
+def test_daily_loads(warehouse, feeds):
+    assert_lean(warehouse, lambda: run_daily_loads(warehouse, feeds))
