@@ -23,11 +23,13 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import key_of
 from starloom.operators.skew import lookup_side
 from starloom.reports.star import Star
-from starloom.storage.checkpoints import materialize, materialize_measured
+from starloom.storage.checkpoints import materialize, materialize_measured, save_counted
 
 CATEGORY_PRIOR = 3
 PRODUCT_PRIOR = 200
 
+CANDIDATES_PER_TASK = 1_000_000
+
 
 def recommend(star: Star, count: int = 10) -> DataFrame:
     """For each current customer, the `count` current products with the highest `score`.
@@ -108,24 +110,32 @@ def _rank(customers: DataFrame, purchases: DataFrame, products: DataFrame, count
         rank = f"row_number() OVER (PARTITION BY {owner} ORDER BY {merit} DESC, product_id)"
         return rows.withColumn("rank", F.expr(rank)).where(f"rank <= {kept}")
 
+    # Spark sizes tasks by the rows that they read, but here each row becomes `count` candidates.
+    most_candidates = (count + 1) * purchases.count() + count * customers.count()
+    tasks = max(purchases.sparkSession.sparkContext.defaultParallelism, most_candidates // CANDIDATES_PER_TASK + 1)
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        return rows.repartition(tasks, "customer_id")
+
     tastes = purchases.groupBy("customer_id", "category").agg(F.expr("sum(orders) AS in_category"))
     activity = tastes.groupBy("customer_id").agg(F.expr("sum(in_category) AS all_orders"))
     again = purchases.join(products.drop("category"), "product_id").join(
         lookup_side(tastes), ["customer_id", "category"]
     )
-    nearby = tastes.join(lookup_side(best(products, "category", "product_share")), "category")
+    favourites, _ = save_counted(best(products, "category", "product_share"))
+    nearby = dealt(tastes).join(favourites, "category")
     shortlist = _bestsellers(products, count).selectExpr("collect_list(struct(*))").scalar()
-    popular = customers.select("customer_id", shortlist.alias("shortlist")).selectExpr(
+    popular = dealt(customers).select("customer_id", shortlist.alias("shortlist")).selectExpr(
         "customer_id", "inline(shortlist)"
     )
+    # A product is proposed at most three times, and its highest weight is the true one.
     candidates = (
-        scored(again, "in_category", "orders")
+        dealt(best(scored(again, "in_category", "orders"), "customer_id", "weight", 3 * count).drop("rank"))
         .union(scored(nearby, "in_category", "0"))
         .union(scored(popular, "0", "0"))
     )
-    # A product is proposed at most three times, and its highest weight is the true one.
     distinct = (
-        best(candidates, "customer_id", "weight", 3 * count)
+        best(dealt(candidates), "customer_id", "weight", 3 * count)
         .groupBy("customer_id", "product_id")
         .agg(F.expr("max(weight) AS weight"))
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -9,7 +10,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from starloom.learning import jobs, sql
+from starloom.learning import jobs, recommendations, sql
 from starloom.learning.categories import predict_categories
 from starloom.learning.recommendations import CATEGORY_PRIOR, PRODUCT_PRIOR
 from starloom.reports.sql import BUYING_BEHAVIOUR
@@ -187,3 +188,15 @@ def test_recommendations_equal_scoring_every_product(spark, data_dir):
 def test_recommendations_beat_the_bestseller_list_on_later_orders(spark, large_dir):
     rates = dict(tuples(jobs.recommendation_hit_rate(spark, large_dir), "method", "hit_rate"))
     assert rates["personal"] > 1.1 * rates["bestsellers"] > 0
+
+
+@pytest.mark.parametrize("job", [jobs.recommend_products])
+def test_ranking_takes_more_tasks_as_the_candidates_outgrow_one(spark, sample_dir, plan_of, monkeypatch, job):
+    def ranking_tasks(rows) -> int:
+        return max(map(int, re.findall(r"hashpartitioning\(customer_id#\d+, (\d+)\)", plan_of(rows))))
+
+    usual = job(spark, sample_dir)
+    monkeypatch.setattr(recommendations, "CANDIDATES_PER_TASK", 2_000)
+    divided = job(spark, sample_dir)
+    assert ranking_tasks(divided) > 2 * ranking_tasks(usual)
+    assert tuples(divided) == tuples(usual)
