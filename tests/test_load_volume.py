@@ -10,6 +10,7 @@ from pathlib import Path
 import pytest
 
 from starloom.model import FACT_ORDER
+from starloom.plans.consolidation import Channel, run_multi_source_load
 from starloom.plans.daily_load import run_daily_loads
 from starloom.plans.warehouse_load import run_incremental_load
 from starloom.sources.tables import LOAD_TIME, Feed, Feeds
@@ -65,3 +66,8 @@ def test_a_resumed_load(spark, warehouse, feeds):
 
 def test_daily_loads(warehouse, feeds):
     assert_lean(warehouse, lambda: run_daily_loads(warehouse, feeds))
+
+
+def test_a_load_from_channels(warehouse, feeds):
+    channels = [[Channel(feed)] for feed in (feeds.customers, feeds.products, feeds.orders)]
+    assert_lean(warehouse, lambda: run_multi_source_load(warehouse, *channels, LOAD_TIME), "fact_order_rejects")
