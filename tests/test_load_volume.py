@@ -12,6 +12,8 @@ import pytest
 from starloom.model import FACT_ORDER
 from starloom.plans.consolidation import Channel, run_multi_source_load
 from starloom.plans.daily_load import run_daily_loads
+from starloom.plans.fact_load import load_orders
+from starloom.plans.order_staging import infer_members
 from starloom.plans.warehouse_load import run_incremental_load
 from starloom.sources.tables import LOAD_TIME, Feed, Feeds
 from starloom.storage.warehouse import Warehouse
@@ -71,3 +73,11 @@ def test_daily_loads(warehouse, feeds):
 def test_a_load_from_channels(warehouse, feeds):
     channels = [[Channel(feed)] for feed in (feeds.customers, feeds.products, feeds.orders)]
     assert_lean(warehouse, lambda: run_multi_source_load(warehouse, *channels, LOAD_TIME), "fact_order_rejects")
+
+
+def test_a_load_with_inferred_members(warehouse, feeds):
+    def load() -> None:
+        infer_members(warehouse, feeds.orders, LOAD_TIME)
+        load_orders(warehouse, feeds.orders, LOAD_TIME)
+
+    assert_lean(warehouse, load)
