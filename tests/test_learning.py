@@ -190,7 +190,7 @@ def test_recommendations_beat_the_bestseller_list_on_later_orders(spark, large_d
     assert rates["personal"] > 1.1 * rates["bestsellers"] > 0
 
 
-@pytest.mark.parametrize("job", [jobs.recommend_products])
+@pytest.mark.parametrize("job", [jobs.recommend_products, jobs.recommendation_hit_rate])
 def test_ranking_takes_more_tasks_as_the_candidates_outgrow_one(spark, sample_dir, plan_of, monkeypatch, job):
     def ranking_tasks(rows) -> int:
         return max(map(int, re.findall(r"hashpartitioning\(customer_id#\d+, (\d+)\)", plan_of(rows))))
