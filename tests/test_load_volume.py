@@ -9,14 +9,17 @@ from pathlib import Path
 
 import pytest
 
-from starloom.model import FACT_ORDER
+from starloom.model import DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDER
 from starloom.plans.consolidation import Channel, run_multi_source_load
 from starloom.plans.daily_load import run_daily_loads
+from starloom.plans.dimension_load import load_dimension
 from starloom.plans.fact_load import load_orders
 from starloom.plans.order_staging import infer_members
 from starloom.plans.warehouse_load import run_incremental_load
 from starloom.sources.tables import LOAD_TIME, Feed, Feeds
 from starloom.storage.warehouse import Warehouse
+from starloom.streaming.landing import Landing
+from starloom.streaming.loads import stream_orders
 from tests.mishaps import LoadStopped, StoppingWarehouse
 from tests.support import frame, tuples
 from tests.test_loads import ENTITIES, ORDERS, noon
@@ -81,3 +84,11 @@ def test_a_load_with_inferred_members(warehouse, feeds):
         load_orders(warehouse, feeds.orders, LOAD_TIME)
 
     assert_lean(warehouse, load)
+
+
+def test_a_streamed_load(warehouse, feeds, tmp_path):
+    landing = Landing("orders", str(tmp_path / "orders"), f"{ORDERS}, note STRING")
+    feeds.orders.rows.write.parquet(landing.path)
+    load_dimension(warehouse, DIM_CUSTOMER, feeds.customers, LOAD_TIME)
+    load_dimension(warehouse, DIM_PRODUCT, feeds.products, LOAD_TIME)
+    assert_lean(warehouse, lambda: stream_orders(warehouse, landing))
