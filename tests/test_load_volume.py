@@ -92,3 +92,8 @@ def test_a_streamed_load(warehouse, feeds, tmp_path):
     load_dimension(warehouse, DIM_CUSTOMER, feeds.customers, LOAD_TIME)
     load_dimension(warehouse, DIM_PRODUCT, feeds.products, LOAD_TIME)
     assert_lean(warehouse, lambda: stream_orders(warehouse, landing))
+
+
+def test_a_second_incremental_load(warehouse, feeds):
+    run_incremental_load(warehouse, feeds, noon(2), before=noon(2))
+    assert_lean(warehouse, lambda: run_incremental_load(warehouse, feeds, LOAD_TIME))
