@@ -14,6 +14,7 @@ steps spread evenly over a walk. Null is the empty text. Equal texts have equal
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from starloom.llm.arrays import GOLDEN, mix, nested, text_slices
 from starloom.llm.edits import edit_test
 from starloom.llm.frames import Save, limit_batches, save, scratch, whole_text
 from starloom.llm.linking import link_buckets, name_classes
+from starloom.operators.dedupe import first_per_key
 from starloom.operators.skew import lookup_side
 
 _WALK_KEYS = (0x6487, 0xB7E1, 0x9E37)
@@ -34,7 +36,7 @@ _BAND_WALK_KEYS = (*_WALK_KEYS, 0x6A09, 0xBB67, 0x3C6F)
 _BANDS_PER_WALK = 6
 _BANDS = 2 * len(_BAND_WALK_KEYS) * _BANDS_PER_WALK
 _BAND_CHARS = 20
-_CROWD = 64
+_TEXT_PASSES = 3
 
 
 def fingerprint(text: Column | str) -> Column:
@@ -73,7 +75,7 @@ def fingerprint_classes(docs: DataFrame, max_edit_share: float = 0.1) -> DataFra
     length. The walks only propose the pairs, so no link is wrong, but one may be missed by chance.
     They run from both ends, and a band is the next few characters that one reads from a sampled
     step. A pair is thus proposed if any walk has it in step at any of those, however it fares
-    elsewhere. Other columns are ignored, and no rows give no rows.
+    elsewhere and however many texts share that band. Other columns are ignored, and no rows give no rows.
     """
     if not 0 <= max_edit_share < 1:
         raise ValueError("The share of edits is at least 0 and below 1")
@@ -86,15 +88,17 @@ def fingerprint_classes(docs: DataFrame, max_edit_share: float = 0.1) -> DataFra
         return nested(keys.ravel(), np.arange(len(texts) + 1) * _BANDS)
 
     with scratch(docs.sparkSession) as save_step:
-        rows = save_step(docs.withColumn("node", F.monotonically_increasing_id()))
-        nodes = save_step(rows.groupBy("digest").agg(F.min("node").alias("node")))
-        banded = rows.select("node", F.octet_length("text").alias("size"), bands("text").alias("bands"))
-        members = _shared_bands(save_step(banded.join(nodes.hint("shuffle_hash"), "node", "left_semi")), save_step)
-        # The candidates grow with the corpus, so they are never broadcast. Hashing them spares sorting the texts.
-        candidates = members.select("node").distinct().hint("shuffle_hash")
-        items = save_step(rows.select("node", F.col("text").alias("item")).join(candidates, "node", "left_semi"))
+        with scratch(docs.sparkSession) as save_bands:
+            sizes = F.length("text").alias("chars"), F.octet_length("text").alias("size")
+            banded = docs.select("doc_id", "digest", *sizes, bands("text").alias("bands"))
+            banded = save_bands(banded.withColumn("node", F.monotonically_increasing_id()))
+            rows = save_step(banded.select("doc_id", "digest"))
+            nodes = save_step(banded.groupBy("digest").agg(F.min("node").alias("node")))
+            distinct = banded.join(nodes.hint("shuffle_hash"), "node", "left_semi")
+            members = save_step(_shared_bands(distinct, max_edit_share, save_bands))
+        items = _texts_of(docs, save_step(nodes.join(members, "node", "left_semi")), save_step)
         components = link_buckets(items, members, lambda texts: edit_test(texts.to_pylist(), max_edit_share), save_step)
-        named = name_classes(rows.select("doc_id", "digest"), nodes, components, "digest")
+        named = name_classes(rows, nodes, components, "digest")
         return save(named.select("doc_id", "digest", "class_id"))
 
 
@@ -113,19 +117,42 @@ def count_edits(docs: DataFrame, classes: DataFrame, max_edits: int) -> DataFram
     )
 
 
-def _shared_bands(banded: DataFrame, save_step: Save) -> DataFrame:
+def _shared_bands(banded: DataFrame, max_edit_share: float, save_step: Save) -> DataFrame:
     """The members of every band that two texts or more have.
 
-    Boilerplate puts crowds of unlike texts into a band. Two texts that share over a quarter of their
-    bands also share one outside the commonest quarter of each. So in crowds within that quarter, a
-    text is compared with the leader alone.
+    A band is cut in two wherever its texts' lengths leave a gap that the allowed edits cannot
+    bridge. That parts no texts that could be linked, and all that stay together are compared.
     """
-    members = banded.select("node", "size", F.explode("bands").alias("bucket"))
-    shared = save_step(members.groupBy("bucket").count().where("count > 1"))
-    rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "bucket"))
-    common = (F.col("count") > _CROWD) & (rank <= _BANDS // 4)
-    slack = F.when(common, -1.0).otherwise(0.0).alias("slack")
-    return save_step(members.join(shared.hint("shuffle_hash"), "bucket").select("bucket", "node", "size", slack))
+    members = banded.select("node", "size", "chars", F.explode("bands").alias("band"))
+    shared = save_step(members.groupBy("band").count().where("count > 1").select("band"))
+    members = save_step(members.join(shared.hint("shuffle_hash"), "band", "left_semi"))
+    # Lengths within about 2% form one cell, so the windows see few rows however crowded a band is.
+    members = members.withColumn("cell", F.floor(50 * F.log1p("chars")))
+    by_length = Window.partitionBy("band").orderBy("cell")
+    after_gap = F.col("shortest") - F.lag("longest").over(by_length) > max_edit_share * F.col("shortest") + 1
+    cells = (
+        members.groupBy("band", "cell")
+        .agg(F.min("chars").alias("shortest"), F.max("chars").alias("longest"), F.count("*").alias("texts"))
+        .withColumn("after_gap", after_gap)
+        .withColumn("gaps", F.count_if("after_gap").over(by_length))
+        .withColumn("texts", F.sum("texts").over(Window.partitionBy("band", "gaps")))
+        .where("texts > 1")
+        .select("band", "cell", F.xxhash64("band", "gaps").alias("bucket"))
+    )
+    members = members.join(cells.hint("shuffle_hash"), ["band", "cell"])
+    return members.select("bucket", "node", "size", F.lit(0.0).alias("slack"))
+
+
+def _texts_of(docs: DataFrame, nodes: DataFrame, save_step: Save) -> DataFrame:
+    """Each `node` with its text as `item`. The corpus is shuffled a part at a time, to spare the disk."""
+
+    def fetch(part: int) -> DataFrame:
+        in_part = F.pmod(F.xxhash64("text"), _TEXT_PASSES) == part
+        texts = first_per_key(docs.where(in_part).select("digest", "text"), ["digest"], [])
+        # The nodes grow with the corpus, so they are never broadcast.
+        return save_step(texts.join(nodes.hint("shuffle_hash"), "digest").select("node", F.col("text").alias("item")))
+
+    return reduce(DataFrame.union, map(fetch, range(_TEXT_PASSES)))
 
 
 def _embed(texts: pa.Array) -> list[str]:

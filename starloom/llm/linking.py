@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.frames import Save
 from starloom.operators.components import connected_components
+from starloom.operators.dedupe import first_per_key
 from starloom.operators.skew import lookup_side
 
 TILE_BYTES = 1 << 21
@@ -93,19 +94,24 @@ def _labelled(members: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _deal_tiles(members: DataFrame, tile_bytes: int) -> DataFrame:
-    """Lay each unsettled bucket out as a grid: those outside its largest class against all members."""
+    """Lay each unsettled bucket out as a grid: those outside its largest class against all members.
+
+    Of buckets with the same members, told by a 64-bit hash and their size, one stands for all.
+    """
     buckets = (
         members.groupBy("bucket", "component")
-        .agg(F.sum("size").alias("size"), F.max("slack").alias("slack"))
+        .agg(F.sum("size").alias("size"), F.max("slack").alias("slack"), F.expr("bit_xor(xxhash64(node)) AS roster"))
         .groupBy("bucket")
         .agg(
             F.expr("max(struct(size, component)).component AS largest"),
             F.expr(f"ceil((sum(size) - max(size)) / {tile_bytes}) AS left_tiles"),
             F.expr(f"ceil(sum(size) / {tile_bytes}) AS right_tiles"),
             F.max("slack").alias("most_slack"),
+            F.expr("struct(bit_xor(roster), sum(size)) AS roster"),
         )
         .where("left_tiles > 0")
     )
+    buckets = first_per_key(buckets, ["roster"], ["bucket"]).drop("roster")
     members = members.join(lookup_side(buckets), "bucket").where("slack + most_slack >= 0")
 
     def side(rows: DataFrame, own: str, other: str) -> DataFrame:
@@ -115,6 +121,7 @@ def _deal_tiles(members: DataFrame, tile_bytes: int) -> DataFrame:
             "component",
             "slack",
             F.lit(own == "left").alias("is_left"),
+            F.expr("component = largest AS in_largest"),
             F.pmod(F.xxhash64("node"), f"{own}_tiles").alias(f"{own}_tile"),
             _below(F.col(f"{other}_tiles")).alias(f"{other}_tile"),
         )
@@ -128,10 +135,14 @@ def _below(count: Column) -> Column:
 
 def _merge_tile(tile: pa.Table, comparison: Comparison) -> pa.Table:
     test = comparison(tile["item"].combine_chunks())
-    before, slack, is_left = (np.asarray(tile[name]) for name in ("component", "slack", "is_left"))
+    node, before, slack, is_left, in_largest = (
+        np.asarray(tile[name]) for name in ("node", "component", "slack", "is_left", "in_largest")
+    )
     after = before.copy()
     for one in np.flatnonzero(is_left):
-        others = np.flatnonzero(~is_left & (after != after[one]) & (slack + slack[one] >= 0))
+        # Two members outside the largest class meet twice in the grid, and are compared the first way round.
+        due = ~is_left & (in_largest | (node > node[one]))
+        others = np.flatnonzero(due & (after != after[one]) & (slack + slack[one] >= 0))
         if others.size and (similar := others[test(one, others)]).size:
             after[np.isin(after, after[similar])] = after[one]
     return pa.table({"a": before[before != after], "b": after[before != after]})

@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.llm.edits import edit_test
-from starloom.llm.fingerprints import count_edits, fingerprint, fingerprint_classes, likeness
+from starloom.llm.fingerprints import _shared_bands, count_edits, fingerprint, fingerprint_classes, likeness
+from starloom.llm.frames import save
+from starloom.llm.linking import link_buckets
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, edited, least_connected, prose
 from tests.support import assert_same_rows, frame, tuples
 
@@ -72,6 +74,18 @@ def test_scattered_edits_and_a_new_start_link_but_a_shared_header_does_not(spark
     assert_same_rows(tuples(fingerprint_classes(docs), "doc_id", "class_id"), [(n, n % 70) for n in range(91)])
 
 
+def test_texts_that_share_only_one_crowded_band_are_linked(spark):
+    generator = random.Random(6)
+    texts = [prose(generator, 400)[:size] for size in [200] * 70 + [450, 900]]
+    texts += [text + "x" * (len(text) // 9) for text in texts[-4:]] + [prose(generator, 400)[:200]]
+    rows = [(node, len(text.encode()), len(text), [7]) for node, text in enumerate(texts)]
+    members = _shared_bands(frame(spark, "node LONG, size INT, chars INT, bands ARRAY<LONG>", rows), 0.1, save)
+    items = frame(spark, "node LONG, item STRING", list(enumerate(texts)))
+    components = link_buckets(items, save(members), lambda batch: edit_test(batch.to_pylist(), 0.1), save)
+    nodes, links = list(range(len(texts))), close_pairs(spark, texts)
+    assert len(links) == 4 and least_connected(nodes, tuples(components)) == least_connected(nodes, links)
+
+
 @pytest.mark.parametrize("share", [0.0, 0.1, 0.3])
 def test_the_edit_test_equals_the_edit_distance(spark, share):
     generator, texts = random.Random(3), ["", "", "a"]
