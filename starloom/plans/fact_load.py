@@ -14,7 +14,7 @@ from starloom.functions.dates import timestamp
 from starloom.functions.numbers import is_whole
 from starloom.model import DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDER, FACT_SALES, Table, lineage_of
 from starloom.operators.columns import conform_to_schema, require_columns
-from starloom.operators.dedupe import first_per_key, new_rows, sift
+from starloom.operators.dedupe import first_new_rows, first_per_key, new_rows, sift
 from starloom.session import run_together
 from starloom.sources.tables import Feed
 from starloom.storage.checkpoints import materialize, materialize_measured
@@ -138,10 +138,10 @@ def settle(tables: Change, feed: Feed, resolve: Callable[[DataFrame], DataFrame]
     sound = f"(order_id IS NOT NULL AND date_key IS NOT NULL AND whole AND {RESOLVED}) IS TRUE AS sound"
     saved, figures = materialize_measured(resolve(parsed).selectExpr(*needed, sound), resolved=f"count_if({RESOLVED})")
     acceptable, failing = saved.where("sound"), saved.where("NOT sound")
-    unseen = new_rows(acceptable, tables.stored_keys(FACT_ORDER, ["order_id"]), ["order_id"])
+    stored = tables.stored_keys(FACT_ORDER, ["order_id"])
     suspects = sift(standardize_orders(feed.rows), failing, "order_id")
     return Verdicts(
-        loading=first_per_key(unseen, ["order_id"], feed.order or ORDER_MEASURES),
+        loading=first_new_rows(acceptable, stored, "order_id", feed.order or ORDER_MEASURES),
         rejected=assess_orders(tables, resolve(suspects), feed.rows).where(REJECTED),
         corrections=sift(acceptable, failing, "order_id"),
         resolved_rows=figures["resolved"],

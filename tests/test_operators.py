@@ -17,7 +17,7 @@ from starloom.operators import scd
 from starloom.operators.columns import conform_to_schema
 from starloom.operators.components import connected_components
 from starloom.operators.cooccurrence import shared_pairs
-from starloom.operators.dedupe import sift
+from starloom.operators.dedupe import first_new_rows, sift
 from starloom.operators.keys import fill_surrogate_keys, number_in_order
 from starloom.operators.ordered import OrderedRows, following, previous, running_sum
 from starloom.operators.similarity import candidate_pairs, similar_pairs
@@ -214,3 +214,9 @@ def test_sifting_keeps_every_wanted_row_and_few_others(spark):
     rows = spark.range(50_000).selectExpr("id", "string(nullif(id, 0)) AS key")
     passed = {number for (number,) in tuples(sift(rows, rows.where("id % 10 = 0"), "key"), "id")}
     assert passed >= set(range(0, 50_000, 10)) and len(passed) < 5_050
+
+
+def test_each_unstored_key_keeps_its_first_row(spark):
+    batch = spark.range(3_000).selectExpr("id", "string(nullif(id % 2000, 7)) AS key")
+    firsts = first_new_rows(batch, batch.where("id % 5 = 0"), "key", ["id"])
+    assert tuples(firsts, "id") == [(number,) for number in range(2_000) if number % 5]
