@@ -109,17 +109,16 @@ def _merge_versions(
 def _append_orders(
     change: Change, orders: Backlog, versions: dict[str, DataFrame], first_open: date, charges: Charges
 ) -> None:
-    run_day = _run_day(orders.feed, first_open)
+    run_day = F.col("run_day")
     span = tuple(max(day, first_open) + _ONE_DAY for day in orders.days)
 
     def resolve(rows: DataFrame) -> DataFrame:
         for dimension in (DIM_CUSTOMER, DIM_PRODUCT):
             key, value = dimension.business_key, dimension.surrogate_key
-            dated = rows.withColumn("run_day", run_day)
-            rows = join_version_of_day(dated, versions[dimension.name], key, "run_day", value, span)
+            rows = join_version_of_day(rows, versions[dimension.name], key, "run_day", value, span)
         return rows
 
-    verdicts = fact_load.settle(change, orders.feed, resolve)
+    verdicts = fact_load.settle(change, orders.feed, resolve, {"run_day": _run_day(orders.feed, first_open)})
     # By the time of a later run the order was stored, so that run would have ignored a resend.
     loaded_on = lookup_side(verdicts.corrections.groupBy("order_id").agg(F.min(run_day).alias("loaded_on")))
     rejected = verdicts.rejected.join(loaded_on, "order_id", "left").where("loaded_on IS NULL OR run_day <= loaded_on")

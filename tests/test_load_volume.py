@@ -41,8 +41,7 @@ def feeds(spark, as_if_large) -> Feeds:
     )
 
 
-def assert_lean(warehouse: Warehouse, load: Callable[[], object], rejects: str = "orders_rejects") -> None:
-    spark = warehouse.spark
+def shuffled_bytes(spark, load: Callable[[], object]) -> int:
     folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
 
     def shuffle_files() -> set[Path]:
@@ -54,7 +53,12 @@ def assert_lean(warehouse: Warehouse, load: Callable[[], object], rejects: str =
     for path in shuffle_files() - earlier:
         with suppress(FileNotFoundError):
             shuffled += path.stat().st_size
-    assert shuffled < sum(map(len, NOTES)) / 2
+    return shuffled
+
+
+def assert_lean(warehouse: Warehouse, load: Callable[[], object], rejects: str = "orders_rejects") -> None:
+    spark = warehouse.spark
+    assert shuffled_bytes(spark, load) < sum(map(len, NOTES)) / 2
     loaded = Warehouse(spark, warehouse.folder.path)
     assert tuples(loaded.read(FACT_ORDER), "total_amount", "tax_amount") == [(10.0, 1.0)] * (len(NOTES) - 1)
     assert tuples(loaded.read(rejects), "note", "reason") == [(NOTES[0], "bad_date")]
@@ -97,3 +101,8 @@ def test_a_streamed_load(warehouse, feeds, tmp_path):
 def test_a_second_incremental_load(warehouse, feeds):
     run_incremental_load(warehouse, feeds, noon(2), before=noon(2))
     assert_lean(warehouse, lambda: run_incremental_load(warehouse, feeds, LOAD_TIME))
+
+
+def test_orders_without_rivals_travel_without_their_arrival_order(warehouse, feeds):
+    orders = Feed("orders", feeds.orders.rows, (*feeds.orders.order, "note"))
+    assert_lean(warehouse, lambda: run_daily_loads(warehouse, Feeds(feeds.customers, feeds.products, orders)))
