@@ -74,7 +74,9 @@ class OrderedRows:
     ) -> OrderedRows:
         """For many keys, of which some may be hot. Runs one job, over `sized_by` if given, to find those."""
         ordinary, hot = split_hot_keys(rows, key, sized_by)
-        return cls(key, order, rows, None) if hot is None else replace(cls.sliced(hot, key, order), whole=ordinary)
+        # Dealt out first, since a window's own shuffle would also carry the values that its scans compute.
+        whole = ordinary.repartition(*key)
+        return cls(key, order, whole, None) if hot is None else replace(cls.sliced(hot, key, order), whole=whole)
 
     @classmethod
     def sliced(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> OrderedRows:

@@ -8,8 +8,10 @@ from contextlib import suppress
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.model import DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDER
+from starloom.operators.ordered import OrderedRows, previous
 from starloom.plans.consolidation import Channel, run_multi_source_load
 from starloom.plans.daily_load import run_daily_loads
 from starloom.plans.dimension_load import load_dimension
@@ -106,3 +108,11 @@ def test_a_second_incremental_load(warehouse, feeds):
 def test_orders_without_rivals_travel_without_their_arrival_order(warehouse, feeds):
     orders = Feed("orders", feeds.orders.rows, (*feeds.orders.order, "note"))
     assert_lean(warehouse, lambda: run_daily_loads(warehouse, Feeds(feeds.customers, feeds.products, orders)))
+
+
+def test_compared_values_are_computed_after_the_shuffle(spark, as_if_large):
+    count = 20_000
+    ordered = OrderedRows.by_key(spark.range(count).selectExpr("id", "id DIV 2 AS key"), ["key"], ["id"])
+    compared = ordered.add(before=previous(F.expr("sha2(string(id), 512)"))).rows()
+    assert 0 < shuffled_bytes(spark, compared.toArrow) < 64 * count
+    assert compared.where("before = sha2(string(id - 1), 512)").count() == count / 2
