@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +14,8 @@ from starloom.functions.numbers import is_whole
 from starloom.model import DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDER, FACT_SALES, Table, lineage_of
 from starloom.operators.columns import conform_to_schema, require_columns
 from starloom.operators.dedupe import CONTESTED, first_new_rows, first_per_key, mark_contested, new_rows, sift
+from starloom.operators.scd import current_keys
+from starloom.operators.skew import join_popular_first, popular_rows
 from starloom.session import run_together
 from starloom.sources.tables import Feed
 from starloom.storage.checkpoints import materialize, materialize_measured
@@ -123,8 +124,8 @@ def screen_orders(tables: Change, raw: DataFrame) -> DataFrame:
     return assess_orders(tables, _with_current_keys(tables, standardize_orders(raw)), raw)
 
 
-def _with_current_keys(tables: Change, orders: DataFrame) -> DataFrame:
-    return resolve_keys(orders, tables.read(DIM_CUSTOMER), tables.read(DIM_PRODUCT))
+def _with_current_keys(tables: Change, orders: DataFrame, bestsellers: DataFrame | None = None) -> DataFrame:
+    return resolve_keys(orders, tables.read(DIM_CUSTOMER), tables.read(DIM_PRODUCT), bestsellers)
 
 
 def settle(
@@ -202,7 +203,9 @@ def load_orders(
     before this load has its value there. So `date_key` keeps the days that are loaded closed.
     """
     with target.change() as change:
-        verdicts = settle(change, feed, partial(_with_current_keys, change))
+        products = current_keys(change.read(DIM_PRODUCT), DIM_PRODUCT)
+        bestsellers = popular_rows(products, change.row_count(DIM_PRODUCT), standardize_orders(feed.rows), "product_id")
+        verdicts = settle(change, feed, lambda orders: _with_current_keys(change, orders, bestsellers))
         facts = write_orders(change, feed, verdicts.loading, verdicts.rejected, load_time, charges, key)
     return OrderLoad(facts, verdicts.resolved_rows)
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.model import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_ORDER, FACT_SALES, Dimension, Table, lineage_of
 from starloom.operators.keys import number_in_order
 from starloom.operators.scd import detect_changes
+from starloom.operators.skew import join_popular_first, popular_rows
 from starloom.plans import fact_load, maintenance, monthly_summary, order_staging, warehouse_load
 from starloom.plans.consolidation import run_multi_source_load, standard_channels
 from starloom.plans.daily_load import run_daily_loads
@@ -48,7 +49,10 @@ def traced_facts(warehouse: Warehouse) -> DataFrame:
         return [f"{entity}_id", f"{entity}_name", *renamed]
 
     added = warehouse.read_written(FACT_ORDER)
-    return star.with_product(star.with_customer(added, *columns("customer")), *columns("product"))
+    products = star.products.selectExpr("product_key", *columns("product"))
+    bestsellers = popular_rows(products, warehouse.row_count(DIM_PRODUCT), added, "product_key")
+    with_products = join_popular_first(added, products, bestsellers, "product_key", "inner")
+    return star.with_customer(with_products, *columns("customer"))
 
 
 def full_warehouse_load(

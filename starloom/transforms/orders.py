@@ -14,6 +14,7 @@ from starloom.functions.numbers import is_whole, to_number
 from starloom.model import DIM_CUSTOMER, DIM_PRODUCT
 from starloom.operators.columns import as_text, require_columns, standardize_columns, where_computed
 from starloom.operators.scd import current_keys
+from starloom.operators.skew import join_popular_first
 
 ORDER_NAMES = {"id": "order_id", "status": "order_status"}
 REQUIRED_ORDER_COLUMNS = (
@@ -95,15 +96,20 @@ def add_charges(orders: DataFrame, charges: Charges = STANDARD_CHARGES) -> DataF
     return orders.withColumns(charges.on(F.col("total_amount")))
 
 
-def resolve_keys(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def resolve_keys(
+    orders: DataFrame, customers: DataFrame, products: DataFrame, bestsellers: DataFrame | None = None
+) -> DataFrame:
     """Add the keys of the current customer and product versions; null where an id is unknown.
 
-    No side is hinted: Spark broadcasts a dimension that it measures as small, and otherwise splits
-    the partition of a hot id.
+    No dimension is hinted: Spark broadcasts one that it measures as small, and otherwise splits
+    the partition of a hot id. Orders for `bestsellers`, the `popular_rows` of the current product
+    keys, are spared the shuffle by product.
     """
-    return orders.join(current_keys(customers, DIM_CUSTOMER), "customer_id", "left").join(
-        current_keys(products, DIM_PRODUCT), "product_id", "left"
-    )
+    customers, products = current_keys(customers, DIM_CUSTOMER), current_keys(products, DIM_PRODUCT)
+    if bestsellers is None:
+        return orders.join(customers, "customer_id", "left").join(products, "product_id", "left")
+    with_products = join_popular_first(orders, products, bestsellers, "product_id", "left")
+    return with_products.join(customers, "customer_id", "left")
 
 
 def shape_facts(

@@ -12,18 +12,21 @@ from pyspark.sql import functions as F
 
 from starloom.model import DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDER
 from starloom.operators.ordered import OrderedRows, previous
+from starloom.operators.skew import POPULAR_KEYS_SETTING, join_popular_first, popular_rows
 from starloom.plans.consolidation import Channel, run_multi_source_load
 from starloom.plans.daily_load import run_daily_loads
 from starloom.plans.dimension_load import load_dimension
 from starloom.plans.fact_load import load_orders
+from starloom.plans.jobs import traced_facts
 from starloom.plans.order_staging import infer_members
 from starloom.plans.warehouse_load import run_incremental_load
 from starloom.sources.tables import LOAD_TIME, Feed, Feeds
 from starloom.storage.warehouse import Warehouse
 from starloom.streaming.landing import Landing
 from starloom.streaming.loads import stream_orders
+from tests.conftest import configured
 from tests.mishaps import LoadStopped, StoppingWarehouse
-from tests.support import frame, tuples
+from tests.support import assert_same_rows, frame, tuples
 from tests.test_loads import ENTITIES, ORDERS, noon
 
 # Made up for the test: random notes that hardly compress, one for each order.
@@ -116,3 +119,28 @@ def test_compared_values_are_computed_after_the_shuffle(spark, as_if_large):
     compared = ordered.add(before=previous(F.expr("sha2(string(id), 512)"))).rows()
     assert 0 < shuffled_bytes(spark, compared.toArrow) < 64 * count
     assert compared.where("before = sha2(string(id - 1), 512)").count() == count / 2
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_rows_of_popular_keys_are_joined_where_they_are(spark, as_if_large, how):
+    keys = [None, "rare", "unknown"] + ["popular"] * (len(NOTES) - 3)
+    rows = frame(spark, "key STRING, note STRING", list(zip(keys, NOTES)))
+    table = frame(spark, "key STRING, value INT", [("popular", 1), ("popular", 2), ("rare", 3), (None, 4)])
+    with configured(spark, {POPULAR_KEYS_SETTING: "1"}):
+        joined = join_popular_first(rows, table, popular_rows(table, 4, rows, "key"), "key", how)
+    assert shuffled_bytes(spark, joined.toArrow) < sum(map(len, NOTES)) / 20
+    assert_same_rows(tuples(joined), tuples(rows.join(table, "key", how)))
+
+
+def test_a_stream_loads_bestsellers_and_other_products_alike(spark, warehouse, feeds, tmp_path):
+    sold = ["unknown", None, "q"] + ["p"] * 200
+    orders = [(number, noon(1), f"o{number}", "c", name, "2", "5", "2025-01-01") for number, name in enumerate(sold)]
+    landing = Landing("orders", str(tmp_path / "orders"), ORDERS)
+    frame(spark, ORDERS, orders).write.parquet(landing.path)
+    products = frame(spark, ENTITIES, [(1, noon(1), "p", "Pen"), (2, noon(1), "q", "Quill")])
+    load_dimension(warehouse, DIM_CUSTOMER, feeds.customers, LOAD_TIME)
+    load_dimension(warehouse, DIM_PRODUCT, Feed("products", products), LOAD_TIME)
+    with configured(spark, {POPULAR_KEYS_SETTING: "1"}):
+        stream_orders(warehouse, landing)
+        assert_same_rows(tuples(traced_facts(warehouse), "order_id", "product_id"), [row[2:5:2] for row in orders[2:]])
+    assert tuples(warehouse.read("orders_rejects"), "reason") == [("unknown_product",)] * 2
