@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import timestamp
 from starloom.model import Table
+from starloom.operators.dedupe import new_rows, sift
 from starloom.plans.maintenance import remove_since
 from starloom.session import run_together
 from starloom.sources.tables import Feed
-from starloom.storage.checkpoints import materialize
+from starloom.storage.checkpoints import materialize, save_counted
 from starloom.storage.warehouse import Change, Snapshot
 
 LOOK_BACK = 10_000_000
@@ -75,7 +76,7 @@ def find_backlog(tables: Snapshot, feed: Feed, before: datetime | None = None) -
         rows = rows.where(due | (received <= seen_until) if mark else due)
     if mark and tables.has(_recent(feed.name)):
         overtaken = _overtaken(tables, feed.with_rows(feed.rows.where(received <= seen_until)), mark)
-        rows = rows if overtaken.isEmpty() else rows.union(materialize(overtaken))
+        rows = rows if overtaken is None else rows.union(overtaken)
 
     count, earliest, latest, highest = rows.selectExpr(
         "count(*)",
@@ -111,10 +112,15 @@ def rewind_marks(change: Change, table: Table, moment: datetime, lost_rows: bool
             change.set_mark(name, mark | earlier if latest else {})
 
 
-def _overtaken(tables: Snapshot, feed: Feed, mark: dict) -> DataFrame:
+def _overtaken(tables: Snapshot, feed: Feed, mark: dict) -> DataFrame | None:
+    """The unprocessed rows behind the mark, if any. Their numbers are found first, so the others are not shuffled."""
     landing = F.col(feed.order[1])
     behind = feed.rows.where((landing > _furthest(mark) - LOOK_BACK) & (landing <= mark["landing"]))
-    return behind.join(tables.read(_recent(feed.name)), landing == F.col("_landing"), "left_anti")
+    numbered = behind.withColumn("_landing", landing)
+    missed, count = save_counted(new_rows(numbered.select("_landing"), tables.read(_recent(feed.name)), ["_landing"]))
+    if not count:
+        return None
+    return materialize(sift(numbered, missed, "_landing").join(missed, "_landing", "left_semi").drop("_landing"))
 
 
 def _furthest(mark: dict) -> int:

@@ -19,6 +19,7 @@ from starloom.plans.dimension_load import load_dimension
 from starloom.plans.fact_load import load_orders
 from starloom.plans.jobs import traced_facts
 from starloom.plans.order_staging import infer_members
+from starloom.plans.progress import find_backlog
 from starloom.plans.warehouse_load import run_incremental_load
 from starloom.sources.tables import LOAD_TIME, Feed, Feeds
 from starloom.storage.warehouse import Warehouse
@@ -144,3 +145,14 @@ def test_a_stream_loads_bestsellers_and_other_products_alike(spark, warehouse, f
         stream_orders(warehouse, landing)
         assert_same_rows(tuples(traced_facts(warehouse), "order_id", "product_id"), [row[2:5:2] for row in orders[2:]])
     assert tuples(warehouse.read("orders_rejects"), "reason") == [("unknown_product",)] * 2
+
+
+def test_an_overtaken_row_is_found_without_moving_the_processed_ones(spark, warehouse, feeds):
+    with warehouse.change() as change:
+        landed = feeds.orders.with_rows(feeds.orders.rows.where("feed_id != 7"))
+        find_backlog(change, landed).mark_done(change, FACT_ORDER, LOAD_TIME)
+
+    def find() -> None:
+        assert tuples(find_backlog(warehouse, feeds.orders).feed.rows, "feed_id", "note") == [(7, NOTES[7])]
+
+    assert shuffled_bytes(spark, find) < sum(map(len, NOTES)) / 20
