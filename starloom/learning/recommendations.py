@@ -72,7 +72,14 @@ def _purchases(star: Star, orders: DataFrame) -> DataFrame:
     """The number of `orders` per customer and product. Returns are no sign of interest."""
     sold = orders.where("quantity > 0")
     named = star.with_product(star.with_customer(sold, "customer_id"), "product_id")
-    return named.groupBy("customer_id", "product_id").agg(F.expr("count(*) AS orders"))
+    # Nearly every order is a pair of its own, so the tasks that count them get a bounded number of orders.
+    pair = ("customer_id", "product_id")
+    return named.repartition(_tasks(sold, sold.count()), *pair).groupBy(*pair).agg(F.expr("count(*) AS orders"))
+
+
+def _tasks(rows: DataFrame, candidates: int) -> int:
+    """How many tasks it takes to keep all cores busy and to give none too many `candidates`."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, candidates // CANDIDATES_PER_TASK + 1)
 
 
 def _learn(star: Star, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -111,8 +118,7 @@ def _rank(customers: DataFrame, purchases: DataFrame, products: DataFrame, count
         return rows.withColumn("rank", F.expr(rank)).where(f"rank <= {kept}")
 
     # Spark sizes tasks by the rows that they read, but here each row becomes `count` candidates.
-    most_candidates = (count + 1) * purchases.count() + count * customers.count()
-    tasks = max(purchases.sparkSession.sparkContext.defaultParallelism, most_candidates // CANDIDATES_PER_TASK + 1)
+    tasks = _tasks(purchases, (count + 1) * purchases.count() + count * customers.count())
 
     def dealt(rows: DataFrame) -> DataFrame:
         return rows.repartition(tasks, "customer_id")

@@ -14,6 +14,7 @@ from starloom.learning import jobs, recommendations, sql
 from starloom.learning.categories import predict_categories
 from starloom.learning.recommendations import CATEGORY_PRIOR, PRODUCT_PRIOR
 from starloom.reports.sql import BUYING_BEHAVIOUR
+from starloom.reports.star import Star
 from tests.support import assert_matches_sql, run_sql, tuples
 
 
@@ -200,3 +201,14 @@ def test_ranking_takes_more_tasks_as_the_candidates_outgrow_one(spark, sample_di
     divided = job(spark, sample_dir)
     assert ranking_tasks(divided) > 2 * ranking_tasks(usual)
     assert tuples(divided) == tuples(usual)
+
+
+def test_counting_purchases_takes_more_tasks_as_the_orders_outgrow_one(spark, sample_dir, plan_of, monkeypatch):
+    def counting_tasks() -> int:
+        plan = plan_of(recommendations._purchases(star, star.orders))
+        return int(re.search(r"hashpartitioning\(customer_id#\d+, product_id#\d+, (\d+)\)", plan)[1])
+
+    star = Star.in_folder(spark, sample_dir)
+    usual = counting_tasks()
+    monkeypatch.setattr(recommendations, "CANDIDATES_PER_TASK", 200)
+    assert counting_tasks() > 2 * usual
