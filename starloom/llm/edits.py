@@ -19,6 +19,7 @@ from starloom.llm.arrays import GOLDEN, bounds_of
 _PIECE_CHARS = (7, 4)
 _ZONES = 32
 _ANCHOR = 16
+_COLUMNS_AT_ONCE = 128
 
 
 def edit_test(texts: Sequence[str], share: float) -> Callable[[int, np.ndarray], np.ndarray]:
@@ -89,23 +90,42 @@ def _distance(one: str, other: str, limit: int) -> int:
 
     As in Myers (JACM 1999), a column of the table is two bit sets: where it rises and where it falls.
     Values never fall along a diagonal, so the one that ends in the last cell can stop the work early.
+    As in Ukkonen (1985), the sets hold only the rows that an alignment within `limit` can pass through.
     """
     for _ in range(2):
         shared = len(commonprefix([one, other]))
         one, other = one[shared:][::-1], other[shared:][::-1]
     short, long = sorted((one, other), key=len)
+    surplus = len(long) - len(short)
+    if surplus > limit or not short:
+        return surplus
+    detour = (limit - surplus) // 2
     places: dict[str, int] = {}
-    for at, char in enumerate(long):
-        places[char] = places.get(char, 0) | 1 << at
-    rises = everywhere = (1 << len(long)) - 1
-    falls = 0
-    for column, char in enumerate(short, start=1):
-        equal = places.get(char, 0) | falls
-        level = ((equal & rises) + rises ^ rises | equal) & everywhere
-        gains = (falls | everywhere ^ (level | rises)) << 1 | 1
-        rises, falls = ((level & rises) << 1 | everywhere ^ (level | gains)) & everywhere, gains & level
-        if column % 64 == 0:
-            above = (1 << column + len(long) - len(short)) - 1
-            if column + (rises & above).bit_count() - (falls & above).bit_count() > limit:
-                return limit + 1
-    return len(short) + rises.bit_count() - falls.bit_count()
+    rises = falls = top = bottom = edits_at_top = 0
+    for start in range(0, len(short), _COLUMNS_AT_ONCE):
+        end = min(start + _COLUMNS_AT_ONCE, len(short))
+        if (passed := start - detour - top) > 0:
+            edits_at_top += _climb(rises, falls, passed)
+            rises, falls, top = rises >> passed, falls >> passed, top + passed
+            places = {char: left for char, bits in places.items() if (left := bits >> passed)}
+        reached = min(end + surplus + detour, len(long))
+        for at, char in enumerate(long[bottom:reached], bottom - top):
+            places[char] = places.get(char, 0) | 1 << at
+        everywhere = (1 << reached - top) - 1
+        rises, bottom = rises | everywhere >> bottom - top << bottom - top, reached
+        for char in short[start:end]:
+            equal = places.get(char, 0) | falls
+            level = ((equal & rises) + rises ^ rises | equal) & everywhere
+            gains = (falls | everywhere ^ (level | rises)) << 1 | 1
+            rises, falls = ((level & rises) << 1 | everywhere ^ (level | gains)) & everywhere, gains & level
+        edits_at_top += end - start
+        edits = edits_at_top + _climb(rises, falls, end + surplus - top)
+        if edits > limit:
+            break
+    return edits
+
+
+def _climb(rises: int, falls: int, rows: int) -> int:
+    """How much a column of the table grows over its first `rows`."""
+    above = (1 << rows) - 1
+    return (rises & above).bit_count() - (falls & above).bit_count()

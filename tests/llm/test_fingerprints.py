@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from statistics import median
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.llm.edits import edit_test
+from starloom.llm.edits import _distance, edit_test
 from starloom.llm.fingerprints import _shared_bands, count_edits, fingerprint, fingerprint_classes, likeness
 from starloom.llm.frames import save
 from starloom.llm.linking import link_buckets
@@ -101,5 +102,17 @@ def test_the_edit_test_equals_the_edit_distance(spark, share):
     assert found == {pair for a, b in close_pairs(spark, texts, share) for pair in ((a, b), (b, a))}
 
 
+def test_the_distance_of_long_texts_takes_memory_by_the_limit_not_by_the_length():
+    # Made up for the test: random ideographs, of which every 500th is left out and two are added.
+    text = "".join(map(chr, random.Random(4).choices(range(0x4E00, 0x5E00), k=20_000)))
+    other = "ab" + "".join(char for at, char in enumerate(text, start=1) if at % 500)
+    tracemalloc.start()
+    try:
+        assert _distance(text, other, 42) == 42 and _distance(text, other, 41) > 41
+        assert tracemalloc.get_traced_memory()[1] < 1_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_an_empty_table(spark):
     assert fingerprint_classes(documents(spark, []).withColumn("fingerprint", fingerprint("text"))).isEmpty()
