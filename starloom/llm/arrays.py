@@ -65,6 +65,12 @@ def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(*ends) for ends in pairwise([*starts.tolist(), len(sizes)]))
 
 
+def runs(values: np.ndarray) -> Iterator[slice]:
+    """Cut row numbers into consecutive slices of equal ones."""
+    starts = np.flatnonzero(np.diff(values, prepend=-1))
+    return (slice(*ends) for ends in pairwise([*starts.tolist(), len(values)]))
+
+
 def text_slices(texts: pa.Array, limit: int = 1 << 19) -> Iterator[pa.Array]:
     """`texts` in parts of about `limit` bytes, whose working arrays stay in the processor's cache."""
     return (texts[part] for part in slices(np.asarray(pc.binary_length(texts).fill_null(0)), limit))

@@ -2,32 +2,56 @@
 
 The answer is always that of the Levenshtein distance. Two bounds that take linear time settle most
 pairs: pieces of one text that the other lacks prove edits, and any alignment limits their number.
+The remaining pairs are aligned side by side, so that each array operation serves thousands of them.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
-from functools import cache
+from functools import cache, reduce
+from operator import iand
 from os.path import commonprefix
 
 import numpy as np
 
-from starloom.llm.arrays import GOLDEN, bounds_of
+from starloom.llm.arrays import GOLDEN, bounds_of, runs, slices, stretches
 
 # Long pieces tell long texts apart; short ones still prove enough edits where texts share a passage.
 _PIECE_CHARS = (7, 4)
 _ZONES = 32
+_SKETCH_CHARS = 5
+_SKETCH_BITS = 1 << 13
 _ANCHOR = 16
+_LEAP = 128
 _COLUMNS_AT_ONCE = 128
+_WORD = 64
+_CHARS_AT_ONCE = 1 << 25
+# The bounds are worth preparing for a text that is this long, or is compared with this many others.
+_LONG_CHARS = 4096
+_MANY_OTHERS = 24
+# Going through a text side by side with others takes about as long as going through this many alone.
+_SIDE_BY_SIDE_COST = 20
 
 
-def edit_test(texts: Sequence[str], share: float) -> Callable[[int, np.ndarray], np.ndarray]:
-    """A test of which other `texts` differ from one by at most `share` edits per character of the longer."""
+def edit_test(texts: Sequence[str], share: float) -> Callable[[np.ndarray | int, np.ndarray], np.ndarray]:
+    """A test of which pairs of `texts` differ by at most `share` edits per character of the longer.
+
+    It takes the row numbers of both sides. A single number on the first side stands in every pair.
+    """
     sizes = np.array([len(text) for text in texts])
     # Within the limit, edits move a piece by at most `share` of the length.
     near = np.abs(np.subtract.outer(np.arange(_ZONES), np.arange(_ZONES))) <= math.ceil(share * _ZONES)
     reach = (near @ (1 << np.arange(_ZONES))).astype(np.uint32)
+    sketches, sketched = np.empty((len(texts), _SKETCH_BITS // _WORD), np.uint64), np.zeros(len(texts), bool)
+
+    def missing_anywhere(one: int, others: np.ndarray) -> np.ndarray:
+        """A weaker count than `missing`, by bit sets that ignore places and take a few word operations a pair."""
+        for row in others[~sketched[others]].tolist():
+            sketches[row], sketched[row] = _sketch(texts[row], stride=_SKETCH_CHARS), True
+        absent = sketches.take(others, axis=0)
+        absent &= ~_sketch(texts[one], stride=1)
+        return np.bitwise_count(absent).sum(axis=1, dtype=np.uint16)
 
     @cache
     def pieces(row: int, chars: int) -> np.ndarray:
@@ -43,14 +67,32 @@ def edit_test(texts: Sequence[str], share: float) -> Callable[[int, np.ndarray],
         absent = np.flatnonzero(found_in.take(wanted) & places == 0)
         return np.diff(absent.searchsorted(bounds_of(sizes[others] // chars)))
 
-    def test(one: int, others: np.ndarray) -> np.ndarray:
-        limits = (share * np.maximum(sizes[others], sizes[one])).astype(np.int64)
-        close = np.abs(sizes[others] - sizes[one]) <= limits
-        for chars in _PIECE_CHARS:
-            if close.any():
-                close[close] = missing(one, others[close], chars) <= limits[close]
-        for at in np.flatnonzero(close):
-            close[at] = _within(texts[one], texts[others[at]], int(limits[at]))
+    def test(ones: np.ndarray | int, others: np.ndarray) -> np.ndarray:
+        ones = np.broadcast_to(ones, others.shape)
+        longer = np.maximum(sizes[ones], sizes[others])
+        limits = (share * longer).astype(np.int64)
+        close = np.abs(sizes[others] - sizes[ones]) <= limits
+        possible = np.flatnonzero(close)
+        for run in runs(ones[possible]):
+            at = possible[run]
+            if at.size >= _MANY_OTHERS:
+                close[at] = missing_anywhere(ones[at[0]], others[at]) <= limits[at]
+                at = at[close[at]]
+            for chars in _PIECE_CHARS:
+                if at.size >= _MANY_OTHERS or at.size and longer[at[0]] >= _LONG_CHARS:
+                    close[at] = missing(ones[at[0]], others[at], chars) <= limits[at]
+                    at = at[close[at]]
+        unsure = close.copy()
+        for at in np.flatnonzero(close & (longer >= _LONG_CHARS)):
+            unsure[at] = _anchored_edits(texts[ones[at]], texts[others[at]], int(limits[at])) > limits[at]
+        due = np.flatnonzero(unsure)
+        due = due[np.argsort(-longer[due], kind="stable")]
+        alone = np.argmin(bounds_of(longer[due]) + _SIDE_BY_SIDE_COST * np.append(longer[due], 0))
+        for at in due[:alone]:
+            close[at] = _distance(texts[ones[at]], texts[others[at]], int(limits[at])) <= limits[at]
+        for part in slices(longer[due[alone:]] + _LONG_CHARS, _CHARS_AT_ONCE):
+            at = due[alone:][part]
+            close[at] = _all_within(texts, np.stack([ones[at], others[at]]), limits[at])
         return close
 
     return test
@@ -66,22 +108,34 @@ def _pieces(text: str, chars: int, stride: int) -> tuple[np.ndarray, np.ndarray]
     return hashes >> 16, starts * _ZONES // max(len(text), 1)
 
 
-def _within(one: str, other: str, limit: int) -> bool:
-    return _anchored_edits(one, other, limit) <= limit or _distance(one, other, limit) <= limit
+def _sketch(text: str, stride: int) -> np.ndarray:
+    """The hashes of the pieces at every `stride`-th character, as a bit set."""
+    bits = np.zeros(_SKETCH_BITS, bool)
+    bits[_pieces(text, _SKETCH_CHARS, stride)[0] % _SKETCH_BITS] = True
+    return np.packbits(bits).view(np.uint64)
 
 
 def _anchored_edits(one: str, other: str, limit: int) -> int:
-    """The edits of an alignment that pairs off equal stretches from left to right, if within `limit`."""
-    edits = done = other_done = 0
-    for at in range(0, len(one) - _ANCHOR + 1, _ANCHOR):
+    """The edits of an alignment that pairs off equal stretches from left to right, if within `limit`.
+
+    It gives up, with a greater number, where more than `limit` characters in a row find no partner.
+    """
+    edits = at = done = other_done = 0
+    while at + _ANCHOR <= len(one):
         found = other.find(one[at : at + _ANCHOR], other_done, other_done + 3 * (at - done + _ANCHOR))
         if found < 0:
+            at += _ANCHOR
+            if at - done > limit:
+                return limit + 1
             continue
         if at > done or found > other_done:
             edits += _distance(one[done:at], other[other_done:found], limit - edits)
             if edits > limit:
                 return edits
-        done, other_done = at + _ANCHOR, found + _ANCHOR
+        at, other_done = at + _ANCHOR, found + _ANCHOR
+        while at + _LEAP <= len(one) and other.startswith(one[at : at + _LEAP], other_done):
+            at, other_done = at + _LEAP, other_done + _LEAP
+        done = at
     return edits + _distance(one[done:], other[other_done:], limit - edits)
 
 
@@ -129,3 +183,94 @@ def _climb(rises: int, falls: int, rows: int) -> int:
     """How much a column of the table grows over its first `rows`."""
     above = (1 << rows) - 1
     return (rises & above).bit_count() - (falls & above).bit_count()
+
+
+def _all_within(texts: Sequence[str], pairs: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """For each column of `pairs`, whether `_distance` of those two texts is within its limit.
+
+    Each table is cut into squares of a machine word a side. A square needs only the edges of those above
+    it and to its left, so one anti-diagonal of the bands of all tables is filled at a time.
+    """
+    rows, pairs = np.unique(pairs, return_inverse=True)
+    sizes = np.array([len(texts[row]) for row in rows.tolist()])
+    blocks, first = _blocks([texts[row] for row in rows.tolist()])
+    short, long = np.where(sizes[pairs[0]] <= sizes[pairs[1]], pairs, pairs[::-1])
+    surplus, width = sizes[long] - sizes[short], sizes[short] // _WORD + 1
+    short, long, same = first[short], first[long], np.arange(len(limits))
+    while (same := same[(width[same] > 1) & (blocks[short[same]] == blocks[long[same]]).all(axis=1)]).size:
+        short[same], long[same], width[same] = short[same] + 1, long[same] + 1, width[same] - 1
+    detour = (limits - surplus) // 2
+    lag, above, below = (-(-cells // _WORD) for cells in (surplus, detour, np.maximum(surplus + detour, 1)))
+    height, to_diagonal = width + lag, ~np.uint64(0) >> (-surplus % _WORD).astype(np.uint64)
+    # The latest edge of each row and column of squares: where it rises, where it falls and its first value.
+    edges = bounds_of(height)
+    sides, tops = np.full((2, 3, edges[-1]), ~np.uint64(0))
+    sides[1] = tops[1] = tops[2, edges[:-1]] = 0
+    close, unsure, wave = np.zeros(len(limits), bool), np.ones(len(limits), bool), 0
+    while (pair := np.flatnonzero(unsure)).size:
+        start = np.maximum((wave - below[pair] + 1) // 2, wave - height[pair] + 1).clip(0)
+        count = np.minimum((wave + above[pair]) // 2, width[pair] - 1).clip(max=wave) + 1 - start
+        pair, column = np.repeat(pair, count), stretches(start, count)
+        row = wave - column
+        side, top = sides.take(edges[pair] + row, axis=1), tops.take(edges[pair] + column, axis=1)
+        corner = np.minimum(side[2], top[2])
+        side[2], top[2] = _end_of(corner, top[:2]), _end_of(corner, side[:2])
+        _fill_squares(_matches(blocks, long[pair] + row, short[pair] + column), side[:2], top[:2])
+        sides[:, edges[pair] + row], tops[:, edges[pair] + column] = side, top
+        on_diagonal = row - column == lag[pair]
+        pair, column, side = pair[on_diagonal], column[on_diagonal], side[:, on_diagonal]
+        close[pair] = _end_of(side[2], side[:2] & to_diagonal[pair]) <= limits[pair]
+        unsure[pair] = close[pair] & (column + 1 < width[pair])
+        wave += 1
+    return close
+
+
+def _blocks(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The texts in blocks of small character codes, and their bounds. Equal padding changes no distance."""
+    counts = [len(text) // _WORD + 2 for text in texts]
+    padded = "".join(text.ljust(count * _WORD) for text, count in zip(texts, counts))
+    code_points = np.frombuffer(padded.encode("utf-32-le"), np.uint32)
+    seen = np.zeros(code_points.max() + 1, bool)
+    seen[code_points] = True
+    codes = np.cumsum(seen) - 1
+    return codes.astype(np.min_scalar_type(codes[-1]))[code_points].reshape(-1, _WORD), bounds_of(np.array(counts))
+
+
+def _matches(blocks: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """For each character of the blocks `columns`, the bit set of its places in the blocks `rows`.
+
+    Codes are matched a byte at a time, which keeps the tables small whatever the alphabet.
+    """
+    rows, owner = np.unique(rows, return_inverse=True)
+    held, wanted = np.ascontiguousarray(blocks[rows].T), np.ascontiguousarray(blocks[columns].T)
+    found = []
+    for ours, theirs in zip(*(np.moveaxis(codes[..., None].view(np.uint8), -1, 0) for codes in (held, wanted))):
+        letters = int(max(ours.max(), theirs.max())) + 1
+        places, starts = np.zeros(len(rows) * letters, np.uint64), np.arange(len(rows)) * letters
+        for place, codes in enumerate(ours):
+            places[starts + codes] |= 1 << place
+        found.append(places.take(starts[owner] + theirs))
+    return reduce(iand, found)
+
+
+def _fill_squares(matches: np.ndarray, side: np.ndarray, top: np.ndarray) -> None:
+    """Turn the rises and falls of the squares' left and upper edges into those of the right and lower ones."""
+    rises, falls = side
+    gains, losses = across = np.empty_like(top)
+    for equal in matches:
+        entering = top >> _WORD - 1
+        held = equal | falls
+        equal |= entering[1]
+        level = (equal & rises) + rises ^ rises | equal
+        np.bitwise_or(falls, ~(level | rises), out=gains)
+        np.bitwise_and(level, rises, out=losses)
+        top += top
+        top |= across >> _WORD - 1
+        across += across
+        across |= entering
+        np.bitwise_or(losses, ~(held | gains), out=rises)
+        np.bitwise_and(gains, held, out=falls)
+
+
+def _end_of(start: np.ndarray, edge: np.ndarray) -> np.ndarray:
+    return start + np.bitwise_count(edge[0]) - np.bitwise_count(edge[1])

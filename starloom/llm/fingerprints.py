@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.arrays import GOLDEN, mix, nested, text_slices
+from starloom.llm.arrays import GOLDEN, bounds_of, mix, nested, slices, text_slices
 from starloom.llm.edits import edit_test
 from starloom.llm.frames import Save, limit_batches, save, scratch, whole_text
 from starloom.llm.linking import link_buckets, name_classes
@@ -32,6 +32,8 @@ _WALK_KEYS = (0x6487, 0xB7E1, 0x9E37)
 _SAMPLES = 256
 _DIGITS = len(_WALK_KEYS) * _SAMPLES // 4
 _CHARS_AT_ONCE = 1 << 22
+_BLOCK_BITS = 6
+_BLOCK_CHARS = 1 << _BLOCK_BITS
 _BAND_WALK_KEYS = (*_WALK_KEYS, 0x6A09, 0xBB67, 0x3C6F)
 _BANDS_PER_WALK = 6
 _BANDS = 2 * len(_BAND_WALK_KEYS) * _BANDS_PER_WALK
@@ -167,18 +169,18 @@ def _bands(texts: pa.Array) -> np.ndarray:
     """Walks seldom recover from a long insertion, so half of the bands come from walking backwards."""
     keys = np.empty((len(texts), _BANDS), np.uint64)
     for rows, group in _groups(texts):
-        keys[rows] = np.hstack([_band_keys(group), ~_band_keys([symbols[::-1] for symbols in group])])
+        both_ways = [way for symbols in group for way in (symbols, symbols[::-1])]
+        keys[rows] = _band_keys(both_ways).reshape(len(group), -1)
+    keys[:, _BANDS // 2 :] = ~keys[:, _BANDS // 2 :]
     return keys
 
 
 def _groups(texts: pa.Array) -> Iterator[tuple[list[int], list[np.ndarray]]]:
-    """Rows and their symbols. Texts of similar length are walked side by side, one character of each at a time."""
+    """Rows and their symbols, longest first. A group is walked side by side, one character of each at a time."""
     symbols = [_symbols(text or "") for text in texts.to_pylist()]
-    waiting = sorted(range(len(texts)), key=lambda row: -len(symbols[row]))
-    while waiting:
-        count = max(1, _CHARS_AT_ONCE // (len(symbols[waiting[0]]) + 8 * _SAMPLES))
-        rows, waiting = waiting[:count], waiting[count:]
-        yield rows, [symbols[row] for row in rows]
+    rows = sorted(range(len(texts)), key=lambda row: -len(symbols[row]))
+    for part in slices(np.array([len(symbols[row]) + 8 * _SAMPLES for row in rows]), _CHARS_AT_ONCE):
+        yield rows[part], [symbols[row] for row in rows[part]]
 
 
 def _symbols(text: str) -> np.ndarray:
@@ -187,24 +189,33 @@ def _symbols(text: str) -> np.ndarray:
     return ((code_points + 2) * (GOLDEN >> 32) >> 16).astype(np.uint16)
 
 
-def _walk(group: list[np.ndarray], keys: tuple[int, ...]) -> np.ndarray:
-    """For each text, walk and character, the number of steps that the walk stays on it.
+def _walk(group: list[np.ndarray], keys: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The steps, modulo 2**16, at which the walks leave their characters: a column per walk and block of text.
 
+    Also returns the column of each walk and block, and each text's bounds in the blocks.
     All coins are on one circular tape, which each character reads at an offset of its own. The stay
     is then the distance to the next heads, and takes one lookup instead of one per step.
     """
     tape = np.arange(1 << 16)
     heads = np.flatnonzero(np.tile(mix(tape.view(np.uint64) + GOLDEN) & 1, 2))
     to_heads = (heads[np.searchsorted(heads, tape)] - tape + 1).astype(np.uint16)
-    grid = np.zeros((len(group), len(group[0])), np.uint16)
-    for row, symbols in zip(grid, group):
-        row[: len(symbols)] = symbols
-    columns = np.ascontiguousarray(grid.T)
-    cells = np.hstack([columns * key for key in keys])
-    step = np.zeros(cells.shape[1], np.uint16)
-    for offsets in cells:
-        step += to_heads.take(step + offsets, out=offsets, mode="wrap")
-    return cells.astype(np.uint8).reshape(len(cells), len(keys), -1).T
+    counts = np.array([-(-len(symbols) // _BLOCK_CHARS) for symbols in group])
+    bounds = bounds_of(counts)
+    grid = np.zeros((bounds[-1], _BLOCK_CHARS), np.uint16)
+    for first, symbols in zip(bounds, group):
+        grid[first:].ravel()[: len(symbols)] = symbols
+    ends = np.empty((_BLOCK_CHARS, len(keys) * len(grid)), np.uint16)
+    columns, filled = np.empty((len(keys), len(grid)), np.int64), 0
+    factors, step = np.array(keys, np.uint16)[:, None], np.zeros(len(keys) * len(group), np.uint16)
+    for number in range(counts[0]):
+        blocks = bounds[: np.count_nonzero(counts > number)] + number
+        step = step.reshape(len(keys), -1)[:, : len(blocks)].ravel()
+        cells = (np.ascontiguousarray(grid[blocks].T)[:, None] * factors).reshape(_BLOCK_CHARS, -1)
+        for offsets, end in zip(cells, ends[:, filled : filled + len(step)]):
+            step = np.add(step, to_heads.take(step + offsets, mode="wrap"), end)
+        columns[:, blocks] = np.arange(filled, filled + len(step)).reshape(len(keys), -1)
+        filled += len(step)
+    return ends, columns, bounds
 
 
 def _visit(group: list[np.ndarray], keys: tuple[int, ...], samples: int) -> tuple[np.ndarray, np.ndarray]:
@@ -213,18 +224,27 @@ def _visit(group: list[np.ndarray], keys: tuple[int, ...], samples: int) -> tupl
     Steps are drawn by jump consistent hashing, so each is uniform over the walk, and walks of nearly
     the same length draw nearly the same steps.
     """
-    stays = [np.ascontiguousarray(stay[:, : len(symbols)]) for symbols, stay in zip(group, _walk(group, keys))]
-    lengths = np.array([stay.sum(axis=1) for stay in stays])
+    ends, columns, bounds = _walk(group, keys)
+    left = ends[-1, columns]
+    entered = np.roll(left, 1, axis=1)
+    entered[:, bounds[:-1]] = 0
+    # All walks are laid end to end, so that one search finds the block of every sample.
+    reached = bounds_of((left - entered).ravel())
+    first = bounds[:-1, None] + bounds[-1] * np.arange(len(keys))
+    whole, rest = np.divmod([[len(symbols) - 1] for symbols in group], _BLOCK_CHARS)
+    last = first + whole
+    lengths = reached[last] - reached[first] + (ends[rest, columns.take(last)] - entered.take(last))
     draws = ((mix(np.arange(1, 64 * samples + 1, dtype=np.uint64) * GOLDEN) >> 12) + 0.5) / (1 << 52)
     jumps = np.zeros((65, samples))
     for number, draw in enumerate(draws.reshape(64, samples)):
         jumps[number + 1] = np.floor((jumps[number] + 1) / draw)
     steps = np.stack([own[np.searchsorted(own, lengths) - 1] for own in jumps.T], axis=2).astype(np.int64)
-    places = [
-        [ends.searchsorted(at, "right") for ends, at in zip(stay.cumsum(axis=1, dtype=np.int64), sampled)]
-        for stay, sampled in zip(stays, steps)
-    ]
-    return steps, np.array(places)
+    blocks = reached.searchsorted(steps + reached[first][..., None], "right") - 1
+    cells, entered = columns.take(blocks), entered.take(blocks)
+    within = steps.astype(np.uint16) - entered
+    for bit in reversed(range(_BLOCK_BITS)):
+        cells += (ends[(1 << bit) - 1 :].take(cells) - entered <= within) * (columns.size << bit)
+    return steps, (blocks - first[..., None]) * _BLOCK_CHARS + cells // columns.size
 
 
 def _band_keys(group: list[np.ndarray]) -> np.ndarray:

@@ -4,26 +4,30 @@ The classes are exactly those that comparing every two members of every bucket w
 that work is never done. Each member is first compared with its bucket's leader alone, which settles
 a bucket of copies whatever its size. Only where the others still belong to different classes are
 they compared with each other, in tiles of bounded size that report nothing but new merges.
+Items that share one bucket often share dozens, so overlapping buckets are pooled: an item travels,
+and a pair is compared, once for a pool and not once for each of its buckets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm.arrays import flat, owners
 from starloom.llm.frames import Save
 from starloom.operators.components import connected_components
-from starloom.operators.dedupe import first_per_key
 from starloom.operators.skew import lookup_side
 
 TILE_BYTES = 1 << 21
+_FEWEST_PAIRS_AT_ONCE = 1 << 11
+_MOST_PAIRS_AT_ONCE = 1 << 19
 
-# Takes a batch of items, and returns a test of which of some others are similar to one of them.
-Comparison = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
+# Takes a batch of items, and returns a test of which pairs are similar, given the rows of both sides.
+Comparison = Callable[[pa.Array], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
 
 def link_buckets(
@@ -43,10 +47,10 @@ def link_buckets(
     followers = save(members.join(save(leaders), "bucket").where("node != leader"))
     components = save(connected_components(_links_to_leaders(items, followers, comparison)))
     labelled = _labelled(followers.where("members > 2"), components)
-    unsettled = save(_deal_tiles(labelled, tile_bytes))
+    unsettled = save(_pool_buckets(labelled))
     merges = save(
-        unsettled.join(items, "node")
-        .groupBy("bucket", "left_tile", "right_tile")
+        _deal_tiles(unsettled, items, tile_bytes, save)
+        .groupBy("pool", "left_tile", "right_tile")
         .applyInArrow(lambda tile: _merge_tile(tile, comparison), "a long, b long")
         .distinct()
     )
@@ -78,7 +82,7 @@ def _links_to_leaders(items: DataFrame, followers: DataFrame, comparison: Compar
     @F.arrow_udf("boolean")
     def similar(ones: pa.Array, others: pa.Array) -> pa.Array:
         test, count = comparison(pa.concat_arrays([ones, others])), len(ones)
-        return pa.array([bool(test(one, np.array([count + one]))[0]) for one in range(count)])
+        return pa.array(test(np.arange(count), count + np.arange(count)))
 
     return (
         lookup_side(followers.selectExpr("node AS a", "leader AS b").distinct())
@@ -93,56 +97,107 @@ def _labelled(members: DataFrame, components: DataFrame) -> DataFrame:
     return members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def _deal_tiles(members: DataFrame, tile_bytes: int) -> DataFrame:
-    """Lay each unsettled bucket out as a grid: those outside its largest class against all members.
+def _pool_buckets(members: DataFrame) -> DataFrame:
+    """A row per `pool` and node, with the node's `buckets` in it. Buckets of a single class are left out.
 
-    Of buckets with the same members, told by a 64-bit hash and their size, one stands for all.
+    A bucket's pool is the class of its smallest item, on which buckets agree the more often the more they overlap.
     """
     buckets = (
-        members.groupBy("bucket", "component")
-        .agg(F.sum("size").alias("size"), F.max("slack").alias("slack"), F.expr("bit_xor(xxhash64(node)) AS roster"))
-        .groupBy("bucket")
+        members.groupBy("bucket")
         .agg(
-            F.expr("max(struct(size, component)).component AS largest"),
-            F.expr(f"ceil((sum(size) - max(size)) / {tile_bytes}) AS left_tiles"),
-            F.expr(f"ceil(sum(size) / {tile_bytes}) AS right_tiles"),
+            F.expr("min(struct(size, component)).component AS pool"),
+            F.expr("min(component) < max(component) AS unsettled"),
             F.max("slack").alias("most_slack"),
-            F.expr("struct(bit_xor(roster), sum(size)) AS roster"),
         )
-        .where("left_tiles > 0")
+        .where("unsettled")
+    )
+    return (
+        members.join(lookup_side(buckets), "bucket")
+        .where("slack + most_slack >= 0")
+        .groupBy("pool", "node", "component")
+        .agg(F.max("size").alias("size"), F.max("slack").alias("slack"), F.collect_list("bucket").alias("buckets"))
     )
-    buckets = first_per_key(buckets, ["roster"], ["bucket"]).drop("roster")
-    members = members.join(lookup_side(buckets), "bucket").where("slack + most_slack >= 0")
 
-    def side(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return rows.select(
-            "bucket",
-            "node",
+
+def _deal_tiles(members: DataFrame, items: DataFrame, tile_bytes: int, save: Save) -> DataFrame:
+    """Cut each pool into tiles, and send every member with its item to each meeting of its `tile` with another.
+
+    A largest class that outgrows a tile gets the last tiles to itself, and those do not meet each other.
+    Pools of a single tile are packed together, under the tile number -1.
+    """
+    pools = save(
+        members.groupBy("pool", "component")
+        .agg(F.sum("size").alias("size"))
+        .groupBy("pool")
+        .agg(
+            F.expr(f"max(struct(size, component)) FILTER (WHERE size > {tile_bytes}) AS largest"),
+            F.sum("size").alias("total"),
+        )
+        .selectExpr(
+            "pool",
+            "total",
+            "largest.component AS largest",
+            f"greatest(ceil((total - coalesce(largest.size, 0)) / {tile_bytes}), 1) AS mixed_tiles",
+            f"ceil(coalesce(largest.size, 0) / {tile_bytes}) AS pure_tiles",
+        )
+    )
+    is_small, in_largest = F.expr("mixed_tiles + pure_tiles = 1"), F.expr("component = largest")
+    packs = 1 + (pools.where(is_small).agg(F.sum("total")).first()[0] or 0) // tile_bytes
+    tile = F.when(in_largest, F.expr("mixed_tiles + pmod(xxhash64(node), pure_tiles)"))
+    last_met = F.when(in_largest, F.col("mixed_tiles")).otherwise(F.expr("mixed_tiles + pure_tiles")) - 1
+    return (
+        members.join(pools, "pool")
+        .join(items, "node")
+        .select(
+            F.when(is_small, F.pmod(F.xxhash64("pool"), packs)).otherwise(F.col("pool")).alias("pool"),
             "component",
             "slack",
-            F.lit(own == "left").alias("is_left"),
-            F.expr("component = largest AS in_largest"),
-            F.pmod(F.xxhash64("node"), f"{own}_tiles").alias(f"{own}_tile"),
-            _below(F.col(f"{other}_tiles")).alias(f"{other}_tile"),
+            "buckets",
+            "item",
+            tile.when(is_small, -1).otherwise(F.expr("pmod(xxhash64(node), mixed_tiles)")).alias("tile"),
+            F.explode(F.when(is_small, F.lit([-1])).otherwise(F.sequence(F.lit(0), last_met))).alias("met"),
         )
-
-    return side(members.where("component != largest"), "left", "right").unionByName(side(members, "right", "left"))
-
-
-def _below(count: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
+        .withColumns({"left_tile": F.least("tile", "met"), "right_tile": F.greatest("tile", "met")})
+        .drop("met")
+    )
 
 
 def _merge_tile(tile: pa.Table, comparison: Comparison) -> pa.Table:
+    """Pairs are tested in batches, which stay small while earlier merges would have spared many of them."""
     test = comparison(tile["item"].combine_chunks())
-    node, before, slack, is_left, in_largest = (
-        np.asarray(tile[name]) for name in ("node", "component", "slack", "is_left", "in_largest")
-    )
-    after = before.copy()
-    for one in np.flatnonzero(is_left):
-        # Two members outside the largest class meet twice in the grid, and are compared the first way round.
-        due = ~is_left & (in_largest | (node > node[one]))
-        others = np.flatnonzero(due & (after != after[one]) & (slack + slack[one] >= 0))
-        if others.size and (similar := others[test(one, others)]).size:
-            after[np.isin(after, after[similar])] = after[one]
-    return pa.table({"a": before[before != after], "b": after[before != after]})
+    before, slack = np.asarray(tile["component"]), np.asarray(tile["slack"])
+    after, waiting, at_once = before.copy(), _bucket_mates(tile), _FEWEST_PAIRS_AT_ONCE
+    while True:
+        batch, count = [], 0
+        for one, mates in waiting:
+            others = mates[(after[mates] != after[one]) & (slack[mates] + slack[one] >= 0)]
+            batch.append((np.full(len(others), one), others))
+            if (count := count + len(others)) >= at_once:
+                break
+        if not count:
+            return pa.table({"a": before[before != after], "b": after[before != after]})
+        ones, others = map(np.concatenate, zip(*batch))
+        similar = np.flatnonzero(test(ones, others))
+        for one, other in zip(ones[similar].tolist(), others[similar].tolist()):
+            if after[one] != after[other]:
+                after[after == after[other]] = after[one]
+        many_similar = 4 * len(similar) > _FEWEST_PAIRS_AT_ONCE
+        at_once = _FEWEST_PAIRS_AT_ONCE if many_similar else min(4 * at_once, _MOST_PAIRS_AT_ONCE)
+
+
+def _bucket_mates(tile: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+    """Each row of the left tile, with the rows of the right one that share a bucket with it. No pair comes twice."""
+    is_left, is_right = (np.asarray(tile["tile"]) == np.asarray(tile[side]) for side in ("left_tile", "right_tile"))
+    buckets, bounds = flat(tile["buckets"])
+    rows = owners(bounds)
+    right = np.flatnonzero(is_right[rows])
+    right = right[np.argsort(buckets[right], kind="stable")]
+    members = rows[right]
+    spans = np.stack([buckets[right].searchsorted(buckets, side) for side in ("left", "right")], axis=1)
+    for one in np.flatnonzero(is_left).tolist():
+        shares = np.zeros(len(tile), bool)
+        for start, end in spans[bounds[one] : bounds[one + 1]].tolist():
+            shares[members[start:end]] = True
+        if is_right[one]:
+            shares[: one + 1] = False
+        yield one, np.flatnonzero(shares)

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.arrays import GOLDEN, bounds_of, flat, hash_words, mix, nested, owners, stretches
+from starloom.llm.arrays import GOLDEN, bounds_of, flat, hash_words, mix, nested, owners, runs, stretches
 from starloom.llm.blocks import BLOCK_BYTES, add_up, ask, measure, pack_blocks, reply, resume
 from starloom.llm.frames import Save, limit_batches, save, scratch, unwrap, whole_text, wrap
 from starloom.llm.linking import TILE_BYTES, link_buckets, name_classes
@@ -204,7 +204,7 @@ def _open(items: pa.StructArray) -> tuple[np.ndarray, np.ndarray, list[tuple[np.
     return keys.view(np.uint64), bounds, weightings
 
 
-def _compare(threshold: float, items: pa.StructArray) -> Callable[[int, np.ndarray], np.ndarray]:
+def _compare(threshold: float, items: pa.StructArray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
     keys, bounds, weightings = _open(items)
     sizes = np.diff(bounds)
 
@@ -218,4 +218,4 @@ def _compare(threshold: float, items: pa.StructArray) -> Callable[[int, np.ndarr
             reached |= common >= (threshold - _ROUNDING) * (totals[one] + totals[others] - common)
         return reached
 
-    return similar
+    return lambda ones, others: np.concatenate([similar(ones[run.start], others[run]) for run in runs(ones)])

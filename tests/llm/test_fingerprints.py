@@ -7,11 +7,20 @@ import tracemalloc
 from statistics import median
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from starloom.llm.edits import _distance, edit_test
-from starloom.llm.fingerprints import _shared_bands, count_edits, fingerprint, fingerprint_classes, likeness
+from starloom.llm.fingerprints import (
+    _bands,
+    _embed,
+    _shared_bands,
+    count_edits,
+    fingerprint,
+    fingerprint_classes,
+    likeness,
+)
 from starloom.llm.frames import save
 from starloom.llm.linking import link_buckets
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, edited, least_connected, prose
@@ -116,3 +125,25 @@ def test_the_distance_of_long_texts_takes_memory_by_the_limit_not_by_the_length(
 
 def test_an_empty_table(spark):
     assert fingerprint_classes(documents(spark, []).withColumn("fingerprint", fingerprint("text"))).isEmpty()
+
+
+@pytest.mark.parametrize("letters", ["ab \x00", "".join(map(chr, range(0x4E00, 0x5200)))], ids=["few", "many"])
+def test_many_hard_pairs_are_aligned_side_by_side(spark, monkeypatch, letters):
+    # Made up for the test: random letters between a shared start and end, edited a little more in each text.
+    generator, texts, alone = random.Random(7), [], []
+    start, text, end = (generator.choices(letters, k=size) for size in (130, 300, 70))
+    for _ in range(50):
+        at, most = generator.randint(0, len(text)), generator.choice([2, 10, 90])
+        text[at : at + generator.randint(0, most)] = generator.choices(letters, k=generator.randint(0, most))
+        texts.append("".join(start + text + end))
+    monkeypatch.setattr("starloom.llm.edits._distance", lambda *pair: alone.append(pair) or _distance(*pair))
+    ones, others = np.triu_indices(len(texts), 1)
+    close = edit_test(texts, 0.2)(ones, others)
+    assert_same_rows(list(zip(ones[close].tolist(), others[close].tolist())), close_pairs(spark, texts, 0.2))
+    assert len(alone) <= 20 and 100 < close.sum() < len(close) - 100
+
+
+def test_a_fingerprint_does_not_depend_on_the_texts_walked_beside_it():
+    texts = [LONG_TEXT[:size] for size in (0, 1, 63, 64, 65, 128, 5_000, 70_000)]
+    for walk in (_embed, _bands):
+        assert np.array_equal(walk(pa.array(texts)), [walk(pa.array([text]))[0] for text in texts])
