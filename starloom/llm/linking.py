@@ -4,8 +4,9 @@ The classes are exactly those that comparing every two members of every bucket w
 that work is never done. Each member is first compared with its bucket's leader alone, which settles
 a bucket of copies whatever its size. Only where the others still belong to different classes are
 they compared with each other, in tiles of bounded size that report nothing but new merges.
-Items that share one bucket often share dozens, so overlapping buckets are pooled: an item travels,
-and a pair is compared, once for a pool and not once for each of its buckets.
+Items that share one bucket often share dozens. So the buckets of one leader form a bundle, in which an
+item takes one row and a bit per bucket, and overlapping bundles are pooled: an item travels, and a pair
+is compared, once for a pool and not once for each of its buckets.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import flat, owners
@@ -23,6 +24,7 @@ from starloom.operators.components import connected_components
 from starloom.operators.skew import lookup_side
 
 TILE_BYTES = 1 << 21
+_BUNDLE_BUCKETS = 64
 _FEWEST_PAIRS_AT_ONCE = 1 << 11
 _MOST_PAIRS_AT_ONCE = 1 << 19
 
@@ -39,15 +41,9 @@ def link_buckets(
     with the item's `size` in bytes and its `slack`. Two items whose slacks add up to less than zero
     are known not to be similar; where no such bound exists, every slack is zero.
     """
-    leaders = (
-        members.groupBy("bucket")
-        .agg(F.expr("max(struct(slack, node)).node AS leader"), F.count("*").alias("members"))
-        .where("members > 1")
-    )
-    followers = save(members.join(save(leaders), "bucket").where("node != leader"))
+    followers = save(_bundle_buckets(members, save))
     components = save(connected_components(_links_to_leaders(items, followers, comparison)))
-    labelled = _labelled(followers.where("members > 2"), components)
-    unsettled = save(_pool_buckets(labelled))
+    unsettled = save(_pool_bundles(followers, components))
     merges = save(
         _deal_tiles(unsettled, items, tile_bytes, save)
         .groupBy("pool", "left_tile", "right_tile")
@@ -78,6 +74,30 @@ def name_classes(rows: DataFrame, nodes: DataFrame, components: DataFrame, key:
     return keyed.join(lookup_side(keyed.groupBy("class_key").agg(F.min("doc_id").alias("class_id"))), "class_key")
 
 
+def _bundle_buckets(members: DataFrame, save: Save) -> DataFrame:
+    """A row per `bundle` and node other than its `leader`, with the `bits` of the buckets that the node is in.
+
+    A leader with more buckets than a long has bits gets several bundles. A bucket of two needs no bit,
+    since the comparison with its leader settles it.
+    """
+    number = F.row_number().over(Window.partitionBy("leader").orderBy(F.desc("members"), "bucket")) - 1
+    bundle = F.min("bucket").over(Window.partitionBy("leader", F.expr(f"number div {_BUNDLE_BUCKETS}")))
+    bit = F.expr(f"if(members > 2, shiftleft(1L, number % {_BUNDLE_BUCKETS}), 0)")
+    buckets = (
+        members.groupBy("bucket")
+        .agg(F.expr("max(struct(slack, node)).node AS leader"), F.count("*").alias("members"))
+        .where("members > 1")
+        .withColumn("number", number)
+        .select("bucket", "leader", bundle.alias("bundle"), bit.alias("bit"))
+    )
+    return (
+        members.join(save(buckets), "bucket")
+        .where("node != leader")
+        .groupBy("bundle", "leader", "node")
+        .agg(F.max("size").alias("size"), F.max("slack").alias("slack"), F.bit_or("bit").alias("bits"))
+    )
+
+
 def _links_to_leaders(items: DataFrame, followers: DataFrame, comparison: Comparison) -> DataFrame:
     @F.arrow_udf("boolean")
     def similar(ones: pa.Array, others: pa.Array) -> pa.Array:
@@ -93,29 +113,37 @@ def _links_to_leaders(items: DataFrame, followers: DataFrame, comparison: Compar
     )
 
 
-def _labelled(members: DataFrame, components: DataFrame) -> DataFrame:
-    return members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+def _labelled(rows: DataFrame, components: DataFrame, node: str, label: str) -> DataFrame:
+    return rows.join(components.toDF(node, label), node, "left").withColumn(label, F.coalesce(label, node))
 
 
-def _pool_buckets(members: DataFrame) -> DataFrame:
-    """A row per `pool` and node, with the node's `buckets` in it. Buckets of a single class are left out.
+def _pool_bundles(followers: DataFrame, components: DataFrame) -> DataFrame:
+    """A row per `pool` and node, with the node's `bundles` in it. Buckets within their leader's class are left out.
 
-    A bucket's pool is the class of its smallest item, on which buckets agree the more often the more they overlap.
+    So are bundles whose followers are all of one class. A bundle's pool is the class of its smallest
+    item, on which bundles agree the more often the more they overlap.
     """
-    buckets = (
-        members.groupBy("bucket")
+    members = _labelled(followers.where("bits != 0"), components, "node", "component")
+    bundles = (
+        _labelled(members, components, "leader", "leader_component")
+        .groupBy("bundle")
         .agg(
             F.expr("min(struct(size, component)).component AS pool"),
-            F.expr("min(component) < max(component) AS unsettled"),
+            F.expr("min(component) < max(component) AS mixed"),
+            F.expr("bit_or(bits) FILTER (WHERE component != leader_component) AS unsettled"),
             F.max("slack").alias("most_slack"),
         )
-        .where("unsettled")
+        .where("mixed")
     )
     return (
-        members.join(lookup_side(buckets), "bucket")
-        .where("slack + most_slack >= 0")
+        members.join(lookup_side(bundles), "bundle")
+        .where("(bits & unsettled) != 0 AND slack + most_slack >= 0")
         .groupBy("pool", "node", "component")
-        .agg(F.max("size").alias("size"), F.max("slack").alias("slack"), F.collect_list("bucket").alias("buckets"))
+        .agg(
+            F.max("size").alias("size"),
+            F.max("slack").alias("slack"),
+            F.collect_list(F.struct("bundle", "bits")).alias("bundles"),
+        )
     )
 
 
@@ -152,7 +180,8 @@ def _deal_tiles(members: DataFrame, items: DataFrame, tile_bytes: int, save: Sav
             F.when(is_small, F.pmod(F.xxhash64("pool"), packs)).otherwise(F.col("pool")).alias("pool"),
             "component",
             "slack",
-            "buckets",
+            "bundles.bundle",
+            "bundles.bits",
             "item",
             tile.when(is_small, -1).otherwise(F.expr("pmod(xxhash64(node), mixed_tiles)")).alias("tile"),
             F.explode(F.when(is_small, F.lit([-1])).otherwise(F.sequence(F.lit(0), last_met))).alias("met"),
@@ -188,16 +217,16 @@ def _merge_tile(tile: pa.Table, comparison: Comparison) -> pa.Table:
 def _bucket_mates(tile: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
     """Each row of the left tile, with the rows of the right one that share a bucket with it. No pair comes twice."""
     is_left, is_right = (np.asarray(tile["tile"]) == np.asarray(tile[side]) for side in ("left_tile", "right_tile"))
-    buckets, bounds = flat(tile["buckets"])
+    (bundles, bounds), (bits, _) = flat(tile["bundle"]), flat(tile["bits"])
     rows = owners(bounds)
     right = np.flatnonzero(is_right[rows])
-    right = right[np.argsort(buckets[right], kind="stable")]
-    members = rows[right]
-    spans = np.stack([buckets[right].searchsorted(buckets, side) for side in ("left", "right")], axis=1)
+    right = right[np.argsort(bundles[right], kind="stable")]
+    members, their_bits = rows[right], bits[right]
+    spans = np.stack([bits, *(bundles[right].searchsorted(bundles, side) for side in ("left", "right"))], axis=1)
     for one in np.flatnonzero(is_left).tolist():
         shares = np.zeros(len(tile), bool)
-        for start, end in spans[bounds[one] : bounds[one + 1]].tolist():
-            shares[members[start:end]] = True
+        for own_bits, start, end in spans[bounds[one] : bounds[one + 1]].tolist():
+            shares[members[start:end][their_bits[start:end] & own_bits != 0]] = True
         if is_right[one]:
             shares[: one + 1] = False
         yield one, np.flatnonzero(shares)

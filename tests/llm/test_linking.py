@@ -8,13 +8,15 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from starloom.llm.frames import save
+from starloom.llm.frames import Save, save
 from starloom.llm.linking import link_buckets
 from tests.llm.corpus import least_connected
 from tests.support import frame, tuples
 
 
-def work_of_linking(spark, values: list[int], buckets: list[list[int]], tile_bytes: int) -> tuple[int, int]:
+def work_of_linking(
+    spark, values: list[int], buckets: list[list[int]], tile_bytes: int, save: Save = save
+) -> tuple[int, int]:
     """Link numbers at most one apart, check the classes, and count the items sent and the pairs compared."""
     sent, compared = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
 
@@ -58,3 +60,22 @@ def test_a_class_of_several_tiles_meets_only_the_others(spark):
 def test_small_buckets_packed_together_link_nothing_across_them(spark):
     values = [value for bucket in range(20) for value in (7, 8, 20, 100 + 5 * bucket)]
     work_of_linking(spark, values, [list(range(at, at + 4)) for at in range(0, 80, 4)], tile_bytes=300)
+
+
+@pytest.mark.parametrize("step", [0, 5], ids=["copies", "unlike"])
+def test_a_group_takes_a_row_per_item_however_many_buckets_it_shares(spark, step):
+    generator, tables = random.Random(2), []
+
+    def save_step(rows):
+        tables.append(save(rows))
+        return tables[-1]
+
+    values = [-10, -9] + [step * node for node in range(198)]
+    buckets = [[0, 1, *generator.sample(range(2, 199), 150), 199] for _ in range(40)]
+    work_of_linking(spark, values, buckets, tile_bytes=500, save=save_step)
+    assert max(table.count() for table in tables) <= len(values)
+
+
+def test_the_many_buckets_of_one_leader_stay_apart(spark):
+    values = [7, 8, 20] * 150 + [100]
+    work_of_linking(spark, values, [[at, at + 1, at + 2, 450] for at in range(0, 450, 3)], tile_bytes=500)
